@@ -22,14 +22,18 @@ GROUND_LEVEL = f"coalesce({height_percentile('z_mm', 5, IS_GROUND)}, min(z_mm))"
 
 
 def crop_points(
-    points: DataFrame, buildings: DataFrame, surveys: Sequence[Survey], margin_mm: int = MARGIN_MM
+    points: DataFrame,
+    buildings: DataFrame,
+    surveys: Sequence[Survey],
+    margin_mm: int = MARGIN_MM,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per building and point of a configured survey in its grown envelope.
 
     ``inside`` says whether the point is within the footprint, and ``in_footprint`` whether the
-    centre of its half-metre cell is.
+    centre of its half-metre cell is. ``carry`` names further building columns to keep.
     """
-    index = polygon_index(buildings, ["bid"], margin_mm)
+    index = polygon_index(buildings, ["bid", *carry], margin_mm)
     crops = locate_points(points.where(is_configured(surveys)), index)
     crops = derive(crops, _x=cell_centre(cell_of("x_mm")), _y=cell_centre(cell_of("y_mm")))
     return derive(crops, in_footprint=contains("edges", "_x", "_y")).drop("edges", "_x", "_y")
@@ -40,11 +44,11 @@ def with_cells(points: DataFrame) -> DataFrame:
     return derive(points, cx=cell_of("x_mm"), cy=cell_of("y_mm"))
 
 
-def rasterise(crops: DataFrame) -> DataFrame:
+def rasterise(crops: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Point count and height range per building, survey and half-metre cell."""
     return summarise(
         with_cells(crops),
-        [*CROP, "cx", "cy"],
+        [*carry, *CROP, "cx", "cy"],
         n_points="count(*)",
         z_min_mm="min(z_mm)",
         z_max_mm="max(z_mm)",

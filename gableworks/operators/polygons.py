@@ -139,9 +139,11 @@ def polygon_index(polygons: DataFrame, carry: Sequence[str], margin_mm: int = 0)
     return materialise(on_grid(bands, JOIN_CELL_MM), "polygon-index")
 
 
-def _in_band(points: DataFrame, index: DataFrame, on: Sequence[str] = ()) -> list[Column]:
+def _in_band(
+    points: DataFrame, index: DataFrame, on: Sequence[str] = (), cell_mm: int = JOIN_CELL_MM
+) -> list[Column]:
     """The join condition that pairs a point with the one band of a polygon that holds it."""
-    same_place = f"""gx = {cell_of("x_mm", JOIN_CELL_MM)} AND gy = {cell_of("y_mm", JOIN_CELL_MM)}
+    same_place = f"""gx = {cell_of("x_mm", cell_mm)} AND gy = {cell_of("y_mm", cell_mm)}
         AND y_mm >= min_y_mm AND y_mm < max_y_mm AND x_mm >= min_x_mm AND x_mm < max_x_mm"""
     return [*(points[key] == index[key] for key in on), F.expr(same_place)]
 
@@ -161,3 +163,9 @@ def points_outside(points: DataFrame, index: DataFrame) -> DataFrame:
     """The points that lie inside none of the indexed polygons."""
     inside = F.expr(contains("edges", "x_mm", "y_mm"))
     return points.join(index, [*_in_band(points, index), inside], "left_anti")
+
+
+def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_mm: int = 256_000) -> DataFrame:
+    """Pair points with each large box that holds them, lower bounds included."""
+    cells = on_grid(boxes, cell_mm)
+    return points.join(cells, _in_band(points, cells, cell_mm=cell_mm)).drop("gx", "gy", *XY_BOUNDS)

@@ -73,7 +73,7 @@ def chosen_crops(crops: DataFrame, choices: DataFrame) -> DataFrame:
 
 
 def measure_blocks(buildings: DataFrame, choices: DataFrame, crops: DataFrame) -> DataFrame:
-    """Every building with its choice, and the ground, top, ``status`` and volume of its block."""
+    """Every building with its choice, and the ground, top, status and volume of its block."""
     heights = summarise(
         chosen_crops(crops, choices),
         ["bid"],
@@ -84,7 +84,8 @@ def measure_blocks(buildings: DataFrame, choices: DataFrame, crops: DataFrame) -
     return derive(
         with_choice(buildings, choices).join(heights, "bid", "left"),
         n_roof_points="coalesce(n_roof_points, 0)",
-        status="""CASE WHEN source_name IS NULL THEN 'no_source' WHEN top_mm IS NULL THEN 'no_points'
+        block_status="""CASE WHEN source_name IS NULL THEN 'no_source'
+            WHEN top_mm IS NULL THEN 'no_points'
             WHEN top_mm <= ground_mm THEN 'no_height' ELSE 'ok' END""",
         volume="IF(top_mm > ground_mm, area * (top_mm - ground_mm) / 1000, NULL)",
     )
@@ -93,7 +94,7 @@ def measure_blocks(buildings: DataFrame, choices: DataFrame, crops: DataFrame) -
 def with_block_solid(blocks: DataFrame) -> DataFrame:
     """Add ``faces``: the LoD 1.2 solid of each building that has a block."""
     solid = prism("rings", "ground_mm", "top_mm")
-    return derive_once(blocks, faces=f"IF(status = 'ok', {solid}, NULL)")
+    return derive_once(blocks, faces=f"IF(block_status = 'ok', {solid}, NULL)")
 
 
 def with_route(chosen: DataFrame, surveys: Sequence[Survey]) -> DataFrame:

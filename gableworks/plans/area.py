@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,19 @@ def read_buildings(
     return current_buildings(read_register(spark, data_dir), columns)
 
 
+class Inputs(NamedTuple):
+    """What a run starts from."""
+
+    register: DataFrame
+    points: DataFrame
+    surveys: Sequence[Survey]
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Inputs:
+        """The inputs in a data folder."""
+        return cls(*(read(spark, data_dir) for read in (read_register, read_points, read_surveys)))
+
+
 @dataclass
 class SurveyedArea:
     """Buildings with their cropped points. Each further table is derived when first asked for."""
@@ -69,6 +83,11 @@ class SurveyedArea:
         buildings = materialise(read_buildings(spark, data_dir, columns), "buildings")
         return cls.crop(buildings, read_points(spark, data_dir), read_surveys(spark, data_dir))
 
+    def store(self, *tables: str) -> None:
+        """Compute the named tables now, in order, because several later steps will read them."""
+        for name in tables:
+            setattr(self, name, materialise(getattr(self, name), name))
+
     @cached_property
     def tallies(self) -> DataFrame:
         """Point counts and year per building and survey."""

@@ -36,7 +36,7 @@ from gableworks.sources.tile_sets import TileSet, save_tile_set
 from gableworks.sources.workspace import materialise, output_folder
 
 BLOCK_COLOUR = "#b7b9bd"
-BLOCK_ATTRIBUTES = ("oorspronkelijkbouwjaar", "kas_warenhuis", "documentnummer")
+BLOCK_ATTRIBUTES = ("oorspronkelijkbouwjaar", "kas_warenhuis", "status")
 TILED_OBJECT_TYPES = ("Building", "BuildingPart")
 TILED_ATTRIBUTES = {"identificatie": "string"}
 
@@ -140,7 +140,7 @@ def block_tile_set(
     capacity: int = CAPACITY,
 ) -> TileSet:
     """Tile the block models in grey with outlines, carrying the chosen register ``attributes``."""
-    blocks = with_block_solid(SurveyedArea.read(spark, data_dir).blocks.where("status = 'ok'"))
+    blocks = with_block_solid(SurveyedArea.read(spark, data_dir).blocks.where("block_status = 'ok'"))
     items = blocks.selectExpr(
         "bid AS id",
         "top_mm - ground_mm AS height_mm",

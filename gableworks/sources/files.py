@@ -36,10 +36,11 @@ def exists(location: str) -> bool:
 
 
 def list_names(folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
+    """The sorted names directly inside ``folder``; none if there is no such folder."""
     system, path = resolve(folder)
-    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return sorted(entry.base_name for entry in entries)
+    if system.get_file_info(path).type != fs.FileType.Directory:
+        return []
+    return sorted(entry.base_name for entry in system.get_file_info(fs.FileSelector(path)))
 
 
 def read_bytes(location: str, offset: int = 0, length: int | None = None) -> bytes:
