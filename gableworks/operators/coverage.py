@@ -22,7 +22,7 @@ from gableworks.functions.planar import (
 from gableworks.kernels.grids import squared_clearance
 from gableworks.operators.components import cell_clusters
 from gableworks.operators.crops import CROP, with_cells
-from gableworks.operators.frames import derive, derive_once, summarise, task_count
+from gableworks.operators.frames import deal_out, derive, derive_once, summarise
 from gableworks.operators.surveys import (
     height_differences,
     heights_by_survey,
@@ -114,7 +114,7 @@ def footprint_cells(buildings: DataFrame) -> DataFrame:
     outlines = derive_once(buildings, edges=rising_edges("rings"))
     runs = outlines.selectExpr("bid", "edges", f"inline({cell_run_list('edges', grid_rows())})")
     runs = derive_once(
-        runs.repartition(task_count(buildings.sparkSession), "bid", "cy"),
+        deal_out(runs, "bid", "cy"),
         below=row_cuts("edges", "(cy - 1)"),
         beside=row_cuts("edges", "cy"),
         above=row_cuts("edges", "(cy + 1)"),

@@ -21,19 +21,22 @@ CROP = ("bid", "source_name")
 GROUND_LEVEL = f"coalesce({height_percentile('z_mm', 5, IS_GROUND)}, min(z_mm))"
 
 
-def crop_points(
-    points: DataFrame,
-    buildings: DataFrame,
-    surveys: Sequence[Survey],
-    margin_mm: int = MARGIN_MM,
-    carry: Sequence[str] = (),
-) -> DataFrame:
+def crop_index(buildings: DataFrame, carry: Sequence[str] = (), margin_mm: int = MARGIN_MM) -> DataFrame:
+    """The footprints prepared for cropping; ``carry`` names further building columns to keep."""
+    return polygon_index(buildings, ["bid", *carry], margin_mm)
+
+
+def crop_points(points: DataFrame, buildings: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
     """One row per building and point of a configured survey in its grown envelope.
 
     ``inside`` says whether the point is within the footprint, and ``in_footprint`` whether the
-    centre of its half-metre cell is. ``carry`` names further building columns to keep.
+    centre of its half-metre cell is.
     """
-    index = polygon_index(buildings, ["bid", *carry], margin_mm)
+    return crop_with_index(points, crop_index(buildings), surveys)
+
+
+def crop_with_index(points: DataFrame, index: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
+    """:func:`crop_points` with a prepared index. The points may be a stream."""
     crops = locate_points(points.where(is_configured(surveys)), index)
     crops = derive(crops, _x=cell_centre(cell_of("x_mm")), _y=cell_centre(cell_of("y_mm")))
     return derive(crops, in_footprint=contains("edges", "_x", "_y")).drop("edges", "_x", "_y")

@@ -57,6 +57,11 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Distribute rows that are costly for their size evenly, whatever their partitioning was."""
+    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a file scan out over all cores if it has too few splits; a large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

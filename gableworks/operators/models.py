@@ -106,7 +106,7 @@ def triangle_count(rings: str, normals: str) -> str:
     """How many triangles :func:`triangles_of` gives a face, without making them."""
     corners = f"""zip_with({rings}, {normals}, (ring, normal) ->
         IF({geometry.length("normal")} > 0, size({without_repeats("ring")}) + 2, 0))"""
-    return f"IF({geometry.length(f'{normals}[0]')} > 0, {total(corners, 'int')} - 2, 0)"
+    return f"IF({geometry.length(f'{normals}[0]')} > 0, {total(corners, 'int')} - 4, 0)"
 
 
 def _triangulate_rows(polygon_lists: pa.Array) -> pa.Array:

@@ -22,7 +22,7 @@ from gableworks.functions.planar import (
     squared_length,
 )
 from gableworks.operators.components import cell_clusters, with_component
-from gableworks.operators.frames import derive, derive_once, first_by, summarise, task_count
+from gableworks.operators.frames import deal_out, derive, derive_once, first_by, summarise
 from gableworks.operators.polygons import nearby_boxes, points_outside, polygon_index
 from gableworks.operators.surveys import is_configured
 from gableworks.settings import Survey
@@ -33,8 +33,7 @@ TOUCH_MM = 50
 def _touching(buildings: DataFrame, gap_mm: int) -> DataFrame:
     """Pairs ``a``, ``b`` of buildings whose regions are at most ``gap_mm`` apart."""
     outlines = derive_once(buildings, edges=polygon_edges("rings"), rising=rising_edges("rings"))
-    outlines = outlines.select("bid", "edges", "rising", *XY_BOUNDS)
-    outlines = outlines.repartition(task_count(buildings.sparkSession), "bid")
+    outlines = deal_out(outlines.select("bid", "edges", "rising", *XY_BOUNDS), "bid")
     outlines_meet = f"""exists(a.edges, e -> exists(b.edges, f ->
         {near_edge("e", "f.x", "f.y", gap_mm)} OR {near_edge("f", "e.x", "e.y", gap_mm)}
         OR {edges_cross("e", "f")}))"""

@@ -21,7 +21,8 @@ from gableworks.sources.tables import read_table
 from gableworks.sources.text_files import fragments, write_text_files
 from gableworks.sources.workspace import materialise, output_folder
 
-CONFIG_FILE = "run.toml"
+# Spark skips names that start with an underscore, so the tile folders also read as one table.
+CONFIG_FILE = "_run.toml"
 _FOLDERS = {"footprints": "input=footprints", "points": "input=points", "output": "_output"}
 
 
@@ -60,7 +61,7 @@ def split_inputs_by_tile(
     mark_complete(edition)
 
     columns = "fid bigint, file_id bigint, source_name string, tile_x bigint, tile_y bigint, input string"
-    written = spark.read.schema(columns).option("pathGlobFilter", "*.parquet").parquet(edition)
+    written = spark.read.schema(columns).parquet(edition)
     housed = summarise(written.where("input = 'footprints'"), TILE, n_buildings="count(fid)")
     surveyed = summarise(
         written.where("input = 'points'"),
