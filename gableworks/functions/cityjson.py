@@ -67,12 +67,12 @@ def parse_objects(document: str) -> str:
         {as_typed(member(body, "type"), "string")} AS object_type,
         {as_typed(member(body, "parents[0]"), "string")} AS parent_id,
         coalesce({parents} = '[]', true) AS is_root,
-        transform({as_list(member(body, "children"))}, id -> {as_typed("id", "string")}) AS children,
+        transform({as_list(body, "children")}, id -> {as_typed("id", "string")}) AS children,
         {as_text(member(body, "attributes"))} AS attributes_json,
         {parse_geometries("shapes")} AS geometry,
         {_rest(body, "geometry", "shapes IS NOT NULL")} AS rest)"""
-    entries = f"map_entries({as_members(member(document, 'CityObjects'))})"
-    each = let("shapes", as_list(member(body, "geometry")), parsed)
+    entries = f"map_entries({as_members(document, 'CityObjects')})"
+    each = let("shapes", as_list(body, "geometry"), parsed)
     return f"sort_array(transform({entries}, entry -> {each}))"
 
 

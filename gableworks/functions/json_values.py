@@ -29,14 +29,14 @@ def member(value: str, path: str) -> str:
     return f"try_variant_get({value}, '$.{path}')"
 
 
-def as_list(value: str) -> str:
-    """A JSON array's elements."""
-    return f"try_cast({value} AS array<variant>)"
+def as_list(value: str, path: str = "") -> str:
+    """The elements of a JSON array: the value itself, or the one at a path in it."""
+    return f"try_variant_get({value}, '${path and '.'}{path}', 'array<variant>')"
 
 
-def as_members(value: str) -> str:
-    """A JSON object's members as a map."""
-    return f"try_cast({value} AS map<string, variant>)"
+def as_members(value: str, path: str = "") -> str:
+    """The members, as a map, of a JSON object: the value itself, or the one at a path in it."""
+    return f"try_variant_get({value}, '${path and '.'}{path}', 'map<string, variant>')"
 
 
 def as_text(value: str) -> str:

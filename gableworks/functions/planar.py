@@ -9,7 +9,6 @@ from __future__ import annotations
 from gableworks.functions.basics import let, rotated, total
 
 CELL_MM = 500
-_UNROLLED_EDGES = 4
 
 
 def cell_of(mm: str, size: int = CELL_MM) -> str:
@@ -131,18 +130,9 @@ def contains(edges: str, x: str, y: str) -> str:
     """Whether an odd number of rising ``edges`` pass strictly east of a point.
 
     Edges include their lower end only, so a point on a wall shared by two polygons belongs to
-    exactly one. Lambdas are interpreted; the usual case of a few edges is spelt out so that it
-    compiles instead.
+    exactly one.
     """
-
-    def passes_east(edge: str) -> str:
-        return f"({_spans(edge, y)} AND {across(edge, x, y)} > 0)"
-
-    few = " + ".join(
-        f"IF({passes_east(f'get({edges}, {at})')}, 1, 0)" for at in range(_UNROLLED_EDGES)
-    )
-    many = f"size(filter({edges}, wall -> {passes_east('wall')}))"
-    return f"(IF(size({edges}) <= {_UNROLLED_EDGES}, {few}, {many}) % 2 = 1)"
+    return f"(size(filter({edges}, wall -> {_spans('wall', y)} AND {across('wall', x, y)} > 0)) % 2 = 1)"
 
 
 def row_cuts(edges: str, cy: str) -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+
 from gableworks.functions.basics import let
 
 # The GRS80 ellipsoid.
@@ -67,6 +69,14 @@ class LambertConic:
         )
         return let("chi", conformal, f"degrees(chi + {series})")
 
+    def unproject(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Longitude and latitude in radians, for arrays inside a task."""
+        cone, equator, pole = self._cone()
+        east, south = x - self.false_easting, pole - y
+        chi = np.pi / 2 - 2 * np.arctan((np.hypot(east, south) / equator) ** (1 / cone))
+        series = sum(factor * np.sin(2 * order * chi) for order, factor in enumerate(_LATITUDE_SERIES, 1))
+        return math.radians(self.origin_lon) + np.arctan2(east, south) / cone, chi + series
+
     def project(self, lon: str, lat: str) -> tuple[str, str]:
         """The grid position in metres of a longitude and latitude."""
         cone, equator, pole = self._cone()
@@ -83,6 +93,14 @@ class LambertConic:
 NATIONAL_GRID = LambertConic((44.0, 49.0), 3.0, 46.5, 700_000.0, 6_600_000.0)
 
 
+def geocentric(lon: np.ndarray, lat: np.ndarray, height: np.ndarray) -> np.ndarray:
+    """Earth-centred metres, one row per position, from radians and ellipsoidal heights."""
+    radius = SEMI_MAJOR_AXIS / np.sqrt(1 - E2 * np.sin(lat) ** 2)
+    from_axis = (radius + height) * np.cos(lat)
+    northward = (radius * (1 - E2) + height) * np.sin(lat)
+    return np.column_stack([from_axis * np.cos(lon), from_axis * np.sin(lon), northward])
+
+
 def with_lon_lat(polygons: str, grid: LambertConic = NATIONAL_GRID) -> str:
     """Polygons whose vertices also carry ``lon`` and ``lat`` in EPSG:4326, in unchanged order."""
     x, y = "p.x / 1000", "p.y / 1000"

@@ -27,8 +27,8 @@ IS_PART = "object_type = 'BuildingPart'"
 MAX_COLOUR = 10_000_000
 
 
-def _last(value: str) -> str:
-    return f"try_element_at({as_list(value)}, -1)"
+def _last(value: str, path: str = "") -> str:
+    return f"try_element_at({as_list(value, path)}, -1)"
 
 
 def with_last_geometry(objects: DataFrame) -> DataFrame:
@@ -38,9 +38,9 @@ def with_last_geometry(objects: DataFrame) -> DataFrame:
     shorter list with nulls. Both are null where the JSON is unreadable or nested otherwise.
     """
     objects = derive_once(objects, _shape=_last(parse_document("geometry_json", "[")))
-    objects = derive_once(objects, _text=f"to_json({_last(member('_shape', 'boundaries'))})")
+    objects = derive_once(objects, _text=f"to_json({_last('_shape', 'boundaries')})")
     faces = f"IF(_text = '[]', array(), {nested_vertices('_text', 3)})"
-    values = f"coalesce({as_list(_last(member('_shape', 'semantics.values')))}, array())"
+    values = f"coalesce({as_list(_last('_shape', 'semantics.values'))}, array())"
     paired = f"zip_with({faces}, {values}, (rings, v) -> struct(rings, {as_typed('v', 'int')} AS sem))"
     return derive_once(
         objects,

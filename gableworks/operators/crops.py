@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from gableworks.functions.basics import height_percentile
 from gableworks.functions.lidar import IS_GROUND, IS_ROOF, POSITION, gps_year, usable_gps_time
-from gableworks.functions.planar import cell_centre, cell_of, contains
+from gableworks.functions.planar import cell_centre, cell_of
 from gableworks.operators.frames import derive, first_by, summarise
-from gableworks.operators.polygons import locate_points, polygon_index
+from gableworks.operators.polygons import band_contains, locate_points, polygon_index
 from gableworks.operators.surveys import is_configured, survey_setting
 from gableworks.settings import Survey
 
@@ -37,9 +37,8 @@ def crop_points(points: DataFrame, buildings: DataFrame, surveys: Sequence[Surve
 
 def crop_with_index(points: DataFrame, index: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
     """:func:`crop_points` with a prepared index. The points may be a stream."""
-    crops = locate_points(points.where(is_configured(surveys)), index)
-    crops = derive(crops, _x=cell_centre(cell_of("x_mm")), _y=cell_centre(cell_of("y_mm")))
-    return derive(crops, in_footprint=contains("edges", "_x", "_y")).drop("edges", "_x", "_y")
+    centre = (cell_centre(f"double({cell_of(axis)})") for axis in ("x_mm", "y_mm"))
+    return locate_points(points.where(is_configured(surveys)), index, in_footprint=band_contains(*centre))
 
 
 def with_cells(points: DataFrame) -> DataFrame:

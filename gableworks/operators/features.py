@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gableworks.functions import cityjson
 from gableworks.functions.basics import finite, vertex_bounds
 from gableworks.functions.json_values import as_list, as_typed, member, parse_document
-from gableworks.operators.frames import derive, derive_once, first_by, named, summarise
+from gableworks.operators.frames import derive, derive_once, first_by, named, spread, summarise
 from gableworks.settings import SRID, Grid
 from gableworks.sources.workspace import materialise
 
@@ -26,7 +26,7 @@ def judge_headers(documents: DataFrame, text: str = "header_json") -> DataFrame:
     """Add the parsed ``document``, its ``version``, transform and ``crs``, and a ``verdict``."""
 
     def numbers(name: str) -> str:
-        entries = as_list(member("document", f"transform.{name}"))
+        entries = as_list("document", f"transform.{name}")
         return f"transform({entries}, entry -> {as_typed('entry', 'double')})"
 
     headers = derive_once(
@@ -78,7 +78,7 @@ def parse_features(files: DataFrame) -> DataFrame:
     )
     is_feature = f"""{as_typed(member("document", "type"), "string")} = 'CityJSONFeature'
         AND array_contains(objects.object_id, bid)
-        AND (stored IS NOT NULL OR {as_list(member("document", "vertices"))} IS NOT NULL)"""
+        AND (stored IS NOT NULL OR {as_list("document", "vertices")} IS NOT NULL)"""
     indexed = cityjson.indices_are_valid(cityjson.boundaries_text("objects"), "size(stored)")
     verdict = f"""CASE WHEN ({is_feature}) IS NOT TRUE THEN 'bad_json'
         WHEN stored IS NULL OR NOT {indexed} THEN 'bad_vertices' ELSE 'ok' END"""
@@ -106,7 +106,7 @@ def with_vertices(features: DataFrame) -> DataFrame:
 
 def newest_files(screened: DataFrame) -> DataFrame:
     """Of the screened files, each building's newest usable one. Resent copies fall away with it."""
-    return first_by(screened.where("verdict = 'ok'"), ["bid"], NEWEST_FIRST).drop("verdict")
+    return first_by(spread(screened.where("verdict = 'ok'"), "bid"), ["bid"], NEWEST_FIRST).drop("verdict")
 
 
 def final_verdicts(screened: DataFrame) -> DataFrame:

@@ -7,11 +7,17 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gableworks.sources.files import file_size
+
+_FEW_FILES = 200
+_SMALL_BYTES = 32 << 20
+
 
 def named(expressions: dict[str, str]) -> list[str]:
     """Expressions by name as a select list."""
@@ -62,12 +68,19 @@ def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a file scan out over all cores if it has too few splits; a large one is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, *map(F.expr, keys))
+def is_small(frame: DataFrame) -> bool:
+    """Whether a plan reads so few bytes that Spark, which sizes tasks by bytes, would idle cores."""
+    files = [] if frame.isStreaming else frame.inputFiles()
+    if not 0 < len(files) <= _FEW_FILES:
+        return False
+    return sum(file_size(unquote(file)) for file in files) < _SMALL_BYTES
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition a small plan by ``keys`` over all cores; a large one is left as it is."""
+    if not is_small(frame):
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -20,12 +20,15 @@ from gableworks.functions.planar import (
     self_crossing,
     twice_signed_area,
 )
-from gableworks.operators.frames import derive, derive_once
+from gableworks.operators.frames import derive, derive_once, is_small
 from gableworks.sources.workspace import materialise
 
 MAX_SIDE_MM = 2_000_000
 JOIN_CELL_MM = 32_000
 
+_SPELT_OUT_EDGES = ("edge1", "edge2", "edge3", "edge4")
+_EDGE_FIELDS = ("x", "y", "dx", "dy")
+
 
 def measure_polygons(table: DataFrame, geom: str = "geom") -> DataFrame:
     """Add ``rings`` in whole millimetres, their envelope, and ``area`` in m² less holes.
@@ -124,48 +127,84 @@ def polygon_index(polygons: DataFrame, carry: Sequence[str], margin_mm: int = 0)
     breaks = f"""transform(sort_array(array_distinct(concat(
         array({cell_of(south)}, {cell_of(north)} + 1),
         transform(flatten(rings), p -> {cell_of("p.y")})))), cy -> cy * {CELL_MM})"""
-    bands = (
-        derive_once(polygons, edges=rising_edges("rings"), breaks=breaks)
-        .selectExpr("*", "posexplode(slice(breaks, 2, size(breaks))) AS (band_no, top)")
-        .selectExpr(
-            *carry,
-            f"min_x_mm - {margin_mm} AS min_x_mm",
-            f"max_x_mm + {margin_mm} AS max_x_mm",
-            f"greatest(breaks[band_no], {south}) AS min_y_mm",
-            f"least(top, {north}) AS max_y_mm",
-            "filter(edges, edge -> edge.y < top AND edge.y + edge.dy > breaks[band_no]) AS edges",
-        )
+    bands = derive_once(polygons, rising=rising_edges("rings"), breaks=breaks)
+    bands = bands.selectExpr("*", "posexplode(slice(breaks, 2, size(breaks))) AS (band_no, top)")
+    bands = derive_once(bands, edges="filter(rising, e -> e.y < top AND e.y + e.dy > breaks[band_no])")
+    bands = bands.selectExpr(
+        *carry,
+        f"min_x_mm - {margin_mm} AS min_x_mm",
+        f"max_x_mm + {margin_mm} AS max_x_mm",
+        f"greatest(breaks[band_no], {south}) AS min_y_mm",
+        f"least(top, {north}) AS max_y_mm",
+        "edges",
     )
-    return materialise(on_grid(bands, JOIN_CELL_MM), "polygon-index")
+    spelt_out = {
+        f"{name}_{field}": f"double(coalesce(get(edges, {at}).{field}, 0))"
+        for at, name in enumerate(_SPELT_OUT_EDGES)
+        for field in _EDGE_FIELDS
+    }
+    more = f"nullif(slice(edges, {len(_SPELT_OUT_EDGES) + 1}, size(edges)), array())"
+    return on_grid(derive(bands, **spelt_out, more_edges=more).drop("edges"), JOIN_CELL_MM)
+
 
+def band_contains(x: str, y: str) -> str:
+    """Whether a position in the band of an index row lies inside the polygon.
+
+    Lambdas are interpreted, which is far too slow for every point, so a band's first edges are
+    plain columns. Their products are whole numbers below 2⁵³ and therefore exact.
+    """
+    few = [
+        f"({y} >= {e}_y AND {y} < {e}_y + {e}_dy AND {e}_dx * ({y} - {e}_y) > {e}_dy * ({x} - {e}_x))"
+        for e in _SPELT_OUT_EDGES
+    ]
+    return " != ".join([*few, f"(more_edges IS NOT NULL AND {contains('more_edges', x, y)})"])
 
-def _in_band(
-    points: DataFrame, index: DataFrame, on: Sequence[str] = (), cell_mm: int = JOIN_CELL_MM
-) -> list[Column]:
-    """The join condition that pairs a point with the one band of a polygon that holds it."""
-    same_place = f"""gx = {cell_of("x_mm", cell_mm)} AND gy = {cell_of("y_mm", cell_mm)}
-        AND y_mm >= min_y_mm AND y_mm < max_y_mm AND x_mm >= min_x_mm AND x_mm < max_x_mm"""
-    return [*(points[key] == index[key] for key in on), F.expr(same_place)]
 
+def _join_boxes(
+    points: DataFrame,
+    boxes: DataFrame,
+    on: Sequence[str] = (),
+    cell_mm: int = JOIN_CELL_MM,
+    also: str = "true",
+    how: str = "inner",
+) -> DataFrame:
+    """Join points to the gridded boxes that hold them, lower bounds included.
 
-def locate_points(points: DataFrame, index: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    Against many points the boxes are stored first, so that Spark knows their true size: it
+    broadcasts them if they are under its threshold, and otherwise shuffles both sides by cell and
+    splits crowded cells. Few points are always shuffled, which also puts all cores to work.
+    """
+    boxes = derive(boxes, cell="shiftleft(gx, 32) ^ gy").drop("gx", "gy")
+    boxes = boxes.withColumnsRenamed({key: f"box_{key}" for key in on})
+    if is_small(points):
+        boxes = boxes.hint("shuffle_hash")
+    elif not points.isStreaming:
+        boxes = materialise(boxes, "box-index")
+    conditions = [
+        f"cell = shiftleft({cell_of('x_mm', cell_mm)}, 32) ^ {cell_of('y_mm', cell_mm)}",
+        *(f"{key} = box_{key}" for key in on),
+        "y_mm >= min_y_mm AND y_mm < max_y_mm AND x_mm >= min_x_mm AND x_mm < max_x_mm",
+        f"({also})",
+    ]
+    pairs = points.join(boxes, F.expr(" AND ".join(conditions)), how)
+    return pairs.drop("cell", *XY_BOUNDS, *(f"box_{key}" for key in on))
+
+
+def locate_points(points: DataFrame, index: DataFrame, on: Sequence[str] = (), **tests: str) -> DataFrame:
     """Pair points with each indexed polygon whose grown envelope holds them, and add ``inside``.
 
-    Envelopes include their lower bounds only. A point has one cell and one band per polygon, so
-    it is never doubled. The result keeps ``edges`` for further tests in the point's grid row.
+    A point has one cell and one band per polygon, so it is never doubled. Further ``tests`` may
+    apply :func:`band_contains` to other positions in the point's half-metre grid row.
     """
-    pairs = points.join(index, _in_band(points, index, on))
-    pairs = pairs.drop(*(index[column] for column in (*on, "gx", "gy", *XY_BOUNDS)))
-    return derive(pairs, inside=contains("edges", "x_mm", "y_mm"))
+    pairs = derive(_join_boxes(points, index, on), inside=band_contains("x_mm", "y_mm"), **tests)
+    return pairs.drop("more_edges", *(f"{name}_{field}" for name in _SPELT_OUT_EDGES for field in _EDGE_FIELDS))
 
 
 def points_outside(points: DataFrame, index: DataFrame) -> DataFrame:
     """The points that lie inside none of the indexed polygons."""
-    inside = F.expr(contains("edges", "x_mm", "y_mm"))
-    return points.join(index, [*_in_band(points, index), inside], "left_anti")
+    return _join_boxes(points, index, also=band_contains("x_mm", "y_mm"), how="left_anti")
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_mm: int = 256_000) -> DataFrame:
-    """Pair points with each large box that holds them, lower bounds included."""
-    cells = on_grid(boxes, cell_mm)
-    return points.join(cells, _in_band(points, cells, cell_mm=cell_mm)).drop("gx", "gy", *XY_BOUNDS)
+    """Pair points with each large box that holds them."""
+    return _join_boxes(points, on_grid(boxes, cell_mm), cell_mm=cell_mm)

@@ -10,12 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from gableworks.functions.lidar import POSITION
-from gableworks.functions.planar import cell_of
 from gableworks.operators import coverage, selection
 from gableworks.operators.crops import CROP, crop_points, roof_positions, tally_crops
 from gableworks.operators.footprints import current_buildings
-from gableworks.operators.frames import spread
-from gableworks.operators.polygons import JOIN_CELL_MM
+from gableworks.operators.frames import side_by_side
 from gableworks.settings import FootprintColumns, Survey
 from gableworks.sources.tables import read_register, read_surveys, read_table
 from gableworks.sources.workspace import materialise
@@ -32,13 +30,8 @@ CROP_COLUMNS = (
 
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the point table with all cores busy."""
-    return spread_points(read_table(spark, data_dir, "cloud_points"))
-
-
-def spread_points(scan: DataFrame) -> DataFrame:
-    """Deal a small point scan out by place, so that a building's points mostly stay together."""
-    return spread(scan, cell_of("x_mm", JOIN_CELL_MM), cell_of("y_mm", JOIN_CELL_MM))
+    """Scan the point table."""
+    return read_table(spark, data_dir, "cloud_points")
 
 
 def read_buildings(
@@ -73,15 +66,18 @@ class SurveyedArea:
     def crop(cls, buildings: DataFrame, points: DataFrame, surveys: Sequence[Survey]) -> SurveyedArea:
         """Run the spatial join once and keep its result, which later steps read column by column."""
         crops = crop_points(points, buildings, surveys).select(*CROP_COLUMNS)
-        return cls(buildings, materialise(crops, "crops"), surveys)
+        stored = side_by_side(
+            crops.sparkSession, lambda: materialise(buildings, "buildings"), lambda: materialise(crops, "crops")
+        )
+        return cls(*stored, surveys)
 
     @classmethod
     def read(
         cls, spark: SparkSession, data_dir: str, columns: FootprintColumns = FootprintColumns()
     ) -> SurveyedArea:
         """Crop the points of a data folder by its buildings."""
-        buildings = materialise(read_buildings(spark, data_dir, columns), "buildings")
-        return cls.crop(buildings, read_points(spark, data_dir), read_surveys(spark, data_dir))
+        register, points, surveys = Inputs.read(spark, data_dir)
+        return cls.crop(current_buildings(register, columns), points, surveys)
 
     def store(self, *tables: str) -> None:
         """Compute the named tables now, in order, because several later steps will read them."""

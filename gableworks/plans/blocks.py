@@ -116,7 +116,7 @@ def save_blocks(inputs: Inputs, location: str, cut_off: dt.datetime) -> None:
     micros = (cut_off - dt.datetime.fromtimestamp(0, dt.UTC)) // dt.timedelta(microseconds=1)
     buildings = current_buildings(inputs.register.where(f"({_REGISTERED} >= {micros}) IS NOT TRUE"))
     earlier = inputs._replace(points=inputs.points.where(F.col("delivered_at") < cut_off))
-    models = _block_models(materialise(buildings, "buildings"), earlier)
+    models = _block_models(buildings, earlier)
     save_table(models, location, facts={"points_before": micros, "register_before": micros})
 
 
@@ -145,7 +145,7 @@ def refresh_blocks(inputs: Inputs, location: str) -> DataFrame:
 
     stale = buildings.join(actions.where("action IN ('added', 'rebuilt')"), "bid", "left_semi")
     kept = saved.join(actions.where("action = 'kept'"), "bid", "left_semi")
-    models = stack(kept, _block_models(materialise(stale, "stale-buildings"), inputs))
+    models = stack(kept, _block_models(stale, inputs))
     merged = save_table(models, location, facts=progress)
     return actions.join(merged, "bid", "left").select("bid", "action", *_MODEL)
 

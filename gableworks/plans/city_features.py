@@ -52,7 +52,7 @@ def admit_features(
         lambda: materialise(files.newest_files(screened), "features"),
         lambda: quarantine(_verdicts(screened), output, "feature_files"),
     )
-    return files.with_vertices(spread(features, "bid"))
+    return files.with_vertices(features)
 
 
 def read_city_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,27 +11,31 @@ import posixpath
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gableworks.functions.cityjson import feature_text
 from gableworks.functions.lidar import IS_ROOF
 from gableworks.functions.solids import LODS, lod_suffix
 from gableworks.operators.documents import merge_documents
 from gableworks.operators.encoding import encode_models
-from gableworks.operators.features import HEADER
+from gableworks.operators.features import HEADER, newest_files, with_vertices
 from gableworks.operators.fit import measure_fit
 from gableworks.operators.footprints import TILE
 from gableworks.operators.frames import derive, side_by_side, spread, stack, summarise
+from gableworks.operators.layers import seven_layers
 from gableworks.operators.models import measure_solids
 from gableworks.operators.reconstruction import parameter_groups, reconstruct_details
 from gableworks.operators.roof_lines import image_segments
 from gableworks.operators.selection import chosen_crops, with_block_solid, with_route
-from gableworks.plans.area import Inputs, SurveyedArea, spread_points
+from gableworks.plans.area import Inputs, SurveyedArea
 from gableworks.plans.crop_stage import CropStage, save_crop_stage, with_choice_attributes
+from gableworks.plans.gis_layers import load_layers, write_layer_files
 from gableworks.plans.las_files import ingest_files
 from gableworks.plans.roof_detection import chips_of_image_matched
 from gableworks.run_config import RunConfig
 from gableworks.settings import Settings
-from gableworks.sources.city_files import DOCUMENT_FILE, feature_files, tile_file, write_header
+from gableworks.sources.city_files import DOCUMENT_FILE, feature_files, scan_feature_files, tile_file, write_header
+from gableworks.sources.database import Database
 from gableworks.sources.editions import (
     complete_editions,
     edition_facts,
@@ -123,6 +127,15 @@ def write_models(
     return encoded
 
 
+def _write_gis_layers(spark: SparkSession, edition: str, config: RunConfig) -> None:
+    features = materialise(newest_files(scan_feature_files(spark, edition)), "features")
+    seven = seven_layers(with_vertices(features))
+    if config.gis_files:
+        write_layer_files(seven, F.concat("run_id", F.lit("/tile")))
+    if config.database_url:
+        load_layers(seven, Database(config.database_url))
+
+
 def _instalments(stage: CropStage, location: str) -> dict[str, int]:
     """The committed instalments that were built from this stage, with the attempt that wrote each."""
     facts = {edition: edition_facts(edition) for edition in complete_editions(location)}
@@ -149,6 +162,8 @@ def reconstruct_tiles(stage: CropStage, config: RunConfig, stop_after: int | Non
             lines = image_segments(chips_of_image_matched(chips, index))
         edition = new_edition(location)
         write_models(index, stage.crops.where(share), edition, config.settings, lines)
+        if config.gis_files or config.database_url:
+            _write_gis_layers(spark, edition, config)
         mark_complete(edition, facts)
 
 
@@ -163,7 +178,7 @@ def read_inputs(spark: SparkSession, config: RunConfig) -> Inputs:
         points = spark.read.schema(SCHEMAS["cloud_points"]).parquet(config.points)
     else:
         points = ingest_files(list_survey_files(spark, config.surveys), config.surveys, config.output)
-    return Inputs(register, spread_points(points), config.surveys)
+    return Inputs(register, points, config.surveys)
 
 
 def run(

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gableworks.functions.lidar import POSITION
 from gableworks.operators import coverage, crops, selection
 from gableworks.operators.crops import CROP
+from gableworks.operators.frames import spread
 from gableworks.operators.surveys import file_inventory, height_offsets, surveyed_area
 from gableworks.plans.area import SurveyedArea, read_buildings, read_points
 from gableworks.settings import Settings, Survey
-from gableworks.sources.tables import read_surveys, read_table
+from gableworks.sources.tables import read_surveys
 from gableworks.sources.workspace import materialise
 
 
@@ -24,20 +25,19 @@ def _crop_in_passing(spark: SparkSession, data_dir: str, surveys: Sequence[Surve
 def _filled_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[Survey]]:
     """The buildings, the cells each survey fills in them, and the surveys."""
     surveys = read_surveys(spark, data_dir)
-    buildings = materialise(read_buildings(spark, data_dir), "buildings")
+    buildings = read_buildings(spark, data_dir)
     cropped = crops.crop_points(read_points(spark, data_dir), buildings, surveys)
     return buildings, materialise(coverage.cell_tops(cropped, surveys), "tops"), surveys
 
 
 def survey_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue every point-cloud file, to find faulty deliveries before a run."""
-    return file_inventory(read_points(spark, data_dir), read_surveys(spark, data_dir))
+    return file_inventory(spread(read_points(spark, data_dir), "file_id"), read_surveys(spark, data_dir))
 
 
 def survey_height_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the vertical bias between surveys per tile, so that it is not taken for change."""
-    points = read_table(spark, data_dir, "cloud_points")
-    return height_offsets(points, read_surveys(spark, data_dir))
+    return height_offsets(read_points(spark, data_dir), read_surveys(spark, data_dir))
 
 
 def approx_surveyed_area(spark: SparkSession, data_dir: str) -> DataFrame:

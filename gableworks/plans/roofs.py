@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gableworks.functions.wkt import multipolygon_wkt
 from gableworks.operators import roof_parts, snapping
 from gableworks.operators.footprints import accepted
-from gableworks.operators.frames import derive, spread, summarise
+from gableworks.operators.frames import derive, summarise
 from gableworks.operators.roof_parts import WING
 from gableworks.operators.shells import close_shells, flat_tops, sloped_tops
 from gableworks.settings import ModelParameters
@@ -85,7 +85,7 @@ def model_lod13(
     parameters: ModelParameters = ModelParameters(),
 ) -> DataFrame:
     """Merge roof parts into flat levels, write the stepped solids, and describe each level."""
-    parts = spread(_usable_parts(spark, data_dir), *WING)
+    parts = _usable_parts(spark, data_dir)
     levelled = roof_parts.with_levels(roof_parts.with_wing_ground(parts), parameters.step_height)
     levelled = materialise(levelled, "levelled-parts")
     save_table(close_shells(flat_tops(levelled), WING), output_folder(spark, output, "lod13"))

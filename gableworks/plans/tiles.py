@@ -33,6 +33,7 @@ from gableworks.plans.gis_layers import SLOPED_ROOFS
 from gableworks.sources.editions import complete_editions, load_table, quarantine, save_table
 from gableworks.sources.tables import read_table
 from gableworks.sources.tile_sets import TileSet, save_tile_set
+from gableworks.sources.viewer_tiles import export_instances, export_meshes
 from gableworks.sources.workspace import materialise, output_folder
 
 BLOCK_COLOUR = "#b7b9bd"
@@ -203,3 +204,21 @@ def tile_tree_instances(spark: SparkSession, data_dir: str, output: str | None =
     return tiles.contents.select(
         "tree_id", *NODE, "model_uri", "dx_mm", "dy_mm", "z", "size_factor", "rotation"
     )
+
+
+def export_building_tileset(
+    spark: SparkSession, data_dir: str, output: str | None = None, geoid_height: float = 0.0
+) -> DataFrame:
+    """Write the styled sloped-roof models as 3D Tiles that a viewer can load, and list the files."""
+    output = output_folder(spark, output, "building-tileset")
+    tiles = styled_tile_set(spark, data_dir, output)
+    return export_meshes(tiles, f"{output}/viewer", ["identificatie"], geoid_height)
+
+
+def export_tree_tileset(
+    spark: SparkSession, data_dir: str, output: str | None = None, geoid_height: float = 0.0
+) -> DataFrame:
+    """Write the trees as instanced 3D Tiles that a viewer can load, and list the files."""
+    output = output_folder(spark, output, "tree-tileset")
+    tiles = tree_tile_set(spark, data_dir, output)
+    return export_instances(tiles, f"{output}/viewer", ["tree_id", "tags_json"], geoid_height)

@@ -35,6 +35,12 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def file_size(location: str) -> int:
+    """The size of a file in bytes."""
+    system, path = resolve(location)
+    return system.get_file_info(path).size
+
+
 def list_names(folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if there is no such folder."""
     system, path = resolve(folder)

@@ -77,4 +77,6 @@ def write_text_files(pieces: DataFrame) -> None:
 def read_text_files(spark: SparkSession, folder: str, names: str, whole: bool = False) -> DataFrame:
     """The ``text`` and ``location`` of each line, or each whole file, matching a glob below ``folder``."""
     files = spark.read.text(folder, wholetext=whole, pathGlobFilter=names, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS location", "value AS text")
+    return files.selectExpr(
+        "_metadata.file_path AS location", "_metadata.file_modification_time AS written_at", "value AS text"
+    )

@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gableworks.sources.files import exists, resolve
 
+_WRITE_QUICKLY = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -65,5 +72,5 @@ def materialise(frame: DataFrame, name: str) -> DataFrame:
     spark = frame.sparkSession
     scratch = _scratch_folder.get() or f"{shared_folder(spark)}/scratch"
     location = f"{scratch}/{name}-{uuid.uuid4().hex[:12]}"
-    frame.write.option("parquet.enable.dictionary", "false").parquet(location)
+    frame.write.options(**_WRITE_QUICKLY).parquet(location)
     return spark.read.schema(frame.schema).parquet(location)

@@ -12,13 +12,21 @@ from gableworks.operators.features import NEWEST_FIRST, OBJECT_COLUMNS
 from gableworks.operators.frames import derive, first_by, side_by_side, spread, stack, summarise
 from gableworks.sources.tables import read_table
 from gableworks.sources.workspace import output_folder
-from gableworks.streaming.micro_batches import ChangeLog, into, replay
+from gableworks.streaming.micro_batches import ChangeLog, into, latest_per, replay
 
 _FILE = ("bid", "file_no", "run_id", "written_at")
 _HOUR = ("run_id", "hour_start")
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+def _object_log(output: str) -> ChangeLog:
+    def of_newest_files(objects: DataFrame) -> DataFrame:
+        newest = first_by(objects, ["bid"], f"{NEWEST_FIRST}, batch")
+        return objects.join(newest.select("bid", "batch"), ["bid", "batch"], "left_semi")
+
+    return ChangeLog(f"{output}/city_objects", of_newest_files)
+
+
 def follow_features(files: DataFrame, runs: DataFrame, output: str) -> list[DataStreamWriter]:
     """A stream that imports each building's newest usable file and quarantines unusable ones."""
     screened = features.screen_files(files, features.usable_headers(runs), features.manifest_lines(runs))
@@ -31,7 +39,7 @@ def follow_features(files: DataFrame, runs: DataFrame, output: str) -> list[Data
             rejected = batch.where("verdict != 'ok'").select("file_no", "run_id", "file_path", "verdict")
             side_by_side(
                 batch.sparkSession,
-                lambda: ChangeLog(f"{output}/city_objects").append(objects, number),
+                lambda: _object_log(output).append(objects, number),
                 lambda: ChangeLog(f"{output}/quarantine").append(rejected, number),
             )
         finally:
@@ -42,9 +50,7 @@ def follow_features(files: DataFrame, runs: DataFrame, output: str) -> list[Data
 
 def current_objects(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`follow_features` keeps: per building, the objects of one file."""
-    objects = ChangeLog(f"{output}/city_objects").read(spark)
-    newest = first_by(objects, ["bid"], f"{NEWEST_FIRST}, batch")
-    return objects.join(newest.select("bid", "batch"), ["bid", "batch"], "left_semi").drop("batch")
+    return _object_log(output).current(spark).drop("batch")
 
 
 def stream_feature_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,6 +67,10 @@ def stream_feature_upserts(spark: SparkSession, data_dir: str, output: str | Non
     )
 
 
+def _hour_log(output: str) -> ChangeLog:
+    return ChangeLog(f"{output}/hours", latest_per(*_HOUR))
+
+
 def follow_progress(files: DataFrame, output: str) -> list[DataStreamWriter]:
     """A stream that counts files, paths, broken files and bytes per run and UTC hour.
 
@@ -84,12 +94,12 @@ def follow_progress(files: DataFrame, output: str) -> list[DataStreamWriter]:
         n_broken="count_if(broken)",
         n_bytes="sum(coalesce(size, 0))",
     )
-    return [into(progress, ChangeLog(f"{output}/hours").append, f"{output}/progress")]
+    return [into(progress, _hour_log(output).append, f"{output}/progress")]
 
 
 def current_progress(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`follow_progress` keeps."""
-    return first_by(ChangeLog(f"{output}/hours").read(spark), _HOUR, "batch DESC").drop("batch")
+    return _hour_log(output).current(spark).drop("batch")
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

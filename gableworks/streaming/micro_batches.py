@@ -15,35 +15,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from gableworks.operators.frames import derive
+from gableworks.operators.frames import derive, first_by
 from gableworks.sources.editions import complete_editions, part_schema, save_table
 from gableworks.sources.files import list_names, resolve, write_text
 
 BatchHandler = Callable[[DataFrame, int], object]
 
 
+def latest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """For a log of whole rows: each key's row from the last batch that changed it."""
+    return lambda rows: first_by(rows, keys, "batch DESC")
+
+
 @dataclass(frozen=True)
 class ChangeLog:
-    """The rows that a stream has written to ``location``, each with its ``batch`` number."""
+    """The rows that a stream has written to ``location``, each with its ``batch`` number.
+
+    ``condense`` reduces logged rows to those that still matter. Every ``span`` batches its result
+    is saved as a snapshot, and readers start from there.
+    """
 
     location: str
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    span: int = 50
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Record a batch's rows, unless that was done before a restart."""
-        folder = f"{self.location}/batch-{batch:09d}"
+        folder = f"{self.location}/{batch:09d}-changes"
         if complete_editions(folder):
             # Stateful operators save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()
-        else:
-            save_table(derive(rows, batch=f"{batch}L"), folder)
+            return
+        if batch and batch % self.span == 0:
+            save_table(self.current(rows.sparkSession), f"{self.location}/{batch:09d}-before")
+        save_table(derive(rows, batch=f"{batch}L"), folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows of all complete batches."""
-        folders = (f"{self.location}/{name}" for name in list_names(self.location))
-        editions = [edition for folder in folders for edition in complete_editions(folder)[-1:]]
+        """The newest snapshot and the complete batches after it."""
+        editions = []
+        for name in reversed(list_names(self.location)):
+            editions += (complete := complete_editions(f"{self.location}/{name}")[-1:])
+            if complete and name.endswith("before"):
+                break
         if not editions:
             raise FileNotFoundError(f"no batch has been written to {self.location}")
-        return spark.read.schema(part_schema(editions[-1])).parquet(*editions)
+        return spark.read.schema(part_schema(editions[0])).parquet(*editions)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The table that the log stands for."""
+        return self.condense(self.read(spark))
 
 
 def into(stream: DataFrame, handler: BatchHandler, checkpoint: str) -> DataStreamWriter:

@@ -9,18 +9,34 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gableworks.operators.coverage import NODATA_FRACTION, with_cell_count
 from gableworks.operators.crops import CROP, crop_index, crop_with_index, with_cells
-from gableworks.operators.frames import derive, first_by, side_by_side, summarise
+from gableworks.operators.frames import derive, side_by_side, spread, summarise
 from gableworks.operators.selection import MAX_NODATA_FRACTION
 from gableworks.plans.area import read_buildings, read_points
 from gableworks.settings import Survey
 from gableworks.sources import las
 from gableworks.sources.tables import read_surveys, read_table
 from gableworks.sources.workspace import materialise, output_folder
-from gableworks.streaming.micro_batches import ChangeLog, into, replay
+from gableworks.streaming.micro_batches import ChangeLog, into, latest_per, replay
 
 _MASK_SIDE = 8
 
 
+def _upload_log(output: str) -> ChangeLog:
+    def newest_per_path(uploads: DataFrame) -> DataFrame:
+        newest = "max(struct(received_at, upload_id, source_name, verdict, batch))"
+        paths = summarise(uploads, ["file_path"], newest=newest, n_uploads="sum(n_uploads)")
+        return paths.select("file_path", "n_uploads", "newest.*")
+
+    return ChangeLog(f"{output}/uploads", newest_per_path)
+
+
+def _point_log(output: str) -> ChangeLog:
+    def of_current_uploads(points: DataFrame) -> DataFrame:
+        return points.join(current_uploads(points.sparkSession, output), "upload_id", "left_semi")
+
+    return ChangeLog(f"{output}/points", of_current_uploads)
+
+
 def follow_uploads(uploads: DataFrame, surveys: Sequence[Survey], output: str) -> list[DataStreamWriter]:
     """A stream that decodes each path's newest upload and quarantines the rejected ones.
 
@@ -33,28 +49,23 @@ def follow_uploads(uploads: DataFrame, surveys: Sequence[Survey], output: str) -
         catalogue = judged.drop("file_bytes")
         side_by_side(
             batch.sparkSession,
-            lambda: ChangeLog(f"{output}/points").append(las.decode_points(judged), number),
+            lambda: _point_log(output).append(las.decode_points(judged), number),
             lambda: ChangeLog(f"{output}/quarantine").append(catalogue.where("verdict != 'ok'"), number),
         )
-        ChangeLog(f"{output}/uploads").append(catalogue, number)
+        _upload_log(output).append(derive(catalogue, n_uploads="1L"), number)
 
     return [into(uploads, ingest, f"{output}/progress")]
 
 
 def current_uploads(spark: SparkSession, output: str) -> DataFrame:
     """Each path's newest upload, however late the older ones came, with the path's ``n_uploads``."""
-    return summarise(
-        ChangeLog(f"{output}/uploads").read(spark),
-        ["file_path"],
-        newest="max(struct(received_at, upload_id, source_name, verdict))",
-        n_uploads="count(*)",
-    ).select("file_path", "newest.upload_id", "n_uploads", "newest.source_name", "newest.verdict")
+    paths = _upload_log(output).current(spark)
+    return paths.select("file_path", "upload_id", "n_uploads", "source_name", "verdict")
 
 
 def current_points(spark: SparkSession, output: str) -> DataFrame:
     """The point table that :func:`follow_uploads` keeps."""
-    points = ChangeLog(f"{output}/points").read(spark).drop("batch")
-    return points.join(current_uploads(spark, output), "upload_id", "left_semi")
+    return _point_log(output).current(spark).drop("batch")
 
 
 def stream_las_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,6 +81,10 @@ def stream_las_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     return report.select(*paths.columns, *held.columns[1:])
 
 
+def _coverage_log(output: str) -> ChangeLog:
+    return ChangeLog(f"{output}/coverage", latest_per(*CROP))
+
+
 def follow_coverage(
     points: DataFrame, index: DataFrame, surveys: Sequence[Survey], output: str
 ) -> list[DataStreamWriter]:
@@ -78,13 +93,14 @@ def follow_coverage(
     ``index`` is the buildings' crop index, carrying ``n_cells``. Filled cells are remembered as
     64-bit masks of 8 by 8 cells, which merge across batches without counting a cell twice.
     """
-    masks, coverage = ChangeLog(f"{output}/filled_cells"), ChangeLog(f"{output}/coverage")
     block = [*CROP, "n_cells", "block_x", "block_y"]
     totals = {"n_points": "sum(n_points)", "n_inside": "sum(n_inside)", "last_delivered_at": "max(last_delivered_at)"}
 
     def merge(rows: DataFrame) -> DataFrame:
         return summarise(rows, block, mask="bit_or(mask)", **totals)
 
+    masks, coverage = ChangeLog(f"{output}/filled_cells", merge), _coverage_log(output)
+
     def update(batch: DataFrame, number: int) -> None:
         masks.append(merge(batch), number)
         known = masks.read(batch.sparkSession)
@@ -110,7 +126,7 @@ def follow_coverage(
 
 def current_coverage(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`follow_coverage` keeps."""
-    latest = first_by(ChangeLog(f"{output}/coverage").read(spark), CROP, "batch DESC")
+    latest = _coverage_log(output).current(spark)
     return latest.select(*CROP, "n_points", "n_inside", "fraction", "ready", "last_delivered_at")
 
 
@@ -118,6 +134,7 @@ def stream_point_coverage(spark: SparkSession, data_dir: str, output: str | None
     """Stream the points in, and show which buildings are ready for reconstruction."""
     output, surveys = output_folder(spark, output, "coverage-stream"), read_surveys(spark, data_dir)
     index = crop_index(with_cell_count(read_buildings(spark, data_dir)), carry=["n_cells"])
+    index = materialise(index, "crop-index")
     points = read_points(spark, data_dir).select("source_name", "x_mm", "y_mm", "delivered_at")
-    replay(points, output, lambda stream: follow_coverage(stream, index, surveys, output))
+    replay(spread(points, "delivered_at"), output, lambda stream: follow_coverage(stream, index, surveys, output))
     return current_coverage(spark, output)

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gableworks.operators.footprints import HAS_ID, VERSION, bind_roles
-from gableworks.operators.frames import derive, first_by, summarise
+from gableworks.operators.frames import derive, summarise
 from gableworks.operators.polygons import measure_polygons
 from gableworks.sources.tables import read_table
 from gableworks.sources.workspace import output_folder
-from gableworks.streaming.micro_batches import ChangeLog, into, replay
+from gableworks.streaming.micro_batches import ChangeLog, into, latest_per, replay
+
+
+def _footprint_log(output: str) -> ChangeLog:
+    return ChangeLog(f"{output}/footprints", latest_per("bid"))
 
 
 def follow_register(versions: DataFrame, output: str) -> list[DataStreamWriter]:
@@ -31,14 +35,14 @@ def follow_register(versions: DataFrame, output: str) -> list[DataStreamWriter]:
     )
     nameless = derive(rows.where(f"NOT {HAS_ID}"), verdict="'no_id'")
     return [
-        into(judged, ChangeLog(f"{output}/footprints").append, f"{output}/progress/footprints"),
+        into(judged, _footprint_log(output).append, f"{output}/progress/footprints"),
         into(nameless, ChangeLog(f"{output}/quarantine").append, f"{output}/progress/quarantine"),
     ]
 
 
 def current_footprints(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`follow_register` keeps."""
-    return first_by(ChangeLog(f"{output}/footprints").read(spark), ["bid"], "batch DESC")
+    return _footprint_log(output).current(spark)
 
 
 def stream_footprint_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

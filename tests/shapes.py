@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sqlite3
 import struct
+from contextlib import closing
 
 import numpy as np
 
@@ -68,3 +70,23 @@ def las_bytes(records, point_format=1, length=28, scale=0.01, minor=2, encoding=
         layout = "<3iHBB4xd" if point_format < 6 else "<3iHBxB5xd"
         struct.pack_into(layout, body, at, x, y, z, 65000, 0xD2, kind, time)
     return bytes(header + b"pad" + body[: length * len(records)])
+
+
+def geopackage(path, features, epsg=2154):
+    """A file of ``(code, shed, year, rings)`` as other software might write it.
+
+    Its geometries are big-endian 3D multipolygons with an envelope.
+    """
+
+    def blob(rings):
+        closed = [struct.pack(">I", len(r) + 1) + b"".join(struct.pack(">3d", *p, 7) for p in r + r[:1]) for r in rings]
+        return struct.pack(">2sBBi32x", b"GP", 0, 2, 5) + struct.pack(">BIIBII", 0, 1006, 1, 0, 1003, len(rings)) + b"".join(closed)
+
+    with closing(sqlite3.connect(path)) as file, file:
+        file.executescript(f"""
+            CREATE TABLE gpkg_spatial_ref_sys AS SELECT 5 srs_id, 'epsg' organization, {epsg} organization_coordsys_id;
+            CREATE TABLE gpkg_geometry_columns AS SELECT 'my layer' table_name, 'shape' column_name, 5 srs_id;
+            CREATE TABLE "my layer" (id INTEGER PRIMARY KEY, code TEXT, shed BOOLEAN, year INT, shape BLOB);
+        """)
+        rows = [(*values, rings and blob(rings)) for *values, rings in features]
+        file.executemany('INSERT INTO "my layer" VALUES (NULL, ?, ?, ?, ?)', rows)
