@@ -9,6 +9,8 @@ from __future__ import annotations
 from gableworks.functions.basics import let, rotated, total
 
 CELL_MM = 500
+EDGE_TOLERANCE_MM = 5
+LEAST_STRETCH_MM = 10
 
 
 def cell_of(mm: str, size: int = CELL_MM) -> str:
@@ -106,19 +108,19 @@ def near_edge(edge: str, x: str, y: str, mm: int) -> str:
             AND {along(edge, x, y)} <= {squared_length(edge)}))"""
 
 
-def shared_stretch(longer: str, shorter: str, tolerance_mm: int = 5, least_mm: int = 10) -> str:
+def shared_stretch(longer: str, shorter: str) -> str:
     """Where ``shorter`` runs along ``longer``, as ``struct<start, stop>`` in mm along ``longer``.
 
     Null unless both ends of ``shorter`` are within the tolerance of the other's line and the
-    two overlap by more than ``least_mm``.
+    two overlap by more than the least stretch.
     """
     ends = edge_ends(shorter)
     projections = ", ".join(along(longer, *end) for end in ends)
     start = f"greatest(0, least({projections}))"
     stop = f"least({squared_length(longer)}, greatest({projections}))"
     length = f"sqrt({squared_length(longer)})"
-    collinear = " AND ".join(near_line(longer, *end, tolerance_mm) for end in ends)
-    return f"""IF({collinear} AND {stop} - {start} > {least_mm} * {length},
+    collinear = " AND ".join(near_line(longer, *end, EDGE_TOLERANCE_MM) for end in ends)
+    return f"""IF({collinear} AND {stop} - {start} > {LEAST_STRETCH_MM} * {length},
         struct({start} / {length} AS start, {stop} / {length} AS stop), NULL)"""
 
 

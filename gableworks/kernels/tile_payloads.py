@@ -100,12 +100,16 @@ def mesh_tile(
         "bufferViews": buffer.views,
         "buffers": [{"byteLength": len(buffer.content)}],
     }
-    chunks = {_JSON_CHUNK: _padded(json.dumps(document).encode(), b" ", lead=4), _BINARY_CHUNK: buffer.content}
+    chunks = {
+        _JSON_CHUNK: _padded(json.dumps(document).encode(), b" ", lead=4), _BINARY_CHUNK: buffer.content
+    }
     body = b"".join(struct.pack("<I4s", len(content), kind) + content for kind, content in chunks.items())
     return struct.pack("<4sII", b"glTF", 2, 12 + len(body)) + body
 
 
-def instanced_tile(model_uri: str, placements: Mapping[str, np.ndarray], attributes: Mapping[str, list]) -> bytes:
+def instanced_tile(
+    model_uri: str, placements: Mapping[str, np.ndarray], attributes: Mapping[str, list]
+) -> bytes:
     """An ``i3dm`` tile that shows an external model at each geocentric ``POSITION`` of ``placements``."""
     positions, binary = placements["POSITION"], b""
     centre = positions.mean(axis=0)

@@ -6,12 +6,12 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gableworks.kernels.batches import nest, unnest
 from gableworks.kernels.grids import label_codes, least_connected
-from gableworks.operators.frames import derive, summarise
+from gableworks.operators.frames import derive, first_by, summarise
 from gableworks.sources.workspace import materialise
 
 LINKS_PER_CHUNK = 500_000
@@ -77,6 +77,17 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return derive(rows.join(labels, node, "left"), component=f"coalesce(component, {node})")
 
 
+def collapse_copies(rows: DataFrame, node: str, content: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """One row per distinct ``content``, and links from the other copies to it.
+
+    Searching for links among the remaining rows spares a pile of copies being paired with itself.
+    """
+    originals = first_by(rows, content, node)
+    copies = rows.selectExpr(f"{node} AS a", *content)
+    links = copies.join(originals.selectExpr(f"{node} AS b", *content), list(content))
+    return originals, links.where("a != b")
+
+
 def _label_blocks(
     cells: DataFrame, keys: Sequence[str], steps: Sequence[tuple[int, int]], block: int
 ) -> DataFrame:
@@ -85,10 +96,10 @@ def _label_blocks(
 
     @F.arrow_udf("array<bigint>")
     def first_connected(codes: pa.Array) -> pa.Array:
-        row, local = pc.list_parent_indices(codes).to_numpy(), codes.flatten().to_numpy()
+        members, row = unnest(codes)
+        local = members.to_numpy()
         first = label_codes(row * stride**2 + local, [dx * stride + dy for dx, dy in steps])
-        offsets = np.r_[0, np.cumsum(codes.value_lengths().to_numpy())]
-        return pa.ListArray.from_arrays(offsets, local[first])
+        return nest(local[first], row, len(codes))
 
     payload = ", ".join(column for column in cells.columns if column not in keys)
     code = f"pmod(cx, {block}) * {stride} + pmod(cy, {block})"

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +18,12 @@ from gableworks.functions.planar import (
     row_cuts,
     within_cuts,
 )
+from gableworks.kernels.batches import unnest
 from gableworks.kernels.grids import squared_clearance
 from gableworks.operators.components import cell_clusters
 from gableworks.operators.crops import CROP, with_cells
 from gableworks.operators.frames import deal_out, derive, derive_once, summarise
-from gableworks.operators.surveys import (
-    height_differences,
-    heights_by_survey,
-    name_pair,
-    survey_names,
-)
+from gableworks.operators.surveys import height_differences, heights_by_survey, name_pair, survey_names
 from gableworks.settings import Survey
 
 # The share of footprint cells without a point. A building too small to hold a cell centre is
@@ -149,8 +144,8 @@ def empty_cells(buildings: DataFrame, tops: DataFrame, surveys: Sequence[Survey]
 
 
 def _widest_clearance(rows: pa.Array, sideways: pa.Array) -> pa.Array:
-    column = pc.list_parent_indices(rows).to_numpy()
-    squared = squared_clearance(column, rows.flatten().to_numpy(), sideways.flatten().to_numpy())
+    cy, column = unnest(rows)
+    squared = squared_clearance(column, cy.to_numpy(), sideways.flatten().to_numpy())
     widest = np.zeros(len(rows), np.int64)
     np.maximum.at(widest, column, squared)
     return pa.array(widest)

@@ -48,7 +48,9 @@ _STREET_MM = 40_000
 
 def _to_neighbours(cells: DataFrame, x: str, y: str) -> DataFrame:
     """Each row once for every cell of the three by three around it."""
-    around = ", ".join(f"struct({x} + {dx} AS {x}, {y} + {dy} AS {y})" for dx, dy in product((-1, 0, 1), repeat=2))
+    around = ", ".join(
+        f"struct({x} + {dx} AS {x}, {y} + {dy} AS {y})" for dx, dy in product((-1, 0, 1), repeat=2)
+    )
     return cells.selectExpr(f"* EXCEPT ({x}, {y})", f"inline(array({around}))")
 
 
@@ -89,7 +91,10 @@ def describe_buildings(buildings: DataFrame) -> DataFrame:
     placed = _with_street(buildings, _STREET_MM)
     cells = summarise(placed, ["sx", "sy"], n="count(*)", area="sum(CAST(area AS decimal(20, 6)))")
     streets = summarise(
-        _to_neighbours(cells, "sx", "sy"), ["sx", "sy"], n_around="sum(n)", area_around="double(sum(area)) / sum(n)"
+        _to_neighbours(cells, "sx", "sy"),
+        ["sx", "sy"],
+        n_around="sum(n)",
+        area_around="double(sum(area)) / sum(n)",
     )
     sides = f"transform({polygon_edges('rings')}, side -> sqrt({squared_length('side')}))"
     described = derive(derive_once(placed.join(streets, ["sx", "sy"]), sides=sides), **BUILDING_DESCRIPTORS)
@@ -97,9 +102,9 @@ def describe_buildings(buildings: DataFrame) -> DataFrame:
 
 
 def mean_around(buildings: DataFrame, name: str, value: str, cell_mm: int, alike: str = "0") -> DataFrame:
-    """Per ``bid``, as ``name``: the mean whole-number ``value`` of the other buildings nearby, -1 without any.
+    """Per ``bid``, as ``name``: the mean whole-number ``value`` of the other buildings nearby.
 
-    Only buildings that agree in ``alike`` count, and a building's own value never does.
+    Only buildings that agree in ``alike`` count. Without any, the mean is -1.
     """
     cell = ["sx", "sy", "_alike"]
     placed = derive(_with_street(buildings, cell_mm), _alike=alike, _value=value)

@@ -62,12 +62,9 @@ def judge_footprints(
     """Every register row with a ``verdict``; the ``ok`` rows are :func:`current_buildings`."""
     rows = bind_roles(register, columns)
     newest = first_by(rows.where(HAS_ID), ["bid"], _NEWEST_FIRST)
-    rows = measure_polygons(spread(rows, "fid")).join(newest.selectExpr("fid", "true AS newest"), "fid", "left")
+    rows = measure_polygons(spread(rows, "fid")).join(
+        newest.selectExpr("fid", "true AS newest"), "fid", "left"
+    )
     verdict = f"""CASE WHEN NOT {HAS_ID} THEN 'no_id' WHEN newest IS NULL THEN 'superseded'
         WHEN area IS NULL THEN 'bad_geometry' ELSE 'ok' END"""
     return with_tile(derive(rows, verdict=verdict, area="IF(newest, area, NULL)").drop("newest"))
-
-
-def accepted(judged: DataFrame) -> DataFrame:
-    """The rows whose ``verdict`` is ``ok``."""
-    return judged.where("verdict = 'ok'").drop("verdict")

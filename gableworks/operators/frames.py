@@ -7,15 +7,11 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gableworks.sources.files import file_size
-
-_FEW_FILES = 200
 _SMALL_BYTES = 32 << 20
 
 
@@ -48,6 +44,11 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def accepted(judged: DataFrame) -> DataFrame:
+    """The rows whose ``verdict`` is ``ok``."""
+    return judged.where("verdict = 'ok'").drop("verdict")
+
+
 def first_by(frame: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
     """The first ``count`` rows of each key in the given order.
 
@@ -70,10 +71,12 @@ def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether a plan reads so few bytes that Spark, which sizes tasks by bytes, would idle cores."""
-    files = [] if frame.isStreaming else frame.inputFiles()
-    if not 0 < len(files) <= _FEW_FILES:
+    if frame.isStreaming:
         return False
-    return sum(file_size(unquote(file)) for file in files) < _SMALL_BYTES
+    # Python has no accessor for the size of a plan's sources, and listing their files would not scale.
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
+    return sum(int(str(size)) for size in sizes) < _SMALL_BYTES
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -21,8 +21,8 @@ from gableworks.functions.planar import (
     shared_stretch,
     squared_length,
 )
-from gableworks.operators.components import cell_clusters, with_component
-from gableworks.operators.frames import deal_out, derive, derive_once, first_by, summarise
+from gableworks.operators.components import cell_clusters, collapse_copies, with_component
+from gableworks.operators.frames import deal_out, derive, derive_once, first_by, spread, summarise
 from gableworks.operators.polygons import nearby_boxes, points_outside, polygon_index
 from gableworks.operators.surveys import is_configured
 from gableworks.settings import Survey
@@ -71,16 +71,10 @@ def neighbouring_footprints(buildings: DataFrame, gap_mm: int = TOUCH_MM) -> Dat
 
 
 def group_into_blocks(buildings: DataFrame, gap_mm: int = TOUCH_MM) -> DataFrame:
-    """Each building with the block of buildings it is attached to through any chain.
-
-    Copies of one outline are linked to a single stand-in instead of to each other.
-    """
-    outlines = first_by(buildings.select("bid", "rings", *XY_BOUNDS), ["rings"], "bid")
-    copies = buildings.selectExpr("bid AS a", "rings").join(
-        outlines.selectExpr("bid AS b", "rings"), "rings"
-    )
+    """Each building with the block of buildings it is attached to through any chain."""
+    outlines, copies = collapse_copies(buildings.select("bid", "rings", *XY_BOUNDS), "bid", ["rings"])
     links = _touching(outlines, gap_mm).selectExpr("a.bid AS a", "b.bid AS b")
-    links = links.unionByName(copies.select("a", "b").where("a != b")).hint("rebalance", "a")
+    links = links.unionByName(copies.select("a", "b")).hint("rebalance", "a")
     members = with_component(buildings.select("bid", "area", "tile_x", "tile_y"), "bid", links)
     blocks = summarise(
         members,
@@ -102,7 +96,8 @@ def unregistered_clusters(
 ) -> DataFrame:
     """Per survey, the connected patches of building points that no footprint covers."""
     roofs = points.where(is_configured(surveys) & (F.col("classification") == BUILDING))
-    strays = points_outside(roofs, polygon_index(buildings, ["bid"]))
+    outlines = first_by(spread(buildings, "rings"), ["rings"], "bid")
+    strays = points_outside(roofs, polygon_index(outlines, []))
     cells = summarise(
         derive(strays, cx=cell_of("x_mm", cell_mm), cy=cell_of("y_mm", cell_mm)),
         ["source_name", "cx", "cy"],

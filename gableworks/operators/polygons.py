@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gableworks.functions.basics import XY_BOUNDS, to_mm, total, vertex_bounds, without_repeats
@@ -28,6 +28,7 @@ JOIN_CELL_MM = 32_000
 
 _SPELT_OUT_EDGES = ("edge1", "edge2", "edge3", "edge4")
 _EDGE_FIELDS = ("x", "y", "dx", "dy")
+_IN_BOX = "y_mm >= min_y_mm AND y_mm < max_y_mm AND x_mm >= min_x_mm AND x_mm < max_x_mm"
 
 
 def measure_polygons(table: DataFrame, geom: str = "geom") -> DataFrame:
@@ -183,11 +184,11 @@ def _join_boxes(
     conditions = [
         f"cell = shiftleft({cell_of('x_mm', cell_mm)}, 32) ^ {cell_of('y_mm', cell_mm)}",
         *(f"{key} = box_{key}" for key in on),
-        "y_mm >= min_y_mm AND y_mm < max_y_mm AND x_mm >= min_x_mm AND x_mm < max_x_mm",
+        _IN_BOX,
         f"({also})",
     ]
     pairs = points.join(boxes, F.expr(" AND ".join(conditions)), how)
-    return pairs.drop("cell", *XY_BOUNDS, *(f"box_{key}" for key in on))
+    return pairs.drop("cell", *(f"box_{key}" for key in on))
 
 
 def locate_points(points: DataFrame, index: DataFrame, on: Sequence[str] = (), **tests: str) -> DataFrame:
@@ -196,8 +197,12 @@ def locate_points(points: DataFrame, index: DataFrame, on: Sequence[str] = (), *
     A point has one cell and one band per polygon, so it is never doubled. Further ``tests`` may
     apply :func:`band_contains` to other positions in the point's half-metre grid row.
     """
-    pairs = derive(_join_boxes(points, index, on), inside=band_contains("x_mm", "y_mm"), **tests)
-    return pairs.drop("more_edges", *(f"{name}_{field}" for name in _SPELT_OUT_EDGES for field in _EDGE_FIELDS))
+    # A filter on a test moves to the front of the join condition, so each starts with the cheap part.
+    tests = {"inside": band_contains("x_mm", "y_mm"), **tests}
+    guarded = {name: f"IF({_IN_BOX}, {test}, false)" for name, test in tests.items()}
+    pairs = derive(_join_boxes(points, index, on), **guarded)
+    edges = (f"{name}_{field}" for name in _SPELT_OUT_EDGES for field in _EDGE_FIELDS)
+    return pairs.drop(*XY_BOUNDS, *edges, "more_edges")
 
 
 def points_outside(points: DataFrame, index: DataFrame) -> DataFrame:
@@ -207,4 +212,4 @@ def points_outside(points: DataFrame, index: DataFrame) -> DataFrame:
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_mm: int = 256_000) -> DataFrame:
     """Pair points with each large box that holds them."""
-    return _join_boxes(points, on_grid(boxes, cell_mm), cell_mm=cell_mm)
+    return _join_boxes(points, on_grid(boxes, cell_mm), cell_mm=cell_mm).drop(*XY_BOUNDS)

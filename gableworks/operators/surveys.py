@@ -12,13 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gableworks.functions.basics import height_percentile, point_bounds
-from gableworks.functions.lidar import (
-    BUILDING,
-    IS_GROUND,
-    NEVER_CLASSIFIED,
-    OTHER,
-    usable_gps_time,
-)
+from gableworks.functions.lidar import BUILDING, IS_GROUND, NEVER_CLASSIFIED, OTHER, usable_gps_time
 from gableworks.functions.planar import CELL_MM, cell_of
 from gableworks.operators.footprints import TILE, TILE_MM
 from gableworks.operators.frames import derive, summarise

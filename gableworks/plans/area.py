@@ -67,7 +67,9 @@ class SurveyedArea:
         """Run the spatial join once and keep its result, which later steps read column by column."""
         crops = crop_points(points, buildings, surveys).select(*CROP_COLUMNS)
         stored = side_by_side(
-            crops.sparkSession, lambda: materialise(buildings, "buildings"), lambda: materialise(crops, "crops")
+            crops.sparkSession,
+            lambda: materialise(buildings, "buildings"),
+            lambda: materialise(crops, "crops"),
         )
         return cls(*stored, surveys)
 

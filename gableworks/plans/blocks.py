@@ -141,7 +141,9 @@ def refresh_blocks(inputs: Inputs, location: str) -> DataFrame:
     states = buildings.select("bid", "fid").join(saved.selectExpr("bid", "fid AS saved_fid"), "bid", "full")
     action = """CASE WHEN saved_fid IS NULL THEN 'added' WHEN fid IS NULL THEN 'removed'
         WHEN fid != saved_fid OR resurveyed THEN 'rebuilt' ELSE 'kept' END AS action"""
-    actions = materialise(states.join(resurveyed.distinct(), "bid", "left").selectExpr("bid", action), "actions")
+    actions = materialise(
+        states.join(resurveyed.distinct(), "bid", "left").selectExpr("bid", action), "actions"
+    )
 
     stale = buildings.join(actions.where("action IN ('added', 'rebuilt')"), "bid", "left_semi")
     kept = saved.join(actions.where("action = 'kept'"), "bid", "left_semi")

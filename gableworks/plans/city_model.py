@@ -34,7 +34,13 @@ from gableworks.plans.las_files import ingest_files
 from gableworks.plans.roof_detection import chips_of_image_matched
 from gableworks.run_config import RunConfig
 from gableworks.settings import Settings
-from gableworks.sources.city_files import DOCUMENT_FILE, feature_files, scan_feature_files, tile_file, write_header
+from gableworks.sources.city_files import (
+    DOCUMENT_FILE,
+    feature_files,
+    scan_feature_files,
+    tile_file,
+    write_header,
+)
 from gableworks.sources.database import Database
 from gableworks.sources.editions import (
     complete_editions,
@@ -155,6 +161,7 @@ def reconstruct_tiles(stage: CropStage, config: RunConfig, stop_after: int | Non
     for instalment in range(config.instalments)[:stop_after]:
         share = f"pmod(tile_x + tile_y, {config.instalments}) = {instalment}"
         index, lines = materialise(unfinished.where(share), "work-list"), None
+        # The very first instalment is written even if empty, so that every run has an output.
         if (done or instalment) and index.isEmpty():
             continue
         if config.ortho_chips:
@@ -209,7 +216,9 @@ def run(
     )
 
 
-def _config_of_tables(spark: SparkSession, data_dir: str, output: str | None, settings: Settings) -> RunConfig:
+def _config_of_tables(
+    spark: SparkSession, data_dir: str, output: str | None, settings: Settings
+) -> RunConfig:
     return RunConfig(
         footprints=f"{data_dir}/footprints.parquet",
         points=f"{data_dir}/cloud_points.parquet",

@@ -64,7 +64,9 @@ def learn_point_classes(spark: SparkSession, data_dir: str, output: str | None =
     points = descriptors.describe_points(read_points(spark, data_dir), shown)
     points = materialise(points.where(f"classification IN {(NEVER_CLASSIFIED, *POINT_CLASSES)}"), "described")
     is_example = f"classification != {NEVER_CLASSIFIED} AND file_id % 5 != 0"
-    examples = derive(points.where(is_example), label=f"array_position(array{POINT_CLASSES}, classification) - 1")
+    examples = derive(
+        points.where(is_example), label=f"array_position(array{POINT_CLASSES}, classification) - 1"
+    )
     asked = points.where(f"NOT ({is_example})")
     if examples.isEmpty():
         asked = derive(asked, prediction=str(POINT_CLASSES.index(BUILDING)))
@@ -87,7 +89,9 @@ def predict_heights(buildings: DataFrame, output: str) -> DataFrame:
     for name, (cell_mm, alike) in _HEIGHT_HINTS.items():
         rows = rows.join(descriptors.mean_around(buildings, name, known, cell_mm, alike), "bid")
     inputs = [*BUILDING_DESCRIPTORS, *_HEIGHT_HINTS, "low_lod"]
-    rows = materialise(rows.selectExpr("bid", "role", "height_mm", f"ln({known} / 1000) AS label", *inputs), "described")
+    rows = materialise(
+        rows.selectExpr("bid", "role", "height_mm", f"ln({known} / 1000) AS label", *inputs), "described"
+    )
 
     median_mm = rows.selectExpr(height_percentile("height_mm", 50, "role = 'train'")).first()[0]
     if median_mm is None:
@@ -98,7 +102,9 @@ def predict_heights(buildings: DataFrame, output: str) -> DataFrame:
         )
         rows = _fit_and_apply(forest, inputs, _training_buildings(rows), rows, output)
         rows = derive(rows, predicted="exp(prediction)")
-    heights = save_table(rows.selectExpr("bid", "role", "height_mm / 1000 AS height", "predicted"), f"{output}/heights")
+    heights = save_table(
+        rows.selectExpr("bid", "role", "height_mm / 1000 AS height", "predicted"), f"{output}/heights"
+    )
     errors = summarise(
         heights.where("role = 'test'").withColumn("median_mm", F.lit(median_mm).cast("bigint")),
         [],
@@ -130,7 +136,9 @@ def learn_low_lod_flag(spark: SparkSession, data_dir: str, output: str | None =
     else:
         # Flagged buildings are rare, so they count for more, though not so much that wrong labels rule.
         weight = f"IF(flag, sqrt({counts[False]} / {counts[True]}), 1D)"
-        forest = RandomForestClassifier(numTrees=40, maxDepth=5, minInstancesPerNode=3, weightCol="weight", seed=SEED)
+        forest = RandomForestClassifier(
+            numTrees=40, maxDepth=5, minInstancesPerNode=3, weightCol="weight", seed=SEED
+        )
         examples = derive(_training_buildings(rows), weight=weight)
         rows = _fit_and_apply(forest, BUILDING_DESCRIPTORS, examples, rows, output)
         rows = rows.withColumn("score", vector_to_array("probability")[1])
@@ -138,7 +146,9 @@ def learn_low_lod_flag(spark: SparkSession, data_dir: str, output: str | None =
     scored = save_table(scored, f"{output}/scores")
 
     tested = scored.where("role = 'test'")
-    ranking = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(derive(tested, label="double(label)"))
+    ranking = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(
+        derive(tested, label="double(label)")
+    )
     quality = summarise(
         tested, [], n_test="count(*)", n_flagged="count_if(label)", n_right="count_if(label = proposed)"
     )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gableworks.functions.wkt import multipolygon_wkt
 from gableworks.operators import roof_parts, snapping
-from gableworks.operators.footprints import accepted
-from gableworks.operators.frames import derive, summarise
+from gableworks.operators.frames import accepted, derive, summarise
 from gableworks.operators.roof_parts import WING
 from gableworks.operators.shells import close_shells, flat_tops, sloped_tops
 from gableworks.settings import ModelParameters

@@ -13,8 +13,8 @@ from gableworks.operators import tile_contents
 from gableworks.operators.city_objects import surface_rows
 from gableworks.operators.documents import split_documents
 from gableworks.operators.features import OBJECT_COLUMNS, feature_objects
-from gableworks.operators.footprints import accepted
 from gableworks.operators.frames import (
+    accepted,
     derive,
     derive_once,
     first_by,

@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gableworks.functions.basics import XY_BOUNDS, merged_bounds
 from gableworks.operators.frames import summarise, task_count
-from gableworks.sources.editions import (
-    current_edition,
-    mark_complete,
-    new_edition,
-    part_schema,
-    write_part,
-)
+from gableworks.sources.editions import current_edition, mark_complete, new_edition, part_schema, write_part
 
 ROWS_PER_FILE = 250_000
 MAX_LISTED_FILES = 10_000

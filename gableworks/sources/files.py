@@ -35,12 +35,6 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
-def file_size(location: str) -> int:
-    """The size of a file in bytes."""
-    system, path = resolve(location)
-    return system.get_file_info(path).size
-
-
 def list_names(folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if there is no such folder."""
     system, path = resolve(folder)
@@ -73,6 +67,14 @@ def write_file(location: str, chunks: Iterable[bytes]) -> int:
     return size
 
 
+def move_files(source: str, target: str, names: Iterable[str]) -> None:
+    """Move the named files between two folders of one file system."""
+    (system, origin), (_, destination) = resolve(source), resolve(target)
+    system.create_dir(destination)
+    for name in names:
+        system.move(f"{origin}/{name}", f"{destination}/{name}")
+
+
 def write_text(location: str, text: str) -> None:
     """Write a small UTF-8 file in one step."""
     write_file(location, [text.encode()])

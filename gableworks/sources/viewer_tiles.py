@@ -39,7 +39,9 @@ def _encode_meshes(items: pa.RecordBatch, attributes: Sequence[str], geoid_heigh
     faces, item_of = unnest(items["triangles"])
     triangles, face_of = unnest(faces)
     colours = np.array([list(bytes.fromhex(colour[1:])) for colour in items["colors"].flatten().to_pylist()])
-    outlines = items["outlines"].flatten().flatten().to_numpy() if "outlines" in items.schema.names else np.empty(0)
+    outlines = (
+        items["outlines"].flatten().flatten().to_numpy() if "outlines" in items.schema.names else np.empty(0)
+    )
     return mesh_tile(
         _on_globe(triangles.flatten().to_numpy(), geoid_height).reshape(-1, 3, 3),
         colours[face_of],
@@ -66,7 +68,9 @@ def _encode_instances(items: pa.RecordBatch, attributes: Sequence[str], geoid_he
         "NORMAL_RIGHT": towards(np.radians(degrees + 90)),
         "SCALE": size,
     }
-    return instanced_tile(items["model_uri"][0].as_py(), placements, items.select(list(attributes)).to_pydict())
+    return instanced_tile(
+        items["model_uri"][0].as_py(), placements, items.select(list(attributes)).to_pydict()
+    )
 
 
 def _node_name(level: str = "level", tx: str = "tx", ty: str = "ty") -> str:
@@ -76,9 +80,14 @@ def _node_name(level: str = "level", tx: str = "tx", ty: str = "ty") -> str:
 def _write_tree(index: DataFrame, files: DataFrame, folder: str, geoid_height: float) -> None:
     """Write one tile set file per inner node, and the root file for the nodes of level 0."""
     # A box is farthest north where it is nearest to the central meridian.
-    eastings = ("min_x_mm", "max_x_mm", f"greatest(min_x_mm, least(max_x_mm, {NATIONAL_GRID.false_easting * 1000}D))")
+    eastings = (
+        "min_x_mm", "max_x_mm", f"greatest(min_x_mm, least(max_x_mm, {NATIONAL_GRID.false_easting * 1000}D))"
+    )
     spots = [(f"{x} / 1000", f"{y} / 1000") for x in eastings for y in ("min_y_mm", "max_y_mm")]
-    angles = [", ".join(angle(*spot) for spot in spots) for angle in (NATIONAL_GRID.longitude, NATIONAL_GRID.latitude)]
+    angles = [
+        ", ".join(angle(*spot) for spot in spots)
+        for angle in (NATIONAL_GRID.longitude, NATIONAL_GRID.latitude)
+    ]
     region = [f"radians({end}({values}))" for end in ("least", "greatest") for values in angles]
     region += [f"coalesce({end}_z_mm, 0) / 1000 + {geoid_height}D" for end in ("min", "max")]
     tile = f"""struct(
@@ -103,7 +112,9 @@ def _write_tree(index: DataFrame, files: DataFrame, folder: str, geoid_height: f
     write_text_files(fragments(families, file_in(folder, "%s", "parent"), document))
 
 
-def _export(tiles: TileSet, location: str, ending: str, encode: Encoder, key: str, geoid_height: float) -> DataFrame:
+def _export(
+    tiles: TileSet, location: str, ending: str, encode: Encoder, key: str, geoid_height: float
+) -> DataFrame:
     """Write the leaves and the tree. A crowded deepest leaf is divided over several files."""
     edition = new_edition(location)
 
@@ -117,14 +128,18 @@ def _export(tiles: TileSet, location: str, ending: str, encode: Encoder, key: st
     items = tiles.contents.join(tiles.index.select(*NODE, "n_items"), list(NODE))
     items = derive(items, uri=f"concat({_node_name()}, '_', {volume}, {ending})")
     files = items.repartition(task_count(items.sparkSession), "uri").groupBy("uri")
-    files = files.applyInArrow(write, "level int, tx bigint, ty bigint, uri string, n_items bigint, n_bytes bigint")
+    files = files.applyInArrow(
+        write, "level int, tx bigint, ty bigint, uri string, n_items bigint, n_bytes bigint"
+    )
     files = materialise(files, "tile-files")
     _write_tree(tiles.index, files, edition, geoid_height)
     mark_complete(edition)
     return files
 
 
-def export_meshes(tiles: TileSet, location: str, attributes: Sequence[str], geoid_height: float = 0.0) -> DataFrame:
+def export_meshes(
+    tiles: TileSet, location: str, attributes: Sequence[str], geoid_height: float = 0.0
+) -> DataFrame:
     """Export a tile set of meshes as glTF, and list the files. The first attribute names an item.
 
     ``geoid_height`` is added to all heights, to lift them from sea level onto the ellipsoid.
@@ -134,8 +149,12 @@ def export_meshes(tiles: TileSet, location: str, attributes: Sequence[str], geoi
     return _export(visible, location, "'.glb'", encode, attributes[0], geoid_height)
 
 
-def export_instances(tiles: TileSet, location: str, attributes: Sequence[str], geoid_height: float = 0.0) -> DataFrame:
+def export_instances(
+    tiles: TileSet, location: str, attributes: Sequence[str], geoid_height: float = 0.0
+) -> DataFrame:
     """As :func:`export_meshes` for a tile set of instances, with a file per leaf and model."""
     visible = tiles._replace(contents=tiles.contents.where("min_z_mm IS NOT NULL"))
     encode = partial(_encode_instances, attributes=attributes, geoid_height=geoid_height)
-    return _export(visible, location, "concat('_', md5(model_uri), '.i3dm')", encode, attributes[0], geoid_height)
+    return _export(
+        visible, location, "concat('_', md5(model_uri), '.i3dm')", encode, attributes[0], geoid_height
+    )

@@ -8,6 +8,7 @@ and not what the table holds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,8 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gableworks.operators.frames import derive, first_by
-from gableworks.sources.editions import complete_editions, part_schema, save_table
-from gableworks.sources.files import list_names, resolve, write_text
+from gableworks.sources.editions import complete_editions, current_edition, part_schema, save_table
+from gableworks.sources.files import list_names, move_files
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -68,7 +69,9 @@ class ChangeLog:
 
 def into(stream: DataFrame, handler: BatchHandler, checkpoint: str) -> DataStreamWriter:
     """A writer that hands each batch's new or changed rows to ``handler`` and saves its progress."""
-    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handler)
+    return stream.writeStream.outputMode("update").option(
+        "checkpointLocation", checkpoint
+    ).foreachBatch(handler)
 
 
 def catch_up(*writers: DataStreamWriter) -> None:
@@ -82,26 +85,28 @@ def catch_up(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def replay(table: DataFrame, folder: str, follow: Callable[[DataFrame], list[DataStreamWriter]]) -> None:
+def watch(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream of bounded batches."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def replay(
+    table: DataFrame, folder: str, follow: Callable[[DataFrame], list[DataStreamWriter]], batches: int = 3
+) -> None:
     """Feed a stored table, unchanged, through the streams that ``follow`` defines.
 
     Its files reach a watched folder in two deliveries. The streams stop after the first and are
-    restarted for the second, as a scheduled job would be.
+    restarted for the second, as a scheduled job would be. A second replay into the same
+    ``folder`` delivers only what the first had not.
     """
-    spark = table.sparkSession
     pending, inbox = f"{folder}/pending", f"{folder}/inbox"
-    (table if table.rdd.getNumPartitions() > 1 else table.repartition(2)).write.parquet(pending)
-    write_text(f"{inbox}/_WATCHED", "")
-    names = [name for name in list_names(pending) if name.startswith("part-")]
-    system, root = resolve(folder)
-    for delivery in (names[::2], names[1::2]):
-        for name in delivery:
-            system.move(f"{root}/pending/{name}", f"{root}/inbox/{name}")
-        catch_up(*follow(watch(spark, inbox, table.schema)))
-
-
-def watch(
-    spark: SparkSession, folder: str, schema: StructType | str, bytes_per_batch: int = 64 << 30
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream of bounded batches."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+    if not complete_editions(pending):
+        save_table(table if table.rdd.getNumPartitions() >= batches else table.repartition(batches), pending)
+    staged = current_edition(pending)
+    names = [name for name in list_names(staged) if name.startswith("part-")]
+    per_batch = max(math.ceil(len(names) / batches), 1)
+    for delivery in (names[:per_batch], names[per_batch:]):
+        move_files(staged, inbox, delivery)
+        catch_up(*follow(watch(table.sparkSession, inbox, table.schema, per_batch)))

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from gableworks.functions.planar import CELL_MM
 from gableworks.operators.coverage import NODATA_FRACTION, with_cell_count
-from gableworks.operators.crops import CROP, crop_index, crop_with_index, with_cells
+from gableworks.operators.crops import CROP, MARGIN_MM, crop_index, crop_with_index, with_cells
 from gableworks.operators.frames import derive, side_by_side, spread, summarise
+from gableworks.operators.polygons import MAX_SIDE_MM
 from gableworks.operators.selection import MAX_NODATA_FRACTION
 from gableworks.plans.area import read_buildings, read_points
 from gableworks.settings import Survey
@@ -74,7 +76,11 @@ def stream_las_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     uploads = read_table(spark, data_dir, "las_uploads")
     replay(uploads, output, lambda stream: follow_uploads(stream, surveys, output))
     held = summarise(
-        current_points(spark, output), ["upload_id"], n_points="count(*)", min_z_mm="min(z_mm)", max_z_mm="max(z_mm)"
+        current_points(spark, output),
+        ["upload_id"],
+        n_points="count(*)",
+        min_z_mm="min(z_mm)",
+        max_z_mm="max(z_mm)",
     )
     paths = current_uploads(spark, output)
     report = paths.join(held, "upload_id", "left").fillna(0, ["n_points"])
@@ -85,6 +91,15 @@ def _coverage_log(output: str) -> ChangeLog:
     return ChangeLog(f"{output}/coverage", latest_per(*CROP))
 
 
+def _around(blocks: DataFrame) -> str:
+    """A filter for all blocks that can share a building with these, by which a scan skips files."""
+    reach = (MAX_SIDE_MM + 2 * MARGIN_MM) // (_MASK_SIDE * CELL_MM) + 1
+    ends = (f"coalesce({end}(block_{axis}), 0)" for axis in "xy" for end in ("min", "max"))
+    west, east, south, north = blocks.selectExpr(*ends).first()
+    return f"""block_x BETWEEN {west - reach} AND {east + reach}
+        AND block_y BETWEEN {south - reach} AND {north + reach}"""
+
+
 def follow_coverage(
     points: DataFrame, index: DataFrame, surveys: Sequence[Survey], output: str
 ) -> list[DataStreamWriter]:
@@ -94,7 +109,11 @@ def follow_coverage(
     64-bit masks of 8 by 8 cells, which merge across batches without counting a cell twice.
     """
     block = [*CROP, "n_cells", "block_x", "block_y"]
-    totals = {"n_points": "sum(n_points)", "n_inside": "sum(n_inside)", "last_delivered_at": "max(last_delivered_at)"}
+    totals = {
+        "n_points": "sum(n_points)",
+        "n_inside": "sum(n_inside)",
+        "last_delivered_at": "max(last_delivered_at)",
+    }
 
     def merge(rows: DataFrame) -> DataFrame:
         return summarise(rows, block, mask="bit_or(mask)", **totals)
@@ -104,8 +123,9 @@ def follow_coverage(
     def update(batch: DataFrame, number: int) -> None:
         masks.append(merge(batch), number)
         known = masks.read(batch.sparkSession)
-        touched = known.where(f"batch = {number}").select(*CROP).distinct()
-        blocks = merge(known.join(touched, list(CROP), "left_semi"))
+        fresh = known.where(f"batch = {number}")
+        touched = fresh.select(*CROP).distinct()
+        blocks = merge(known.where(_around(fresh)).join(touched, list(CROP), "left_semi"))
         pairs = summarise(blocks, [*CROP, "n_cells"], n_filled="sum(bit_count(mask))", **totals)
         pairs = derive(pairs, fraction=NODATA_FRACTION)
         coverage.append(derive(pairs, ready=f"n_inside > 0 AND fraction <= {MAX_NODATA_FRACTION}D"), number)
@@ -136,5 +156,7 @@ def stream_point_coverage(spark: SparkSession, data_dir: str, output: str | None
     index = crop_index(with_cell_count(read_buildings(spark, data_dir)), carry=["n_cells"])
     index = materialise(index, "crop-index")
     points = read_points(spark, data_dir).select("source_name", "x_mm", "y_mm", "delivered_at")
-    replay(spread(points, "delivered_at"), output, lambda stream: follow_coverage(stream, index, surveys, output))
+    replay(
+        spread(points, "delivered_at"), output, lambda stream: follow_coverage(stream, index, surveys, output)
+    )
     return current_coverage(spark, output)

@@ -12,13 +12,18 @@ from tests.naive.city import City
 from tests.naive.town import Town
 from tests.odd_rows import add_odd_rows
 
+SMALLEST = "sf0.001"
+# On tables that small, the optimising compiler costs more time than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=600m"
+
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.001", help="the sample in TEST_DATA_DIR to test on")
+    parser.addoption("--tables", default=SMALLEST, help="the sample in TEST_DATA_DIR to test on")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
+    java_options = QUICK_START if request.config.getoption("tables", SMALLEST) == SMALLEST else ""
     scratch = tmp_path_factory.mktemp("spark")
     conf = {
         "spark.sql.shuffle.partitions": "4",
@@ -26,7 +31,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"{java_options} -XX:+UseParallelGC -Dderby.system.home={scratch}",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")

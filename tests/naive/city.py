@@ -55,7 +55,12 @@ def mapped(value, convert):
 
 
 def indices(objects):
-    return [at for item in objects for shape in item.get("geometry") or [] for at in leaves(shape.get("boundaries", []))]
+    return [
+        at
+        for item in objects
+        for shape in item.get("geometry") or []
+        for at in leaves(shape.get("boundaries", []))
+    ]
 
 
 def well_indexed(objects, vertices):
@@ -73,7 +78,10 @@ def header_verdict(header):
 
 def decode(vertices, header):
     transform = header["transform"]
-    return [tuple(g.mm(v * s + t) for v, s, t in zip(p, transform["scale"], transform["translate"])) for p in vertices]
+    return [
+        tuple(g.mm(v * s + t) for v, s, t in zip(p, transform["scale"], transform["translate"]))
+        for p in vertices
+    ]
 
 
 def located(item, vertices):
@@ -92,7 +100,9 @@ def in_mm(value):
 
 def labelled_solids(geometry, is_leaf, convert):
     """``(lod, shells, faces)`` per level of detail, a face being ``(shell_no, face_no, sem, rings)``."""
-    solids = (s for s in geometry or [] if dig(s, "type") == "Solid" and nested(s.get("boundaries"), 4, is_leaf))
+    solids = (
+        s for s in geometry or [] if dig(s, "type") == "Solid" and nested(s.get("boundaries"), 4, is_leaf)
+    )
     for lod, shape in {s["lod"]: s for s in solids if s.get("lod") in LODS}.items():
         shells = convert(shape["boundaries"])
         faces = [
@@ -113,8 +123,14 @@ def last_shell(object_type, geometry):
 
 
 def surfaces(object_type, geometry):
-    classed = [(g.SURFACE[sem], rings[:1]) for rings, sem in last_shell(object_type, geometry) if rings and sem in g.SURFACE]
-    return {name: [rings for _, rings in faces] for name, faces in grouped(classed, lambda face: face[0]).items()}
+    classed = [
+        (g.SURFACE[sem], rings[:1])
+        for rings, sem in last_shell(object_type, geometry)
+        if rings and sem in g.SURFACE
+    ]
+    return {
+        name: [rings for _, rings in faces] for name, faces in grouped(classed, lambda face: face[0]).items()
+    }
 
 
 class City:
@@ -124,7 +140,8 @@ class City:
         self.data_dir = data_dir
         self.runs = {run["run_id"]: run for run in table(data_dir, "model_runs")}
         self.stored = [
-            SimpleNamespace(**row, geometry=load(row["geometry_json"], list)) for row in table(data_dir, "city_objects")
+            SimpleNamespace(**row, geometry=load(row["geometry_json"], list))
+            for row in table(data_dir, "city_objects")
         ]
         self.listed = [
             (run_id, line.strip(" \r"))
@@ -132,7 +149,9 @@ class City:
             for line in (run["manifest_text"] or "").split("\n")
             if line.strip(" \r")
         ]
-        distinct, listed = {row["file_no"]: row for row in table(data_dir, "model_features")}, set(self.listed)
+        distinct, listed = {
+            row["file_no"]: row for row in table(data_dir, "model_features")
+        }, set(self.listed)
         self.files = [self._judge(SimpleNamespace(**row), listed) for row in distinct.values()]
         self.files.sort(key=lambda file: (file.written_at, file.file_no))
         self.by_id = {file.bid: file for file in self.files if file.verdict == "superseded"}
@@ -141,7 +160,9 @@ class City:
             file.verdict = "ok"
 
     def _judge(self, file, listed):
-        file.header, content = load(self.runs.get(file.run_id, {}).get("header_json")), load(file.feature_json)
+        file.header, content = load(
+            self.runs.get(file.run_id, {}).get("header_json")
+        ), load(file.feature_json)
         file.bid, file.objects, stored = (dig(content, key) for key in ("id", "CityObjects", "vertices"))
         named = isinstance(file.bid, str) and isinstance(file.objects, dict) and file.bid in file.objects
         if header_verdict(file.header) != "ok":
@@ -172,7 +193,9 @@ class City:
                     lambda leaf: type(leaf) is int,
                     lambda boundaries, file=file: mapped(boundaries, file.vertices.__getitem__),
                 ):
-                    solid = SimpleNamespace(key=(file.bid, part_no, lod), lod=lod, object_id=key, file=file, faces=faces)
+                    solid = SimpleNamespace(
+                        key=(file.bid, part_no, lod), lod=lod, object_id=key, file=file, faces=faces
+                    )
                     solid.volume, solid.errors = g.volume(shells), g.errors(shells)
                     solid.polygons, solid.corners = sum(shells, []), set(leaves(shells))
                     found.append(solid)
@@ -189,7 +212,9 @@ class City:
         for tile in sorted(table(self.data_dir, "city_tiles"), key=lambda tile: tile["tile_id"]):
             document = load(tile["tile_json"])
             objects, stored = dig(document, "CityObjects"), dig(document, "vertices")
-            if header_verdict(document) != "ok" or not isinstance(objects, dict) or not isinstance(stored, list):
+            if header_verdict(document) != "ok" or not isinstance(objects, dict) or not isinstance(
+                stored, list
+            ):
                 continue
             if not all(is_triple(p, (int,)) for p in stored):
                 continue
@@ -197,7 +222,11 @@ class City:
             for root in (key for key, item in objects.items() if not item.get("parents")):
                 family = [root]
                 for key in family:
-                    family += {c for c in objects[key].get("children", []) if c in objects and c not in family}
+                    family += {
+                        c for c in objects[key].get("children", []) if c in objects and c not in family
+                    }
                 if well_indexed([objects[key] for key in family], stored):
-                    features[root] = tile["tile_id"], {key: objects[key] for key in family}, vertices, document
+                    features[root] = tile["tile_id"], {
+                        key: objects[key] for key in family
+                    }, vertices, document
         return features

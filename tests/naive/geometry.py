@@ -43,14 +43,21 @@ def cross(first, second):
 
 
 def bounds(vertices, dimensions=3):
-    return tuple(end((v[at] for v in vertices), default=None) for end in (min, max) for at in range(dimensions))
+    return tuple(
+        end((v[at] for v in vertices), default=None) for end in (min, max) for at in range(dimensions)
+    )
 
 
 def usable_rings(geom):
     """The rings in millimetres, or None for an unusable polygon."""
     if not geom or not all(geom):
         return None
-    if any(p is None or v is None or not math.isfinite(v) for r in geom for p in r for v in (p or {0: 0}).values()):
+    if any(
+        p is None or v is None or not math.isfinite(v)
+        for r in geom
+        for p in r
+        for v in (p or {0: 0}).values()
+    ):
         return None
     rings = [[(mm(p["x"]), mm(p["y"])) for p in ring] for ring in geom]
     west, south, east, north = bounds(sum(rings, []), 2)
@@ -77,7 +84,9 @@ def cells(rings):
 
 def within_reach(point, edge, reach):
     (ax, ay), (bx, by) = edge
-    share = Fraction((point[0] - ax) * (bx - ax) + (point[1] - ay) * (by - ay), (bx - ax) ** 2 + (by - ay) ** 2 or 1)
+    share = Fraction(
+        (point[0] - ax) * (bx - ax) + (point[1] - ay) * (by - ay), (bx - ax) ** 2 + (by - ay) ** 2 or 1
+    )
     share = min(max(share, 0), 1)
     return (ax + share * (bx - ax) - point[0]) ** 2 + (ay + share * (by - ay) - point[1]) ** 2 <= reach**2
 

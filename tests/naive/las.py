@@ -23,7 +23,9 @@ class Upload:
     def _judge(self):
         if len(self.data) < 227 or self.data[:4] != b"LASF":
             return "not_las"
-        year, size, self.start, self.format, self.step, self.count = struct.unpack_from("<HHI4xBHI", self.data, 92)
+        year, size, self.start, self.format, self.step, self.count = struct.unpack_from(
+            "<HHI4xBHI", self.data, 92
+        )
         self.year, self.transform = year or None, struct.unpack_from("<6d", self.data, 131)
         if self.format not in RECORD_BYTES:
             return "unsupported"

@@ -89,9 +89,13 @@ class Building:
     @cached_property
     def crops(self):
         near, points = self.town.points_in(np.add(self.box, (-2000, -2000, 2000, 2000))), self.town.points
-        own = {s["source_name"]: near[points["source_name"][near] == s["source_name"]] for s in self.town.surveys}
+        own = {
+            s["source_name"]: near[points["source_name"][near] == s["source_name"]] for s in self.town.surveys
+        }
         return {
-            s["source_name"]: Crop(self, s, {name: column[own[s["source_name"]]] for name, column in points.items()})
+            s["source_name"]: Crop(
+                self, s, {name: column[own[s["source_name"]]] for name, column in points.items()}
+            )
             for s in self.town.surveys
         }
 
@@ -101,7 +105,9 @@ class Building:
             return (math.inf if crop.year is None else -crop.year, crop.name)
 
         built = self.row["oorspronkelijkbouwjaar"]
-        able = [c for c in self.crops.values() if c.inside.any() and (None in (c.year, built) or c.year >= built)]
+        able = [
+            c for c in self.crops.values() if c.inside.any() and (None in (c.year, built) or c.year >= built)
+        ]
         regular = [crop for crop in able if not crop.survey["select_only_for_date"]]
         if not regular:
             return (min(able, key=newest), "date_only") if able else (None, "no_source")
@@ -109,7 +115,9 @@ class Building:
             pick, reason = min(covering, key=lambda c: (c.survey["quality"], newest(c))), "preferred"
         else:
             pick, reason = min(regular, key=lambda c: (c.fraction, newest(c))), "best_coverage"
-        later = [c for c in able if None not in (c.year, pick.year) and c.year > pick.year and c.compare(pick)[2]]
+        later = [
+            c for c in able if None not in (c.year, pick.year) and c.year > pick.year and c.compare(pick)[2]
+        ]
         return (min(later, key=newest), "newer_changed") if later else (pick, reason)
 
     @property
@@ -152,11 +160,18 @@ class Town:
         named = (row for row in self.register if (row["identificatie"] or "").strip(" "))
         self.versions = grouped(named, lambda row: row["identificatie"])
         self.current = {
-            bid: max(rows, key=lambda r: (r["voorkomenidentificatie"] is not None, r["voorkomenidentificatie"], r["fid"]))
+            bid: max(
+                rows,
+                key=lambda r: (
+                    r["voorkomenidentificatie"] is not None, r["voorkomenidentificatie"], r["fid"]
+                ),
+            )
             for bid, rows in self.versions.items()
         }
         self.by_id = {
-            bid: Building(self, row, rings) for bid, row in self.current.items() if (rings := g.usable_rings(row["geom"]))
+            bid: Building(self, row, rings)
+            for bid, row in self.current.items()
+            if (rings := g.usable_rings(row["geom"]))
         }
         self.buildings = list(self.by_id.values())
 
@@ -166,7 +181,9 @@ class Town:
 
     @cached_property
     def known(self):
-        return self.frame[self.frame.source_name.isin([s["source_name"] for s in self.surveys])].sort_values("x_mm")
+        return self.frame[
+            self.frame.source_name.isin([s["source_name"] for s in self.surveys])
+        ].sort_values("x_mm")
 
     @cached_property
     def points(self):

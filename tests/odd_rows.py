@@ -52,14 +52,23 @@ def _footprints():
     }
     rows = [{"identificatie": name, "geom": shape} for name, shape in shapes.items()]
     for name, y, later in (("retired", 100, []), ("redrawn", 110, geom(box(0, 110, 5, 114)))):
-        rows.append({"identificatie": name, "geom": later, "voorkomenidentificatie": -1, "tijdstipregistratielv": JUNE})
+        rows.append(
+            {
+                "identificatie": name,
+                "geom": later,
+                "voorkomenidentificatie": -1,
+                "tijdstipregistratielv": JUNE,
+            }
+        )
         rows.append({"identificatie": name, "geom": geom(box(0, y, 4, y + 4))})
     return rows
 
 
 def _cloud_points():
     def points(positions, source, kind, **more):
-        fixed = dict(source_name=source, classification=kind, intensity=0, return_number=1, number_of_returns=1)
+        fixed = dict(
+            source_name=source, classification=kind, intensity=0, return_number=1, number_of_returns=1
+        )
         fixed |= {"file_id": FIRST_KEY, "delivered_at": MAY, **more}
         return [fixed | dict(x_mm=x, y_mm=y, z_mm=z) for x, y, z in np.array(positions).tolist()]
 
@@ -122,18 +131,34 @@ def _features():
     }
     bent = [[0, 0, 0], *GABLE_VERTICES[1:9], [10000, 4000, 9400]]
     shared = feature("shares")
-    shared["CityObjects"] |= {"house-0": {"geometry": [{"type": "MultiPoint", "boundaries": [1, []]}, {}]}, "bare": {}}
+    shared["CityObjects"] |= {
+        "house-0": {"geometry": [{"type": "MultiPoint", "boundaries": [1, []]}, {}]}, "bare": {}
+    }
     sound = [
         feature("house", attributes=attributes),
-        feature(QUOTED_ID, solid(lod="1.2"), solid(GABLE_RINGS[1:], lod="1.2"), solid([[]], lod="1.2"), solid(lod=2.2)),
+        feature(
+            QUOTED_ID,
+            solid(lod="1.2"),
+            solid(GABLE_RINGS[1:], lod="1.2"),
+            solid([[]], lod="1.2"),
+            solid(lod=2.2),
+        ),
         feature("inside out", solid([ring[::-1] for ring in GABLE_RINGS], [1, "1", 1.5, None, 4, True])),
         feature("bent", solid([*GABLE_RINGS, [1], [2, 2, 3], [0, 1, 5, 4]], [1] * 12), vertices=bent),
         shared,
-        {"type": "CityJSONFeature", "id": "void", "CityObjects": {"void": {"type": "Building"}}, "vertices": []},
+        {
+            "type": "CityJSONFeature",
+            "id": "void",
+            "CityObjects": {"void": {"type": "Building"}},
+            "vertices": [],
+        },
     ]
     broken = [
         *(feature("house", solid([[0, 1, index]])) for index in (10, -1, "2", 2.5, None, 10**12)),
-        *(feature("house", vertices=[vertex, *GABLE_VERTICES]) for vertex in ([0, 0], [0, 0, 0.5], [0, 0, "1"], None)),
+        *(
+            feature("house", vertices=[vertex, *GABLE_VERTICES])
+            for vertex in ([0, 0], [0, 0, 0.5], [0, 0, "1"], None)
+        ),
         feature("house") | {"id": 7},
         feature("house") | {"vertices": {}},
         [feature("house")],
@@ -144,7 +169,10 @@ def _features():
 
 def _model_features():
     files = enumerate(_features())
-    return [dict(run_id=FIRST_KEY + (at == 5), file_path=f"/odd/{at}", written_at=JUNE, feature_json=text) for at, text in files]
+    return [
+        dict(run_id=FIRST_KEY + (at == 5), file_path=f"/odd/{at}", written_at=JUNE, feature_json=text)
+        for at, text in files
+    ]
 
 
 def _model_runs():
@@ -193,14 +221,22 @@ def _city_objects():
         "own parent": ("own parent", '[{"boundaries": [[[[[0, 0, "1"]]]]]}]'),
         "tiny": (None, '[7, {"boundaries": [[[[[-1e-9, 1E3, 2]]]]], "semantics": {"values": [[3]]}}]'),
     }
-    rows = [dict(object_id=key, object_type="BuildingPart", parent_id=p, geometry_json=text) for key, (p, text) in parts.items()]
-    return [*rows, dict(object_id="gable", object_type="Building", attributes_json='{"voorkomenidentificatie": "1"}')]
+    rows = [
+        dict(object_id=key, object_type="BuildingPart", parent_id=p, geometry_json=text)
+        for key, (p, text) in parts.items()
+    ]
+    return [
+        *rows,
+        dict(object_id="gable", object_type="Building", attributes_json='{"voorkomenidentificatie": "1"}'),
+    ]
 
 
 def _roof_parts():
     def part(name, rings, plane, ground=-2.0):
         coefficients = plane and dict(zip("abcd", map(float, plane)))
-        return dict(identificatie=name, part_no=0, ground_z=ground, geom=geom(*rings), plane=coefficients, n_points=9)
+        return dict(
+            identificatie=name, part_no=0, ground_z=ground, geom=geom(*rings), plane=coefficients, n_points=9
+        )
 
     return [
         part("crossing", [box(-4, -4, 0, 4)], (0, -0.25, 1, -5)),
@@ -220,14 +256,25 @@ def _roof_parts():
 
 def _roof_segments():
     scattered = np.random.default_rng(2).uniform(-15, 15, (150, 4)).round(3).tolist()
-    ends = [*((0, at / 2, 5, at / 2) for at in range(-4, 4)), (5, 0, 0, 0), (0, 0, 5, 0), (1, 1, 1, 1.0004), (math.inf, 0, 1, 1)]
+    ends = [
+        *((0, at / 2, 5, at / 2) for at in range(-4, 4)),
+        (5, 0, 0, 0),
+        (0, 0, 5, 0),
+        (1, 1, 1, 1.0004),
+        (math.inf, 0, 1, 1),
+    ]
     lines = [("ladder", line) for line in ends] + [("busy", line) for line in scattered]
-    return [dict(zip(("x1", "y1", "x2", "y2"), map(float, line)), identificatie=name, found_in="image") for name, line in lines]
+    return [
+        dict(zip(("x1", "y1", "x2", "y2"), map(float, line)), identificatie=name, found_in="image")
+        for name, line in lines
+    ]
 
 
 def _tree_instances():
     spots = [(-0.0625, 0.0625)] * 120 + [(1e7, 0.0), (math.nan, 0.0), (-9_000_000.0, 9_000_000.0)]
-    return [dict(x=x, y=y, model_uri="oak.glb") for x, y in spots] + [dict(x=1.0, y=1.0, z=math.inf, model_uri=" ")]
+    return [dict(x=x, y=y, model_uri="oak.glb") for x, y in spots] + [
+        dict(x=1.0, y=1.0, z=math.inf, model_uri=" ")
+    ]
 
 
 ODD_ROWS = {

@@ -21,7 +21,9 @@ GABLE_VERTICES = [
     [0, 4000, 9000],
     [10000, 4000, 9000],
 ]
-GABLE_RINGS = [[0, 3, 2, 1], [0, 1, 5, 4], [1, 2, 6, 9, 5], [2, 3, 7, 6], [3, 0, 4, 8, 7], [4, 5, 9, 8], [6, 7, 8, 9]]
+GABLE_RINGS = [
+    [0, 3, 2, 1], [0, 1, 5, 4], [1, 2, 6, 9, 5], [2, 3, 7, 6], [3, 0, 4, 8, 7], [4, 5, 9, 8], [6, 7, 8, 9]
+]
 GABLE_VALUES = [0, 2, 2, 2, 2, 1, 1]
 
 
@@ -34,13 +36,23 @@ def geom(*rings):
 
 
 def solid(rings=GABLE_RINGS, values=GABLE_VALUES, lod="2.2"):
-    return {"type": "Solid", "lod": lod, "boundaries": [[[ring] for ring in rings]], "semantics": {"values": [values]}}
+    return {
+        "type": "Solid",
+        "lod": lod,
+        "boundaries": [[[ring] for ring in rings]],
+        "semantics": {"values": [values]},
+    }
 
 
 def feature(bid, *solids, attributes=None, vertices=GABLE_VERTICES):
     footprint = {"type": "MultiSurface", "lod": "0", "boundaries": [[[0, 1, 2, 3]]]}
     objects = {
-        bid: {"type": "Building", "attributes": attributes or {}, "children": [f"{bid}-0"], "geometry": [footprint]},
+        bid: {
+            "type": "Building",
+            "attributes": attributes or {},
+            "children": [f"{bid}-0"],
+            "geometry": [footprint],
+        },
         f"{bid}-0": {"type": "BuildingPart", "parents": [bid], "geometry": list(solids) or [solid()]},
     }
     return {"type": "CityJSONFeature", "id": bid, "CityObjects": objects, "vertices": vertices}
@@ -79,12 +91,18 @@ def geopackage(path, features, epsg=2154):
     """
 
     def blob(rings):
-        closed = [struct.pack(">I", len(r) + 1) + b"".join(struct.pack(">3d", *p, 7) for p in r + r[:1]) for r in rings]
-        return struct.pack(">2sBBi32x", b"GP", 0, 2, 5) + struct.pack(">BIIBII", 0, 1006, 1, 0, 1003, len(rings)) + b"".join(closed)
+        closed = [
+            struct.pack(">I", len(r) + 1) + b"".join(struct.pack(">3d", *p, 7) for p in r + r[:1])
+            for r in rings
+        ]
+        return struct.pack(">2sBBi32x", b"GP", 0, 2, 5) + struct.pack(
+            ">BIIBII", 0, 1006, 1, 0, 1003, len(rings)
+        ) + b"".join(closed)
 
     with closing(sqlite3.connect(path)) as file, file:
         file.executescript(f"""
-            CREATE TABLE gpkg_spatial_ref_sys AS SELECT 5 srs_id, 'epsg' organization, {epsg} organization_coordsys_id;
+            CREATE TABLE gpkg_spatial_ref_sys AS
+                SELECT 5 srs_id, 'epsg' organization, {epsg} organization_coordsys_id;
             CREATE TABLE gpkg_geometry_columns AS SELECT 'my layer' table_name, 'shape' column_name, 5 srs_id;
             CREATE TABLE "my layer" (id INTEGER PRIMARY KEY, code TEXT, shed BOOLEAN, year INT, shape BLOB);
         """)

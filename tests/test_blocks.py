@@ -50,7 +50,9 @@ def test_written_features_decode_to_the_blocks(spark, data_dir, town, tmp_path):
         assert sorted(vertices) == sorted(corners) and n_vertices == len(corners)
         assert tuple(bounds) == g.bounds(feature["vertices"]) and n_faces == building.n_faces
         assert objects[bid]["attributes"]["identificatie"] == bid and objects[f"{bid}-0"]["parents"] == [bid]
-        footprint, block = (c.mapped(o["geometry"][0]["boundaries"], vertices.__getitem__) for o in objects.values())
+        footprint, block = (
+            c.mapped(o["geometry"][0]["boundaries"], vertices.__getitem__) for o in objects.values()
+        )
         assert g.volume(block) == pytest.approx(building.block[4])
         assert g.face_area(footprint[0]) == pytest.approx(building.area)
 
@@ -67,7 +69,9 @@ def test_coverage_report(spark, data_dir, town):
             volumes = [b.block[4] for b in members if b.block[4]]
             fractions = [b.chosen.fraction for b in members if b.chosen]
             mean = np.mean(fractions) if fractions else None
-            expected.append((*key, len(members), len(volumes), sum(b.area for b in members), sum(volumes), mean))
+            expected.append(
+                (*key, len(members), len(volumes), sum(b.area for b in members), sum(volumes), mean)
+            )
     assert_same(blocks.tile_coverage_report(spark, data_dir), expected, key=5)
 
 
@@ -91,12 +95,16 @@ def test_fit_of_stored_models(spark, data_dir, town, city):
 
 
 def test_refresh_equals_a_full_rebuild_and_repeats_without_effect(spark, data_dir, town, tmp_path):
-    old = Town(data_dir, lambda row: not row["tijdstipregistratielv"] or row["tijdstipregistratielv"] < JUNE).by_id
+    old = Town(
+        data_dir, lambda row: not row["tijdstipregistratielv"] or row["tijdstipregistratielv"] < JUNE
+    ).by_id
 
     def action(building):
         if building.bid not in old:
             return "added"
-        fresh = any((c.columns["delivered_at"] >= np.datetime64("2024-06")).any() for c in building.crops.values())
+        fresh = any(
+            (c.columns["delivered_at"] >= np.datetime64("2024-06")).any() for c in building.crops.values()
+        )
         return "rebuilt" if fresh or old[building.bid].row["fid"] != building.row["fid"] else "kept"
 
     expected = [(b.bid, action(b), *b.block) for b in town.buildings]
@@ -117,7 +125,9 @@ def test_tile_folders_hold_all_that_their_buildings_need(spark, data_dir, town,
             expected.append((*tile, name, *box, len(members), len(files), files.nunique()))
     assert_same(split_inputs_by_tile(spark, data_dir, str(tmp_path)), expected, key=3)
 
-    inputs = read_inputs(spark, load_config(f"{current_edition(str(tmp_path))}/tile_x=0/tile_y=-1/{CONFIG_FILE}"))
+    inputs = read_inputs(
+        spark, load_config(f"{current_edition(str(tmp_path))}/tile_x=0/tile_y=-1/{CONFIG_FILE}")
+    )
     counts = crop_points(inputs.points, current_buildings(inputs.register), inputs.surveys)
     expected = [(*crop.key, len(crop.z)) for crop in town.crops if crop.building.tile == (0, -1)]
     assert_same(counts.groupBy("bid", "source_name").count(), expected, key=2)
@@ -134,7 +144,11 @@ def test_building_index(spark, data_dir, town):
             *(crop.fraction for crop in crops),
             *(crop.radius for crop in crops),
             *(dim.compare(o)[2] if dim.inside.any() and o.inside.any() else None for o in (ahn3, ahn4)),
-            *((chosen.name, chosen.year, reason, chosen.ground / 1000) if chosen else (None, None, reason, None)),
+            *(
+                (chosen.name, chosen.year, reason, chosen.ground / 1000)
+                if chosen
+                else (None, None, reason, None)
+            ),
             bool(building.row["kas_warenhuis"]),
             sum(len(crop.z) for crop in building.crops.values()),
             sum(len(crop.raster) for crop in building.crops.values()),

@@ -22,11 +22,19 @@ def footprint(item):
 
 
 def outer_rings(item, only=None):
-    return [rings[:1] for rings, sem in c.last_shell(item.object_type, item.geometry) if rings and only in (None, sem)]
+    return [
+        rings[:1]
+        for rings, sem in c.last_shell(item.object_type, item.geometry)
+        if rings and only in (None, sem)
+    ]
 
 
 def surface_rows(city):
-    return [(o, name, polygons) for o in city.stored for name, polygons in c.surfaces(o.object_type, o.geometry).items()]
+    return [
+        (o, name, polygons)
+        for o in city.stored
+        for name, polygons in c.surfaces(o.object_type, o.geometry).items()
+    ]
 
 
 def imported(file, key):
@@ -56,7 +64,9 @@ def test_part_multipolygons(spark, data_dir, city):
 
 def test_holes_are_kept_on_request(spark):
     holed = '[{"boundaries": [[[[[0,0,0],[9,0,0],[0,9,0]], [[1,1,0],[1,2,0],[2,1,0]]]]]}]'
-    part = spark.createDataFrame([("p", "BuildingPart", holed)], ["object_id", "object_type", "geometry_json"])
+    part = spark.createDataFrame(
+        [("p", "BuildingPart", holed)], ["object_id", "object_type", "geometry_json"]
+    )
     rings = [len(parse_wkt(part_multipolygons(part, keep).first().wkt)[0]) for keep in (False, True)]
     assert rings == [1, 2]
 
@@ -77,8 +87,13 @@ def test_surface_table_is_the_same_after_a_rerun(spark, data_dir, city, tmp_path
     assert_same(again, found, key=2)
     assert sorted(row.pop("ogc_fid") for row in found) == list(range(1, len(found) + 1))
     colours = [row.pop("color") for row in found]
-    assert all(re.fullmatch("#[0-9a-f]{6}", colour) for colour in colours) and "#800000" < max(colours) <= "#989680"
-    expected = [(o.object_id, name, o.attributes_json, len(p), g.multipolygon(p)) for o, name, p in surface_rows(city)]
+    assert (
+        all(re.fullmatch("#[0-9a-f]{6}", colour) for colour in colours)
+        and "#800000" < max(colours) <= "#989680"
+    )
+    expected = [
+        (o.object_id, name, o.attributes_json, len(p), g.multipolygon(p)) for o, name, p in surface_rows(city)
+    ]
     assert_same(found, expected, key=2)
 
 
@@ -104,7 +119,9 @@ def test_import(spark, data_dir, city):
         corners = [file.vertices[at] for at in c.indices([file.objects[key]])]
         sizes = len(geometry or []), len(corners)
         expected.append((key, file.bid, kind, parent, *sizes, *g.bounds(corners), attributes, geometry))
-    assert_same(with_json(jobs.import_city_objects(spark, data_dir), "attributes_json", "geometry_json"), expected)
+    assert_same(
+        with_json(jobs.import_city_objects(spark, data_dir), "attributes_json", "geometry_json"), expected
+    )
 
 
 def test_upsert_removes_leftovers_at_any_depth(spark, data_dir, city):
@@ -118,7 +135,8 @@ def test_upsert_removes_leftovers_at_any_depth(spark, data_dir, city):
             line.append(stored[line[-1]].parent_id)
         if city.imported.keys() & line:
             return "deleted", *[None] * 5
-        return "kept", item.object_type, item.parent_id, item.attributes_json, item.geometry_json, item.geombuilding
+        texts = item.attributes_json, item.geometry_json, item.geombuilding
+        return "kept", item.object_type, item.parent_id, *texts
 
     found = rows(jobs.upsert_city_objects(spark, data_dir))
     for row in (row for row in found if row["action"] != "kept"):

@@ -43,7 +43,9 @@ def test_triangles_cover_a_tilted_face_exactly_once(random):
     assert len(triangles) == len(vertices) + 2 * len(rings) - 4
     assert all(g.turn(*corners) >= 0 for corners in triangles.tolist())
     x, y = random.integers(-20000, 20000, (2, 500))
-    assert np.array_equal(sum(g.inside([corners], x, y) for corners in triangles.tolist()), g.inside(rings, x, y))
+    assert np.array_equal(
+        sum(g.inside([corners], x, y) for corners in triangles.tolist()), g.inside(rings, x, y)
+    )
 
 
 @repeatably
@@ -51,7 +53,10 @@ def test_triangles_cover_a_tilted_face_exactly_once(random):
 def test_joined_pieces_keep_the_area_and_meet_in_threes(random):
     rings, pieces = random_pieces(random)
     assert sum(map(g.area, pieces)) == pytest.approx(g.area(rings), rel=1e-3)
-    parts = [rings for _, rings in join_pieces(pieces, random.integers(0, 4, len(pieces)).tolist(), set(sum(rings, [])))]
+    parts = [
+        rings
+        for _, rings in join_pieces(pieces, random.integers(0, 4, len(pieces)).tolist(), set(sum(rings, [])))
+    ]
     assert sum(map(g.area, parts)) == pytest.approx(g.area(rings), rel=1e-3)
     assert sum((0, 0) in ring for polygon in parts for ring in polygon) <= 3
 
@@ -63,7 +68,12 @@ def test_smoothing_ends_and_never_raises_the_energy(random):
     costs = random.uniform(0, 20, (len(borders), 4)) * (random.random((len(borders), 1)) < 0.6)
 
     def energy(labels):
-        seams = sum(length for a, beside in enumerate(borders) for b, length in beside.items() if labels[a] != labels[b])
+        seams = sum(
+            length
+            for a, beside in enumerate(borders)
+            for b, length in beside.items()
+            if labels[a] != labels[b]
+        )
         return costs[np.arange(len(labels)), labels].sum() + seams / 2
 
     assert energy(smooth_labels(costs, borders)) <= energy(costs.argmin(axis=1))

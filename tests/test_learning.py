@@ -31,7 +31,9 @@ def altered(data_dir, folder, name, change):
 def test_point_classes(spark, large_sample):
     found = jobs.learn_point_classes(spark, large_sample).toArrow().to_pandas()
     points = pd.read_parquet(f"{large_sample}/cloud_points.parquet")
-    assert len(found) == len(points.query("classification == 0 or (classification in (2, 5, 6) and file_id % 5 == 0)"))
+    assert len(found) == len(
+        points.query("classification == 0 or (classification in (2, 5, 6) and file_id % 5 == 0)")
+    )
     held_out = found.query("classification > 0")
     recall = (held_out.predicted == held_out.classification).groupby(held_out.classification).mean()
     assert recall[2] >= 0.93 and recall[6] >= 0.95 and recall[5] >= 0.6, recall
@@ -39,10 +41,14 @@ def test_point_classes(spark, large_sample):
 
 def test_held_out_classes_influence_nothing(spark, data_dir, tmp_path):
     def relabel(point):
-        return {"classification": 5} if point["file_id"] % 5 == 0 and point["classification"] in (2, 6) else {}
+        return (
+            {"classification": 5} if point["file_id"] % 5 == 0 and point["classification"] in (2, 6) else {}
+        )
 
     tables = data_dir, altered(data_dir, tmp_path / "tables", "cloud_points", relabel)
-    honest, relabelled = (rows(jobs.learn_point_classes(spark, folder).drop("classification")) for folder in tables)
+    honest, relabelled = (
+        rows(jobs.learn_point_classes(spark, folder).drop("classification")) for folder in tables
+    )
     assert_same(relabelled, honest, key=5)
 
 

@@ -10,7 +10,16 @@ from tests.naive import geometry as g
 
 def test_faces(spark, data_dir, city):
     expected = [
-        (*solid.key, shell_no, face_no, solid.object_id, sem, g.SURFACE.get(sem), len(rings), g.face_area(rings))
+        (
+            *solid.key,
+            shell_no,
+            face_no,
+            solid.object_id,
+            sem,
+            g.SURFACE.get(sem),
+            len(rings),
+            g.face_area(rings),
+        )
         for solid in city.solids
         for shell_no, face_no, sem, rings in solid.faces
     ]
@@ -35,10 +44,17 @@ def test_triangles_cover_their_faces(spark, data_dir, city):
 
 def test_volumes(spark, data_dir, city):
     def area(solids, surface):
-        return sum(g.face_area(rings) for s in solids for *_, sem, rings in s.faces if g.SURFACE.get(sem) == surface)
+        return sum(
+            g.face_area(rings) for s in solids for *_, sem, rings in s.faces if g.SURFACE.get(sem) == surface
+        )
 
     expected = [
-        (*key, len(solids), sum(s.volume for s in solids), *(area(solids, name) for name in ("roof", "wall", "floor")))
+        (
+            *key,
+            len(solids),
+            sum(s.volume for s in solids),
+            *(area(solids, name) for name in ("roof", "wall", "floor")),
+        )
         for key, solids in city.models.items()
     ]
     assert ("house", "2.2", 1, 600, 100, 240, 80) in expected
@@ -52,7 +68,11 @@ def test_validity(spark, data_dir, city):
 
 
 def test_quality_report(spark, data_dir, city):
-    valid = {key: sum(s.volume for s in solids) for key, solids in city.models.items() if not any(s.errors for s in solids)}
+    valid = {
+        key: sum(s.volume for s in solids)
+        for key, solids in city.models.items()
+        if not any(s.errors for s in solids)
+    }
     groups = grouped(city.models, lambda key: (city.by_id[key[0]].run_id, key[1]))
     expected = []
     for scope, keys in (groups | grouped(city.models, lambda key: (None, key[1]))).items():
@@ -60,5 +80,7 @@ def test_quality_report(spark, data_dir, city):
         ratios = [valid[key] / valid[key[0], "2.2"] for key in sound if valid.get((key[0], "2.2"), 0) > 0]
         n_open = sum(any("open_shell" in s.errors for s in city.models[key]) for key in keys)
         median = g.percentile(ratios, 50) if ratios else None
-        expected.append((*scope, len(keys), len(sound), n_open, sum(map(valid.get, sound)), len(ratios), median))
+        expected.append(
+            (*scope, len(keys), len(sound), n_open, sum(map(valid.get, sound)), len(ratios), median)
+        )
     assert_same(jobs.model_quality_report(spark, data_dir), expected, key=2)

@@ -22,7 +22,13 @@ def test_every_row_gets_its_verdict(spark, data_dir, town, tmp_path):
         return ("ok", town.by_id[bid].area) if bid in town.by_id else ("bad_geometry", None)
 
     expected = [
-        (row["fid"], row["identificatie"], *judged(row), bool(row["kas_warenhuis"]), row["oorspronkelijkbouwjaar"])
+        (
+            row["fid"],
+            row["identificatie"],
+            *judged(row),
+            bool(row["kas_warenhuis"]),
+            row["oorspronkelijkbouwjaar"],
+        )
         for row in town.register
     ]
     assert_same(register.read_footprints(spark, data_dir, str(tmp_path)), expected)
@@ -56,7 +62,13 @@ def test_neighbours(spark, data_dir, town):
 
 def test_blocks(spark, data_dir, town):
     expected = [
-        (building.bid, min(b.bid for b in block), len(block), sum(b.area for b in block), len({b.tile for b in block}))
+        (
+            building.bid,
+            min(b.bid for b in block),
+            len(block),
+            sum(b.area for b in block),
+            len({b.tile for b in block}),
+        )
         for block in g.components(town.buildings, town.neighbours)
         for building in block
     ]
@@ -70,7 +82,9 @@ def test_unregistered_buildings(spark, data_dir, town):
         stray[near] &= ~g.inside(building.rings, town.points["x_mm"][near], town.points["y_mm"][near])
     expected = []
     for source, points in town.known[stray].groupby("source_name"):
-        cells = grouped(points[["x_mm", "y_mm", "z_mm"]].values.tolist(), lambda p: (p[0] // 1000, p[1] // 1000))
+        cells = grouped(
+            points[["x_mm", "y_mm", "z_mm"]].values.tolist(), lambda p: (p[0] // 1000, p[1] // 1000)
+        )
         for group in g.cell_groups(cells, [(0, 1), (1, -1), (1, 0), (1, 1)]):
             held = [point for cell in group for point in cells[cell]]
             if len(group) >= 5:

@@ -25,7 +25,9 @@ class Part(SimpleNamespace):
         if not self.rings:
             return "bad_geometry"
         values = list((self.plane or {"a": None}).values())
-        if None in values or not np.isfinite(values).all() or abs(values[2]) <= 0.01 * math.hypot(*values[:3]):
+        if None in values or not np.isfinite(values).all() or abs(values[2]) <= 0.01 * math.hypot(
+            *values[:3]
+        ):
             return "no_plane"
         self.unit = np.array(values) / math.copysign(math.hypot(*values[:3]), values[2])
         self.heights = [self.height(*p) for ring in self.rings for p in ring]
@@ -69,7 +71,10 @@ def test_measures(spark, data_dir, parts):
         aspect = (math.degrees(math.atan2(*part.unit[:2])) + 360) % 360 if part.slope > 5 else None
         return part.area, part.area / part.unit[2], part.slope, aspect, min(part.heights), max(part.heights)
 
-    expected = [(p.roof_id, p.identificatie, p.verdict, *(measures(p) if p.verdict == "ok" else [None] * 6)) for p in parts]
+    expected = [
+        (p.roof_id, p.identificatie, p.verdict, *(measures(p) if p.verdict == "ok" else [None] * 6))
+        for p in parts
+    ]
     assert_same(jobs.measure_roof_parts(spark, data_dir), expected)
 
 
@@ -91,7 +96,9 @@ def test_coplanar_snapping(spark, data_dir, usable):
     expected = []
     for bid, own in grouped(usable, lambda part: part.identificatie).items():
         for part in own:
-            near = (o for o in own if o.unit[:3] @ part.unit[:3] >= ALIGNED and abs(o.unit @ part.anchor) <= 0.4)
+            near = (
+                o for o in own if o.unit[:3] @ part.unit[:3] >= ALIGNED and abs(o.unit @ part.anchor) <= 0.4
+            )
             target = min(near, key=lambda other: (-other.n_points, other.roof_id))
             expected.append((part.roof_id, bid, target.roof_id, target is not part, *target.unit))
     assert_same(jobs.regularise_planes(spark, data_dir), expected)
@@ -103,7 +110,9 @@ def test_direction_snapping_turns_planes_a_little_about_their_anchors(spark, dat
     for part in usable:
         plane = np.array([found[part.roof_id][name] for name in "abcd"])
         assert abs(plane @ part.anchor) < 1e-5 and np.linalg.norm(plane[:3]) == pytest.approx(1)
-        assert ALIGNED - 1e-9 <= plane[:3] @ part.unit[:3] == pytest.approx(math.cos(math.radians(found[part.roof_id]["turned"])))
+        assert ALIGNED - 1e-9 <= plane[:3] @ part.unit[:3] == pytest.approx(
+            math.cos(math.radians(found[part.roof_id]["turned"]))
+        )
 
 
 def test_line_merging(spark, data_dir):
@@ -113,7 +122,9 @@ def test_line_merging(spark, data_dir):
         if None not in values and np.isfinite(values).all():
             ends = np.reshape([g.mm(value) for value in values], (2, 2))
             if length := math.dist(*ends):
-                segments.append(SimpleNamespace(**row, ends=ends, length=length, unit=(ends[1] - ends[0]) / length))
+                segments.append(
+                    SimpleNamespace(**row, ends=ends, length=length, unit=(ends[1] - ends[0]) / length)
+                )
 
     def close(a, b):
         return abs(a.unit @ b.unit) >= ALIGNED and abs(g.turn(*a.ends, b.ends.mean(axis=0))) <= 600 * a.length
@@ -121,10 +132,14 @@ def test_line_merging(spark, data_dir):
     expected = []
     for bid, own in grouped(segments, lambda segment: segment.identificatie).items():
         pairs = combinations(range(len(own)), 2)
-        for group in g.components(range(len(own)), [(i, j) for i, j in pairs if close(own[i], own[j]) and close(own[j], own[i])]):
+        for group in g.components(
+            range(len(own)), [(i, j) for i, j in pairs if close(own[i], own[j]) and close(own[j], own[i])]
+        ):
             members = [own[at] for at in group]
             unit = min(members, key=lambda s: (-s.length, s.segment_id)).unit
-            centre = np.average([s.ends.mean(axis=0) for s in members], axis=0, weights=[s.length for s in members])
+            centre = np.average(
+                [s.ends.mean(axis=0) for s in members], axis=0, weights=[s.length for s in members]
+            )
             along = (np.concatenate([s.ends for s in members]) - centre) @ unit
             ends = (centre + np.outer([along.min() - 3000, along.max() + 3000], unit)) / 1000
             n_image = sum(s.found_in == "image" for s in members)
@@ -145,7 +160,13 @@ def test_edges_between_parts(spark, data_dir, meetings):
         return "ridge" if rise_b < rise_a else "valley"
 
     expected = [
-        (a.roof_id, b.roof_id, a.identificatie, sum(math.dist(*ends) for ends in shared) / 1000, kind(a, b, shared))
+        (
+            a.roof_id,
+            b.roof_id,
+            a.identificatie,
+            sum(math.dist(*ends) for ends in shared) / 1000,
+            kind(a, b, shared),
+        )
         for a, b, shared in meetings
     ]
     assert_same(jobs.roof_part_edges(spark, data_dir), expected, key=2)
@@ -157,7 +178,9 @@ def test_stepped_levels_and_their_solids(spark, data_dir, usable, wings, meeting
         spots = [(x * 500 + 250, y * 500 + 250) for x, y in g.cells(part.rings)] or set(part.rings[0])
         samples[part.roof_id] = [part.height(*spot) for spot in spots]
     tops = {roof_id: g.percentile(heights, 70) for roof_id, heights in samples.items()}
-    links = [(a.roof_id, b.roof_id) for a, b, _ in meetings if g.mm(abs(tops[a.roof_id] - tops[b.roof_id])) < 3000]
+    links = [
+        (a.roof_id, b.roof_id) for a, b, _ in meetings if g.mm(abs(tops[a.roof_id] - tops[b.roof_id])) < 3000
+    ]
     expected = []
     for level in g.components(by_id, links):
         wing, area = by_id[level[0]].wing, sum(by_id[roof_id].area for roof_id in level)
@@ -192,5 +215,7 @@ def test_sloped_solids(spark, data_dir, parts, wings):
     for row in found:
         faces, semantics = parse_wkt(row.pop("wkt")), row.pop("semantics")
         assert_closed(faces, row["volume"])
-        assert [np.sign(g.area_vector(face[0])[2]) for face in faces] == [(-1, 1, 0, 0)[sem] for sem in semantics]
+        assert [np.sign(g.area_vector(face[0])[2]) for face in faces] == [
+            (-1, 1, 0, 0)[sem] for sem in semantics
+        ]
     assert_same(found, expected, key=2, tolerance=1e-4)

@@ -58,7 +58,9 @@ def test_feature_upserts(spark, data_dir, city):
 
 
 def test_run_progress(spark, data_dir, city):
-    hours = grouped(city.files, lambda file: (file.run_id, file.written_at.replace(minute=0, second=0, microsecond=0)))
+    hours = grouped(
+        city.files, lambda file: (file.run_id, file.written_at.replace(minute=0, second=0, microsecond=0))
+    )
     expected = [
         (
             *key,

@@ -12,7 +12,11 @@ def leaves(items):
 
 def test_surface_tiles_and_their_restart(spark, data_dir, city, tmp_path):
     features = sorted(sorted(city.split.items(), reverse=True), key=lambda entry: entry[1][0])
-    objects = {key: c.located(item, vertices) for _, (_, family, vertices, _) in features for key, item in family.items()}
+    objects = {
+        key: c.located(item, vertices)
+        for _, (_, family, vertices, _) in features
+        for key, item in family.items()
+    }
     items = [
         (g.bounds(c.leaves(polygons)), name, len(polygons))
         for item in objects.values()
@@ -29,11 +33,15 @@ def test_surface_tiles_and_their_restart(spark, data_dir, city, tmp_path):
 
 def test_styled_tiles(spark, data_dir, city):
     expected = []
-    for node, held in leaves([(g.bounds(solid.corners), solid) for solid in city.solids if solid.lod == "2.2"]):
+    for node, held in leaves(
+        [(g.bounds(solid.corners), solid) for solid in city.solids if solid.lod == "2.2"]
+    ):
         solids = [solid for _, solid in held]
         triangles = sum(g.triangle_count(rings) for solid in solids for rings in solid.polygons)
         edges = sum(len({frozenset(e) for e in g.edges(sum(s.polygons, [])) if e[0] != e[1]}) for s in solids)
-        degrees = g.bounds([g.lon_lat(x / 1000, y / 1000) for solid in solids for x, y, _ in solid.corners], 2)
+        degrees = g.bounds(
+            [g.lon_lat(x / 1000, y / 1000) for solid in solids for x, y, _ in solid.corners], 2
+        )
         expected.append((*node, len(solids), triangles, edges, *degrees, *g.span(held)[2::3]))
     assert_same(jobs.publish_styled_tiles(spark, data_dir), expected, key=3, tolerance=1e-9)
 
@@ -41,7 +49,13 @@ def test_styled_tiles(spark, data_dir, city):
 def test_block_tiles(spark, data_dir, town):
     items = [((*b.box[:2], b.block[2], *b.box[2:], b.block[3]), b.n_faces) for b in town.blocks]
     expected = [
-        (*node, len(held), sum(faces for _, faces in held), max(box[5] - box[2] for box, _ in held), *g.span(held))
+        (
+            *node,
+            len(held),
+            sum(faces for _, faces in held),
+            max(box[5] - box[2] for box, _ in held),
+            *g.span(held),
+        )
         for node, held in leaves(items)
     ]
     assert_same(jobs.publish_block_tiles(spark, data_dir), expected, key=3)
@@ -67,6 +81,9 @@ def test_tree_instances(spark, data_dir):
     for (level, *square), held in leaves(trees):
         for position, tree in held:
             offsets = (value - (2 * at + 1) * 2 ** (22 - level) * 1000 for value, at in zip(position, square))
-            looks = (v if tree[name] is None else tree[name] for name, v in dict(z=0, size_factor=1, rotation=0).items())
+            looks = (
+                v if tree[name] is None else tree[name]
+                for name, v in dict(z=0, size_factor=1, rotation=0).items()
+            )
             expected.append((tree["tree_id"], level, *square, tree["model_uri"], *offsets, *looks))
     assert_same(jobs.tile_tree_instances(spark, data_dir), expected)
