@@ -48,16 +48,9 @@ class _Buffer:
         return {"values": self.view(b"".join(encoded)), "stringOffsets": self.view(offsets.tobytes())}
 
 
-def mesh_tile(
-    triangles: np.ndarray,
-    colours: np.ndarray,
-    feature_of: np.ndarray,
-    outlines: np.ndarray,
-    attributes: Mapping[str, Sequence[str]],
-) -> bytes:
-    """A binary glTF of geocentric triangles, each with an sRGB colour and a row of ``attributes``."""
-    buffer, centre = _Buffer(), triangles.mean(axis=(0, 1))
-    corners = (triangles - centre) @ _Y_UP
+def _primitives(
+    buffer: _Buffer, corners: np.ndarray, colours: np.ndarray, feature_of: np.ndarray, outlines: np.ndarray
+) -> list[dict]:
     normals = np.cross(corners[:, 1] - corners[:, 0], corners[:, 2] - corners[:, 0])
     normals[~normals.any(axis=1), 1] = 1
     per_triangle = {
@@ -75,15 +68,33 @@ def mesh_tile(
         }
     ]
     if len(outlines):
-        ends = buffer.accessor((outlines.reshape(-1, 3) - centre) @ _Y_UP)
+        ends = buffer.accessor(outlines)
         primitives.append({"attributes": {"POSITION": ends}, "mode": _LINES, "material": 1})
+    return primitives
+
+
+def _metadata(buffer: _Buffer, attributes: Mapping[str, Sequence[str]]) -> dict:
     table = {
         "class": "building",
         "count": len(next(iter(attributes.values()))),
         "properties": {name: buffer.strings(values) for name, values in attributes.items()},
     }
     classes = {"building": {"properties": {name: {"type": "STRING"} for name in attributes}}}
-    metadata = {"schema": {"id": "city", "classes": classes}, "propertyTables": [table]}
+    return {"schema": {"id": "city", "classes": classes}, "propertyTables": [table]}
+
+
+def mesh_tile(
+    triangles: np.ndarray,
+    colours: np.ndarray,
+    feature_of: np.ndarray,
+    outlines: np.ndarray,
+    attributes: Mapping[str, Sequence[str]],
+) -> bytes:
+    """A binary glTF of geocentric triangles, each with an sRGB colour and a row of ``attributes``."""
+    buffer, centre = _Buffer(), triangles.mean(axis=(0, 1))
+    corners, ends = ((positions - centre) @ _Y_UP for positions in (triangles, outlines))
+    primitives = _primitives(buffer, corners, colours, feature_of, ends)
+    metadata = _metadata(buffer, attributes)
     document = {
         "asset": {"version": "2.0"},
         "extensionsUsed": ["EXT_mesh_features", "EXT_structural_metadata"],

@@ -16,17 +16,24 @@ from gableworks.operators.footprints import VERSION
 from gableworks.operators.frames import derive, derive_once, spread, summarise
 from gableworks.sources.workspace import materialise
 
+
+def _graded(value: str, unit: int, per_doubling: int = 1) -> str:
+    """A value on a coarse logarithmic scale that keeps its sign."""
+    return f"int(sign({value}) * round({per_doubling} * log2(1 + abs({value}) / {unit})))"
+
+
+# All are small whole numbers, so that any number of points condenses into few distinct examples.
 POINT_DESCRIPTORS = {
-    "intensity": "intensity",
-    "return_number": "return_number",
-    "later_returns": "int(number_of_returns) - return_number",
-    "above_terrain": "z_mm - terrain",
-    "above_lowest": "z_mm - lowest",
-    "below_highest": "highest - z_mm",
-    "above_mean": "z_mm - mean",
-    "relief": "highest - lowest",
-    "n_near": "n_near",
-    "echo_share": "echo_share",
+    "brightness": _graded("intensity", 20, per_doubling=2),
+    "is_echo": "int(return_number > 1)",
+    "has_later_return": "int(number_of_returns > return_number)",
+    "above_terrain": _graded("z_mm - terrain", 300, per_doubling=2),
+    "above_lowest": _graded("z_mm - lowest", 150),
+    "below_highest": _graded("highest - z_mm", 150),
+    "above_mean": _graded("z_mm - mean", 150),
+    "relief": _graded("highest - lowest", 150),
+    "crowding": _graded("n_near", 1),
+    "echoes_near": "int(ceil(4 * echo_share))",
 }
 BUILDING_DESCRIPTORS = {
     "log_area": "ln(area)",
@@ -78,7 +85,8 @@ def describe_points(points: DataFrame, keep: Sequence[str]) -> DataFrame:
         block,
         terrain="array_max(slice(sort_array(flatten(collect_list(levels))), 1, 3))",
     )
-    described = derive(points.join(cells.join(terrain, block), cell), **POINT_DESCRIPTORS)
+    surroundings = cells.join(terrain, block).hint("shuffle_hash")
+    described = derive(points.join(surroundings, cell), **POINT_DESCRIPTORS)
     return described.select(*keep, *POINT_DESCRIPTORS)
 
 

@@ -1,4 +1,4 @@
-"""Running totals, serial numbers and exact percentiles that never sort a whole key in one task."""
+"""Running totals, serial numbers and exact percentiles for keys too large for one task."""
 
 from __future__ import annotations
 
@@ -24,25 +24,33 @@ def running_total(
     sorted within a bucket only; buckets learn where they start from each other's subtotals.
     """
     ranges = [*keys, bucket]
+    # A struct is never null, so the join adds no filter that would keep its sides from sharing work.
+    label = f"struct({', '.join(ranges)}) AS _range"
     starts = summarise(frame, ranges, _subtotal=f"sum({weight})").selectExpr(
-        *ranges,
+        label,
         f"{_sum_before('_subtotal', keys, bucket)} AS _start",
         f"sum(_subtotal) OVER (PARTITION BY {', '.join(keys)}) AS overall",
     )
-    within = derive(frame, before=_sum_before(weight, ranges, order))
-    return derive(within.join(starts, ranges), before="before + _start").drop("_start")
+    within = frame.selectExpr("*", label, f"{_sum_before(weight, ranges, order)} AS before")
+    return derive(within.join(starts, "_range"), before="before + _start").drop("_range", "_start")
 
 
 def exact_percentiles(
-    samples: DataFrame, keys: Sequence[str], percents: Mapping[str, int], bucket_width: float
+    samples: DataFrame, keys: Sequence[str], percents: Mapping[str, int], bucket_width: float | None = None
 ) -> DataFrame:
     """Per key, the ``value`` at ascending position ``ceil(n * percent / 100)``, counted from 1.
 
     ``samples`` has a ``value`` that occurs ``weight`` times. Percent 0 gives the least value.
+    Give a ``bucket_width`` unless the number of samples per key is bounded: keys are then sorted
+    in ranges of values of that width, by different tasks.
     """
-    counts = summarise(samples, [*keys, "value"], weight="sum(weight)")
-    counts = derive(counts, _bucket=f"floor(value / {bucket_width}D)")
-    ranked = running_total(counts, keys, "_bucket", "value", "weight")
+    if bucket_width:
+        counts = summarise(samples, [*keys, "value"], weight="sum(weight)")
+        counts = derive(counts, _bucket=f"floor(value / {bucket_width}D)")
+        ranked = running_total(counts, keys, "_bucket", "value", "weight")
+    else:
+        overall = f"sum(weight) OVER (PARTITION BY {', '.join(keys)})"
+        ranked = derive(samples, before=_sum_before("weight", keys, "value"), overall=overall)
     picks = {
         name: f"min(value) FILTER (WHERE (before + weight) * 100 >= overall * {percent})"
         for name, percent in percents.items()

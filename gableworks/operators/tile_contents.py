@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gableworks.functions import cityjson
 from gableworks.functions.basics import XYZ_BOUNDS, rotated, to_mm, vertex_bounds
 from gableworks.functions.json_values import as_typed, member
+from gableworks.functions.projection import NATIONAL_GRID
+from gableworks.kernels.batches import nest, unnest
 from gableworks.operators.frames import derive, derive_once, named
 from gableworks.operators.models import OWN_OBJECT, triangles_of
 from gableworks.operators.quadtree import side_mm
@@ -39,6 +43,22 @@ def meshed(items: DataFrame, outlines: bool) -> DataFrame:
     return items.withColumn("triangles", triangles_of("polygons"))
 
 
+def _to_degrees(shape_lists: pa.Array) -> pa.Array:
+    shapes, row_of = unnest(shape_lists)
+    values, shape_of = unnest(shapes)
+    x, y, z = values.to_numpy().reshape(-1, 3).T / 1000
+    located = np.column_stack([*np.degrees(NATIONAL_GRID.unproject(x, y)), z])
+    return nest(nest(located.ravel(), shape_of, len(shapes)), row_of, len(shape_lists))
+
+
+def with_degrees(meshes: DataFrame) -> DataFrame:
+    """Add an outlined mesh's triangles and outlines again as longitude, latitude and height."""
+    convert = F.arrow_udf(_to_degrees, "array<array<double>>")
+    return meshes.withColumns(
+        {"triangles_wgs84": convert(F.flatten("triangles")), "outlines_wgs84": convert("outlines")}
+    )
+
+
 def feature_items(
     features: DataFrame, object_types: Sequence[str], attributes: Mapping[str, str]
 ) -> DataFrame:

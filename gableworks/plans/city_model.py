@@ -89,7 +89,7 @@ def _model_buildings(
 def _with_fit(models: DataFrame, crops: DataFrame) -> DataFrame:
     roof_points = derive(chosen_crops(crops, models).where(IS_ROOF), weight="1")
     fits = measure_fit(models.selectExpr("bid", "inline(flatten(parts))"), roof_points, roofs_overlap=False)
-    per_lod = {f"b3_rmse_{lod_suffix(lod)}": f"max(IF(lod = '{lod}', rmse, NULL))" for lod in LODS}
+    per_lod = {f"b3_rmse_{lod_suffix(lod)}": f"max(IF(lod = '{lod}', round(rmse, 6), NULL))" for lod in LODS}
     fits = summarise(fits, ["bid"], **per_lod, fit_share="max(IF(lod = '2.2', fit_share, NULL))")
     fit_share = "IF(volume_lod22 IS NULL, NULL, coalesce(fit_share, 0D))"
     return derive(models.join(fits, "bid", "left"), fit_share=fit_share)
@@ -103,7 +103,7 @@ def _feature_attributes(models: DataFrame) -> dict[str, str]:
         "b3_reconstructie_onvolledig": "incomplete",
     }
     for suffix in map(lod_suffix, LODS):
-        attributes[f"b3_volume_{suffix}"] = f"volume_{suffix}"
+        attributes[f"b3_volume_{suffix}"] = f"round(volume_{suffix}, 6)"
         attributes[f"b3_val3dity_{suffix}"] = f"IF(volume_{suffix} IS NULL, NULL, '')"
     return attributes | {"b3_val3dity_lod12": "array_join(errors, ',')"}
 

@@ -30,6 +30,8 @@ POINT_CLASSES = (GROUND, VEGETATION, BUILDING)
 DEFAULT_HEIGHT = 3.0
 SEED = 7
 
+# Vegetation is rare among labelled points and would otherwise be given up too readily.
+_VEGETATION_WEIGHT = 3.0
 # Neighbours whose heights hint at a building's own: how far to look, and what must be alike.
 _HEIGHT_HINTS = {
     "height_next_door": (15_000, "area < 20"),
@@ -53,9 +55,24 @@ def _fit_and_apply(
     return type(model).load(edition).transform(assembler.transform(rows))
 
 
+def _in_fixed_order(examples: DataFrame, *keys: str) -> DataFrame:
+    """The examples laid out by their keys alone, so that a learner's random draws repeat."""
+    return deal_out(examples, *keys).sortWithinPartitions(*keys)
+
+
 def _training_buildings(rows: DataFrame) -> DataFrame:
-    """The train rows in a fixed order, so that a forest's random draws repeat."""
-    return deal_out(rows.where("role = 'train'"), "bid").sortWithinPartitions("bid")
+    return _in_fixed_order(rows.where("role = 'train'"), "bid")
+
+
+def _training_points(points: DataFrame) -> DataFrame:
+    """One weighted example per distinct class and description."""
+    keys = ["classification", *POINT_DESCRIPTORS]
+    examples = derive(
+        summarise(points, keys, n="count(*)"),
+        label=f"array_position(array{POINT_CLASSES}, classification) - 1",
+        weight=f"n * IF(classification = {VEGETATION}, {_VEGETATION_WEIGHT}D, 1D)",
+    )
+    return _in_fixed_order(examples, *keys)
 
 
 def learn_point_classes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,16 +81,13 @@ def learn_point_classes(spark: SparkSession, data_dir: str, output: str | None =
     points = descriptors.describe_points(read_points(spark, data_dir), shown)
     points = materialise(points.where(f"classification IN {(NEVER_CLASSIFIED, *POINT_CLASSES)}"), "described")
     is_example = f"classification != {NEVER_CLASSIFIED} AND file_id % 5 != 0"
-    examples = derive(
-        points.where(is_example), label=f"array_position(array{POINT_CLASSES}, classification) - 1"
-    )
     asked = points.where(f"NOT ({is_example})")
-    if examples.isEmpty():
+    if points.where(is_example).isEmpty():
         asked = derive(asked, prediction=str(POINT_CLASSES.index(BUILDING)))
     else:
-        tree = DecisionTreeClassifier(
-            maxDepth=9, maxBins=64, minInstancesPerNode=10, seed=SEED, probabilityCol="", rawPredictionCol=""
-        )
+        tree = DecisionTreeClassifier(maxDepth=9, minInstancesPerNode=5, seed=SEED)
+        tree.setParams(weightCol="weight", probabilityCol="", rawPredictionCol="")
+        examples = _training_points(points.where(is_example))
         asked = _fit_and_apply(tree, POINT_DESCRIPTORS, examples, asked, output)
     predicted = f"smallint(array{POINT_CLASSES}[int(prediction)]) AS predicted"
     classed = save_table(asked.selectExpr(*shown, predicted), f"{output}/points")

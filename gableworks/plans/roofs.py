@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gableworks.functions.wkt import multipolygon_wkt
 from gableworks.operators import roof_parts, snapping
 from gableworks.operators.frames import accepted, derive, summarise
+from gableworks.operators.line_merging import merge_segments
 from gableworks.operators.roof_parts import WING
 from gableworks.operators.shells import close_shells, flat_tops, sloped_tops
 from gableworks.settings import ModelParameters
@@ -68,7 +69,7 @@ def regularise_lines(
 ) -> DataFrame:
     """Merge the fragments of each roof line into one line, long enough to cut the footprint."""
     segments = read_table(spark, data_dir, "roof_segments")
-    lines = snapping.merge_segments(segments, parameters.line_distance, parameters.line_extension)
+    lines = merge_segments(segments, parameters.line_distance, parameters.line_extension)
     return lines.drop("exact")
 
 

@@ -113,7 +113,7 @@ def styled_tile_set(spark: SparkSession, data_dir: str, output: str, capacity: i
     ).drop("located")
     layer = save_table(by_leaf(assign_leaves(materialise(layer, "styled"), capacity)), f"{output}/layer")
     meshes = tile_contents.meshed(layer.drop("style", "shaders"), outlines=True)
-    return save_tile_set(meshes.drop("polygons"), f"{output}/tiles")
+    return save_tile_set(tile_contents.with_degrees(meshes.drop("polygons")), f"{output}/tiles")
 
 
 def publish_styled_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -212,7 +212,7 @@ def export_building_tileset(
     """Write the styled sloped-roof models as 3D Tiles that a viewer can load, and list the files."""
     output = output_folder(spark, output, "building-tileset")
     tiles = styled_tile_set(spark, data_dir, output)
-    return export_meshes(tiles, f"{output}/viewer", ["identificatie"], geoid_height)
+    return export_meshes(tiles, f"{output}/viewer", ["identificatie", "part_no"], geoid_height)
 
 
 def export_tree_tileset(

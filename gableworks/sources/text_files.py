@@ -7,7 +7,7 @@ tasks stream them out, so a file of any size is written in constant memory.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -47,11 +47,11 @@ def lines(
     return fragments(rows, location, f"concat({text}, chr(10))", section, order)
 
 
-def _chunks(pieces: Iterable[dict], digest: hashlib._Hash) -> Iterator[bytes]:
+def _chunks(pieces: Iterable[dict], observe: Callable[[bytes], None]) -> Iterator[bytes]:
     for _, section in groupby(pieces, itemgetter("section")):
         for at, piece in enumerate(section):
             chunk = ((piece["glue"] if at else "") + piece["text"]).encode()
-            digest.update(chunk)
+            observe(chunk)
             yield chunk
 
 
@@ -59,7 +59,7 @@ def _write_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     for location, content in groupby(pieces, itemgetter("location")):
         digest = hashlib.sha256()
-        write_file(location, _chunks(content, digest))
+        write_file(location, _chunks(content, digest.update))
         yield pa.record_batch({"location": [location], "sha256": [digest.hexdigest()]})
 
 

@@ -113,18 +113,18 @@ def _write_tree(index: DataFrame, files: DataFrame, folder: str, geoid_height: f
 
 
 def _export(
-    tiles: TileSet, location: str, ending: str, encode: Encoder, key: str, geoid_height: float
+    tiles: TileSet, location: str, ending: str, encode: Encoder, keys: Sequence[str], geoid_height: float
 ) -> DataFrame:
     """Write the leaves and the tree. A crowded deepest leaf is divided over several files."""
     edition = new_edition(location)
 
     def write(items: pa.Table) -> pa.Table:
-        content = encode(items.sort_by(key).combine_chunks().to_batches()[0])
+        content = encode(items.sort_by([(key, "ascending") for key in keys]).combine_chunks().to_batches()[0])
         write_file(f"{edition}/{items['uri'][0]}", [content])
         written = items.select([*NODE, "uri"]).slice(0, 1)
         return written.append_column("n_items", [[len(items)]]).append_column("n_bytes", [[len(content)]])
 
-    volume = f"pmod(xxhash64({key}), ceil(n_items / {ITEMS_PER_FILE}))"
+    volume = f"pmod(xxhash64({', '.join(keys)}), ceil(n_items / {ITEMS_PER_FILE}))"
     items = tiles.contents.join(tiles.index.select(*NODE, "n_items"), list(NODE))
     items = derive(items, uri=f"concat({_node_name()}, '_', {volume}, {ending})")
     files = items.repartition(task_count(items.sparkSession), "uri").groupBy("uri")
@@ -140,13 +140,13 @@ def _export(
 def export_meshes(
     tiles: TileSet, location: str, attributes: Sequence[str], geoid_height: float = 0.0
 ) -> DataFrame:
-    """Export a tile set of meshes as glTF, and list the files. The first attribute names an item.
+    """Export a tile set of meshes as glTF, and list the files. The attributes must identify an item.
 
     ``geoid_height`` is added to all heights, to lift them from sea level onto the ellipsoid.
     """
     visible = tiles._replace(contents=tiles.contents.where("size(flatten(triangles)) > 0"))
     encode = partial(_encode_meshes, attributes=attributes, geoid_height=geoid_height)
-    return _export(visible, location, "'.glb'", encode, attributes[0], geoid_height)
+    return _export(visible, location, "'.glb'", encode, attributes, geoid_height)
 
 
 def export_instances(
@@ -156,5 +156,5 @@ def export_instances(
     visible = tiles._replace(contents=tiles.contents.where("min_z_mm IS NOT NULL"))
     encode = partial(_encode_instances, attributes=attributes, geoid_height=geoid_height)
     return _export(
-        visible, location, "concat('_', md5(model_uri), '.i3dm')", encode, attributes[0], geoid_height
+        visible, location, "concat('_', md5(model_uri), '.i3dm')", encode, attributes, geoid_height
     )

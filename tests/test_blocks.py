@@ -11,7 +11,7 @@ from gableworks.operators.footprints import current_buildings
 from gableworks.plans import blocks
 from gableworks.plans.area import Inputs
 from gableworks.plans.city_model import read_inputs
-from gableworks.plans.crop_stage import crop_and_index
+from gableworks.plans.crop_stage import crop_and_index, export_building_index
 from gableworks.plans.tile_inputs import CONFIG_FILE, split_inputs_by_tile
 from gableworks.run_config import load_config
 from gableworks.sources.editions import current_edition
@@ -133,7 +133,7 @@ def test_tile_folders_hold_all_that_their_buildings_need(spark, data_dir, town,
     assert_same(counts.groupBy("bid", "source_name").count(), expected, key=2)
 
 
-def test_building_index(spark, data_dir, town):
+def test_building_index_and_its_map(spark, data_dir, town, tmp_path):
     def indexed(building):
         ahn3, ahn4, dim = crops = [building.crops[name] for name in ("AHN3", "AHN4", "DIM")]
         chosen, reason = building.choice
@@ -154,4 +154,7 @@ def test_building_index(spark, data_dir, town):
             sum(len(crop.raster) for crop in building.crops.values()),
         )
 
-    assert_same(crop_and_index(spark, data_dir), list(map(indexed, town.buildings)))
+    index = crop_and_index(spark, data_dir, str(tmp_path))
+    assert_same(index, list(map(indexed, town.buildings)))
+    shown = index.drop("tile_x", "tile_y", "n_crop_points", "n_cells")
+    assert_same(export_building_index(spark, data_dir, str(tmp_path)).select(*shown.columns), rows(shown))

@@ -1,6 +1,9 @@
 """The tile sets against a recursive quadtree."""
 
+import pytest
+
 from gableworks.plans import tiles as jobs
+from gableworks.sources.editions import current_edition, read_part
 from tests.compare import assert_same, table
 from tests.naive import city as c
 from tests.naive import geometry as g
@@ -31,7 +34,7 @@ def test_surface_tiles_and_their_restart(spark, data_dir, city, tmp_path):
     assert_same(restarted, expected, key=3)
 
 
-def test_styled_tiles(spark, data_dir, city):
+def test_styled_tiles(spark, data_dir, city, tmp_path):
     expected = []
     for node, held in leaves(
         [(g.bounds(solid.corners), solid) for solid in city.solids if solid.lod == "2.2"]
@@ -43,7 +46,10 @@ def test_styled_tiles(spark, data_dir, city):
             [g.lon_lat(x / 1000, y / 1000) for solid in solids for x, y, _ in solid.corners], 2
         )
         expected.append((*node, len(solids), triangles, edges, *degrees, *g.span(held)[2::3]))
-    assert_same(jobs.publish_styled_tiles(spark, data_dir), expected, key=3, tolerance=1e-9)
+    assert_same(jobs.publish_styled_tiles(spark, data_dir, str(tmp_path)), expected, key=3, tolerance=1e-9)
+    item = read_part(spark, f"{current_edition(f'{tmp_path}/tiles')}/contents").first()
+    x, y, z = (value / 1000 for value in item.triangles[-1][-1][6:])
+    assert item.triangles_wgs84[-1][6:] == pytest.approx([*g.lon_lat(x, y), z], abs=1e-9)
 
 
 def test_block_tiles(spark, data_dir, town):
