@@ -53,12 +53,12 @@ def connected_components(
     the logarithm of a chain's length.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_local_roots, _chunks(batches, chunk_size))
 
     kind = links.schema["a"].dataType.simpleString()
     ranked = links.selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS rank_{end}" for end in "ab"))
-    roots = materialise(ranked.mapInArrow(contract, f"node {kind}, root {kind}"), "roots")
+    roots = materialise(ranked.mapInArrow(shrink, f"node {kind}, root {kind}"), "roots")
     labels = summarise(roots, ["node"], component=f"min(struct(xxhash64(root, {seed}), root)).root")
     if summarise(roots, ["node"], torn="min(root) != max(root)").where("torn").isEmpty():
         return labels

@@ -7,7 +7,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from gableworks.operators.frames import derive, summarise, task_count
+from gableworks.operators.frames import derive, spread, summarise, task_count
 
 
 def _sum_before(value: str, keys: Sequence[str], order: str) -> str:
@@ -50,7 +50,7 @@ def exact_percentiles(
         ranked = running_total(counts, keys, "_bucket", "value", "weight")
     else:
         overall = f"sum(weight) OVER (PARTITION BY {', '.join(keys)})"
-        ranked = derive(samples, before=_sum_before("weight", keys, "value"), overall=overall)
+        ranked = derive(spread(samples, *keys), before=_sum_before("weight", keys, "value"), overall=overall)
     picks = {
         name: f"min(value) FILTER (WHERE (before + weight) * 100 >= overall * {percent})"
         for name, percent in percents.items()

@@ -76,7 +76,7 @@ def test_smoothing_ends_and_never_raises_the_energy(random):
         )
         return costs[np.arange(len(labels)), labels].sum() + seams / 2
 
-    assert energy(smooth_labels(costs, borders)) <= energy(costs.argmin(axis=1))
+    assert energy(smooth_labels(lambda piece: costs[piece], borders)) <= energy(costs.argmin(axis=1))
 
 
 def test_nearest_neighbours_break_ties_by_order():
