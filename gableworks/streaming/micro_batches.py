@@ -9,19 +9,22 @@ and not what the table holds.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from gableworks.operators.frames import derive, first_by
+from gableworks.operators.frames import derive, first_by, task_count
 from gableworks.sources.editions import complete_editions, current_edition, part_schema, save_table
 from gableworks.sources.files import list_names, move_files
 
 BatchHandler = Callable[[DataFrame, int], object]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def latest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """For a log of whole rows: each key's row from the last batch that changed it."""
@@ -74,9 +77,23 @@ def into(stream: DataFrame, handler: BatchHandler, checkpoint: str) -> DataStrea
     ).foreachBatch(handler)
 
 
-def catch_up(*writers: DataStreamWriter) -> None:
+@contextmanager
+def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Adaptive execution cannot resize state partitions, so do not leave their number to a default."""
+    if spark.conf.get(_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
+
+def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
     """Run streams from their saved progress until they have seen all that is there."""
-    queries = [writer.trigger(availableNow=True).start() for writer in writers]
+    with _state_sized_to_cluster(spark):
+        queries = [writer.trigger(availableNow=True).start() for writer in writers]
     try:
         for query in queries:
             query.awaitTermination()
@@ -101,7 +118,7 @@ def replay(
     restarted for the second, as a scheduled job would be. A second replay into the same
     ``folder`` delivers only what the first had not.
     """
-    pending, inbox = f"{folder}/pending", f"{folder}/inbox"
+    spark, pending, inbox = table.sparkSession, f"{folder}/pending", f"{folder}/inbox"
     if not complete_editions(pending):
         save_table(table if table.rdd.getNumPartitions() >= batches else table.repartition(batches), pending)
     staged = current_edition(pending)
@@ -109,4 +126,4 @@ def replay(
     per_batch = max(math.ceil(len(names) / batches), 1)
     for delivery in (names[:per_batch], names[per_batch:]):
         move_files(staged, inbox, delivery)
-        catch_up(*follow(watch(table.sparkSession, inbox, table.schema, per_batch)))
+        catch_up(spark, follow(watch(spark, inbox, table.schema, per_batch)))

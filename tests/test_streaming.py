@@ -21,20 +21,23 @@ def test_footprint_updates_survive_a_lost_commit(spark, data_dir, town, tmp_path
     for record in (tmp_path / "progress/footprints/commits").glob("*1*"):
         record.unlink()
     inbox = f"{tmp_path}/inbox"
-    catch_up(*register.follow_register(watch(spark, inbox, spark.read.parquet(inbox).schema), str(tmp_path)))
+    catch_up(
+        spark, register.follow_register(watch(spark, inbox, spark.read.parquet(inbox).schema), str(tmp_path))
+    )
     assert_same(register.current_footprints(spark, str(tmp_path)).select(*found.columns), expected)
     set_aside = ChangeLog(f"{tmp_path}/quarantine").read(spark)
     assert set_aside.count() == len(town.register) - sum(map(len, town.versions.values()))
 
 
-def test_las_ingest(spark, data_dir, tmp_path):
+def test_las_ingest_even_when_rerun(spark, data_dir, tmp_path):
     expected, points = [], []
     for path, versions in grouped(uploads(data_dir), lambda upload: upload.path).items():
         newest, own = versions[-1], list(versions[-1].points())
         heights = g.bounds([point[5:] for point in own], 1)
         expected.append((path, newest.id, len(versions), newest.source, newest.verdict, len(own), *heights))
         points += own
-    assert_same(point_clouds.stream_las_ingest(spark, data_dir, str(tmp_path)), expected)
+    for _ in range(2):
+        assert_same(point_clouds.stream_las_ingest(spark, data_dir, str(tmp_path)), expected)
     assert_same(point_clouds.current_points(spark, str(tmp_path)), points, key=2)
 
 
