@@ -41,7 +41,7 @@ def measure_roof_parts(spark: SparkSession, data_dir: str, output: str | None =
 
 def roof_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each roof as flat, several flat levels or slanted."""
-    return roof_parts.roof_types(_judged_parts(spark, data_dir))
+    return roof_parts.roof_types(_judged_parts(spark, data_dir)).drop("rejections")
 
 
 def regularise_planes(
