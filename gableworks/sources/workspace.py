@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ _WRITE_QUICKLY = {
 }
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_tables_made: ContextVar[list[str] | None] = ContextVar("tables_made", default=None)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -58,11 +60,43 @@ def temporary_data(spark: SparkSession, keep: bool = False) -> Iterator[str]:
         yield folder
     finally:
         _scratch_folder.reset(token)
-    if not keep and exists(folder):
-        system, path = resolve(folder)
+    if not keep:
+        _drop(folder)
+
+
+def _drop(own_folder: str) -> None:
+    if exists(own_folder):
+        system, path = resolve(own_folder)
         system.delete_dir(path)
 
 
+def _remember(own_table: str) -> None:
+    if (made := _tables_made.get()) is not None:
+        made.append(own_table)
+
+
+def tidy[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Have a job drop the intermediate tables that it made and that its result does not read."""
+
+    @wraps(job)
+    def tidy_job(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        made: list[str] = []
+        token = _tables_made.set(made)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _tables_made.reset(token)
+        read = {file.split("/")[-2] for file in result.inputFiles()} if made else set()
+        for table in made:
+            if table.split("/")[-1] in read:
+                _remember(table)
+            else:
+                _drop(table)
+        return result
+
+    return tidy_job
+
+
 def materialise(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into the shared folder and return a scan of it.
 
@@ -73,4 +107,5 @@ def materialise(frame: DataFrame, name: str) -> DataFrame:
     scratch = _scratch_folder.get() or f"{shared_folder(spark)}/scratch"
     location = f"{scratch}/{name}-{uuid.uuid4().hex[:12]}"
     frame.write.options(**_WRITE_QUICKLY).parquet(location)
+    _remember(location)
     return spark.read.schema(frame.schema).parquet(location)
