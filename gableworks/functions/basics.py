@@ -26,8 +26,24 @@ def finite(value: str) -> str:
 
 
 def to_mm(metres: str) -> str:
-    """Whole millimetres, halves away from zero; null for what cannot be a coordinate."""
-    return f"IF(abs({metres}) < 1e15, CAST(round(({metres}) * 1000) AS bigint), NULL)"
+    """Whole millimetres, halves away from zero; null for what cannot be a coordinate.
+
+    Rounding comes first and goes by the decimal spelling: 0.5005 times 1000 is just under 500.5.
+    """
+    return f"IF(abs({metres}) < 1e15, CAST(rint(round({metres}, 3) * 1000) AS bigint), NULL)"
+
+
+def sorted_distinct(values: str) -> str:
+    """An array in ascending order without repeats. ``array_distinct`` is quadratic on structs."""
+    fresh = "filter(ordered, (value, at) -> NOT value <=> get(ordered, at - 1))"
+    return let("ordered", f"sort_array({values})", fresh)
+
+
+def sorted_index(ordered: str, value: str) -> str:
+    """Where a value stands in an ascending array that holds it, from 0, by binary search."""
+    onward = "found + shiftleft(1, power)"
+    return f"""aggregate(sequence(length(bin(size({ordered}))) - 1, 0, -1), 0,
+        (found, power) -> IF(get({ordered}, {onward}) <= {value}, {onward}, found))"""
 
 
 def metres_text(mm: str) -> str:

@@ -35,6 +35,7 @@ _OBJECT_FIELDS = (
     "is_root",
     "children",
     "attributes_json",
+    "integers",
     "geometry",
     "rest",
 )
@@ -45,6 +46,15 @@ def _rest(value: str, key: str, taken_out: str) -> str:
     return f"IF({taken_out}, {others}, to_json({value}))"
 
 
+def _semantic_values(values: str) -> str:
+    """``semantics.values`` per shell and face, null wherever there is no JSON integer."""
+    regular = "schema_of_variant(sems) = 'ARRAY<ARRAY<BIGINT>>'"
+    one_by_one = f"""transform({as_list("sems")},
+        shell -> transform({as_list("shell")}, sem -> {as_typed("sem", "int")}))"""
+    at_once = f"IF({regular}, try_cast(sems AS array<array<int>>), NULL)"
+    return let("sems", values, f"coalesce({at_once}, {one_by_one})")
+
+
 def parse_geometries(entries: str) -> str:
     """Each entry of a geometry list as ``struct<type, lod, boundaries, semantic_values, rest>``."""
     listed = "startswith(nested, '[')"
@@ -52,28 +62,43 @@ def parse_geometries(entries: str) -> str:
         {as_typed(member("shape", "type"), "string")} AS type,
         {as_typed(member("shape", "lod"), "string")} AS lod,
         IF({listed}, nested, NULL) AS boundaries,
-        to_json({member("shape", "semantics.values")}) AS semantic_values,
+        {_semantic_values(member("shape", "semantics.values"))} AS semantic_values,
         {_rest("shape", "boundaries", listed)} AS rest)"""
     boundaries = f"to_json({member('shape', 'boundaries')})"
     return f"transform({entries}, shape -> {let('nested', boundaries, parsed)})"
 
 
-def parse_objects(document: str) -> str:
-    """A document's ``CityObjects`` as an array of structs in id order; null if it is no object."""
-    body = "entry.value"
+def parse_object(entry: str) -> str:
+    """A member of ``CityObjects``, given as ``key`` and ``value``, as a struct.
+
+    JSON text spells 1.0 as 1, so ``integers`` names the attributes that were written as integers.
+    """
+    body = f"{entry}.value"
     parents = as_text(member(body, "parents"))
     parsed = f"""struct(
-        entry.key AS object_id,
+        {entry}.key AS object_id,
         {as_typed(member(body, "type"), "string")} AS object_type,
         {as_typed(member(body, "parents[0]"), "string")} AS parent_id,
         coalesce({parents} = '[]', true) AS is_root,
         transform({as_list(body, "children")}, id -> {as_typed("id", "string")}) AS children,
         {as_text(member(body, "attributes"))} AS attributes_json,
+        map_keys(map_filter({as_members(body, "attributes")},
+            (name, content) -> schema_of_variant(content) = 'BIGINT')) AS integers,
         {parse_geometries("shapes")} AS geometry,
         {_rest(body, "geometry", "shapes IS NOT NULL")} AS rest)"""
+    return let("shapes", as_list(body, "geometry"), parsed)
+
+
+def parse_objects(document: str) -> str:
+    """A document's ``CityObjects`` as an array of structs in id order; null if it is no object."""
     entries = f"map_entries({as_members(document, 'CityObjects')})"
-    each = let("shapes", as_list(body, "geometry"), parsed)
-    return f"sort_array(transform({entries}, entry -> {each}))"
+    return f"sort_array(transform({entries}, entry -> {parse_object('entry')}))"
+
+
+def attribute(item: str, parsed: str, name: str, kind: str) -> str:
+    """An object's attribute as the SQL type ``kind``, from its ``parsed`` ``attributes_json``."""
+    value = as_typed(member(parsed, name), kind)
+    return f"IF(array_contains({item}.integers, '{name}'), {value}, NULL)" if kind.endswith("int") else value
 
 
 def parse_vertices(document: str) -> str:
@@ -189,12 +214,13 @@ def nested_vertices(text: str, depth: int, vertices: str | None = None) -> str:
     return f"IF({is_nested(text, depth, leaf)}, {decoded}, NULL)"
 
 
-def semantic_values(text: str) -> str:
-    """``semantics.values`` text as integers per shell and face, null wherever there is none."""
-    regular = is_nested(text, 2, r"(?:\d{1,9}+(?!\d)|null)")
-    one_by_one = f"""transform({as_list(f"try_parse_json({text})")},
-        shell -> transform({as_list("shell")}, sem -> {as_typed("sem", "int")}))"""
-    return f"IF({regular}, from_json({text}, 'array<array<int>>'), {one_by_one})"
+def finest_faces(geometry: str, vertices: str) -> str:
+    """The polygons of an object's well-nested ``Solid`` or ``MultiSurface`` of greatest LoD, the last of equals."""
+    shells = "CASE shape.type WHEN 'Solid' THEN shape.boundaries"
+    shells += " WHEN 'MultiSurface' THEN concat('[', shape.boundaries, ']') END"
+    offered = f"transform({geometry}, (shape, at) -> struct(shape.lod AS lod, at AS at, {shells} AS shells))"
+    finest = f"array_max(filter({offered}, one -> one.lod IS NOT NULL AND {is_nested('one.shells', 4, INDEX)}))"
+    return let("finest", finest, f"coalesce(flatten({nested_vertices('finest.shells', 4, vertices)}), array())")
 
 
 def labelled_solids(geometry: str, vertices: str | None = None, lods: tuple[str, ...] = LODS) -> str:
@@ -205,6 +231,5 @@ def labelled_solids(geometry: str, vertices: str | None = None, lods: tuple[str,
         -1)), shape -> shape IS NOT NULL)"""
     faces = f"""flatten(transform({nested_vertices("solid.boundaries", 4, vertices)},
         (shell, shell_no) -> transform(shell, (rings, face_no) ->
-            struct(shell_no, get(get(sems, shell_no), face_no) AS sem, rings))))"""
-    decoded = let("sems", semantic_values("solid.semantic_values"), faces)
-    return f"transform({chosen}, solid -> struct(solid.lod AS lod, {decoded} AS faces))"
+            struct(shell_no, get(get(solid.semantic_values, shell_no), face_no) AS sem, rings))))"""
+    return f"transform({chosen}, solid -> struct(solid.lod AS lod, {faces} AS faces))"

@@ -1,9 +1,11 @@
-"""Conventions of LAS point clouds: class codes and GPS time."""
+"""Conventions of point clouds: column names, LAS class codes and GPS time."""
 
 from __future__ import annotations
 
 NEVER_CLASSIFIED, OTHER, GROUND, VEGETATION, BUILDING = 0, 1, 2, 5, 6
 POSITION = ("x_mm", "y_mm", "z_mm")
+NORMAL = ("nx", "ny", "nz")
+COEFFICIENTS = ("a", "b", "c", "d")
 IS_GROUND = f"classification = {GROUND}"
 IS_ROOF = f"inside AND classification = {BUILDING}"
 

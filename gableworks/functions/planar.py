@@ -12,6 +12,8 @@ CELL_MM = 500
 EDGE_TOLERANCE_MM = 5
 LEAST_STRETCH_MM = 10
 
+_RUN_EDGES = 8
+
 
 def cell_of(mm: str, size: int = CELL_MM) -> str:
     """The index of the global grid cell that holds a coordinate."""
@@ -90,10 +92,46 @@ def edges_cross(first: str, second: str) -> str:
     return f"({separates(first, second)} AND {separates(second, first)})"
 
 
+def _run_boxes(edges: str) -> str:
+    """The envelope of each ``span`` consecutive edges."""
+    ends = {a: f"concat(run.{a}, zip_with(run.{a}, run.d{a}, (origin, step) -> origin + step))" for a in "xy"}
+    box = "struct(array_min(xs) AS west, array_max(xs) AS east, array_min(ys) AS south, array_max(ys) AS north)"
+    each = let("run", f"slice({edges}, start, span)", let("xs", ends["x"], let("ys", ends["y"], box)))
+    return f"transform(sequence(1, greatest(size({edges}), 1), span), start -> {each})"
+
+
+def over_near_edges(first: str, second: str, gap_mm: int, value: str, ordered: bool = False) -> str:
+    """An array of ``value`` for pairs of edges ``e`` of ``first`` and ``f`` of ``second``.
+
+    It has every pair that is at most ``gap_mm`` apart, once. Both lists are halved again and again,
+    and two runs of edges are followed only while their envelopes are that close, so the work grows
+    with the edges that are near each other. With ``ordered``, a run meets no earlier run.
+    """
+    depth = f"length(bin((greatest(size({first}), size({second}), 1) - 1) DIV {_RUN_EDGES}))"
+    halves = ", ".join(f"struct(2 * two.i + {i} AS i, 2 * two.j + {j} AS j)" for i in (0, 1) for j in (0, 1))
+    ours, theirs = "get(our_boxes, two.i)", "get(their_boxes, two.j)"
+    close = " AND ".join(
+        f"{one}.{low} <= {other}.{high} + {gap_mm}"
+        for low, high in (("west", "east"), ("south", "north"))
+        for one, other in ((ours, theirs), (theirs, ours))
+    )
+    wanted = f"two.i <= two.j AND {close}" if ordered else close
+    refined = f"filter(flatten(transform(runs, two -> array({halves}))), two -> {wanted})"
+    their_boxes = "our_boxes" if first == second else _run_boxes(second)
+    refined = let("our_boxes", _run_boxes(first), let("their_boxes", their_boxes, refined))
+    runs = f"""aggregate(sequence({depth} - 1, 0, -1), array(struct(0 AS i, 0 AS j)),
+        (runs, depth) -> {let("span", f"shiftleft({_RUN_EDGES}, depth)", refined)})"""
+    our_run, their_run = (
+        f"slice({edges}, two.{at} * {_RUN_EDGES} + 1, {_RUN_EDGES})" for edges, at in ((first, "i"), (second, "j"))
+    )
+    values = f"flatten(transform({our_run}, e -> transform({their_run}, f -> {value})))"
+    return f"flatten(transform({runs}, two -> {values}))"
+
+
 def self_crossing(edges: str) -> str:
     """Whether any two of a polygon's edges cross."""
-    return f"""array_contains(transform({edges}, (one, at) ->
-        exists(slice({edges}, 1, at), other -> {edges_cross("one", "other")})), true)"""
+    crossings = over_near_edges(edges, edges, 0, f"(two.i < two.j OR e < f) AND {edges_cross('e', 'f')}", True)
+    return f"array_contains({crossings}, true)"
 
 
 def near_line(edge: str, x: str, y: str, mm: int) -> str:

@@ -5,12 +5,29 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # From the glTF 2.0 specification.
 _FLOAT, _LINES, _JSON_CHUNK, _BINARY_CHUNK = 5126, 1, b"JSON", b"BIN\0"
 _Y_UP = np.array([[1, 0, 0], [0, 0, -1], [0, 1, 0]])
+# The linear intensity of each sRGB value, in which glTF states colours.
+_SRGB = np.arange(256) / 255
+_LINEAR = np.where(_SRGB <= 0.04045, _SRGB / 12.92, ((_SRGB + 0.055) / 1.055) ** 2.4).astype("<f4")
+
+
+class Mesh(NamedTuple):
+    """Geocentric triangles with an sRGB colour each, and line segments, all in the order of their items."""
+
+    triangles: np.ndarray
+    colours: np.ndarray
+    triangle_items: np.ndarray
+    outlines: np.ndarray
+    outline_items: np.ndarray
+    attributes: Mapping[str, pa.Array]
 
 
 def _padded(content: bytes, filler: bytes = b"\0", lead: int = 0) -> bytes:
@@ -48,53 +65,52 @@ class _Buffer:
         return {"values": self.view(b"".join(encoded)), "stringOffsets": self.view(offsets.tobytes())}
 
 
-def _primitives(
-    buffer: _Buffer, corners: np.ndarray, colours: np.ndarray, feature_of: np.ndarray, outlines: np.ndarray
-) -> list[dict]:
-    normals = np.cross(corners[:, 1] - corners[:, 0], corners[:, 2] - corners[:, 0])
-    normals[~normals.any(axis=1), 1] = 1
-    per_triangle = {
-        "NORMAL": normals / np.linalg.norm(normals, axis=1, keepdims=True),
-        "COLOR_0": (colours / 255) ** 2.2,
-        "_FEATURE_ID_0": feature_of,
-    }
-    vertices = {name: buffer.accessor(np.repeat(values, 3, axis=0)) for name, values in per_triangle.items()}
-    features = {"featureCount": len(np.unique(feature_of)), "attribute": 0, "propertyTable": 0}
-    primitives = [
-        {
-            "attributes": {"POSITION": buffer.accessor(corners.reshape(-1, 3)), **vertices},
-            "material": 0,
+def _primitives(buffer: _Buffer, mesh: Mesh, centre: np.ndarray) -> list[dict]:
+    def primitive(shapes: np.ndarray, items: np.ndarray, **per_shape: np.ndarray) -> dict:
+        values = {"_FEATURE_ID_0": items, **per_shape}
+        vertices = {name: buffer.accessor(np.repeat(v, shapes.shape[1], axis=0)) for name, v in values.items()}
+        features = {"featureCount": len(np.unique(items)), "attribute": 0, "propertyTable": 0}
+        return {
+            "attributes": {"POSITION": buffer.accessor(shapes.reshape(-1, 3)), **vertices},
             "extensions": {"EXT_mesh_features": {"featureIds": [features]}},
         }
-    ]
-    if len(outlines):
-        ends = buffer.accessor(outlines)
-        primitives.append({"attributes": {"POSITION": ends}, "mode": _LINES, "material": 1})
+
+    corners, ends = ((positions - centre) @ _Y_UP for positions in (mesh.triangles, mesh.outlines))
+    normals = np.cross(corners[:, 1] - corners[:, 0], corners[:, 2] - corners[:, 0])
+    normals[~normals.any(axis=1), 1] = 1
+    looks = {"NORMAL": normals / np.linalg.norm(normals, axis=1, keepdims=True), "COLOR_0": _LINEAR[mesh.colours]}
+    primitives = [primitive(corners, mesh.triangle_items, **looks) | {"material": 0}]
+    if len(ends):
+        primitives.append(primitive(ends, mesh.outline_items) | {"mode": _LINES, "material": 1})
     return primitives
 
 
-def _metadata(buffer: _Buffer, attributes: Mapping[str, Sequence[str]]) -> dict:
-    table = {
-        "class": "building",
-        "count": len(next(iter(attributes.values()))),
-        "properties": {name: buffer.strings(values) for name, values in attributes.items()},
-    }
-    classes = {"building": {"properties": {name: {"type": "STRING"} for name in attributes}}}
+def _property(buffer: _Buffer, values: pa.Array) -> tuple[dict, dict]:
+    """The definition and the storage of an attribute. A value that no item has stands for null."""
+    if pa.types.is_integer(values.type):
+        absent = min([0, *values.drop_null().to_pylist()]) - 1
+        stored = {"values": buffer.view(values.cast(pa.int64()).fill_null(absent).to_numpy().tobytes())}
+        return {"type": "SCALAR", "componentType": "INT64", "noData": absent}, stored
+    texts = values.cast(pa.string())
+    absent, taken = "", set(texts.to_pylist())
+    while absent in taken:
+        absent += " "
+    return {"type": "STRING", "noData": absent}, buffer.strings(texts.fill_null(absent).to_pylist())
+
+
+def _metadata(buffer: _Buffer, attributes: Mapping[str, pa.Array], class_name: str) -> dict:
+    definitions, storage = zip(*(_property(buffer, values) for values in attributes.values()))
+    count = len(next(iter(attributes.values())))
+    table = {"class": class_name, "count": count, "properties": dict(zip(attributes, storage))}
+    classes = {class_name: {"properties": dict(zip(attributes, definitions))}}
     return {"schema": {"id": "city", "classes": classes}, "propertyTables": [table]}
 
 
-def mesh_tile(
-    triangles: np.ndarray,
-    colours: np.ndarray,
-    feature_of: np.ndarray,
-    outlines: np.ndarray,
-    attributes: Mapping[str, Sequence[str]],
-) -> bytes:
-    """A binary glTF of geocentric triangles, each with an sRGB colour and a row of ``attributes``."""
-    buffer, centre = _Buffer(), triangles.mean(axis=(0, 1))
-    corners, ends = ((positions - centre) @ _Y_UP for positions in (triangles, outlines))
-    primitives = _primitives(buffer, corners, colours, feature_of, ends)
-    metadata = _metadata(buffer, attributes)
+def mesh_tile(mesh: Mesh, class_name: str = "building") -> bytes:
+    """A binary glTF in which each item can be picked, and has its attributes in a metadata class."""
+    buffer, centre = _Buffer(), (mesh.triangles.min(axis=(0, 1)) + mesh.triangles.max(axis=(0, 1))) / 2
+    primitives = _primitives(buffer, mesh, centre)
+    metadata = _metadata(buffer, mesh.attributes, class_name)
     document = {
         "asset": {"version": "2.0"},
         "extensionsUsed": ["EXT_mesh_features", "EXT_structural_metadata"],
@@ -118,6 +134,40 @@ def mesh_tile(
     return struct.pack("<4sII", b"glTF", 2, 12 + len(body)) + body
 
 
+def read_mesh_tile(content: bytes) -> Mesh:
+    """The reverse of :func:`mesh_tile`."""
+    (json_size,) = struct.unpack_from("<I", content, 12)
+    document = json.loads(content[20 : 20 + json_size])
+
+    def view(number: int) -> bytes:
+        start = 28 + json_size + document["bufferViews"][number]["byteOffset"]
+        return content[start : start + document["bufferViews"][number]["byteLength"]]
+
+    def vertices(primitive: dict, name: str) -> np.ndarray:
+        accessor = document["accessors"][primitive["attributes"][name]]
+        return np.frombuffer(view(accessor["bufferView"]), "<f4").reshape(accessor["count"], -1)
+
+    def shapes(primitive: dict, corners: int) -> tuple[np.ndarray, np.ndarray]:
+        placed = (vertices(primitive, "POSITION") + np.array(document["nodes"][0]["translation"])) @ _Y_UP.T
+        return placed.reshape(-1, corners, 3), vertices(primitive, "_FEATURE_ID_0")[::corners, 0].astype(int)
+
+    def column(definition: dict, stored: dict) -> pa.Array:
+        raw = view(stored["values"])
+        if definition["type"] == "STRING":
+            values = [raw[a:b].decode() for a, b in pairwise(np.frombuffer(view(stored["stringOffsets"]), "<u4"))]
+        else:
+            values = np.frombuffer(raw, "<i8").tolist()
+        return pa.array([None if value == definition["noData"] else value for value in values])
+
+    metadata = document["extensions"]["EXT_structural_metadata"]
+    (table,), (faces, *lines) = metadata["propertyTables"], document["meshes"][0]["primitives"]
+    definitions = metadata["schema"]["classes"][table["class"]]["properties"]
+    attributes = {name: column(definitions[name], stored) for name, stored in table["properties"].items()}
+    triangles, items = shapes(faces, 3)
+    outlines = shapes(lines[0], 2) if lines else (np.empty((0, 2, 3)), np.empty(0, int))
+    return Mesh(triangles, np.searchsorted(_LINEAR, vertices(faces, "COLOR_0")[::3]), items, *outlines, attributes)
+
+
 def instanced_tile(
     model_uri: str, placements: Mapping[str, np.ndarray], attributes: Mapping[str, list]
 ) -> bytes:

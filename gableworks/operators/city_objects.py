@@ -17,7 +17,7 @@ from gableworks.functions.solids import ROOF, surface_class
 from gableworks.functions.wkt import multipolygon_wkt, polygon_wkt
 from gableworks.operators.features import OBJECT_COLUMNS
 from gableworks.operators.footprints import VERSION
-from gableworks.operators.frames import derive, derive_once, stack, summarise
+from gableworks.operators.frames import derive, derive_from_json, derive_once, stack, summarise
 from gableworks.operators.hierarchy import with_descendants
 from gableworks.operators.models import SURFACES
 from gableworks.settings import SRID
@@ -37,7 +37,7 @@ def with_last_geometry(objects: DataFrame) -> DataFrame:
     A shell pairs faces and semantic values by position as ``struct<rings, sem>``, padding the
     shorter list with nulls. Both are null where the JSON is unreadable or nested otherwise.
     """
-    objects = derive_once(objects, _shape=_last(parse_document("geometry_json", "[")))
+    objects = derive_from_json(objects, _shape=_last(parse_document("geometry_json", "[")))
     objects = derive_once(objects, _text=f"to_json({_last('_shape', 'boundaries')})")
     faces = f"IF(_text = '[]', array(), {nested_vertices('_text', 3)})"
     values = f"coalesce({as_list(_last('_shape', 'semantics.values'))}, array())"
@@ -176,7 +176,7 @@ def apply_upsert(existing: DataFrame, imported: DataFrame, actions: DataFrame) -
 def reconcile(buildings: DataFrame, objects: DataFrame) -> DataFrame:
     """Per building id in the register or the model, whether the model is there and up to date."""
     version = as_typed(member("attributes", VERSION), "int")
-    models = derive_once(objects.where(IS_BUILDING), attributes=parse_document("attributes_json"))
+    models = derive_from_json(objects.where(IS_BUILDING), attributes=parse_document("attributes_json"))
     mentions = stack(
         buildings.selectExpr("bid", "true AS registered", f"{VERSION} AS register_version"),
         models.selectExpr("object_id AS bid", "true AS modelled", f"{version} AS model_version"),

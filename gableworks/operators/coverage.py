@@ -22,7 +22,7 @@ from gableworks.kernels.batches import unnest
 from gableworks.kernels.grids import squared_clearance
 from gableworks.operators.components import cell_clusters
 from gableworks.operators.crops import CROP, with_cells
-from gableworks.operators.frames import deal_out, derive, derive_once, spread, summarise
+from gableworks.operators.frames import deal_out, derive, derive_once, summarise
 from gableworks.operators.surveys import height_differences, heights_by_survey, name_pair, survey_names
 from gableworks.settings import Survey
 
@@ -42,6 +42,11 @@ def cell_tops(crops: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
     return heights_by_survey(with_cells(crops.where("in_footprint")), ["bid", "cx", "cy"], surveys)
 
 
+def raster_tops(rasters: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
+    """:func:`cell_tops` from rasters that are already there, without another pass over the points."""
+    return heights_by_survey(derive(rasters.where("in_footprint"), z_mm="z_max_mm"), ["bid", "cx", "cy"], surveys)
+
+
 def compare_surveys(tops: DataFrame, surveys: Sequence[Survey], change_mm: int = 1000) -> DataFrame:
     """Per building and pair of surveys, the cells both fill and those whose heights differ.
 
@@ -158,7 +163,7 @@ def gap_radii(buildings: DataFrame, tops: DataFrame, surveys: Sequence[Survey])
     A group is one row or column of one building: at most 4,000 cells.
     """
     row = "PARTITION BY bid, source_name, cy"
-    cells = spread(empty_cells(buildings, tops, surveys).select(*CROP, "cx", "cy"), *CROP)
+    cells = empty_cells(buildings, tops, surveys).select(*CROP, "cx", "cy")
     cells = derive(cells, run=f"cx - row_number() OVER ({row} ORDER BY cx)")
     sideways = f"1 + least(cx - min(cx) OVER ({row}, run), max(cx) OVER ({row}, run) - cx)"
     columns = summarise(

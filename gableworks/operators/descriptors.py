@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from gableworks.functions.basics import total
 from gableworks.functions.planar import cell_of, polygon_edges, squared_length
 from gableworks.operators.footprints import VERSION
-from gableworks.operators.frames import derive, derive_once, spread, summarise
+from gableworks.operators.frames import derive, derive_once, summarise
 from gableworks.sources.workspace import materialise
 
 
@@ -68,7 +68,6 @@ def describe_points(points: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     cell, block = ["source_name", "cx", "cy"], ["source_name", "bx", "by"]
     points = derive(points, cx=cell_of("x_mm", _POINT_CELL_MM), cy=cell_of("y_mm", _POINT_CELL_MM))
-    points = spread(points, *cell)
     cells = summarise(
         points,
         cell,
@@ -85,7 +84,7 @@ def describe_points(points: DataFrame, keep: Sequence[str]) -> DataFrame:
         block,
         terrain="array_max(slice(sort_array(flatten(collect_list(levels))), 1, 3))",
     )
-    surroundings = cells.join(terrain, block).hint("shuffle_hash")
+    surroundings = cells.join(terrain, block)
     described = derive(points.join(surroundings, cell), **POINT_DESCRIPTORS)
     return described.select(*keep, *POINT_DESCRIPTORS)
 

@@ -12,25 +12,24 @@ from pyspark.sql import functions as F
 from gableworks.functions import cityjson
 from gableworks.functions.basics import finite, vertex_bounds
 from gableworks.functions.json_values import as_list, as_typed, member, parse_document
-from gableworks.operators.frames import derive, derive_once, first_by, named, spread, summarise
+from gableworks.operators.frames import derive, derive_from_json, derive_once, first_by, named, summarise
 from gableworks.settings import SRID, Grid
 from gableworks.sources.workspace import materialise
 
 NEWEST_FIRST = "written_at DESC, file_no DESC"
-CRS_URI = f"https://www.opengis.net/def/crs/EPSG/0/{SRID}"
 HEADER = ("scale", "translate", "crs")
 OBJECT_COLUMNS = ("object_id", "object_type", "parent_id", "attributes_json", "geometry_json")
 
 
-def judge_headers(documents: DataFrame, text: str = "header_json") -> DataFrame:
-    """Add the parsed ``document``, its ``version``, transform and ``crs``, and a ``verdict``."""
+def judge_headers(documents: DataFrame, srid: int = SRID) -> DataFrame:
+    """Add the ``version``, transform and ``crs`` of each ``header_json``, and a ``verdict`` on it."""
 
     def numbers(name: str) -> str:
         entries = as_list("document", f"transform.{name}")
         return f"transform({entries}, entry -> {as_typed('entry', 'double')})"
 
     headers = derive_once(
-        derive_once(documents, document=parse_document(text)),
+        derive_from_json(documents, document=parse_document("header_json")),
         version=as_typed(member("document", "version"), "string"),
         scale=numbers("scale"),
         translate=numbers("translate"),
@@ -41,7 +40,7 @@ def judge_headers(documents: DataFrame, text: str = "header_json") -> DataFrame:
     verdict = rf"""CASE
         WHEN NOT {as_typed(member("document", "type"), "string")} <=> 'CityJSON' THEN 'bad_json'
         WHEN ({transforms}) IS NOT TRUE THEN 'bad_transform'
-        WHEN (crs RLIKE r'(?<!\d){SRID}\z') IS NOT TRUE THEN 'bad_crs'
+        WHEN (crs RLIKE r'(?<!\d){srid:d}\z') IS NOT TRUE THEN 'bad_crs'
         ELSE 'ok' END"""
     return derive(headers, verdict=verdict)
 
@@ -71,7 +70,7 @@ def compare_with_manifests(files: DataFrame, runs: DataFrame) -> DataFrame:
 def parse_features(files: DataFrame) -> DataFrame:
     """Parse ``feature_json`` into ``bid``, ``objects`` and ``stored``, with a ``verdict`` on it."""
     parsed = derive_once(
-        derive_once(files, document=parse_document("feature_json")),
+        derive_from_json(files, document=parse_document("feature_json")),
         bid=as_typed(member("document", "id"), "string"),
         objects=cityjson.parse_objects("document"),
         stored=cityjson.parse_vertices("document"),
@@ -85,9 +84,9 @@ def parse_features(files: DataFrame) -> DataFrame:
     return derive_once(parsed, verdict=verdict).drop("document")
 
 
-def usable_headers(runs: DataFrame) -> DataFrame:
+def usable_headers(runs: DataFrame, srid: int = SRID) -> DataFrame:
     """The transform and coordinate system of each run whose header is sound."""
-    return judge_headers(runs).where("verdict = 'ok'").select("run_id", *HEADER)
+    return judge_headers(runs, srid).where("verdict = 'ok'").select("run_id", *HEADER)
 
 
 def screen_files(files: DataFrame, headers: DataFrame, listed: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def with_vertices(features: DataFrame) -> DataFrame:
 
 def newest_files(screened: DataFrame) -> DataFrame:
     """Of the screened files, each building's newest usable one. Resent copies fall away with it."""
-    return first_by(spread(screened.where("verdict = 'ok'"), "bid"), ["bid"], NEWEST_FIRST).drop("verdict")
+    return first_by(screened.where("verdict = 'ok'"), ["bid"], NEWEST_FIRST).drop("verdict")
 
 
 def final_verdicts(screened: DataFrame) -> DataFrame:
@@ -119,7 +118,7 @@ def final_verdicts(screened: DataFrame) -> DataFrame:
 
 def on_grid(features: DataFrame, grid: Grid) -> DataFrame:
     """Store the features' ``vertices`` under one shared transform."""
-    header = (list(map(float, grid.scale)), list(map(float, grid.translate)), CRS_URI)
+    header = (list(map(float, grid.scale)), list(map(float, grid.translate)), grid.crs)
     moved = features.withColumns(dict(zip(HEADER, map(F.lit, header)))).drop("stored")
     return derive_once(moved, stored=cityjson.encode_vertices("vertices"))
 

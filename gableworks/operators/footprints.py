@@ -52,7 +52,7 @@ def current_buildings(
 
     A broken newest version does not bring an older one back.
     """
-    newest = first_by(spread(bind_roles(register, columns).where(HAS_ID), "bid"), ["bid"], _NEWEST_FIRST)
+    newest = first_by(bind_roles(register, columns).where(HAS_ID), ["bid"], _NEWEST_FIRST)
     return with_tile(measure_polygons(newest).where("area IS NOT NULL"))
 
 
@@ -62,7 +62,7 @@ def judge_footprints(
     """Every register row with a ``verdict``; the ``ok`` rows are :func:`current_buildings`."""
     rows = bind_roles(register, columns)
     newest = first_by(rows.where(HAS_ID), ["bid"], _NEWEST_FIRST)
-    rows = measure_polygons(spread(rows, "fid")).join(
+    rows = measure_polygons(spread(rows)).join(
         newest.selectExpr("fid", "true AS newest"), "fid", "left"
     )
     verdict = f"""CASE WHEN NOT {HAS_ID} THEN 'no_id' WHEN newest IS NULL THEN 'superseded'

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -12,8 +13,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SMALL_BYTES = 32 << 20
-
 
 def named(expressions: dict[str, str]) -> list[str]:
     """Expressions by name as a select list."""
@@ -34,6 +33,15 @@ def derive_once(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.selectExpr("*", f"inline_outer(array(struct({', '.join(named(columns))})))")
 
 
+def derive_from_json(frame: DataFrame, /, **columns: str) -> DataFrame:
+    """:func:`derive_once` for expressions that parse JSON. Of a repeated key, the last value counts.
+
+    Spark would refuse the whole text, and offers only a session setting to change that.
+    """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return derive_once(frame, **columns)
+
+
 def summarise(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by ``keys`` and compute aggregates given as SQL expressions."""
     return frame.groupBy(*keys).agg(*map(F.expr, named(measures)))
@@ -58,10 +66,13 @@ def first_by(frame: DataFrame, keys: Sequence[str], order: str, count: int = 1)
     return derive(frame, _rank=rank).where(f"_rank <= {count}").drop("_rank")
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage should have when its cost is computation rather than bytes."""
+def task_count(spark: SparkSession, loads: float = 0) -> int:
+    """How many tasks a stage should have when its cost is computation rather than bytes.
+
+    ``loads`` is the amount of work, counted in what one task should do at most.
+    """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(configured, spark.sparkContext.defaultParallelism, math.ceil(loads))
 
 
 def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
@@ -69,21 +80,9 @@ def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a plan reads so few bytes that Spark, which sizes tasks by bytes, would idle cores."""
-    if frame.isStreaming:
-        return False
-    # Python has no accessor for the size of a plan's sources, and listing their files would not scale.
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) < _SMALL_BYTES
-
-
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition a small plan by ``keys`` over all cores; a large one is left as it is."""
-    if not is_small(frame):
-        return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+def spread(frame: DataFrame) -> DataFrame:
+    """Even out rows that cost far more to parse than to move; adaptive execution sizes the tasks."""
+    return frame.hint("rebalance")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

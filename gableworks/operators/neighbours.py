@@ -10,46 +10,55 @@ from pyspark.sql import functions as F
 from gableworks.functions.basics import XY_BOUNDS, merged_bounds, point_bounds, total
 from gableworks.functions.lidar import BUILDING
 from gableworks.functions.planar import (
+    EDGE_TOLERANCE_MM,
     cell_count,
     cell_of,
     contains,
     edges_cross,
     grid_rows,
     near_edge,
+    over_near_edges,
     polygon_edges,
     rising_edges,
     shared_stretch,
     squared_length,
 )
 from gableworks.operators.components import cell_clusters, collapse_copies, with_component
-from gableworks.operators.frames import deal_out, derive, derive_once, first_by, spread, summarise
+from gableworks.operators.frames import derive, derive_once, first_by, spread, summarise
 from gableworks.operators.polygons import nearby_boxes, points_outside, polygon_index
 from gableworks.operators.surveys import is_configured
 from gableworks.settings import Survey
+from gableworks.sources.workspace import materialise
 
 TOUCH_MM = 50
 
 
 def _touching(buildings: DataFrame, gap_mm: int) -> DataFrame:
     """Pairs ``a``, ``b`` of buildings whose regions are at most ``gap_mm`` apart."""
-    outlines = derive_once(buildings, edges=polygon_edges("rings"), rising=rising_edges("rings"))
-    outlines = deal_out(outlines.select("bid", "edges", "rising", *XY_BOUNDS), "bid")
-    outlines_meet = f"""exists(a.edges, e -> exists(b.edges, f ->
-        {near_edge("e", "f.x", "f.y", gap_mm)} OR {near_edge("f", "e.x", "e.y", gap_mm)}
-        OR {edges_cross("e", "f")}))"""
+    outlines = derive_once(
+        buildings,
+        edges=polygon_edges("rings"),
+        rising=rising_edges("rings"),
+        starts="transform(rings, ring -> ring[0])",
+    )
+    outlines = materialise(outlines.select("bid", "edges", "rising", "starts", *XY_BOUNDS), "outlines")
+    edges_meet = f"""{near_edge("e", "f.x", "f.y", gap_mm)} OR {near_edge("f", "e.x", "e.y", gap_mm)}
+        OR {edges_cross("e", "f")}"""
+    outlines_meet = f"array_contains({over_near_edges('a.edges', 'b.edges', gap_mm, edges_meet)}, true)"
+    # A ring that meets no edge of the other building lies wholly inside it or wholly outside.
     one_within_other = " OR ".join(
-        f"exists({inner}.edges, e -> {contains(f'{outer}.rising', 'e.x', 'e.y')})"
+        f"exists({inner}.starts, p -> {contains(f'{outer}.rising', 'p.x', 'p.y')})"
         for inner, outer in ("ab", "ba")
     )
-    candidates = nearby_boxes(outlines, outlines, gap_mm).where("a.bid < b.bid")
+    candidates = spread(nearby_boxes(outlines, outlines, gap_mm).where("a.bid < b.bid"))
     return derive_once(candidates, meet=f"{outlines_meet} OR {one_within_other}").where("meet")
 
 
 def neighbouring_footprints(buildings: DataFrame, gap_mm: int = TOUCH_MM) -> DataFrame:
     """Pairs of footprints that touch or overlap, with their party wall length and shared cells."""
-    stretches = f"""flatten(transform(a.edges, e -> transform(b.edges, f ->
-        IF({squared_length("e")} >= {squared_length("f")},
-            {shared_stretch("e", "f")}, {shared_stretch("f", "e")}))))"""
+    stretch = f"""IF({squared_length("e")} >= {squared_length("f")},
+        {shared_stretch("e", "f")}, {shared_stretch("f", "e")})"""
+    stretches = over_near_edges("a.edges", "b.edges", EDGE_TOLERANCE_MM, stretch)
     lengths = f"transform({stretches}, stretch -> coalesce(stretch.stop - stretch.start, 0D))"
     # Both outlines together enclose, by the even-odd rule, the cells inside exactly one of them.
     rows = grid_rows("greatest(a.min_y_mm, b.min_y_mm)", "least(a.max_y_mm, b.max_y_mm)")
@@ -96,7 +105,7 @@ def unregistered_clusters(
 ) -> DataFrame:
     """Per survey, the connected patches of building points that no footprint covers."""
     roofs = points.where(is_configured(surveys) & (F.col("classification") == BUILDING))
-    outlines = first_by(spread(buildings, "rings"), ["rings"], "bid")
+    outlines = first_by(buildings, ["rings"], "bid")
     strays = points_outside(roofs, polygon_index(outlines, []))
     cells = summarise(
         derive(strays, cx=cell_of("x_mm", cell_mm), cy=cell_of("y_mm", cell_mm)),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gableworks.functions.basics import XY_BOUNDS, to_mm, total, vertex_bounds, without_repeats
+from gableworks.functions.basics import XY_BOUNDS, merged_bounds, to_mm, total, vertex_bounds, without_repeats
 from gableworks.functions.planar import (
     CELL_MM,
     cell_centre,
@@ -20,7 +20,7 @@ from gableworks.functions.planar import (
     self_crossing,
     twice_signed_area,
 )
-from gableworks.operators.frames import derive, derive_once, is_small
+from gableworks.operators.frames import derive, derive_once, stack, summarise
 from gableworks.sources.workspace import materialise
 
 MAX_SIDE_MM = 2_000_000
@@ -81,6 +81,26 @@ def height_samples(roofs: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def around(boxes: DataFrame, margin_mm: int, divisions: int = 8) -> str:
+    """A condition that every point near one of the boxes meets, and by which a scan skips files.
+
+    The boxes are gathered into at most ``divisions`` squared larger ones, which it spells out.
+    """
+    extent = summarise(boxes, [], **merged_bounds(XY_BOUNDS)).first()
+    if extent.min_x_mm is None:
+        return "false"
+    districts = {
+        f"d{axis}": f"(min_{axis}_mm - {low}) * {divisions} DIV {high - low + 1}"
+        for axis, low, high in zip("xy", extent[:2], extent[2:])
+    }
+    larger = summarise(derive(boxes, **districts), list(districts), **merged_bounds(XY_BOUNDS))
+    return " OR ".join(
+        f"(x_mm BETWEEN {west - margin_mm} AND {east + margin_mm}"
+        f" AND y_mm BETWEEN {south - margin_mm} AND {north + margin_mm})"
+        for west, south, east, north in larger.select(*XY_BOUNDS).collect()
+    )
+
+
 def on_grid(boxes: DataFrame, cell_mm: int, margin_mm: int = 0) -> DataFrame:
     """One row per box and join cell ``(gx, gy)`` that the box, grown by a margin, touches."""
     for axis in "xy":
@@ -90,30 +110,56 @@ def on_grid(boxes: DataFrame, cell_mm: int, margin_mm: int = 0) -> DataFrame:
     return boxes
 
 
+def _crowded_cells(boxes: DataFrame, cell: Sequence[str], cell_mm: int, gap_mm: int, crowd: int) -> DataFrame:
+    """How to divide each cell that holds more than a ``crowd`` of boxes.
+
+    It is cut into squares of side ``step``, no smaller than its boxes are on average. What is still
+    too much for one key, as in a pile of boxes, is dealt into ``shares``.
+    """
+    side = f"least(greatest(max_x_mm - min_x_mm, max_y_mm - min_y_mm) + {gap_mm + 1}, {cell_mm})"
+    crowded = summarise(boxes, cell, n="count(*)", side=f"sqrt(avg(pow({side}, 2)))").where(f"n > {crowd}")
+    step = f"ceil(greatest({cell_mm} / sqrt(n / {crowd}), side)) AS step"
+    return crowded.selectExpr(*cell, step, f"int(ceil(n * pow(step / {cell_mm}, 2) / {8 * crowd})) AS shares")
+
+
 def nearby_boxes(
     left: DataFrame,
     right: DataFrame,
     gap_mm: int,
     on: Sequence[str] = (),
     cell_mm: int = JOIN_CELL_MM,
+    crowd: int = 256,
 ) -> DataFrame:
     """Pairs of rows, as structs ``a`` and ``b``, whose envelopes are at most ``gap_mm`` apart.
 
-    This is an equi-join on grid cells. A pair is reported only by the cell that holds the lower
-    left corner of the overlap, so no step is needed to remove duplicates.
+    This is an equi-join on grid cells, crowded ones being divided. A pair is reported only by the
+    square that holds the lower left corner of the overlap, so no step is needed to remove duplicates.
     """
     cell = [*on, "gx", "gy"]
-
-    def cells(boxes: DataFrame, name: str, margin_mm: int) -> DataFrame:
-        row = ", ".join(column for column in boxes.columns if column not in on)
-        return on_grid(boxes, cell_mm, margin_mm).selectExpr(*cell, f"struct({row}) AS {name}")
-
-    pairs = cells(left, "a", gap_mm).join(cells(right, "b", 0), cell)
+    sides = on_grid(left, cell_mm, gap_mm), on_grid(right, cell_mm)
+    both = stack(*(side.select(*cell, *XY_BOUNDS) for side in sides))
+    crowded = materialise(_crowded_cells(both, cell, cell_mm, gap_mm, crowd), "crowded-cells")
+
+    def square(mm: str, axis: str) -> str:
+        return f"least(greatest({mm} - g{axis} * {cell_mm}, 0), {cell_mm - 1}) DIV step"
+
+    def squares(boxes: DataFrame, name: str, margin_mm: int, share: str) -> DataFrame:
+        row = ", ".join(column for column in boxes.columns if column not in cell)
+        boxes = boxes.join(crowded, cell, "left").fillna({"step": cell_mm, "shares": 1})
+        for axis in "xy":
+            ends = square(f"min_{axis}_mm - {margin_mm}", axis), square(f"max_{axis}_mm + {margin_mm}", axis)
+            boxes = boxes.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS s{axis}")
+        return boxes.selectExpr(*cell, "step", "sx", "sy", f"{share} AS share", f"struct({row}) AS {name}")
+
+    pairs = squares(sides[0], "a", gap_mm, f"pmod(hash({', '.join(left.columns)}), shares)").join(
+        squares(sides[1], "b", 0, "explode(sequence(0, shares - 1))"), [*cell, "step", "sx", "sy", "share"]
+    )
     for axis in "xy":
         low = f"greatest(a.min_{axis}_mm - {gap_mm}, b.min_{axis}_mm)"
         high = f"least(a.max_{axis}_mm + {gap_mm}, b.max_{axis}_mm)"
         pairs = pairs.where(f"{low} <= {high} AND {cell_of(low, cell_mm)} = g{axis}")
-    return pairs.drop("gx", "gy")
+        pairs = pairs.where(f"{square(low, axis)} = s{axis}")
+    return pairs.select(*on, "a", "b")
 
 
 def polygon_index(polygons: DataFrame, carry: Sequence[str], margin_mm: int = 0) -> DataFrame:
@@ -171,15 +217,12 @@ def _join_boxes(
 ) -> DataFrame:
     """Join points to the gridded boxes that hold them, lower bounds included.
 
-    Against many points the boxes are stored first, so that Spark knows their true size: it
-    broadcasts them if they are under its threshold, and otherwise shuffles both sides by cell and
-    splits crowded cells. Few points are always shuffled, which also puts all cores to work.
+    The boxes are stored first, so that Spark knows their true size: it broadcasts them if they
+    are under its threshold, and otherwise shuffles both sides by cell and splits crowded cells.
     """
     boxes = derive(boxes, cell="shiftleft(gx, 32) ^ gy").drop("gx", "gy")
     boxes = boxes.withColumnsRenamed({key: f"box_{key}" for key in on})
-    if is_small(points):
-        boxes = boxes.hint("shuffle_hash")
-    elif not points.isStreaming:
+    if not points.isStreaming:
         boxes = materialise(boxes, "box-index")
     conditions = [
         f"cell = shiftleft({cell_of('x_mm', cell_mm)}, 32) ^ {cell_of('y_mm', cell_mm)}",
@@ -210,6 +253,8 @@ def points_outside(points: DataFrame, index: DataFrame) -> DataFrame:
     return _join_boxes(points, index, also=band_contains("x_mm", "y_mm"), how="left_anti")
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_mm: int = 256_000) -> DataFrame:
+def points_in_boxes(
+    points: DataFrame, boxes: DataFrame, cell_mm: int = 256_000, on: Sequence[str] = ()
+) -> DataFrame:
     """Pair points with each large box that holds them."""
-    return _join_boxes(points, on_grid(boxes, cell_mm), cell_mm=cell_mm).drop(*XY_BOUNDS)
+    return _join_boxes(points, on_grid(boxes, cell_mm), on, cell_mm).drop(*XY_BOUNDS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gableworks.functions.basics import merged_bounds
 from gableworks.functions.planar import cell_of
-from gableworks.operators.frames import derive, summarise, task_count
+from gableworks.operators.frames import derive, summarise
 
 NODE = ("level", "tx", "ty")
 CAPACITY = 100
@@ -61,8 +61,7 @@ def assign_leaves(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def by_leaf(placed: DataFrame, *order: str) -> DataFrame:
     """Bring each leaf's items together. A deepest leaf has no capacity, so it is spread instead."""
     salt = F.when(F.col("level") == DEEPEST_LEVEL, F.xxhash64(*placed.columns))
-    tasks = task_count(placed.sparkSession)
-    return placed.repartition(tasks, *NODE, salt).sortWithinPartitions(*NODE, *order)
+    return placed.repartition(*NODE, salt).sortWithinPartitions(*NODE, *order)
 
 
 def tree_nodes(placed: DataFrame) -> DataFrame:

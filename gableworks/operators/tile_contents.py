@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from gableworks.functions import cityjson
 from gableworks.functions.basics import XYZ_BOUNDS, rotated, to_mm, vertex_bounds
-from gableworks.functions.json_values import as_typed, member
 from gableworks.functions.projection import NATIONAL_GRID
 from gableworks.kernels.batches import nest, unnest
 from gableworks.operators.frames import derive, derive_once, named
@@ -64,22 +63,21 @@ def feature_items(
 ) -> DataFrame:
     """Each feature's objects of the wanted types, with their bounds and typed ``attributes``.
 
-    A feature whose wanted objects use no vertex is left out.
+    A feature whose wanted objects use no vertex is left out. ``polygons`` are the faces to draw.
     """
     wanted = F.filter("objects", lambda item: item.object_type.isin(list(object_types)))
-    items = derive_once(features, own=f"try_parse_json({OWN_OBJECT}.attributes_json)")
+    items = derive_once(derive_once(features, own=OWN_OBJECT), parsed="try_parse_json(own.attributes_json)")
     items = items.withColumn("objects", wanted)
     items = with_bounds(items, cityjson.used_vertices(cityjson.boundaries_text("objects")))
-    typed = {name: as_typed(member("own", name), kind) for name, kind in attributes.items()}
-    if "identificatie" in typed:
-        typed["identificatie"] = f"coalesce({typed['identificatie']}, bid)"
+    typed = {name: cityjson.attribute("own", "parsed", name, kind) for name, kind in attributes.items()}
     return items.where("min_x_mm IS NOT NULL").selectExpr(
         "bid",
-        *named(typed),
+        *named(typed | {"identificatie": "bid"}),
         *XYZ_BOUNDS,
         "scale",
         "translate",
         f"{cityjson.feature_text()} AS feature_json",
+        f"flatten(transform(objects, item -> {cityjson.finest_faces('item.geometry', 'vertices')})) AS polygons",
     )
 
 
@@ -99,7 +97,7 @@ def instance_items(instances: DataFrame) -> DataFrame:
         size_factor="coalesce(size_factor, 1D)",
         rotation="coalesce(rotation, 0D)",
     )
-    return derive(filled, **{name: to_mm(name[4]) for name in XYZ_BOUNDS})
+    return derive(filled, **{name: f"coalesce({to_mm(name[4])}, 0)" for name in XYZ_BOUNDS})
 
 
 def relative_to_leaf(placed: DataFrame) -> DataFrame:

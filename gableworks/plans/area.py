@@ -13,7 +13,6 @@ from gableworks.functions.lidar import POSITION
 from gableworks.operators import coverage, selection
 from gableworks.operators.crops import CROP, crop_points, roof_positions, tally_crops
 from gableworks.operators.footprints import current_buildings
-from gableworks.operators.frames import side_by_side
 from gableworks.settings import FootprintColumns, Survey
 from gableworks.sources.tables import read_register, read_surveys, read_table
 from gableworks.sources.workspace import materialise
@@ -65,13 +64,9 @@ class SurveyedArea:
     @classmethod
     def crop(cls, buildings: DataFrame, points: DataFrame, surveys: Sequence[Survey]) -> SurveyedArea:
         """Run the spatial join once and keep its result, which later steps read column by column."""
+        buildings = materialise(buildings, "buildings")
         crops = crop_points(points, buildings, surveys).select(*CROP_COLUMNS)
-        stored = side_by_side(
-            crops.sparkSession,
-            lambda: materialise(buildings, "buildings"),
-            lambda: materialise(crops, "crops"),
-        )
-        return cls(*stored, surveys)
+        return cls(buildings, materialise(crops, "crops"), surveys)
 
     @classmethod
     def read(
@@ -116,7 +111,7 @@ class SurveyedArea:
     @cached_property
     def blocks(self) -> DataFrame:
         """Every building with its choice and block heights."""
-        return selection.measure_blocks(self.buildings, self.choices, self.crops)
+        return materialise(selection.measure_blocks(self.buildings, self.choices, self.crops), "blocks")
 
     def roof_positions(self, detailed_only: bool = False) -> DataFrame:
         """The chosen survey's roof positions, optionally without those of block-only buildings."""

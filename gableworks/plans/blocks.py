@@ -3,32 +3,28 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gableworks.functions.cityjson import feature_text
 from gableworks.functions.wkt import multipolygon_wkt
-from gableworks.operators.crops import crop_points
+from gableworks.operators.crops import MARGIN_MM, crop_points
 from gableworks.operators.encoding import encode_models
 from gableworks.operators.fit import measure_fit, stored_solids
 from gableworks.operators.footprints import TILE, current_buildings
 from gableworks.operators.frames import derive, derive_once, named, stack
+from gableworks.operators.polygons import around
 from gableworks.operators.selection import with_block_solid
 from gableworks.plans.area import Inputs, SurveyedArea
 from gableworks.plans.city_database import read_objects
-from gableworks.settings import Grid
+from gableworks.settings import Grid, Survey
 from gableworks.sources.city_files import FEATURES_FILE, feature_files, write_header
-from gableworks.sources.editions import (
-    current_edition,
-    edition_facts,
-    mark_complete,
-    new_edition,
-    read_part,
-    save_table,
-)
+from gableworks.sources.editions import current_edition, edition_facts, mark_complete, new_edition
 from gableworks.sources.text_files import read_text_files, write_text_files
-from gableworks.sources.workspace import materialise, output_folder
+from gableworks.sources.tiled_tables import load_tiles, save_tiles
+from gableworks.sources.workspace import materialise, output_folder, tidy
 
 FIRST_CUT_OFF = dt.datetime(2024, 6, 1, tzinfo=dt.UTC)
 
@@ -38,6 +34,7 @@ _WRITTEN_FEATURE = """id string, vertices array<array<bigint>>,
     CityObjects map<string, struct<geometry: array<struct<semantics: struct<values: array<array<int>>>>>>>"""
 
 
+@tidy
 def model_lod12(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat-topped block per building, from the ground to the 70th percentile of its roof."""
     return with_block_solid(SurveyedArea.read(spark, data_dir).blocks).selectExpr(
@@ -53,6 +50,7 @@ def model_lod12(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def write_city_features(
     spark: SparkSession, data_dir: str, output: str | None = None, grid: Grid = Grid()
 ) -> DataFrame:
@@ -82,6 +80,7 @@ def write_city_features(
     )
 
 
+@tidy
 def tile_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which survey was chosen and why, and how many blocks resulted, per tile and overall."""
     choice = ["source_name", "reason"]
@@ -100,34 +99,35 @@ def tile_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.where("n_buildings > 0").select("scope", *TILE, *choice, *measures)
 
 
+@tidy
 def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stored model fits the points of the survey that would be chosen today."""
     positions = materialise(SurveyedArea.read(spark, data_dir).roof_positions(), "roof-positions")
     return measure_fit(stored_solids(read_objects(spark, data_dir)), positions).drop("fit_share")
 
 
-def _block_models(buildings: DataFrame, inputs: Inputs) -> DataFrame:
-    area = SurveyedArea.crop(buildings, inputs.points, inputs.surveys)
-    return derive(with_block_solid(area.blocks), status="block_status").select("bid", "fid", *_MODEL, "faces")
+def _block_models(buildings: DataFrame, points: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
+    blocks = with_block_solid(SurveyedArea.crop(buildings, points, surveys).blocks)
+    return derive(blocks, status="block_status").select("bid", "fid", *TILE, *_MODEL, "faces")
 
 
 def save_blocks(inputs: Inputs, location: str, cut_off: dt.datetime) -> None:
     """Save the block models of the input that had arrived before ``cut_off``."""
     micros = (cut_off - dt.datetime.fromtimestamp(0, dt.UTC)) // dt.timedelta(microseconds=1)
     buildings = current_buildings(inputs.register.where(f"({_REGISTERED} >= {micros}) IS NOT TRUE"))
-    earlier = inputs._replace(points=inputs.points.where(F.col("delivered_at") < cut_off))
-    models = _block_models(buildings, earlier)
-    save_table(models, location, facts={"points_before": micros, "register_before": micros})
+    models = _block_models(buildings, inputs.points.where(F.col("delivered_at") < cut_off), inputs.surveys)
+    save_tiles(models, location, facts={"points_before": micros, "register_before": micros})
 
 
 def refresh_blocks(inputs: Inputs, location: str) -> DataFrame:
     """Bring saved block models up to date, and return them with the ``action`` taken on each.
 
-    Only buildings with a new footprint or new points are modelled again. The new table and the
-    record of how far the input was read become visible in one step.
+    Only buildings with a new footprint or new points are modelled again, from the points around
+    them, and only their tiles are written. Those tiles and the record of how far the input was
+    read become visible in one step.
     """
-    edition = current_edition(location)
-    saved, progress = read_part(inputs.points.sparkSession, edition), edition_facts(edition)
+    saved = load_tiles(inputs.points.sparkSession, location)
+    progress = edition_facts(current_edition(location))
     arrived = F.col("delivered_at") >= F.timestamp_micros(F.lit(progress["points_before"]))
     new_points = inputs.points.where(arrived)
     latest = stack(
@@ -145,13 +145,17 @@ def refresh_blocks(inputs: Inputs, location: str) -> DataFrame:
         states.join(resurveyed.distinct(), "bid", "left").selectExpr("bid", action), "actions"
     )
 
-    stale = buildings.join(actions.where("action IN ('added', 'rebuilt')"), "bid", "left_semi")
-    kept = saved.join(actions.where("action = 'kept'"), "bid", "left_semi")
-    models = stack(kept, _block_models(stale, inputs))
-    merged = save_table(models, location, facts=progress)
+    changed = actions.where("action != 'kept'")
+    stale = buildings.join(changed, "bid", "left_semi")
+    touched = stack(stale.select(*TILE), saved.join(changed, "bid", "left_semi").select(*TILE))
+    touched = materialise(touched.distinct(), "touched-tiles")
+    kept = saved.join(touched, list(TILE), "left_semi").join(changed, "bid", "left_anti")
+    rebuilt = _block_models(stale, inputs.points.where(around(stale, MARGIN_MM)), inputs.surveys)
+    merged = save_tiles(stack(kept, rebuilt), location, only=touched, facts=progress)
     return actions.join(merged, "bid", "left").select("bid", "action", *_MODEL)
 
 
+@tidy
 def incremental_rebuild(
     spark: SparkSession, data_dir: str, output: str | None = None, cut_off: dt.datetime = FIRST_CUT_OFF
 ) -> DataFrame:

@@ -18,14 +18,14 @@ from gableworks.plans.city_features import admit_features
 from gableworks.sources.clustered import save_clustered
 from gableworks.sources.editions import save_table
 from gableworks.sources.tables import read_table
-from gableworks.sources.workspace import materialise, output_folder
+from gableworks.sources.workspace import materialise, output_folder, tidy
 
 _IMPORT_FACTS = ("n_geometries", "n_corners", *XYZ_BOUNDS)
 
 
 def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the stored city objects with all cores busy."""
-    return spread(read_table(spark, data_dir, "city_objects"), "object_id")
+    return spread(read_table(spark, data_dir, "city_objects"))
 
 
 def explode_part_faces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,7 @@ def save_surfaces(surfaces: DataFrame, location: str) -> DataFrame:
     return save_table(with_serial(rows, ["id", "buildingpart"], "ogc_fid"), location)
 
 
+@tidy
 def building_surfaces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill the surface table: one coloured row per building part and roof, floor or wall."""
     surfaces = city_objects.surface_rows(read_objects(spark, data_dir))
@@ -64,6 +65,7 @@ def building_surfaces(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+@tidy
 def spatial_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the surfaces clustered by place, for ``sources.clustered.rows_in_box`` to search."""
     surfaces = city_objects.with_z_order(city_objects.surface_rows(read_objects(spark, data_dir)))
@@ -108,6 +110,7 @@ def _import_features(spark: SparkSession, data_dir: str, output: str) -> DataFra
     return save_table(table, f"{output}/imported")
 
 
+@tidy
 def import_city_objects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load features into a table with one row per object and real coordinates."""
     table = _import_features(spark, data_dir, output_folder(spark, output, "import"))
@@ -116,6 +119,7 @@ def import_city_objects(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+@tidy
 def upsert_city_objects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new models into a copy of the object table, removing the parts they leave behind."""
     output = output_folder(spark, output, "upsert")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +11,14 @@ from gableworks.functions.basics import XYZ_BOUNDS, vertex_bounds
 from gableworks.functions.cityjson import feature_text
 from gableworks.operators import features as files
 from gableworks.operators.documents import HEADER_TEXT, merge_documents, split_documents
-from gableworks.operators.frames import derive, named, side_by_side, spread, stack, summarise
+from gableworks.operators.frames import named, side_by_side, spread, stack
 from gableworks.settings import SRID, Grid
-from gableworks.sources.city_files import DOCUMENT_FILE, FEATURES_FILE, HEADER_FILE, write_header
-from gableworks.sources.editions import MARKER, mark_complete, new_edition, quarantine
+from gableworks.sources.city_files import scan_runs, write_header
+from gableworks.sources.editions import current_edition, mark_complete, new_edition, quarantine
+from gableworks.sources.publications import publish_runs, published_runs
 from gableworks.sources.tables import read_table
-from gableworks.sources.text_files import (
-    file_in,
-    fragments,
-    lines,
-    read_text_files,
-    write_text_files,
-    writing,
-)
-from gableworks.sources.workspace import materialise, output_folder
+from gableworks.sources.text_files import file_in, lines, read_text_files, write_text_files
+from gableworks.sources.workspace import materialise, output_folder, tidy
 
 
 def screened_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +76,7 @@ def audit_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def read_city_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every feature file its verdict, and quarantine those that are not a current model."""
     facts = {"bid": "bid", "n_objects": "size(objects)", "n_vertices": "size(stored)"}
@@ -96,11 +93,34 @@ def read_city_features(spark: SparkSession, data_dir: str, output: str | None =
     return judged.select("file_no", "run_id", "verdict", *facts)
 
 
+def admit_feature_files(runs: DataFrame, output: str, listed_as: Callable[[Column], Column]) -> DataFrame:
+    """Judge the files of runs in storage, and quarantine the missing and unusable ones."""
+    judged = scan_runs(runs, listed_as)
+    quarantine(judged.select("run_id", "file_path", "n_bytes", "verdict"), output, "feature_files")
+    return judged
+
+
+@tidy
+def describe_feature_files(
+    runs: DataFrame, output: str | None = None, listed_as: Callable[[Column], Column] = lambda name: name
+) -> DataFrame:
+    """Give each file of runs in storage its verdict, and each usable one its id, counts and bounds.
+
+    The runs are as ``sources.city_files.scan_runs`` takes them.
+    """
+    judged = admit_feature_files(runs, output_folder(runs.sparkSession, output, "feature-scan"), listed_as)
+    facts = {"bid": "bid", "n_objects": "size(objects)", "n_vertices": "size(stored)", **vertex_bounds("vertices")}
+    if_usable = (f"IF(verdict = 'ok', {value}, NULL) AS {name}" for name, value in facts.items())
+    return files.with_vertices(judged).selectExpr("run_id", "file_path", "verdict", "n_bytes", *if_usable)
+
+
+@tidy
 def compare_model_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what changed between each replaced model and the one that replaced it."""
     return files.compare_reruns(screened_files(spark, data_dir))
 
 
+@tidy
 def requantise_vertices(
     spark: SparkSession, data_dir: str, output: str | None = None, grid: Grid = Grid()
 ) -> DataFrame:
@@ -120,22 +140,31 @@ def requantise_vertices(
     )
 
 
+def write_run_documents(features: DataFrame, location: str) -> DataFrame:
+    """Write one document per run as the next edition; return each one's ``file_path``, counts and bounds."""
+    edition = new_edition(location)
+    file_path = file_in(edition, "run_%d.city.json", "run_id")
+    merged = merge_documents(features, ["run_id"], file_path)
+    write_text_files(merged.fragments)
+    mark_complete(edition)
+    return merged.summary.withColumn("file_path", file_path)
+
+
+@tidy
 def merge_city_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each run's features into one compact document with a recomputed offset."""
     output = output_folder(spark, output, "merged-tiles")
-    edition = new_edition(f"{output}/documents")
-    location = file_in(edition, "run_%d.city.json", "run_id")
-    merged = merge_documents(admit_features(spark, data_dir, output), ["run_id"], location)
-    write_text_files(merged.fragments)
-    mark_complete(edition)
-    documents = read_text_files(spark, edition, "*.city.json", whole=True).selectExpr(
+    summary = write_run_documents(admit_features(spark, data_dir, output), f"{output}/documents")
+    documents = read_text_files(spark, current_edition(f"{output}/documents"), "*.city.json", whole=True)
+    documents = documents.selectExpr(
         r"bigint(regexp_extract(location, r'run_(-?\d+)[^/]*$')) AS run_id", "text AS tile_json"
     )
-    return merged.summary.join(documents, "run_id").select(
+    return summary.join(documents, "run_id").select(
         "run_id", "n_features", "n_objects", "n_vertices", *XYZ_BOUNDS, "tile_json"
     )
 
 
+@tidy
 def split_city_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn each tile document into JSON lines: its header, then one feature per building."""
     output = output_folder(spark, output, "split-tiles")
@@ -165,54 +194,7 @@ def split_city_tiles(spark: SparkSession, data_dir: str, output: str | None = No
     return features.drop(*files.HEADER)
 
 
-def publish_runs(features: DataFrame, runs: DataFrame, prefix: str) -> None:
-    """Write the folder ``run_<id>`` under ``prefix`` for each run that the features are from.
-
-    A folder always has the same three files, each replaced in one step, so other runs are not
-    touched. Its marker comes last and lists their checksums, by which a reader can tell a
-    folder that is being replaced.
-    """
-
-    def in_folder(name: str) -> Column:
-        return file_in(prefix, f"run_%d/{name}", "run_id")
-
-    # Line breaks cannot occur inside JSON strings, so they are only white space.
-    one_line = r"trim(translate(feature_json, '\n\r', '  '))"
-    headers = runs.join(features.select("run_id").distinct(), "run_id")
-    receipts = writing(
-        stack(
-            lines(features, in_folder(FEATURES_FILE), one_line, order="bid"),
-            merge_documents(features, ["run_id"], in_folder(DOCUMENT_FILE)).fragments,
-            fragments(headers, in_folder(HEADER_FILE), "header_json"),
-        )
-    )
-    receipts = derive(receipts, name="substring_index(location, '/', -1)")
-    marker = F.regexp_replace("location", "[^/]+$", MARKER)
-    write_text_files(lines(receipts, marker, "concat(sha256, '  ', name)", order="name"))
-
-
-def _published(spark: SparkSession, prefix: str) -> DataFrame:
-    """What a reader finds in each complete run folder under ``prefix``."""
-
-    def of_runs(name: str, measure: str, whole: bool) -> DataFrame:
-        run_id = r"bigint(regexp_extract(location, r'run_(-?\d+)/[^/]*$')) AS run_id"
-        return read_text_files(spark, prefix, name, whole).selectExpr(run_id, measure)
-
-    objects = "size(from_json(text, 'CityObjects map<string, struct<type: string>>').CityObjects)"
-    found = stack(
-        of_runs(FEATURES_FILE, "1 AS features", whole=False),
-        of_runs(DOCUMENT_FILE, f"{objects} AS objects", whole=True),
-        of_runs(HEADER_FILE, "sha2(text, 256) AS checksum", whole=True),
-    )
-    return summarise(
-        found,
-        ["run_id"],
-        n_features="count(features)",
-        n_tile_objects="sum(objects)",
-        header_sha256="max(checksum)",
-    )
-
-
+@tidy
 def publish_outputs(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     """Publish every run under a storage prefix, refresh the latest, and report what arrived."""
     prefix = output_folder(spark, prefix, "published")
@@ -221,4 +203,4 @@ def publish_outputs(spark: SparkSession, data_dir: str, prefix: str | None = Non
     publish_runs(features, runs, prefix)
     latest = features.agg(F.max("run_id")).first()[0]
     publish_runs(features.where(F.col("run_id") == latest), runs, prefix)
-    return _published(spark, prefix)
+    return published_runs(spark, prefix)

@@ -8,11 +8,14 @@ tile the features, their manifest and header, and the merged document.
 from __future__ import annotations
 
 import posixpath
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gableworks.functions.basics import to_mm
 from gableworks.functions.cityjson import feature_text
 from gableworks.functions.lidar import IS_ROOF
 from gableworks.functions.solids import LODS, lod_suffix
@@ -22,11 +25,11 @@ from gableworks.operators.features import HEADER, newest_files, with_vertices
 from gableworks.operators.fit import measure_fit
 from gableworks.operators.footprints import TILE
 from gableworks.operators.frames import derive, side_by_side, spread, stack, summarise
-from gableworks.operators.layers import seven_layers
+from gableworks.operators.layers import BUILDING_ATTRIBUTES, seven_layers
 from gableworks.operators.models import measure_solids
-from gableworks.operators.reconstruction import parameter_groups, reconstruct_details
+from gableworks.operators.reconstruction import parameter_groups, points_to_model, reconstruct_details
 from gableworks.operators.roof_lines import image_segments
-from gableworks.operators.selection import chosen_crops, with_block_solid, with_route
+from gableworks.operators.selection import with_block_solid, with_route
 from gableworks.plans.area import Inputs, SurveyedArea
 from gableworks.plans.crop_stage import CropStage, save_crop_stage, with_choice_attributes
 from gableworks.plans.gis_layers import load_layers, write_layer_files
@@ -47,32 +50,28 @@ from gableworks.sources.editions import (
     edition_facts,
     mark_complete,
     new_edition,
-    read_part,
+    read_parts,
     write_part,
 )
 from gableworks.sources.files import list_names
-from gableworks.sources.geopackage import scan_footprints
+from gableworks.sources.geopackage import scan_footprints, scan_geopackages
 from gableworks.sources.las import list_survey_files
 from gableworks.sources.tables import REGISTER_ATTRIBUTES, SCHEMAS, read_surveys, read_table
 from gableworks.sources.text_files import write_text_files
-from gableworks.sources.workspace import materialise, output_folder, temporary_data
+from gableworks.sources.wkb import least_corner
+from gableworks.sources.workspace import materialise, output_folder, temporary_data, tidy
 
 _OUTCOME = ("lods", "incomplete", "volume_lod13", "volume_lod22", "fit_share")
 _BLOCK = ("source_name", "reason", "block_status", "ground_mm", "top_mm", "volume_lod12")
 
 
 def _model_buildings(
-    index: DataFrame, crops: DataFrame, settings: Settings, extra_lines: DataFrame | None
+    index: DataFrame, points: DataFrame, settings: Settings, extra_lines: DataFrame | None
 ) -> DataFrame:
     """The indexed buildings with their ``parts``; whatever fails in detail keeps its block."""
-    detailed = index.where("block_status = 'ok' AND NOT block_only")
-    details = stack(
-        *(
-            reconstruct_details(group, chosen_crops(crops, group), parameters, extra_lines)
-            for group, parameters in parameter_groups(detailed, settings)
-        )
-    )
-    blocks = with_block_solid(spread(index, "bid").withColumnRenamed("volume", "volume_lod12"))
+    groups = parameter_groups(index, points, settings)
+    details = stack(*(reconstruct_details(*group, extra_lines) for group in groups))
+    blocks = with_block_solid(spread(index).withColumnRenamed("volume", "volume_lod12"))
     block = "struct('1.2' AS lod, faces)"
     models = derive(
         measure_solids(blocks).join(details, "bid", "left"),
@@ -86,8 +85,8 @@ def _model_buildings(
     return materialise(derive(models, incomplete="error IS NOT NULL").drop("faces", "wings"), "models")
 
 
-def _with_fit(models: DataFrame, crops: DataFrame) -> DataFrame:
-    roof_points = derive(chosen_crops(crops, models).where(IS_ROOF), weight="1")
+def _with_fit(models: DataFrame, points: DataFrame) -> DataFrame:
+    roof_points = derive(points.where(IS_ROOF), weight="1")
     fits = measure_fit(models.selectExpr("bid", "inline(flatten(parts))"), roof_points, roofs_overlap=False)
     per_lod = {f"b3_rmse_{lod_suffix(lod)}": f"max(IF(lod = '{lod}', round(rmse, 6), NULL))" for lod in LODS}
     fits = summarise(fits, ["bid"], **per_lod, fit_share="max(IF(lod = '2.2', fit_share, NULL))")
@@ -111,13 +110,17 @@ def _feature_attributes(models: DataFrame) -> dict[str, str]:
 def write_models(
     index: DataFrame, crops: DataFrame, folder: str, settings: Settings, extra_lines: DataFrame | None = None
 ) -> DataFrame:
-    """Model the indexed buildings and write their tiles to ``folder``; return them as features."""
-    models = _with_fit(_model_buildings(index, crops, settings, extra_lines), crops)
+    """Model the indexed buildings and write their tiles to ``folder``; return them as features.
+
+    A building without a block is written too, with its footprint and attributes.
+    """
+    index = derive(index, in_detail="block_status = 'ok' AND NOT block_only")
+    points = points_to_model(crops, index)
+    models = _with_fit(_model_buildings(index, points, settings, extra_lines), points)
     report = ["bid", *TILE, *_BLOCK, *_OUTCOME, "error"]
     encoded = encode_models(models, _feature_attributes(models), settings.grid)
     encoded = materialise(encoded.select(*report, "objects", "stored", *HEADER), "encoded-models")
-    encoded = derive(encoded, feature_json=f"IF(lods != '', {feature_text()}, NULL)")
-    features = encoded.where("lods != ''")
+    features = derive(encoded, feature_json=feature_text())
 
     def write_documents() -> None:
         write_text_files(merge_documents(features, TILE, tile_file(folder, DOCUMENT_FILE)).fragments)
@@ -130,12 +133,13 @@ def write_models(
         lambda: write_part(encoded.select(*TILE).distinct(), f"{folder}/finished_tiles"),
     )
     write_header(folder, settings.grid)
-    return encoded
+    return features
 
 
 def _write_gis_layers(spark: SparkSession, edition: str, config: RunConfig) -> None:
-    features = materialise(newest_files(scan_feature_files(spark, edition)), "features")
-    seven = seven_layers(with_vertices(features))
+    srid = config.settings.grid.srid
+    features = materialise(newest_files(scan_feature_files(spark, edition, srid)), "features")
+    seven = [layer._replace(srid=srid) for layer in seven_layers(with_vertices(features))]
     if config.gis_files:
         write_layer_files(seven, F.concat("run_id", F.lit("/tile")))
     if config.database_url:
@@ -149,21 +153,30 @@ def _instalments(stage: CropStage, location: str) -> dict[str, int]:
     return {edition: fact["attempt"] for edition, fact in facts.items() if fact["stage"] == stage_name}
 
 
-def reconstruct_tiles(stage: CropStage, config: RunConfig, stop_after: int | None = None) -> None:
-    """Model the stage's unfinished tiles, or only the first ``stop_after`` instalments of them."""
+def _next_tiles(unfinished: DataFrame, count: int) -> Iterator[str]:
+    """Conditions that select ``count`` tiles at a time, from west to east, and by which scans skip the rest."""
+    ahead = "true"
+    while tiles := unfinished.where(ahead).select(*TILE).distinct().orderBy(*TILE).take(count):
+        x, y = tiles[-1]
+        reached = f"(tile_x < {x} OR (tile_x = {x} AND tile_y <= {y}))"
+        yield f"{ahead} AND {reached}"
+        if len(tiles) < count:
+            return
+        ahead = f"NOT {reached}"
+
+
+def reconstruct_tiles(stage: CropStage, config: RunConfig, tiles: str = "true") -> None:
+    """Model the stage's unfinished tiles that meet the condition ``tiles``, and commit them in instalments."""
     spark, location = stage.index.sparkSession, f"{config.output}/models"
     done = _instalments(stage, location)
     facts = {"stage": posixpath.basename(stage.edition), "attempt": 1 + max(done.values(), default=0)}
-    unfinished = stage.index
+    unfinished = stage.index.where(tiles)
     if done:
-        finished = stack(*(read_part(spark, f"{edition}/finished_tiles") for edition in done))
+        finished = read_parts(spark, [f"{edition}/finished_tiles" for edition in done])
         unfinished = unfinished.join(finished, list(TILE), "left_anti")
-    for instalment in range(config.instalments)[:stop_after]:
-        share = f"pmod(tile_x + tile_y, {config.instalments}) = {instalment}"
-        index, lines = materialise(unfinished.where(share), "work-list"), None
-        # The very first instalment is written even if empty, so that every run has an output.
-        if (done or instalment) and index.isEmpty():
-            continue
+    # The very first instalment is written even if empty, so that every run has an output.
+    for share in list(_next_tiles(unfinished, config.tiles_per_instalment)) or ([] if done else ["false"]):
+        index, lines = unfinished.where(share), None
         if config.ortho_chips:
             chips = spark.read.schema(SCHEMAS["ortho_chips"]).parquet(config.ortho_chips)
             lines = image_segments(chips_of_image_matched(chips, index))
@@ -176,9 +189,9 @@ def reconstruct_tiles(stage: CropStage, config: RunConfig, stop_after: int | Non
 
 def read_inputs(spark: SparkSession, config: RunConfig) -> Inputs:
     """Open the footprints and points that a configuration names."""
-    location = config.footprints
+    location, settings = config.footprints, config.settings
     if location.endswith(".gpkg") or any(name.endswith(".gpkg") for name in list_names(location)):
-        register = materialise(scan_footprints(spark, location, config.settings.columns), "register")
+        register = materialise(scan_footprints(spark, location, settings.columns, settings.grid.srid), "register")
     else:
         register = spark.read.parquet(location)
     if config.points:
@@ -188,17 +201,19 @@ def read_inputs(spark: SparkSession, config: RunConfig) -> Inputs:
     return Inputs(register, points, config.surveys)
 
 
+@tidy
 def run(
     spark: SparkSession,
     config: RunConfig,
     only_reconstruct: bool = False,
     keep_temporary: bool = False,
-    stop_after: int | None = None,
+    tiles: str = "true",
 ) -> DataFrame:
     """Crop and reconstruct, and return the finished buildings with the ``attempt`` that wrote them.
 
     With ``only_reconstruct``, the inputs are not opened: work comes from the saved crop stage, and
-    finished tiles are skipped. A failing stage raises; a failing building gets an ``error``.
+    finished tiles are skipped. ``tiles`` is a condition on ``tile_x`` and ``tile_y`` that leaves the
+    others for a later sitting. A failing stage raises; a failing building gets an ``error``.
     """
     config = replace(config, output=output_folder(spark, config.output, "city-model"))
     location = f"{config.output}/crop_stage"
@@ -207,13 +222,29 @@ def run(
             stage = CropStage.load(spark, location)
         else:
             stage = save_crop_stage(read_inputs(spark, config), location, config.settings)
-        reconstruct_tiles(stage, config, stop_after)
-    return stack(
-        *(
-            derive(read_part(spark, f"{edition}/buildings"), attempt=str(attempt))
-            for edition, attempt in _instalments(stage, f"{config.output}/models").items()
-        )
+        reconstruct_tiles(stage, config, tiles)
+    by_attempt = defaultdict(list)
+    for edition, attempt in _instalments(stage, f"{config.output}/models").items():
+        by_attempt[attempt].append(f"{edition}/buildings")
+    return stack(*(derive(read_parts(spark, parts), attempt=str(n)) for n, parts in by_attempt.items()))
+
+
+def published_buildings(spark: SparkSession, config: RunConfig) -> DataFrame:
+    """The ``pand`` layers of a finished run's GeoPackages, with each row's tile and its layer's ``srid``.
+
+    ``min_x_mm`` and ``min_y_mm`` are measured on the building's block in the same files, if it has one.
+    """
+    srid, stage = config.settings.grid.srid, CropStage.load(spark, f"{config.output}/crop_stage")
+    editions = list(_instalments(stage, f"{config.output}/models"))
+    buildings = scan_geopackages(spark, editions, BUILDING_ATTRIBUTES, "pand", srid=srid)
+    blocks = scan_geopackages(spark, editions, {"identificatie": "string"}, "lod12_3d", srid=srid)
+    corners = summarise(
+        blocks.select("identificatie", least_corner("wkb").alias("corner")),
+        ["identificatie"],
+        **{f"min_{axis}_mm": to_mm(f"min(corner[{at}])") for at, axis in enumerate("xy")},
     )
+    tile = {name: rf"bigint(regexp_extract(location, r'.*/{name}=(-?\d+)/'))" for name in TILE}
+    return derive(buildings, srid=str(srid), **tile).join(corners, "identificatie", "left")
 
 
 def _config_of_tables(
@@ -240,8 +271,8 @@ def resume_reconstruction(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Run in two sittings: stop after every other tile, then finish from the saved crop stage."""
-    config = replace(_config_of_tables(spark, data_dir, output, settings), instalments=2)
-    run(spark, config, stop_after=1)
+    config = _config_of_tables(spark, data_dir, output, settings)
+    run(spark, config, tiles="pmod(tile_x + tile_y, 2) = 0")
     return run(spark, config, only_reconstruct=True).selectExpr(
         "bid",
         *TILE,
@@ -272,8 +303,9 @@ def reconstruct_with_image_lines(
         )
         counts = summarise(lines.selectExpr("identificatie AS bid"), ["bid"], n_image_lines="count(*)")
         features = write_models(index, area.crops, edition, settings, lines).join(counts, "bid", "left")
-        features = features.fillna(0, ["n_image_lines"])
-        report = features.select("bid", "n_image_lines", *_OUTCOME, "feature_json")
+        report = features.fillna(0, ["n_image_lines"]).selectExpr(
+            "bid", "n_image_lines", *_OUTCOME, "IF(lods != '', feature_json, NULL) AS feature_json"
+        )
         report = write_part(report, f"{edition}/report")
     mark_complete(edition)
     return report

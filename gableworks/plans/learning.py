@@ -24,7 +24,7 @@ from gableworks.operators.descriptors import BUILDING_DESCRIPTORS, POINT_DESCRIP
 from gableworks.operators.frames import deal_out, derive, summarise
 from gableworks.plans.area import SurveyedArea, read_buildings, read_points
 from gableworks.sources.editions import mark_complete, new_edition, save_table
-from gableworks.sources.workspace import materialise, output_folder
+from gableworks.sources.workspace import materialise, output_folder, tidy
 
 POINT_CLASSES = (GROUND, VEGETATION, BUILDING)
 DEFAULT_HEIGHT = 3.0
@@ -75,6 +75,7 @@ def _training_points(points: DataFrame) -> DataFrame:
     return _in_fixed_order(examples, *keys)
 
 
+@tidy
 def learn_point_classes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell ground, vegetation and buildings apart in unclassified and in held-out files."""
     output, shown = output_folder(spark, output, "point-classes"), ["file_id", *POSITION, "classification"]
@@ -130,6 +131,7 @@ def predict_heights(buildings: DataFrame, output: str) -> DataFrame:
     return heights
 
 
+@tidy
 def learn_missing_heights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate heights for buildings that no survey covers, so that the city model has no holes."""
     blocks = SurveyedArea.read(spark, data_dir).blocks
@@ -137,6 +139,7 @@ def learn_missing_heights(spark: SparkSession, data_dir: str, output: str | None
     return predict_heights(measured, output_folder(spark, output, "heights"))
 
 
+@tidy
 def learn_low_lod_flag(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score how much each building looks like a greenhouse or warehouse, and propose the flag."""
     output = output_folder(spark, output, "block-only-flags")

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gableworks.functions.lidar import POSITION
 from gableworks.operators import coverage, crops, selection
 from gableworks.operators.crops import CROP
-from gableworks.operators.frames import spread
 from gableworks.operators.surveys import file_inventory, height_offsets, surveyed_area
 from gableworks.plans.area import SurveyedArea, read_buildings, read_points
 from gableworks.settings import Settings, Survey
 from gableworks.sources.tables import read_surveys
-from gableworks.sources.workspace import materialise
+from gableworks.sources.workspace import materialise, tidy
 
 
 def _crop_in_passing(spark: SparkSession, data_dir: str, surveys: Sequence[Survey]) -> DataFrame:
@@ -32,7 +31,7 @@ def _filled_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def survey_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue every point-cloud file, to find faulty deliveries before a run."""
-    return file_inventory(spread(read_points(spark, data_dir), "file_id"), read_surveys(spark, data_dir))
+    return file_inventory(read_points(spark, data_dir), read_surveys(spark, data_dir))
 
 
 def survey_height_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,17 +62,20 @@ def point_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.point_densities(read_buildings(spark, data_dir), cropped, surveys)
 
 
+@tidy
 def nodata_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each footprint that each survey left without points."""
     area = SurveyedArea.read(spark, data_dir)
-    return area.coverage.select(*CROP, "n_cells", "n_empty", "fraction")
+    return materialise(area.coverage.select(*CROP, "n_cells", "n_empty", "fraction"), "fractions")
 
 
+@tidy
 def nodata_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """The radius of the largest gap in each survey's coverage of each building."""
     return coverage.gap_radii(*_filled_cells(spark, data_dir))
 
 
+@tidy
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holes in each survey's coverage of a roof, and how much other surveys could fill."""
     return coverage.connected_gaps(coverage.empty_cells(*_filled_cells(spark, data_dir)))
@@ -97,19 +99,21 @@ def approx_roof_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return crops.approximate_roof_heights(cropped)
 
 
+@tidy
 def detect_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag buildings that were built, raised or demolished between two surveys."""
     area = SurveyedArea.read(spark, data_dir)
-    return coverage.changes(area.tallies, area.comparisons)
+    return materialise(coverage.changes(area.tallies, area.comparisons), "changes")
 
 
+@tidy
 def select_pointcloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each building's survey by preference, coverage and date, and say why."""
     area = SurveyedArea.read(spark, data_dir)
-    choices = selection.choose_surveys(area.coverage, area.surveys)
-    return selection.with_choice(area.buildings.select("bid"), choices)
+    return selection.with_choice(area.buildings.select("bid"), area.choices)
 
 
+@tidy
 def building_job_records(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
@@ -118,6 +122,7 @@ def building_job_records(
     return selection.job_records(area.blocks, area.surveys, settings)
 
 
+@tidy
 def thin_dense_crops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin every roof to at most four positions per square metre, evenly and repeatably."""
-    return crops.thin_positions(SurveyedArea.read(spark, data_dir).roof_positions())
+    return materialise(crops.thin_positions(SurveyedArea.read(spark, data_dir).roof_positions()), "thinned")

@@ -6,8 +6,8 @@ rings AS (
 ),
 corners AS (
     SELECT fid, ring_no, place, size,
-        TRY_CAST(round(p.x * 1000) AS BIGINT)::HUGEINT AS x,
-        TRY_CAST(round(p.y * 1000) AS BIGINT)::HUGEINT AS y
+        TRY_CAST(round(round(p.x * 1000, 4)) AS BIGINT)::HUGEINT AS x,
+        TRY_CAST(round(round(p.y * 1000, 4)) AS BIGINT)::HUGEINT AS y
     FROM (
         SELECT fid, ring_no, unnest(ring) AS p, generate_subscripts(ring, 1) AS place, len(ring) AS size
         FROM rings

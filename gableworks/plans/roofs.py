@@ -13,7 +13,7 @@ from gableworks.operators.shells import close_shells, flat_tops, sloped_tops
 from gableworks.settings import ModelParameters
 from gableworks.sources.editions import quarantine, save_table
 from gableworks.sources.tables import read_table
-from gableworks.sources.workspace import materialise, output_folder
+from gableworks.sources.workspace import materialise, output_folder, tidy
 
 ALL_DIRECTION_SNAPS = ModelParameters(snap_parallel=True, snap_orthogonal=True, snap_symmetric=True)
 
@@ -30,6 +30,7 @@ def _planes(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise(roof_parts.anchored_planes(accepted(_judged_parts(spark, data_dir))), "planes")
 
 
+@tidy
 def measure_roof_parts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Measure area, slope, aspect and heights of roof parts, and quarantine the unusable ones."""
     judged = materialise(_judged_parts(spark, data_dir).drop("rings"), "judged-parts")
@@ -44,6 +45,7 @@ def roof_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return roof_parts.roof_types(_judged_parts(spark, data_dir)).drop("rejections")
 
 
+@tidy
 def regularise_planes(
     spark: SparkSession, data_dir: str, parameters: ModelParameters = ModelParameters()
 ) -> DataFrame:
@@ -56,6 +58,7 @@ def regularise_planes(
     )
 
 
+@tidy
 def regularise_plane_directions(
     spark: SparkSession, data_dir: str, parameters: ModelParameters = ALL_DIRECTION_SNAPS
 ) -> DataFrame:
@@ -64,6 +67,7 @@ def regularise_plane_directions(
     return snapped.selectExpr("id AS roof_id", "identificatie", "turned", *"abcd")
 
 
+@tidy
 def regularise_lines(
     spark: SparkSession, data_dir: str, parameters: ModelParameters = ModelParameters()
 ) -> DataFrame:
@@ -73,11 +77,13 @@ def regularise_lines(
     return lines.drop("exact")
 
 
+@tidy
 def roof_part_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where roof parts meet, and tell ridges, valleys and height steps apart."""
     return roof_parts.meeting_parts(_usable_parts(spark, data_dir))
 
 
+@tidy
 def model_lod13(
     spark: SparkSession,
     data_dir: str,
@@ -100,6 +106,7 @@ def model_lod13(
     )
 
 
+@tidy
 def model_lod22(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift roof parts onto their planes and close each wing with walls and a floor."""
     judged = materialise(_judged_parts(spark, data_dir).drop("geom"), "judged-parts")

@@ -19,7 +19,7 @@ from gableworks.sources.city_files import tile_file
 from gableworks.sources.editions import grouped_by, mark_complete, new_edition
 from gableworks.sources.tables import read_table
 from gableworks.sources.text_files import fragments, write_text_files
-from gableworks.sources.workspace import materialise, output_folder
+from gableworks.sources.workspace import materialise, output_folder, tidy
 
 # Spark skips names that start with an underscore, so the tile folders also read as one table.
 CONFIG_FILE = "_run.toml"
@@ -37,6 +37,7 @@ def _configurations(tiles: DataFrame, edition: str, inputs: Inputs, settings: Se
     )
 
 
+@tidy
 def split_inputs_by_tile(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gableworks.functions.basics import XY_BOUNDS, merged_bounds
+from gableworks.functions.basics import XY_BOUNDS, XYZ_BOUNDS, merged_bounds
 from gableworks.functions.projection import with_lon_lat
 from gableworks.operators import tile_contents
 from gableworks.operators.city_objects import surface_rows
 from gableworks.operators.documents import split_documents
-from gableworks.operators.features import OBJECT_COLUMNS, feature_objects
+from gableworks.operators.features import OBJECT_COLUMNS, feature_objects, with_vertices
 from gableworks.operators.frames import (
     accepted,
     derive,
@@ -28,13 +28,15 @@ from gableworks.operators.quadtree import CAPACITY, NODE, assign_leaves, by_leaf
 from gableworks.operators.selection import with_block_solid
 from gableworks.plans.area import SurveyedArea
 from gableworks.plans.city_database import save_surfaces
-from gableworks.plans.city_features import read_features
+from gableworks.plans.city_features import admit_feature_files, read_features
 from gableworks.plans.gis_layers import SLOPED_ROOFS
+from gableworks.sources.city_files import read_documents
 from gableworks.sources.editions import complete_editions, load_table, quarantine, save_table
 from gableworks.sources.tables import read_table
 from gableworks.sources.tile_sets import TileSet, save_tile_set
+from gableworks.sources.viewer_contents import GEOCENTRIC_BOUNDS, scan_meshes
 from gableworks.sources.viewer_tiles import export_instances, export_meshes
-from gableworks.sources.workspace import materialise, output_folder
+from gableworks.sources.workspace import materialise, output_folder, tidy
 
 BLOCK_COLOUR = "#b7b9bd"
 BLOCK_ATTRIBUTES = ("oorspronkelijkbouwjaar", "kas_warenhuis", "status")
@@ -48,8 +50,8 @@ def _save_meshes(items: DataFrame, location: str, outlines: bool, capacity: int)
     return save_tile_set(tile_contents.meshed(placed, outlines).drop("polygons"), location)
 
 
-def _objects_of_documents(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    split = split_documents(spread(read_table(spark, data_dir, "city_tiles")))
+def _objects_of_documents(documents: DataFrame, output: str) -> DataFrame:
+    split = split_documents(documents)
     objects = first_by(feature_objects(split.features), ["object_id"], "tile_id DESC, bid")
     objects = objects.selectExpr(*OBJECT_COLUMNS, "string(NULL) AS geombuilding")
     quarantine(split.rejected, output, "documents")
@@ -58,7 +60,7 @@ def _objects_of_documents(spark: SparkSession, data_dir: str, output: str) -> Da
 
 def surface_tile_set(
     spark: SparkSession,
-    data_dir: str,
+    documents: Callable[[], DataFrame],
     output: str,
     outlines: bool = False,
     capacity: int = CAPACITY,
@@ -66,7 +68,8 @@ def surface_tile_set(
 ) -> TileSet:
     """From tile documents through the object and surface tables to tiles.
 
-    With ``resume``, the route starts from the last of those tables that is finished in ``output``.
+    With ``resume``, the route starts from the last of those tables that is finished in ``output``,
+    and the ``documents`` are not asked for.
     """
     objects_at, surfaces_at = f"{output}/city_objects", f"{output}/surfaces"
     n_objects, n_surfaces = len(complete_editions(objects_at)), len(complete_editions(surfaces_at))
@@ -75,12 +78,13 @@ def surface_tile_set(
     elif resume and n_objects:
         surfaces = save_surfaces(surface_rows(load_table(spark, objects_at)), surfaces_at)
     else:
-        objects = spread(_objects_of_documents(spark, data_dir, output), "object_id")
+        objects = spread(_objects_of_documents(documents(), output))
         surfaces = save_surfaces(surface_rows(objects), surfaces_at)
     items = derive(surfaces.drop("json_attributes"), colors="array_repeat(color, n_polygons)")
     return _save_meshes(tile_contents.with_bounds(items), f"{output}/tiles", outlines, capacity)
 
 
+@tidy
 def publish_surface_tiles(
     spark: SparkSession,
     data_dir: str,
@@ -90,7 +94,9 @@ def publish_surface_tiles(
 ) -> DataFrame:
     """Publish the coloured roofs, floors and walls of tile documents, and summarise each leaf."""
     output = output_folder(spark, output, "surface-tiles")
-    tiles = surface_tile_set(spark, data_dir, output, outlines, resume=resume)
+    tiles = surface_tile_set(
+        spark, lambda: spread(read_table(spark, data_dir, "city_tiles")), output, outlines, resume=resume
+    )
     classes = {f"n_{name}": f"count_if(buildingpart = '{name}')" for name in ("roof", "floor", "wall")}
     return summarise(tiles.contents, NODE, **classes, n_polygons="sum(n_polygons)", **merged_bounds())
 
@@ -116,6 +122,7 @@ def styled_tile_set(spark: SparkSession, data_dir: str, output: str, capacity: i
     return save_tile_set(tile_contents.with_degrees(meshes.drop("polygons")), f"{output}/tiles")
 
 
+@tidy
 def publish_styled_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish sloped-roof models coloured by surface class, and summarise each leaf."""
     tiles = styled_tile_set(spark, data_dir, output_folder(spark, output, "styled-tiles"))
@@ -155,6 +162,7 @@ def block_tile_set(
     return _save_meshes(materialise(items, "blocks"), f"{output}/tiles", True, capacity)
 
 
+@tidy
 def publish_block_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish footprints raised to their measured height, and summarise each leaf."""
     tiles = block_tile_set(spark, data_dir, output_folder(spark, output, "block-tiles"))
@@ -168,6 +176,7 @@ def publish_block_tiles(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+@tidy
 def tile_city_features(
     spark: SparkSession,
     data_dir: str,
@@ -179,7 +188,7 @@ def tile_city_features(
 ) -> DataFrame:
     """Arrange whole features into a tile tree, and return its index."""
     items = tile_contents.feature_items(read_features(spark, data_dir), object_types, attributes)
-    items = materialise(items.withColumn("metadata_class", F.lit(metadata_class)), "items")
+    items = materialise(items.drop("polygons").withColumn("metadata_class", F.lit(metadata_class)), "items")
     location = output_folder(spark, output, "feature-tiles")
     tiles = save_tile_set(by_leaf(assign_leaves(items, capacity)), location)
     return tiles.index.withColumnRenamed("n_items", "n_features")
@@ -198,6 +207,7 @@ def tree_tile_set(spark: SparkSession, data_dir: str, output: str, capacity: int
     return tiles
 
 
+@tidy
 def tile_tree_instances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish trees as instanced tiles, each placed relative to the centre of its leaf."""
     tiles = tree_tile_set(spark, data_dir, output_folder(spark, output, "tree-tiles"))
@@ -206,6 +216,7 @@ def tile_tree_instances(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+@tidy
 def export_building_tileset(
     spark: SparkSession, data_dir: str, output: str | None = None, geoid_height: float = 0.0
 ) -> DataFrame:
@@ -215,6 +226,7 @@ def export_building_tileset(
     return export_meshes(tiles, f"{output}/viewer", ["identificatie", "part_no"], geoid_height)
 
 
+@tidy
 def export_tree_tileset(
     spark: SparkSession, data_dir: str, output: str | None = None, geoid_height: float = 0.0
 ) -> DataFrame:
@@ -222,3 +234,68 @@ def export_tree_tileset(
     output = output_folder(spark, output, "tree-tileset")
     tiles = tree_tile_set(spark, data_dir, output)
     return export_instances(tiles, f"{output}/viewer", ["tree_id", "tags_json"], geoid_height)
+
+
+@tidy
+def export_block_tileset(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    attributes: Sequence[str] = BLOCK_ATTRIBUTES,
+    geoid_height: float = 0.0,
+) -> DataFrame:
+    """Write grey, outlined blocks with their id, height and register ``attributes`` as 3D Tiles.
+
+    Returns each block as a viewer would find it in the files.
+    """
+    output = output_folder(spark, output, "block-tileset")
+    carried = list(dict.fromkeys([*attributes, "status"]))
+    tiles = block_tile_set(spark, data_dir, output, carried)
+    export_meshes(tiles, f"{output}/viewer", ["id", "height_mm", *carried], geoid_height)
+    found = scan_meshes(spark, f"{output}/viewer", {"id": "string", "height_mm": "bigint", "status": "string"})
+    counts = "n_triangles", "n_outline_edges"
+    return found.selectExpr("id AS bid", *NODE, "height_mm", "status AS register_status", *counts, *GEOCENTRIC_BOUNDS)
+
+
+@tidy
+def tileset_from_documents(
+    paths: DataFrame, output: str | None = None, outlines: bool = False, geoid_height: float = 0.0
+) -> DataFrame:
+    """From CityJSON documents in storage, such as a run's ``tile.city.json``, to coloured 3D Tiles.
+
+    ``paths`` has each document's ``file_path``, and a ``tile_id`` of which the highest wins where
+    documents share a building. Returns each roof, floor and wall as a viewer would find it.
+    """
+    spark = paths.sparkSession
+    output = output_folder(spark, output, "document-tileset")
+    tiles = surface_tile_set(spark, lambda: read_documents(paths), output, outlines)
+    attributes = dict.fromkeys(["id", "buildingpart", "color"], "string")
+    export_meshes(tiles, f"{output}/viewer", list(attributes), geoid_height)
+    found = scan_meshes(spark, f"{output}/viewer", attributes)
+    return found.select("id", "buildingpart", *NODE, "n_triangles", "color", *GEOCENTRIC_BOUNDS)
+
+
+@tidy
+def tileset_from_feature_files(
+    runs: DataFrame,
+    output: str | None = None,
+    listed_as: Callable[[Column], Column] = lambda name: name,
+    object_types: Sequence[str] = TILED_OBJECT_TYPES,
+    attributes: Mapping[str, str] = TILED_ATTRIBUTES,
+    geoid_height: float = 0.0,
+) -> DataFrame:
+    """From runs in storage, as ``sources.city_files.scan_runs`` takes them, to 3D Tiles of whole buildings.
+
+    Each object is drawn at its finest level of detail, and the highest run wins a building. Returns
+    each building as a viewer would find it.
+    """
+    spark = runs.sparkSession
+    output = output_folder(spark, output, "feature-tileset")
+    newest = first_by(accepted(admit_feature_files(runs, output, listed_as)), ["bid"], "run_id DESC, file_path DESC")
+    carried = list(TILED_ATTRIBUTES | dict(attributes))
+    items = tile_contents.feature_items(with_vertices(newest), object_types, attributes)
+    items = materialise(items.select(*carried, *XYZ_BOUNDS, "polygons"), "items")
+    grey = derive(items, colors=f"array_repeat('{BLOCK_COLOUR}', size(polygons))")
+    export_meshes(_save_meshes(grey, f"{output}/tiles", False, CAPACITY), f"{output}/viewer", carried, geoid_height)
+    found = scan_meshes(spark, f"{output}/viewer", TILED_ATTRIBUTES)
+    return found.select("identificatie", *NODE, "n_triangles", *GEOCENTRIC_BOUNDS)

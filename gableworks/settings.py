@@ -60,10 +60,20 @@ class ModelParameters:
 
 @dataclass(frozen=True)
 class Grid:
-    """The CityJSON transform: a coordinate is an integer times ``scale`` plus ``translate``."""
+    """The CityJSON transform: a coordinate is an integer times ``scale`` plus ``translate``.
+
+    ``srid`` is the EPSG code of the metric grid that all inputs are in. Nothing is reprojected:
+    readers check it and writers record it.
+    """
 
     scale: tuple[float, float, float] = (0.001, 0.001, 0.001)
     translate: tuple[float, float, float] = (380950.3, 6263549.0, 0.0)
+    srid: int = SRID
+
+    @property
+    def crs(self) -> str:
+        """The reference system as CityJSON names it."""
+        return f"https://www.opengis.net/def/crs/EPSG/0/{self.srid}"
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,6 @@ from gableworks.operators.frames import summarise, task_count
 from gableworks.sources.editions import current_edition, mark_complete, new_edition, part_schema, write_part
 
 ROWS_PER_FILE = 250_000
-MAX_LISTED_FILES = 10_000
 
 
 def save_clustered(
@@ -40,16 +39,13 @@ def save_clustered(
 def rows_in_box(spark: SparkSession, location: str, box_mm: tuple[int, int, int, int]) -> DataFrame:
     """The rows whose envelope meets the box ``(west, south, east, north)``.
 
-    Only files whose bounds meet the box are opened. A box that meets too many to list is
-    answered by a filtered scan instead.
+    Only files whose bounds meet the box are opened. Their names are all that is collected.
     """
     west, south, east, north = map(int, box_mm)
     meets = f"min_x_mm <= {east} AND max_x_mm >= {west} AND min_y_mm <= {north} AND max_y_mm >= {south}"
     edition = current_edition(location)
-    files = spark.read.parquet(f"{edition}/files").where(meets).take(MAX_LISTED_FILES + 1)
-    paths = [f"{edition}/rows/{file.file_name}" for file in files]
-    if len(paths) > MAX_LISTED_FILES:
-        paths = [f"{edition}/rows"]
+    files = spark.read.parquet(f"{edition}/files").where(meets).select("file_name")
+    paths = [f"{edition}/rows/{name}" for (name,) in files.collect()]
     schema = part_schema(f"{edition}/rows")
     rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     return rows.where(meets)

@@ -77,6 +77,11 @@ def read_part(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).selectExpr(*map("`{}`".format, schema.names))
 
 
+def read_parts(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Scan several unpartitioned tables of one schema as one."""
+    return spark.read.schema(part_schema(folders[0])).parquet(*folders)
+
+
 def grouped_by(frame: DataFrame, groups: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Arrange rows for writing: a small group lands in one file, and a hot one is split."""
     return frame.hint("rebalance", *groups).sortWithinPartitions(*groups, *order)

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import posixpath
 import re
+import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 
+DRAFT = ".draft-"
+
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -35,6 +39,12 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def is_file(location: str) -> bool:
+    """Whether a file, rather than a folder or nothing, is there."""
+    system, path = resolve(location)
+    return system.get_file_info(path).is_file
+
+
 def list_names(folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if there is no such folder."""
     system, path = resolve(folder)
@@ -51,6 +61,35 @@ def read_bytes(location: str, offset: int = 0, length: int | None = None) -> byt
         return stream.read(length)
 
 
+def read_chunks(location: str) -> Iterator[bytes]:
+    """A file of any size, a megabyte at a time."""
+    system, path = resolve(location)
+    with system.open_input_stream(path, compression=None) as stream:
+        yield from iter(lambda: stream.read(1 << 20), b"")
+
+
+def observed(chunks: Iterable[bytes], observe: Callable[[bytes], None]) -> Iterator[bytes]:
+    """The same chunks, each shown to ``observe`` on its way, as for a checksum."""
+    for chunk in chunks:
+        observe(chunk)
+        yield chunk
+
+
+def list_files(folder: str) -> list[str]:
+    """The paths, relative to ``folder``, of all files at any depth in it; none if it is no folder."""
+    system, path = resolve(folder.rstrip("/"))
+    if system.get_file_info(path).type != fs.FileType.Directory:
+        return []
+    entries = system.get_file_info(fs.FileSelector(path, recursive=True))
+    return [entry.path[len(path) + 1 :] for entry in entries if entry.is_file]
+
+
+def _new_draft(system: fs.FileSystem, path: str) -> str:
+    folder = posixpath.dirname(path)
+    system.create_dir(folder)
+    return f"{folder}/{DRAFT}{uuid.uuid4().hex}"
+
+
 def write_file(location: str, chunks: Iterable[bytes]) -> int:
     """Stream ``chunks`` into one file and return its size.
 
@@ -58,15 +97,43 @@ def write_file(location: str, chunks: Iterable[bytes]) -> int:
     speculative copy of one ever exposes half a file.
     """
     system, path = resolve(location)
-    folder = posixpath.dirname(path)
-    system.create_dir(folder)
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    draft = _new_draft(system, path)
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         size = sum(stream.write(chunk) for chunk in chunks)
     system.move(draft, path)
     return size
 
 
+def is_mounted(location: str) -> bool:
+    """Whether the operating system can open ``location``, as it cannot one in an object store."""
+    return isinstance(resolve(location)[0], fs.LocalFileSystem)
+
+
+@contextmanager
+def path_to_read(location: str) -> Iterator[str]:
+    """A path to the file for libraries that need one: its own, or a copy that lasts for the block."""
+    if is_mounted(location):
+        yield resolve(location)[1]
+        return
+    with tempfile.NamedTemporaryFile() as copy:
+        copy.writelines(read_chunks(location))
+        copy.flush()
+        yield copy.name
+
+
+@contextmanager
+def path_to_write(location: str) -> Iterator[str]:
+    """A path for a library to write to. The file appears at ``location`` once the block has succeeded."""
+    if is_mounted(location):
+        system, path = resolve(location)
+        yield (draft := _new_draft(system, path))
+        system.move(draft, path)
+        return
+    with tempfile.NamedTemporaryFile() as spool:
+        yield spool.name
+        write_file(location, read_chunks(spool.name))
+
+
 def move_files(source: str, target: str, names: Iterable[str]) -> None:
     """Move the named files between two folders of one file system."""
     (system, origin), (_, destination) = resolve(source), resolve(target)

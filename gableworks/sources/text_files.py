@@ -7,15 +7,16 @@ tasks stream them out, so a file of any size is written in constant memory.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gableworks.sources.files import write_file
+from gableworks.sources.files import observed, write_file
 
 
 def file_in(folder: str, pattern: str, *columns: str) -> Column:
@@ -47,19 +48,23 @@ def lines(
     return fragments(rows, location, f"concat({text}, chr(10))", section, order)
 
 
-def _chunks(pieces: Iterable[dict], observe: Callable[[bytes], None]) -> Iterator[bytes]:
-    for _, section in groupby(pieces, itemgetter("section")):
-        for at, piece in enumerate(section):
-            chunk = ((piece["glue"] if at else "") + piece["text"]).encode()
-            observe(chunk)
-            yield chunk
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The text that each batch adds to each file, glued together in one buffer."""
+    last = pa.nulls(1, pa.string())
+    for batch in (batch for batch in batches if batch.num_rows):
+        sections = pc.binary_join_element_wise(batch["location"], batch["section"].cast(pa.string()), " ")
+        continues = pc.equal(sections, pa.concat_arrays([last, sections[:-1]])).fill_null(False)
+        glue, last = pc.if_else(continues, batch["glue"], ""), sections[-1:]
+        texts = pc.binary_join_element_wise(glue, batch["text"], "", null_handling="replace")
+        files = pc.run_end_encode(batch["location"])
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], texts), "")
+        yield from zip(files.values.to_pylist(), (text.as_buffer() for text in joined))
 
 
 def _write_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
-    for location, content in groupby(pieces, itemgetter("location")):
+    for location, stretches in groupby(_stretches(batches), itemgetter(0)):
         digest = hashlib.sha256()
-        write_file(location, _chunks(content, digest.update))
+        write_file(location, observed(map(itemgetter(1), stretches), digest.update))
         yield pa.record_batch({"location": [location], "sha256": [digest.hexdigest()]})
 
 

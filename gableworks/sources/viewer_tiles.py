@@ -6,6 +6,7 @@ to its children, so the tree is never gathered in one place.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -15,17 +16,27 @@ from pyspark.sql import DataFrame
 
 from gableworks.functions.projection import NATIONAL_GRID, geocentric
 from gableworks.kernels.batches import matrix, unnest
-from gableworks.kernels.tile_payloads import instanced_tile, mesh_tile
-from gableworks.operators.frames import derive, summarise, task_count
+from gableworks.kernels.tile_payloads import Mesh, instanced_tile, mesh_tile
+from gableworks.operators.frames import derive, summarise
 from gableworks.operators.quadtree import NODE, side_mm
 from gableworks.sources.editions import mark_complete, new_edition
-from gableworks.sources.files import write_file
+from gableworks.sources.files import write_file, write_text
 from gableworks.sources.text_files import file_in, fragments, write_text_files
 from gableworks.sources.tile_sets import TileSet
 from gableworks.sources.workspace import materialise
 
 ROOT_FILE = "tileset.json"
 ITEMS_PER_FILE = 20_000
+# Files hold 32-bit offsets from their centre, which are good to a millimetre within a square this wide.
+_FILE_SIDE_MM = 32_768_000
+# Bounding regions allow for that rounding. A radian of longitude is at least 3,000 km up to 60° north.
+_SLACK_METRES = 0.01
+
+_NO_TILES = {
+    "asset": {"version": "1.1"},
+    "geometricError": 0,
+    "root": {"boundingVolume": {"region": [0] * 6}, "geometricError": 0, "refine": "ADD"},
+}
 
 Encoder = Callable[[pa.RecordBatch], bytes]
 
@@ -39,22 +50,26 @@ def _encode_meshes(items: pa.RecordBatch, attributes: Sequence[str], geoid_heigh
     faces, item_of = unnest(items["triangles"])
     triangles, face_of = unnest(faces)
     colours = np.array([list(bytes.fromhex(colour[1:])) for colour in items["colors"].flatten().to_pylist()])
-    outlines = (
-        items["outlines"].flatten().flatten().to_numpy() if "outlines" in items.schema.names else np.empty(0)
-    )
-    return mesh_tile(
+    outlines, outline_of = np.empty(0), np.empty(0, int)
+    if "outlines" in items.schema.names:
+        edges, outline_of = unnest(items["outlines"])
+        outlines = edges.flatten().to_numpy()
+    mesh = Mesh(
         _on_globe(triangles.flatten().to_numpy(), geoid_height).reshape(-1, 3, 3),
         colours[face_of],
         item_of[face_of],
-        _on_globe(outlines, geoid_height),
-        {name: items[name].cast(pa.string()).fill_null("").to_pylist() for name in attributes},
+        _on_globe(outlines, geoid_height).reshape(-1, 2, 3),
+        outline_of,
+        {name: items[name] for name in attributes},
     )
+    return mesh_tile(mesh)
 
 
 def _encode_instances(items: pa.RecordBatch, attributes: Sequence[str], geoid_height: float) -> bytes:
-    """A model's rotation is a turn clockwise, seen from above, from grid north."""
+    """A rotation is clockwise, seen from above, from grid north. What is not finite counts as missing."""
     mm = matrix(items, ["min_x_mm", "min_y_mm", "min_z_mm"])
-    size, degrees = np.nan_to_num(matrix(items, ["size_factor", "rotation"]), posinf=0, neginf=0).T
+    looks = matrix(items, ["size_factor", "rotation"])
+    size, degrees = np.where(np.isfinite(looks), looks, (1, 0)).T
     positions = _on_globe(mm, geoid_height)
 
     def towards(bearing: np.ndarray) -> np.ndarray:
@@ -73,7 +88,8 @@ def _encode_instances(items: pa.RecordBatch, attributes: Sequence[str], geoid_he
     )
 
 
-def _node_name(level: str = "level", tx: str = "tx", ty: str = "ty") -> str:
+def node_name(level: str = "level", tx: str = "tx", ty: str = "ty") -> str:
+    """How the files of a node are named."""
     return f"concat_ws('_', {level}, {tx}, {ty})"
 
 
@@ -88,13 +104,14 @@ def _write_tree(index: DataFrame, files: DataFrame, folder: str, geoid_height: f
         ", ".join(angle(*spot) for spot in spots)
         for angle in (NATIONAL_GRID.longitude, NATIONAL_GRID.latitude)
     ]
-    region = [f"radians({end}({values}))" for end in ("least", "greatest") for values in angles]
-    region += [f"coalesce({end}_z_mm, 0) / 1000 + {geoid_height}D" for end in ("min", "max")]
+    slack = {"least": -_SLACK_METRES, "greatest": _SLACK_METRES}
+    region = [f"radians({end}({values})) + {slack[end] / 3e6}D" for end in slack for values in angles]
+    region += [f"{z}_z_mm / 1000 + {geoid_height + slack[end]}D" for z, end in zip(("min", "max"), slack)]
     tile = f"""struct(
         struct(array({", ".join(region)}) AS region) AS boundingVolume,
         IF(is_leaf, 0D, {side_mm()} / 4000) AS geometricError,
-        IF(is_leaf, contents, array(struct(concat({_node_name()}, '.json') AS uri))) AS contents)"""
-    parent = f"concat({_node_name('level - 1', 'shiftright(tx, 1)', 'shiftright(ty, 1)')}, '.json')"
+        IF(is_leaf, contents, array(struct(concat({node_name()}, '.json') AS uri))) AS contents)"""
+    parent = f"concat({node_name('level - 1', 'shiftright(tx, 1)', 'shiftright(ty, 1)')}, '.json')"
     contents = summarise(files, NODE, contents="sort_array(collect_list(struct(uri)))")
     tiles = index.join(contents, list(NODE), "left").selectExpr(
         f"IF(level = 0, '{ROOT_FILE}', {parent}) AS parent", f"{side_mm()} / 2000 AS error", f"{tile} AS tile"
@@ -115,7 +132,7 @@ def _write_tree(index: DataFrame, files: DataFrame, folder: str, geoid_height: f
 def _export(
     tiles: TileSet, location: str, ending: str, encode: Encoder, keys: Sequence[str], geoid_height: float
 ) -> DataFrame:
-    """Write the leaves and the tree. A crowded deepest leaf is divided over several files."""
+    """Write the leaves and the tree. A very crowded or very wide leaf is divided over several files."""
     edition = new_edition(location)
 
     def write(items: pa.Table) -> pa.Table:
@@ -126,12 +143,13 @@ def _export(
 
     volume = f"pmod(xxhash64({', '.join(keys)}), ceil(n_items / {ITEMS_PER_FILE}))"
     items = tiles.contents.join(tiles.index.select(*NODE, "n_items"), list(NODE))
-    items = derive(items, uri=f"concat({_node_name()}, '_', {volume}, {ending})")
-    files = items.repartition(task_count(items.sparkSession), "uri").groupBy("uri")
-    files = files.applyInArrow(
+    square = ", ".join(f"pmod(min_{a}_mm + max_{a}_mm, 2 * {side_mm()}) DIV {2 * _FILE_SIDE_MM}" for a in "xy")
+    items = derive(items, uri=f"concat(concat_ws('_', {node_name()}, {square}, {volume}), {ending})")
+    files = items.groupBy("uri").applyInArrow(
         write, "level int, tx bigint, ty bigint, uri string, n_items bigint, n_bytes bigint"
     )
     files = materialise(files, "tile-files")
+    write_text(f"{edition}/{ROOT_FILE}", json.dumps(_NO_TILES))
     _write_tree(tiles.index, files, edition, geoid_height)
     mark_complete(edition)
     return files
@@ -152,9 +170,6 @@ def export_meshes(
 def export_instances(
     tiles: TileSet, location: str, attributes: Sequence[str], geoid_height: float = 0.0
 ) -> DataFrame:
-    """As :func:`export_meshes` for a tile set of instances, with a file per leaf and model."""
-    visible = tiles._replace(contents=tiles.contents.where("min_z_mm IS NOT NULL"))
+    """As :func:`export_meshes` for a tile set of instances, whose files each show one model."""
     encode = partial(_encode_instances, attributes=attributes, geoid_height=geoid_height)
-    return _export(
-        visible, location, "concat('_', md5(model_uri), '.i3dm')", encode, attributes, geoid_height
-    )
+    return _export(tiles, location, "concat('_', md5(model_uri), '.i3dm')", encode, attributes, geoid_height)

@@ -26,8 +26,10 @@ _tables_made: ContextVar[list[str] | None] = ContextVar("tables_made", default=N
 
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` on the cluster's default file system, so that Spark and PyArrow agree on it."""
-    if not location.startswith("/") or spark.sparkContext.master.startswith("local"):
+    if ":/" in location or spark.sparkContext.master.startswith("local"):
         return location
+    if not location.startswith("/"):
+        raise ValueError(f"{location} is relative, and would be another folder on each executor")
     default = spark.sql("SET fs.defaultFS").first()["value"]
     return location if default.startswith("file:") else default.rstrip("/") + location
 

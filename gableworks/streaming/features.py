@@ -9,7 +9,7 @@ from gableworks.functions.json_values import parse_document
 from gableworks.operators import features
 from gableworks.operators.city_objects import IS_PART
 from gableworks.operators.features import NEWEST_FIRST, OBJECT_COLUMNS
-from gableworks.operators.frames import derive, first_by, side_by_side, spread, stack, summarise
+from gableworks.operators.frames import derive, derive_from_json, first_by, side_by_side, stack, summarise
 from gableworks.sources.tables import read_table
 from gableworks.sources.workspace import output_folder
 from gableworks.streaming.micro_batches import ChangeLog, into, latest_per, replay
@@ -56,7 +56,7 @@ def current_objects(spark: SparkSession, output: str) -> DataFrame:
 def stream_feature_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the feature files in, and show which model of each building the table ends up with."""
     output, runs = output_folder(spark, output, "feature-stream"), read_table(spark, data_dir, "model_runs")
-    files = spread(read_table(spark, data_dir, "model_features"))
+    files = read_table(spark, data_dir, "model_features")
     replay(files, output, lambda stream: follow_features(stream, runs, output))
     return summarise(
         current_objects(spark, output),
@@ -79,12 +79,9 @@ def follow_progress(files: DataFrame, output: str) -> list[DataStreamWriter]:
     """
     micros = "unix_micros(written_at)"
     hourly = derive(files, hour_start=f"timestamp_micros({micros} - pmod({micros}, {_MICROS_PER_HOUR}))")
-    new_files = hourly.selectExpr(
-        *_HOUR,
-        "file_no",
-        f"{parse_document('feature_json')} IS NULL AS broken",
-        "octet_length(feature_json) AS size",
-    ).dropDuplicates(["file_no"])
+    new_files = derive_from_json(hourly, broken=f"{parse_document('feature_json')} IS NULL")
+    new_files = new_files.selectExpr(*_HOUR, "file_no", "broken", "octet_length(feature_json) AS size")
+    new_files = new_files.dropDuplicates(["file_no"])
     new_paths = hourly.select(*_HOUR, "file_path").dropDuplicates()
     progress = summarise(
         stack(new_files, new_paths),

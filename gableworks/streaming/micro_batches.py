@@ -23,7 +23,14 @@ from gableworks.sources.files import list_names, move_files
 
 BatchHandler = Callable[[DataFrame, int], object]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+FILES_PER_BATCH = 1000
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def latest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -78,21 +85,26 @@ def into(stream: DataFrame, handler: BatchHandler, checkpoint: str) -> DataStrea
 
 
 @contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Adaptive execution cannot resize state partitions, so do not leave their number to a default."""
-    if spark.conf.get(_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(_PARTITIONS, task_count(spark))
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Defaults for streams that start within the block, unless the session has chosen otherwise.
+
+    Without a watermark, state grows with the data, so it is kept in RocksDB and not on the heap.
+    Adaptive execution cannot resize state partitions, so there is one per core of the cluster.
+    """
+    defaults = {"spark.sql.shuffle.partitions": str(task_count(spark)), **_STATE_ON_DISK}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_PARTITIONS)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
     """Run streams from their saved progress until they have seen all that is there."""
-    with _state_sized_to_cluster(spark):
+    with _state_settings(spark):
         queries = [writer.trigger(availableNow=True).start() for writer in writers]
     try:
         for query in queries:
@@ -103,7 +115,7 @@ def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
 
 
 def watch(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream of bounded batches."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -116,14 +128,15 @@ def replay(
 
     Its files reach a watched folder in two deliveries. The streams stop after the first and are
     restarted for the second, as a scheduled job would be. A second replay into the same
-    ``folder`` delivers only what the first had not.
+    ``folder`` delivers only what the first had not. There are at least about ``batches`` micro-batches,
+    and as many more as it takes to keep each within ``FILES_PER_BATCH``.
     """
     spark, pending, inbox = table.sparkSession, f"{folder}/pending", f"{folder}/inbox"
     if not complete_editions(pending):
         save_table(table if table.rdd.getNumPartitions() >= batches else table.repartition(batches), pending)
     staged = current_edition(pending)
     names = [name for name in list_names(staged) if name.startswith("part-")]
-    per_batch = max(math.ceil(len(names) / batches), 1)
+    per_batch = min(max(math.ceil(len(names) / batches), 1), FILES_PER_BATCH)
     for delivery in (names[:per_batch], names[per_batch:]):
         move_files(staged, inbox, delivery)
         catch_up(spark, follow(watch(spark, inbox, table.schema, per_batch)))

@@ -10,14 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from gableworks.functions.planar import CELL_MM
 from gableworks.operators.coverage import NODATA_FRACTION, with_cell_count
 from gableworks.operators.crops import CROP, MARGIN_MM, crop_index, crop_with_index, with_cells
-from gableworks.operators.frames import derive, side_by_side, spread, summarise
+from gableworks.operators.frames import derive, side_by_side, summarise
 from gableworks.operators.polygons import MAX_SIDE_MM
 from gableworks.operators.selection import MAX_NODATA_FRACTION
 from gableworks.plans.area import read_buildings, read_points
 from gableworks.settings import Survey
 from gableworks.sources import las
 from gableworks.sources.tables import read_surveys, read_table
-from gableworks.sources.workspace import materialise, output_folder
+from gableworks.sources.workspace import materialise, output_folder, tidy
 from gableworks.streaming.micro_batches import ChangeLog, into, latest_per, replay
 
 _MASK_SIDE = 8
@@ -150,13 +150,12 @@ def current_coverage(spark: SparkSession, output: str) -> DataFrame:
     return latest.select(*CROP, "n_points", "n_inside", "fraction", "ready", "last_delivered_at")
 
 
+@tidy
 def stream_point_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the points in, and show which buildings are ready for reconstruction."""
     output, surveys = output_folder(spark, output, "coverage-stream"), read_surveys(spark, data_dir)
     index = crop_index(with_cell_count(read_buildings(spark, data_dir)), carry=["n_cells"])
     index = materialise(index, "crop-index")
     points = read_points(spark, data_dir).select("source_name", "x_mm", "y_mm", "delivered_at")
-    replay(
-        spread(points, "delivered_at"), output, lambda stream: follow_coverage(stream, index, surveys, output)
-    )
+    replay(points, output, lambda stream: follow_coverage(stream, index, surveys, output))
     return current_coverage(spark, output)

@@ -40,10 +40,18 @@ def spark(request, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory):
+def samples():
+    """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, samples, tmp_path_factory):
     """A sample of the input tables, with hand-built odd rows added."""
     folder = tmp_path_factory.mktemp("tables")
-    add_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("tables"), folder)
+    add_odd_rows(samples / request.config.getoption("tables", SMALLEST), folder)
     return str(folder)
 
 

@@ -14,7 +14,7 @@ SURFACE = {0: "floor", 1: "roof", 2: "wall", 3: "wall"}
 
 
 def mm(metres):
-    return int(Decimal(repr(metres * 1000)).to_integral_value(ROUND_HALF_UP))
+    return int((Decimal(repr(float(metres))) * 1000).to_integral_value(ROUND_HALF_UP))
 
 
 def percentile(values, percent):
@@ -222,3 +222,14 @@ def lon_lat(x, y):
     for _ in range(8):
         phi = math.pi / 2 - 2 * math.atan((math.hypot(dx, dy) / scale) ** (1 / n) * squash(phi))
     return 3 + math.degrees(math.atan2(dx, dy) / n), math.degrees(phi)
+
+
+def geocentric_bounds(corners):
+    """The span in EPSG:4978 of millimetre positions whose heights are above the ellipsoid."""
+    squashed, placed = (1 - 1 / 298.257222101) ** 2, []
+    for x, y, z in corners:
+        lon, lat = map(math.radians, lon_lat(x / 1000, y / 1000))
+        radius = 6378137 / math.sqrt(1 - (1 - squashed) * math.sin(lat) ** 2)
+        across = (radius + z / 1000) * math.cos(lat)
+        placed.append((across * math.cos(lon), across * math.sin(lon), (radius * squashed + z / 1000) * math.sin(lat)))
+    return bounds(placed)

@@ -228,6 +228,12 @@ def _city_objects():
     return [
         *rows,
         dict(object_id="gable", object_type="Building", attributes_json='{"voorkomenidentificatie": "1"}'),
+        dict(
+            object_id="gable-mast",
+            object_type="BuildingInstallation",
+            parent_id="gable",
+            geometry_json=stored(solid(lod="1.2")),
+        ),
     ]
 
 
@@ -273,7 +279,8 @@ def _roof_segments():
 def _tree_instances():
     spots = [(-0.0625, 0.0625)] * 120 + [(1e7, 0.0), (math.nan, 0.0), (-9_000_000.0, 9_000_000.0)]
     return [dict(x=x, y=y, model_uri="oak.glb") for x, y in spots] + [
-        dict(x=1.0, y=1.0, z=math.inf, model_uri=" ")
+        dict(x=1.0, y=1.0, z=math.inf, model_uri=" "),
+        dict(x=2.0, y=1.0, z=math.nan, size_factor=math.nan, model_uri="oak.glb"),
     ]
 
 

@@ -77,7 +77,7 @@ def test_coverage_report(spark, data_dir, town):
 
 def test_fit_of_stored_models(spark, data_dir, town, city):
     nearest = {}
-    for item in city.stored:
+    for item in (item for item in city.stored if item.object_type == "BuildingPart"):
         if (building := town.by_id.get(item.parent_id)) and building.chosen:
             points = building.chosen.roof
             for lod, _, faces in c.labelled_solids(item.geometry, c.is_triple, c.in_mm):
@@ -91,7 +91,9 @@ def test_fit_of_stored_models(spark, data_dir, town, city):
         for key, best in nearest.items()
         if len(matched := best[np.isfinite(best)])
     ]
-    assert_same(blocks.model_rmse(spark, data_dir), expected, key=2)
+    found = rows(blocks.model_rmse(spark, data_dir))
+    assert_same(found, expected, key=2)
+    assert {row["lod"] for row in found if row["bid"] == "gable"} == {"1.3", "2.2"}
 
 
 def test_refresh_equals_a_full_rebuild_and_repeats_without_effect(spark, data_dir, town, tmp_path):

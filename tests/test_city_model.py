@@ -50,9 +50,12 @@ def test_every_building_is_reported_with_its_block(built, town):
 
 def test_written_solids_are_valid_and_match_the_report(built, town):
     features = list(written_features(built[0]))
-    assert sorted(bid for bid, _ in features) == sorted(building.bid for building in town.blocks)
+    assert sorted(bid for bid, _ in features) == sorted(building.bid for building in town.buildings)
     for bid, objects in features:
         row, building, volumes = built[1][bid], town.by_id[bid], {}
+        if not building.block[4]:
+            assert [shape["lod"] for item in objects.values() for shape in item["geometry"]] == ["0"]
+            continue
         points, close = building.chosen.roof, 0
         assert objects[bid]["attributes"]["b3_pw_bron"] == building.chosen.name
         for lod, shells, faces in (

@@ -1,6 +1,5 @@
 """Held-out accuracy of the learnt models, on a sample large enough to measure it."""
 
-import os
 import shutil
 
 import numpy as np
@@ -15,8 +14,8 @@ from tests.compare import assert_same, rows
 
 
 @pytest.fixture(scope="module")
-def large_sample():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def large_sample(samples):
+    return str(samples / "sf0.1")
 
 
 def altered(data_dir, folder, name, change):
@@ -70,3 +69,31 @@ def test_flagged_buildings_outscore_the_others(spark, large_sample):
 def test_scores_are_zero_without_flagged_examples(spark, data_dir, tmp_path):
     unflagged = altered(data_dir, tmp_path / "tables", "footprints", lambda row: {"kas_warenhuis": None})
     assert {row["score"] for row in rows(jobs.learn_low_lod_flag(spark, unflagged))} == {0}
+
+
+def test_held_out_flags_influence_nothing(spark, data_dir, tmp_path):
+    honest = rows(jobs.learn_low_lod_flag(spark, data_dir).drop("label"))
+    held_out = {row["bid"] for row in honest if row["role"] == "test"}
+
+    def flip(row):
+        known = row["identificatie"] in held_out and row["kas_warenhuis"] is not None
+        return {"kas_warenhuis": not row["kas_warenhuis"]} if known else {}
+
+    flipped = altered(data_dir, tmp_path / "tables", "footprints", flip)
+    assert held_out and len({row["score"] for row in honest}) > 1
+    assert_same(jobs.learn_low_lod_flag(spark, flipped).drop("label"), honest)
+
+
+def test_held_out_heights_influence_nothing(spark, data_dir, town, tmp_path):
+    honest = rows(jobs.learn_missing_heights(spark, data_dir))
+    roofs = {"test": set(), "train": set()}
+    for row in (row for row in honest if row["role"] in roofs):
+        roofs[row["role"]] |= {(x, y) for crop in town.by_id[row["bid"]].crops.values() for x, y, _ in crop.roof}
+    raised = roofs["test"] - roofs["train"]
+
+    def lift(point):
+        return {"z_mm": point["z_mm"] + 300} if (point["x_mm"], point["y_mm"]) in raised else {}
+
+    again = rows(jobs.learn_missing_heights(spark, altered(data_dir, tmp_path / "tables", "cloud_points", lift)))
+    assert sum(row.pop("height") or 0 for row in again) > sum(row.pop("height") or 0 for row in honest)
+    assert_same(again, honest)

@@ -66,7 +66,7 @@ def assert_closed(faces, volume):
     assert g.volume([faces]) == pytest.approx(volume, rel=0.01)
 
 
-def test_measures(spark, data_dir, parts):
+def test_measures(spark, data_dir, parts, tmp_path):
     def measures(part):
         aspect = (math.degrees(math.atan2(*part.unit[:2])) + 360) % 360 if part.slope > 5 else None
         return part.area, part.area / part.unit[2], part.slope, aspect, min(part.heights), max(part.heights)
@@ -75,7 +75,10 @@ def test_measures(spark, data_dir, parts):
         (p.roof_id, p.identificatie, p.verdict, *(measures(p) if p.verdict == "ok" else [None] * 6))
         for p in parts
     ]
-    assert_same(jobs.measure_roof_parts(spark, data_dir), expected)
+    assert_same(jobs.measure_roof_parts(spark, data_dir, str(tmp_path)), expected)
+    rejected = load_table(spark, f"{tmp_path}/quarantine/roof_parts")
+    kept_aside = [row[:3] for row in expected if row[2] != "ok"]
+    assert_same(rejected.select("roof_id", "identificatie", "verdict"), kept_aside)
 
 
 def test_roof_types(spark, data_dir, parts):

@@ -93,3 +93,17 @@ def test_tree_instances(spark, data_dir):
             )
             expected.append((tree["tree_id"], level, *square, tree["model_uri"], *offsets, *looks))
     assert_same(jobs.tile_tree_instances(spark, data_dir), expected)
+
+
+def test_blocks_are_found_in_the_viewer_s_files(spark, data_dir, town):
+    items = [((*b.box[:2], b.block[2], *b.box[2:], b.block[3]), b) for b in town.blocks]
+    expected = []
+    for node, held in leaves(items):
+        for _, b in held:
+            walls = [edge for edge in g.edges(b.rings) if edge[0] != edge[1]]
+            n_triangles = 2 * (len(walls) + 2 * len(b.rings) - 4) + 2 * len(walls)
+            n_edges = 2 * len(set(map(frozenset, walls))) + len({start for start, _ in walls})
+            corners = [(*start, z) for start, _ in walls for z in b.block[2:4]]
+            measures = b.block[3] - b.block[2], b.row["status"], n_triangles, n_edges
+            expected.append((b.bid, *node, *measures, *g.geocentric_bounds(corners)))
+    assert_same(jobs.export_block_tileset(spark, data_dir), expected, tolerance=0.005)
