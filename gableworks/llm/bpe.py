@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gableworks.llm.arrays import Ragged, bytes_of
 from gableworks.llm.tasks import map_texts, once_per_worker
-from gableworks.llm.word_cache import CACHED_SLICE_BYTES, SPLIT_PATTERN, WordCache, read_vocabulary
+from gableworks.llm.word_cache import CACHED_SLICE_BYTES, ID_LISTS, SPLIT_PATTERN, WordCache, read_vocabulary, spelled
 
 Tokens = tuple[bytes, ...]
 
@@ -91,6 +91,10 @@ class BytePairs:
             ids += map(self._ranks.__getitem__, (piece,) if piece in self._ranks else self.reduce(piece))
         return ids
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text of an Arrow array."""
+        return pa.array(map(self.encode, spelled(texts)), ID_LISTS)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of ``ids``, as the concatenation of those of its halves. An unknown id has none."""
         if len(ids) <= self._leaf_ids:
@@ -111,7 +115,7 @@ class Codec:
 
         def build(table: Mapping[bytes, int]) -> tuple[BytePairs, WordCache]:
             pairs = BytePairs(table)
-            return pairs, WordCache(lambda words: list(map(pairs.encode, words)))
+            return pairs, WordCache(pairs.encode_all)
 
         self._model = once_per_worker(spark, ranks, build)
 

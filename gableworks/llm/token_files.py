@@ -44,7 +44,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], Ragged]:
 
     if not _splits_by_pattern(spec):
         return lambda texts: Ragged.from_arrow(whole(texts))
-    cached, added = WordCache(encode), "|".join(re.escape(token["content"]) for token in spec["added_tokens"])
+    cached, added = WordCache(whole), "|".join(re.escape(token["content"]) for token in spec["added_tokens"])
 
     def by_words(texts: pa.Array) -> Ragged:
         ids = cached(texts)

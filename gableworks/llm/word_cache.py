@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from gableworks.llm.arrays import Ragged, bytes_of, is_space
+from gableworks.llm.arrays import Ragged, bytes_of, hash_spans, is_space
 from gableworks.sources.files import read_bytes
 
 # How byte-level BPE tokenizers split a text into the pieces that they encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A cache is searched as a whole for each slice, so its slices are larger than others.
-CACHED_SLICE_BYTES = 4 << 20
+# A cache is copied whenever it grows, so its slices are larger than others.
+CACHED_SLICE_BYTES = 2 << 20
 MAX_VOCABULARY_BYTES = 64 << 20
+ID_LISTS = pa.list_(pa.int32())
+
 _WORDS_AT_ONCE = 4096
 
 
@@ -28,6 +31,11 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     return content
 
 
+def spelled(texts: pa.Array) -> list[str]:
+    """Strings or binaries as Python strings. A null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).fill_null(b"").to_numpy(False)]
+
+
 def safe_cuts(data: Ragged) -> np.ndarray:
     """The ends of all texts, and places within them that no match of the pattern crosses or looks over.
 
@@ -51,24 +59,41 @@ class WordCache:
     When words and ids outgrow ``max_bytes``, the later half is forgotten: frequent words come early.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_bytes: int = 24 << 20):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 24 << 20):
         self._encode, self._max_bytes = encode, max_bytes
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-
-    def _learn(self, words: pa.Array) -> pa.Array:
-        spelled = [word.decode(errors="replace") for word in words.to_pylist()]
-        return pa.array(self._encode(spelled), self._ids.type)
+        self._words, self._ids = pa.array([b""]), pa.array([[]], ID_LISTS)
+        # The index: hashes in ascending order, and the place of each one's word. The last is a stop.
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def _find_or_add(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words. A hash only proposes a place; the word there must be equal."""
+        data = bytes_of(words)
+        hashes = hash_spans(data.values, data.bounds[:-1], data.bounds[1:])
+        order = np.argsort(hashes)
+        slots, places = np.searchsorted(self._hashes, hashes[order]), np.empty(len(words), np.int32)
+        places[order] = self._places[slots]
+        unseen = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        fresh = words.filter(unseen)
+        places[unseen] = len(self._words) + np.arange(len(fresh))
+        parts = (fresh.slice(start, _WORDS_AT_ONCE) for start in range(0, len(fresh), _WORDS_AT_ONCE))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode, parts)], pa.system_memory_pool())
+        self._words = pa.concat_arrays([self._words, fresh], pa.system_memory_pool())
+        slots, added = slots[unseen[order]], order[unseen[order]]
+        self._hashes = np.insert(self._hashes, slots, hashes[added])
+        self._places = np.insert(self._places, slots, places[added])
+        return places
+
+    def _forget(self) -> None:
+        while (half := len(self._words) // 2) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._words, self._ids, kept = self._words[:half], self._ids[:half], self._places < half
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The ids of each text; a null text has none."""
-        data, n_known = bytes_of(texts), len(self._words)
+        data = bytes_of(texts)
         cuts = safe_cuts(data)
-        coded = pa.concat_arrays([self._words, Ragged(data.values, cuts).to_binary()]).dictionary_encode()
-        words = coded.dictionary
-        fresh = (words.slice(start, _WORDS_AT_ONCE) for start in range(n_known, len(words), _WORDS_AT_ONCE))
-        known_ids = pa.concat_arrays([self._ids, *map(self._learn, fresh)])
-        ids = Ragged.from_arrow(known_ids.take(coded.indices[n_known:]))
-        while len(words) and words.nbytes + known_ids.nbytes > self._max_bytes:
-            words, known_ids = words[: len(words) // 2], known_ids[: len(words) // 2]
-        self._words, self._ids = words, known_ids
+        coded = Ragged(data.values, cuts).to_binary().dictionary_encode()
+        places = self._find_or_add(coded.dictionary)
+        ids = Ragged.from_arrow(self._ids.take(places).take(coded.indices))
+        self._forget()
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, data.bounds)])

@@ -7,12 +7,17 @@ import re
 from collections import Counter
 from string import ascii_lowercase, ascii_uppercase
 
+from hypothesis import strategies as st
+
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
 # Names that the operators use for their own working columns or results.
 CLASHING = """row doc key hash size lines dropped offset block named cut spans guess weight pattern position
     _rank point unit score N_Lines n_words shard epoch copies""".split()
 
+# Characters at which tokenizers change their mind: contractions, digits, marks and every kind of space.
+AWKWARD = st.text("ab'stdlrev A7.,!\n\r\t\x0b\x1c\x85\xa0\u1680\u2003\u3000é¿漢あ٣—🙂́", max_size=50)
+
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
@@ -45,7 +50,7 @@ def odd_texts():
         (-5, " \t\r\n\x0b\x0c\n"),
         (-4, "one"),
         (-3, "ONE"),
-        (-2, "Été İSTANBUL K    \x1c\x85 \x00 漢字かな 🙂🙂\r\nlast line\n"),
+        (-2, "Été İSTANBUL K \u00a0\u2003 \x1c\x85 \x00 漢字かな 🙂🙂\r\nlast line\n"),
         (-1, prose("long", 60_000)),
         (2**62, f"{long_word} {long_word}z"),
         (2**62 + 1, "tick " * 400),

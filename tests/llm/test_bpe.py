@@ -15,9 +15,7 @@ from hypothesis import strategies as st
 from gableworks.llm.bpe import BytePairs, Codec
 from gableworks.llm.jobs import MULTILINGUAL_RANKS, encode_and_decode
 from gableworks.llm.word_cache import SPLIT_PATTERN, WordCache, read_vocabulary
-from tests.llm.corpora import bag, odd_texts, table
-
-AWKWARD = st.text("ab'stdlrev A7.,!\n\r\t\x0b\x1c\x85   　é¿漢あ٣—🙂́", max_size=50)
+from tests.llm.corpora import AWKWARD, bag, odd_texts, table
 
 
 @pytest.fixture(scope="module")
@@ -33,8 +31,7 @@ def library(ranks):
 
 @pytest.fixture(scope="module")
 def forgetful_cache(ranks):
-    pairs = BytePairs(ranks, leaf_bytes=1)
-    return WordCache(lambda words: list(map(pairs.encode, words)), max_bytes=2000)
+    return WordCache(BytePairs(ranks, leaf_bytes=1).encode_all, max_bytes=2000)
 
 
 @settings(deadline=None, max_examples=400)

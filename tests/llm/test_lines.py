@@ -30,7 +30,7 @@ def test_common_lines_go_from_all_but_the_last_document(spark):
     rows = [(n, f"{prose(n, 9)}\n\x0b{notice.upper() if n % 2 else notice}\r\n{'s' * 39}\n") for n in range(7)]
     rows += [(10 + n, f"{accented.swapcase() if n == 5 else accented}\n{'🙂' * 39}") for n in range(6)]
     rows += [(20 + n, "\n".join(["only four documents hold this rather long line"] * 3)) for n in range(4)]
-    rows += [(None, notice), (2, notice), (2, notice), (30, f" {notice}"), (31, f"{notice}\n{notice}")]
+    rows += [(None, notice), (2, notice), (2, notice), (30, f"\u00a0{notice}"), (31, f"{notice}\n{notice}")]
     rows += [(8, "\n".join([notice, "kept"] * 30_000)), *odd_texts()]
     cleaned = drop_common_lines(table(spark, rows, clashing=True))
     assert bag(cleaned, "doc_id", "text", "n_lines", "n_dropped") == Counter(brute_force(rows))

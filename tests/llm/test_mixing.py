@@ -46,7 +46,7 @@ def test_the_corpus_meets_its_targets(spark, corpus_dir, documents):
 
 
 def test_odd_rows_are_planned_alike_in_any_order_and_repeated_as_planned(spark):
-    sources = cycle([None, "", "Z", "a", "￿", "🙂", "é"])
+    sources = cycle([None, "", "Z", "a", "\uffff", "🙂", "é"])
     rows = [(*row, None, source) for row, source in zip(odd_texts(), sources)]
     rows += [(n, prose(n, 400), None, "hot") for n in range(200)] + [(300, None, None, "silent")] * 2
     rows += [(301, "said twice", None, "a")] * 2
