@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -12,39 +13,52 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from gableworks.llm.arrays import Ragged
+from gableworks.llm.arrays import Ragged, bytes_of
 from gableworks.llm.tasks import once_per_worker, slices
-from gableworks.llm.word_cache import CACHED_SLICE_BYTES, WordCache, read_vocabulary
+from gableworks.llm.word_cache import CACHED_SLICE_BYTES, ID_LISTS, WordCache, read_vocabulary, safe_cuts, spelled
 from gableworks.operators.frames import summarise
 
 _ROWS = "doc_id bigint, part int, start_in_part bigint, n_tokens bigint, ids array<int>"
 _PARTS = "part int, part_start bigint"
 
 
-def _splits_by_pattern(spec: dict) -> bool:
-    """Whether a tokenizer encodes each match of the usual pattern alone, so that words can be cached."""
-    splitter = spec["pre_tokenizer"] or {}
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return plain and not splitter["add_prefix_space"] and not spec["normalizer"]
+def _is_plain_byte_bpe(spec: dict) -> bool:
+    """Whether each match of the usual pattern is encoded alone, into tokens that spell exactly its bytes."""
+    splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
+    if (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE") or not splitter.get("use_regex", True):
+        return False
+    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    complete = all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+    return complete and not any([*extras, splitter["add_prefix_space"], spec["normalizer"]])
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], Ragged]:
+def text_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     """A function from texts to their ids. A text that spells an added token is never cut into words."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, spec = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def whole(texts: pa.Array) -> pa.Array:
-        spelled = [text.decode(errors="replace") for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
-        return pa.array(encode(spelled), pa.list_(pa.int32()))
+        encodings = tokenizer.encode_batch_fast(spelled(texts), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
-    if not _splits_by_pattern(spec):
+    if not _is_plain_byte_bpe(spec):
         return lambda texts: Ragged.from_arrow(whole(texts))
-    cached, added = WordCache(whole), "|".join(re.escape(token["content"]) for token in spec["added_tokens"])
+    vocabulary = spec["model"]["vocab"]
+    token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def in_runs(words: pa.Array) -> pa.Array:
+        """Words that cannot affect each other go to the library as one text, which saves overhead."""
+        data = bytes_of(pa.array(spelled(words), pa.string()))
+        apart = np.setdiff1d(data.bounds, safe_cuts(Ragged(data.values, data.bounds[[0, -1]]))[1:-1])
+        ids = whole(Ragged(data.values, apart).to_binary()).flatten().to_numpy()
+        return Ragged(ids, np.searchsorted(np.cumsum(token_bytes[ids]), data.bounds, side="right")).to_lists()
+
+    cached, added = WordCache(in_runs), "|".join(re.escape(token["content"]) for token in spec["added_tokens"])
 
     def by_words(texts: pa.Array) -> Ragged:
         ids = cached(texts)
@@ -74,7 +88,7 @@ def write_tokens(
     A null text is only ``end_id``. Null ids come first, and rows of one id go by a hash of their text.
     """
     spark = docs.sparkSession
-    encoder = once_per_worker(spark, read_vocabulary(tokenizer, tokenizer_folder).decode(), _encoder)
+    encoder = once_per_worker(spark, read_vocabulary(tokenizer, tokenizer_folder).decode(), text_encoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0

@@ -5,14 +5,17 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyarrow import orc
 from tokenizers import Tokenizer
 
 from gableworks.llm.jobs import TOKENIZER, write_token_files
-from gableworks.llm.token_files import read_tokens, write_tokens
+from gableworks.llm.token_files import read_tokens, text_encoder, write_tokens
 from gableworks.llm.word_cache import read_vocabulary
-from tests.llm.corpora import bag, odd_texts, prose, table
+from tests.llm.corpora import AWKWARD, bag, odd_texts, prose, table
 
 
 def ids_of(texts, name, end_id):
@@ -21,6 +24,20 @@ def ids_of(texts, name, end_id):
     return [(*encoding.ids, end_id) for encoding in encodings]
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = read_vocabulary(TOKENIZER).decode()
+    return text_encoder(definition), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, max_examples=400)
+@given(texts=st.lists(AWKWARD, max_size=5))
+def test_cached_words_give_the_ids_of_the_whole_text(encoders, texts):
+    cached, library = encoders
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert cached(pa.array(texts, pa.string())).to_lists().to_pylist() == expected
+
+
 def test_the_corpus_comes_back_from_its_files(spark, corpus_dir, documents):
     docs = sorted(documents, key=lambda doc: doc["doc_id"])
     ids = ids_of([doc["text"] for doc in docs], TOKENIZER, 0)
