@@ -34,6 +34,31 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
     return complete and not any([*extras, splitter["add_prefix_space"], spec["normalizer"]])
 
 
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encodings = tokenizer.encode_batch_fast(spelled(texts), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """A function from words to their ids that knows no added tokens.
+
+    Words that cannot affect each other go to the library as one text, which saves its overhead, and
+    the ids are dealt back by the bytes that they spell.
+    """
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer, vocabulary = tokenizer.pre_tokenizer, plain.get_vocab()
+    token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def encode(words: pa.Array) -> pa.Array:
+        data = bytes_of(pa.array(spelled(words), pa.string()))
+        joins = np.isin(data.bounds[1:-1], safe_cuts(Ragged(data.values, data.bounds[[0, -1]]))) & (data.sizes[1:] > 1)
+        runs = Ragged(data.values, data.bounds[np.r_[True, ~joins, True]])
+        ids = _encode(plain, runs.to_binary()).flatten().to_numpy()
+        return Ragged(ids, np.searchsorted(np.cumsum(token_bytes[ids]), data.bounds, side="right")).to_lists()
+
+    return encode
+
+
 def text_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     """A function from texts to their ids. A text that spells an added token is never cut into words."""
     # Spark already runs a task on every core.
@@ -41,29 +66,16 @@ def text_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     tokenizer, spec = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def whole(texts: pa.Array) -> pa.Array:
-        encodings = tokenizer.encode_batch_fast(spelled(texts), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
-
     if not _is_plain_byte_bpe(spec):
-        return lambda texts: Ragged.from_arrow(whole(texts))
-    vocabulary = spec["model"]["vocab"]
-    token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-
-    def in_runs(words: pa.Array) -> pa.Array:
-        """Words that cannot affect each other go to the library as one text, which saves overhead."""
-        data = bytes_of(pa.array(spelled(words), pa.string()))
-        apart = np.setdiff1d(data.bounds, safe_cuts(Ragged(data.values, data.bounds[[0, -1]]))[1:-1])
-        ids = whole(Ragged(data.values, apart).to_binary()).flatten().to_numpy()
-        return Ragged(ids, np.searchsorted(np.cumsum(token_bytes[ids]), data.bounds, side="right")).to_lists()
-
-    cached, added = WordCache(in_runs), "|".join(re.escape(token["content"]) for token in spec["added_tokens"])
+        return lambda texts: Ragged.from_arrow(_encode(tokenizer, texts))
+    cached = WordCache(_word_encoder(tokenizer))
+    added = "|".join(re.escape(token["content"]) for token in spec["added_tokens"])
 
     def by_words(texts: pa.Array) -> Ragged:
         ids = cached(texts)
         if added and (special := pc.match_substring_regex(texts, added).fill_null(False)).true_count:
-            return Ragged.from_arrow(pc.if_else(special, whole(pc.if_else(special, texts, "")), ids.to_lists()))
+            whole = _encode(tokenizer, pc.if_else(special, texts, ""))
+            return Ragged.from_arrow(pc.if_else(special, whole, ids.to_lists()))
         return ids
 
     return by_words
@@ -86,6 +98,8 @@ def write_tokens(
     task's ids start in the whole stream. Texts are shuffled once and ids never.
 
     A null text is only ``end_id``. Null ids come first, and rows of one id go by a hash of their text.
+    A repeated row is written each time, and no text is cut short. Other columns are not written. An empty
+    table gives a folder that reads back as no rows.
     """
     spark = docs.sparkSession
     encoder = once_per_worker(spark, read_vocabulary(tokenizer, tokenizer_folder).decode(), text_encoder)

@@ -7,7 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
 from tokenizers import Tokenizer
@@ -32,6 +32,7 @@ def encoders():
 
 @settings(deadline=None, max_examples=400)
 @given(texts=st.lists(AWKWARD, max_size=5))
+@example(texts=["<|endoftext", "|>", "\xa0", " ", "zq"])
 def test_cached_words_give_the_ids_of_the_whole_text(encoders, texts):
     cached, library = encoders
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
