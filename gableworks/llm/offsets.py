@@ -36,4 +36,5 @@ def with_offset(frame: DataFrame, keys: Sequence[str], order: Sequence[str], wei
     shifts = summarise(summed, ["_key", "_task"], subtotal="sum(_weight)", least="min(offset)").selectExpr(
         "_key", "_task", "sum(subtotal) OVER (PARTITION BY _key ORDER BY _task) - subtotal - least AS _shift"
     )
-    return summed.join(shifts, ["_key", "_task"]).selectExpr(*frame.columns, "offset + _shift AS offset")
+    shifted = summed.join(store(shifts, "shifts"), ["_key", "_task"])
+    return shifted.selectExpr(*frame.columns, "offset + _shift AS offset")

@@ -40,7 +40,8 @@ def _split_nodes(points: DataFrame, extents: Sequence[float], shard_bytes: float
     axes = summarise(points, ["shard"], widths=relative).selectExpr(
         "shard", "int(array_position(widths, array_max(widths))) - 1 AS axis"
     )
-    placed = derive(points.join(axes, "shard"), place="point[axis]")
+    # There is one axis per node, and so at most one per shard.
+    placed = derive(points.join(F.broadcast(axes), "shard"), place="point[axis]")
     ordered = with_offset(placed, [], ["shard", "place", "unit"], "weight")
     ordered = derive(ordered, n_lower="int(n_leaves DIV 2)")
     upper = f"n_lower = 0 OR offset + weight / 2 >= (shard + n_lower) * {shard_bytes}D"
@@ -70,6 +71,7 @@ def assign_shards(
     a group is dealt out by id. Shards then differ from the mean by at most the heaviest point, and
     can be empty only if that outweighs one. Ties are broken by hash, so reruns agree. Slots count from
     0 by ``doc_id``, null first. A repeated row takes a slot each time. No text is shuffled.
+    Only id, text and the dimensions are read. An empty table gives no rows.
     """
     point = F.array(*(_coordinate(docs, dimension) for dimension in dimensions))
     size = f"bigint(coalesce(octet_length(text), 0)) + {ID_BYTES} AS size"
