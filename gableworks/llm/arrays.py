@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from gableworks.kernels.batches import offsets_of
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_WINDOW = 1 << 18
 
 
 class Ragged(NamedTuple):
@@ -73,6 +75,11 @@ def bytes_of(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def windows(length: int, size: int = _WINDOW) -> Iterator[slice]:
+    """At least one range, and as many as cover ``length`` places. They bound the work arrays of a long text."""
+    return (slice(start, min(start + size, length)) for start in range(0, max(length, 1), size))
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> Ragged:
     """For each start, the list of ``count`` numbers that begins there and goes up by ``step``."""
     bounds = np.r_[0, np.cumsum(counts)]
@@ -115,10 +122,13 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, whatever its length."""
-    blocks = ranges(starts, np.maximum((ends - starts + 7) >> 3, 1), step=8)
-    remaining = (np.repeat(ends, blocks.sizes) - blocks.values).astype(np.uint64)
-    content = octets(data)[blocks.values] << (64 - 8 * np.minimum(remaining, 8))
-    return np.add.reduceat(mix(mix(content) + remaining), blocks.bounds[:-1])
+    ahead, hashes = octets(data), np.empty(len(starts), np.uint64)
+    for part in windows(len(starts), _WINDOW // 8):
+        blocks = ranges(starts[part], np.maximum((ends[part] - starts[part] + 7) >> 3, 1), step=8)
+        remaining = (np.repeat(ends[part], blocks.sizes) - blocks.values).astype(np.uint64)
+        content = ahead[blocks.values] << (64 - 8 * np.minimum(remaining, 8))
+        hashes[part] = np.add.reduceat(mix(mix(content) + remaining), blocks.bounds[:-1])
+    return hashes
 
 
 def word_hashes(texts: pa.Array) -> Ragged:

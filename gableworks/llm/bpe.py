@@ -31,6 +31,7 @@ Tokens = tuple[bytes, ...]
 
 _REMEMBERED_BYTES = 32
 _REMEMBERED_WINDOWS = 1 << 17
+_RECENT_HALVES = 256
 
 
 class BytePairs:
@@ -42,6 +43,8 @@ class BytePairs:
         self._spellings = pa.array(map(self._tokens.get, range(max(self._tokens) + 1)), pa.binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._remembered = lru_cache(_REMEMBERED_WINDOWS)(self.merge)
+        # The halves of a long run of one character are alike, and joining them is the costliest case.
+        self._recent = lru_cache(_RECENT_HALVES)(self.reduce)
 
     def merge(self, data: bytes) -> Tokens:
         """Plain BPE: merge the neighbours of lowest rank, the leftmost of equals, while there are any."""
@@ -81,8 +84,8 @@ class BytePairs:
         """The encoding of ``data``, as the join of the encodings of its halves."""
         if len(data) <= self._leaf_bytes:
             return self._window(data)
-        middle = len(data) // 2
-        return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
+        middle, half = len(data) // 2, self.reduce if len(data) <= _REMEMBERED_BYTES else self._recent
+        return self.join(half(data[:middle]), half(data[middle:]))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text. A match of the split pattern that is itself a token is that token."""
@@ -120,7 +123,10 @@ class Codec:
         self._model = once_per_worker(spark, ranks, build)
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text, without special tokens. A null or empty text has none."""
+        """The ids of a whole text of any length, without special tokens. A null or empty text has none.
+
+        Only this column is read, so repeated rows get equal ids and an empty table stays empty.
+        """
         model = self._model
 
         def encode(texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gableworks.llm.arrays import Ragged, bytes_of, mix, octets
+from gableworks.llm.arrays import Ragged, bytes_of, mix, octets, windows
 from gableworks.llm.corpus import DOC, store, unwrap, wrap
 from gableworks.llm.tasks import map_texts
 from gableworks.operators.frames import derive, first_by, summarise
@@ -31,7 +31,8 @@ def cut_chunks(data: Ragged, chunk_bytes: int) -> pa.Array:
     text's last, chunks have between a quarter of that size and four times it.
     """
     shortest, longest = max(chunk_bytes // 4, 8), max(4 * chunk_bytes, 8)
-    marks = np.flatnonzero(mix(octets(data.values)) < np.uint64(((1 << 64) - 1) // chunk_bytes)) + 8
+    ahead, low = octets(data.values), np.uint64(((1 << 64) - 1) // chunk_bytes)
+    marks = np.flatnonzero(np.concatenate([mix(ahead[part]) < low for part in windows(len(ahead))])) + 8
     marks = [*marks.tolist(), len(data.values) + longest]
     cuts, firsts = [0], [0]
     for start, end in pairwise(data.bounds.tolist()):
@@ -81,6 +82,7 @@ def find_copies(
     is of that form. A null text counts as empty. Of equal texts exactly one row is kept, one with the
     largest id, null ranking lowest; a repeated row is a copy like any other. The result is exact
     for any ``hash_bits``: fewer bits only make more chunks collide, and so recipes longer.
+    A text of any length counts whole. Other columns play no part, and an empty table gives no rows.
     """
     recipes = store(_recipes(_chunks(docs, ignore_case, chunk_bytes, hash_bits)), "recipes")
     groups = summarise(recipes, ["recipe"], keeper="max(doc)", group_size="sum(n_rows)").where("group_size > 1")

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gableworks.kernels.batches import nest
-from gableworks.llm.arrays import Ragged, bytes_of, hash_spans, mix, octets
+from gableworks.llm.arrays import Ragged, bytes_of, hash_spans, mix, octets, windows
 from gableworks.llm.tasks import map_texts
 
 # A fingerprint is a sequence of these records, in the order of the text. Positions count UTF-8 bytes.
@@ -31,10 +31,12 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _closed_syncmers(data: Ragged, k: int, s: int) -> Ragged:
-    ranks = mix(octets(data.values) << np.uint64(64 - 8 * s))
-    least = _sliding_minimum(ranks, k - s + 1)
-    starts = np.flatnonzero((least == ranks[: len(least)]) | (least == ranks[k - s :]))
-    starts = starts[starts + k <= len(data.values)]
+    ahead, closed = octets(data.values), np.zeros(max(len(data.values) - k + 1, 0), bool)
+    for part in windows(len(closed)):
+        ranks = mix(ahead[part.start : part.stop + k - s] << np.uint64(64 - 8 * s))
+        least = _sliding_minimum(ranks, k - s + 1)
+        closed[part] = (least == ranks[: len(least)]) | (least == ranks[k - s :])
+    starts = np.flatnonzero(closed)
     found = Ragged(starts, np.searchsorted(starts, data.bounds))
     return found.select(starts + k <= data.bounds[1:][found.owners])
 
@@ -57,6 +59,7 @@ def fingerprint(text: Column | str, k: int = 40, s: int = 6) -> Column:
 
     A null text counts as empty. A text too short to hold a syncmer is its own single anchor, so equal
     texts always match. When s-mers tie for least, it is enough that one of them is at an edge.
+    Only this column is read, row by row: repeated rows get equal fingerprints, and a long text a long one.
     """
     if not 0 < s <= 8 or not s < k <= 64:
         raise ValueError("syncmers need 0 < s <= 8 and s < k <= 64")

@@ -181,6 +181,7 @@ def find_near_copies(
 
     A null text, or one without words, has an empty set and links to nothing. A repeated row is a copy
     like any other. A row without an id links too, but names a component only if no other row can.
+    A text of any length counts whole. Other columns play no part, and an empty table gives no rows.
     """
     least = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < least <= 1 or width < 1:

@@ -7,6 +7,7 @@ that sample which the fit does not see, and it is applied to whole texts without
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gableworks.llm.arrays import Ragged, bytes_of, mix, octets
+from gableworks.llm.arrays import Ragged, bytes_of, mix, octets, windows
 from gableworks.llm.corpus import unwrap, wrap
 from gableworks.llm.tasks import map_texts
 from gableworks.operators.frames import first_by
@@ -29,6 +30,7 @@ _DIMENSIONS = 16
 _DRAWS = 512
 _BATCH = 32
 _LEAST_STEPS = 1500
+_FIXED_POINT = 1 << 16
 _LETTER = r"\p{L}"
 
 
@@ -61,28 +63,44 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def _subwords(texts: pa.Array) -> Ragged:
-    """The buckets of all byte n-grams within the lower-cased words of each text, word ends included."""
+def _subwords(texts: pa.Array) -> Iterator[Ragged]:
+    """The buckets of all byte n-grams within the lower-cased words of each text, word ends included.
+
+    They come a window of the batch at a time, so a long text continues in the next result.
+    """
     data = bytes_of(pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), " ", ""))
     inside = ((data.values >= ord("a")) & (data.values <= ord("z"))) | (data.values >= 0x80)
-    ahead = octets(np.where(inside, data.values, np.uint8(0x20)))[:-1].astype(np.uint32)
-    inside, size = np.r_[inside, False, False], len(ahead)
-    second, third = inside[1 : size + 1], inside[2:]
-    within_word = np.column_stack([inside[:size] | second, second, second & third])
-    # Knuth's multiplicative hash of the first bytes.
-    buckets = [(ahead & (1 << 8 * n) - 1) * np.uint32(2654435761) >> 32 - _BUCKET_BITS for n in _ORDERS]
-    return Ragged(np.column_stack(buckets).ravel(), data.bounds * len(_ORDERS)).select(within_word.ravel())
+    ahead, inside = octets(np.where(inside, data.values, np.uint8(0x20))), np.r_[inside, False, False]
+    for part in windows(len(data.values)):
+        first, second, third = (inside[step:][part] for step in range(3))
+        within_word, grams = np.column_stack([first | second, second, second & third]), ahead[part].astype(np.uint32)
+        # Knuth's multiplicative hash of the first bytes.
+        buckets = [(grams & (1 << 8 * n) - 1) * np.uint32(2654435761) >> 32 - _BUCKET_BITS for n in _ORDERS]
+        bounds = (data.bounds - part.start) * len(_ORDERS)
+        yield Ragged(np.column_stack(buckets).ravel(), bounds).select(within_word.ravel())
 
 
 def _examples(texts: pa.Array) -> pa.Array:
     """A fixed number of subwords drawn from all over each text, whose mean estimates that of all."""
-    subwords = _subwords(texts)
+    buckets, bounds = zip(*_subwords(texts))
+    subwords = Ragged(np.concatenate(buckets), sum(bounds))
     places = mix(np.arange(_DRAWS, dtype=np.uint64)) % subwords.sizes[:, None].astype(np.uint64)
     drawn = subwords.values[subwords.bounds[:-1, None] + places.astype(np.int64)]
     packed = Ragged(drawn.ravel(), np.arange(len(texts) + 1) * _DRAWS).to_binary()
     return pa.StructArray.from_arrays([packed, subwords.sizes], ["drawn", "n_subwords"])
 
 
+def _summed_embeddings(texts: pa.Array, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the sum of its subwords' entries in each of the ``columns``, and the number of subwords."""
+    sums, counts = np.zeros((len(texts), len(columns)), np.int64), np.zeros(len(texts), np.int64)
+    for subwords in _subwords(texts):
+        buckets, present = subwords.values.astype(np.intp), subwords.sizes > 0
+        counts += subwords.sizes
+        for at, column in enumerate(columns):
+            sums[present, at] += np.add.reduceat(column.take(buckets), subwords.bounds[:-1][present])
+    return sums, counts
+
+
 def _sample(docs: DataFrame, max_rows: int, seed: int) -> pa.Table:
     """At most ``max_rows`` distinct labelled texts, as evenly spread over the languages as they allow."""
     labelled = docs.select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("lot")).where("lang IS NOT NULL")
@@ -177,7 +195,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is read, and all of it. A text that is null or has no letter, and any text if the model
     knows no language, is ``und`` with score 0 and rejected. Others get the likeliest language, the first
-    by name in a tie, and are rejected if the score is below the model's threshold.
+    by name in a tie, and are rejected if the score is below the model's threshold. Repeated rows get the
+    same answer. Other columns pass through, unless they have the name of a result. An empty table gives no rows.
     """
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
     calibration, threshold = model.calibration, model.threshold
@@ -185,16 +204,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     table, weights = model.embeddings, model.weights
     if len(model.languages) < _DIMENSIONS:
         table, weights = table @ weights, np.eye(len(model.languages))
-    shared = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(table.T))
+    # Whole numbers add up exactly, so a score does not depend on the batch that its text is in.
+    shared = docs.sparkSession.sparkContext.broadcast(np.rint(table.T * _FIXED_POINT).astype(np.int64, order="C"))
 
     def predict(texts: pa.Array) -> pa.Array:
-        subwords = _subwords(texts)
-        known = (subwords.sizes > 0) & (len(names) > 1)
+        sums, counts = _summed_embeddings(texts, shared.value)
+        known = (counts > 0) & (len(names) > 1)
         best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
         if known.any():
-            buckets, firsts, sizes = subwords.values.astype(np.intp), subwords.bounds[:-1][known], subwords.sizes[known]
-            sums = np.column_stack([np.add.reduceat(column.take(buckets), firsts) for column in shared.value])
-            probabilities = calibration.probabilities(sums / sizes[:, None] @ weights, sizes)
+            means = sums[known] / counts[known, None] / _FIXED_POINT
+            probabilities = calibration.probabilities(means @ weights, counts[known])
             best[known], score[known] = probabilities.argmax(axis=1), probabilities.max(axis=1)
         results = [names.take(best), score, ~known | (score < threshold)]
         return pa.StructArray.from_arrays(results, ["lang_pred", "score", "rejected"])

@@ -40,6 +40,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
     A null or empty text is one empty line; null stays null. Rows with the same id count once, and
     so do all rows without one, which rank lowest. Counts are combined before they are shuffled, and
     adaptive execution splits the join on a very common line. Texts move once, to meet their positions.
+    Other columns pass through, unless they have the name of a result. An empty table gives no rows.
     """
     lines = store(_line_hashes(docs, min_chars), "lines")
     holders = lines.select("hash", "doc.doc_id").distinct()

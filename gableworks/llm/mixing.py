@@ -96,6 +96,8 @@ def plan_mix(
     ``size`` defaults to the word count and ``quality`` to :func:`prose_share`. A null source is a source,
     and a null size is 0. A row without a positive quality is drawn last. Keys are hashes of id,
     text and ``seed``, so reruns agree. Repeated rows count each time and are drawn one after the other.
+    A document of any length is taken whole or not at all. Other columns play no part, and an empty table
+    gives no rows.
     """
     measures = [
         (word_count("text") if size is None else size).cast("bigint").alias("size"),

@@ -118,6 +118,7 @@ def find_repeats(docs: DataFrame, k: int = 50) -> DataFrame:
     passage have the same SHA-256 ``digest``. Equal walks are compacted once, however many there are.
 
     A null text has no words. Rows equal in id and text are one document, and do not repeat each other.
+    A null id is an id like any other, and a text of any length counts whole.
     """
     if k < 2:
         raise ValueError("an edge needs at least two words")
@@ -166,7 +167,8 @@ def remove_repeats(docs: DataFrame, k: int = 50) -> DataFrame:
 
     Adds ``n_words`` before, ``n_removed`` and ``removed``, the maximal spans of words that went. No
     occurrence is spared. A span takes the white space after it along; all else stays as it is, and a
-    null text stays null.
+    null text stays null. Other columns pass through, unless they have the name of a result. An empty
+    table gives no rows.
     """
     spans = summarise(find_repeats(docs, k), ["doc"], spans="collect_list(struct(start, n_words))")
     cut_out = F.arrow_udf(_cut_out, f"text string, n_words bigint, n_removed bigint, removed {_SPANS}")

@@ -1,15 +1,12 @@
 """The sample corpus."""
 
-import os
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
 
 @pytest.fixture(scope="session")
-def corpus_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("tables"))
+def corpus_dir(request, samples):
+    return str(samples / request.config.getoption("tables"))
 
 
 @pytest.fixture(scope="session")
