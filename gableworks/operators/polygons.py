@@ -25,6 +25,8 @@ from gableworks.sources.workspace import materialise
 
 MAX_SIDE_MM = 2_000_000
 JOIN_CELL_MM = 32_000
+# Bands are wide and low. In cells of that shape, a point is tried against few of them.
+BAND_CELL_MM = (16_000, 4_000)
 
 _SPELT_OUT_EDGES = ("edge1", "edge2", "edge3", "edge4")
 _EDGE_FIELDS = ("x", "y", "dx", "dy")
@@ -101,9 +103,9 @@ def around(boxes: DataFrame, margin_mm: int, divisions: int = 8) -> str:
     )
 
 
-def on_grid(boxes: DataFrame, cell_mm: int, margin_mm: int = 0) -> DataFrame:
+def on_grid(boxes: DataFrame, sides_mm: tuple[int, int], margin_mm: int = 0) -> DataFrame:
     """One row per box and join cell ``(gx, gy)`` that the box, grown by a margin, touches."""
-    for axis in "xy":
+    for axis, cell_mm in zip("xy", sides_mm):
         first = cell_of(f"min_{axis}_mm - {margin_mm}", cell_mm)
         last = cell_of(f"max_{axis}_mm + {margin_mm}", cell_mm)
         boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS g{axis}")
@@ -136,7 +138,7 @@ def nearby_boxes(
     square that holds the lower left corner of the overlap, so no step is needed to remove duplicates.
     """
     cell = [*on, "gx", "gy"]
-    sides = on_grid(left, cell_mm, gap_mm), on_grid(right, cell_mm)
+    sides = on_grid(left, (cell_mm, cell_mm), gap_mm), on_grid(right, (cell_mm, cell_mm))
     both = stack(*(side.select(*cell, *XY_BOUNDS) for side in sides))
     crowded = materialise(_crowded_cells(both, cell, cell_mm, gap_mm, crowd), "crowded-cells")
 
@@ -191,7 +193,7 @@ def polygon_index(polygons: DataFrame, carry: Sequence[str], margin_mm: int = 0)
         for field in _EDGE_FIELDS
     }
     more = f"nullif(slice(edges, {len(_SPELT_OUT_EDGES) + 1}, size(edges)), array())"
-    return on_grid(derive(bands, **spelt_out, more_edges=more).drop("edges"), JOIN_CELL_MM)
+    return on_grid(derive(bands, **spelt_out, more_edges=more).drop("edges"), BAND_CELL_MM)
 
 
 def band_contains(x: str, y: str) -> str:
@@ -211,7 +213,7 @@ def _join_boxes(
     points: DataFrame,
     boxes: DataFrame,
     on: Sequence[str] = (),
-    cell_mm: int = JOIN_CELL_MM,
+    sides_mm: tuple[int, int] = BAND_CELL_MM,
     also: str = "true",
     how: str = "inner",
 ) -> DataFrame:
@@ -225,7 +227,7 @@ def _join_boxes(
     if not points.isStreaming:
         boxes = materialise(boxes, "box-index")
     conditions = [
-        f"cell = shiftleft({cell_of('x_mm', cell_mm)}, 32) ^ {cell_of('y_mm', cell_mm)}",
+        f"cell = shiftleft({cell_of('x_mm', sides_mm[0])}, 32) ^ {cell_of('y_mm', sides_mm[1])}",
         *(f"{key} = box_{key}" for key in on),
         _IN_BOX,
         f"({also})",
@@ -257,4 +259,4 @@ def points_in_boxes(
     points: DataFrame, boxes: DataFrame, cell_mm: int = 256_000, on: Sequence[str] = ()
 ) -> DataFrame:
     """Pair points with each large box that holds them."""
-    return _join_boxes(points, on_grid(boxes, cell_mm), on, cell_mm).drop(*XY_BOUNDS)
+    return _join_boxes(points, on_grid(boxes, (cell_mm, cell_mm)), on, (cell_mm, cell_mm)).drop(*XY_BOUNDS)
