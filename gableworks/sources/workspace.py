@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -67,9 +68,13 @@ def temporary_data(spark: SparkSession, keep: bool = False) -> Iterator[str]:
 
 
 def _drop(own_folder: str) -> None:
-    if exists(own_folder):
-        system, path = resolve(own_folder)
-        system.delete_dir(path)
+    """Failing to tidy up, as in a store that only Spark can reach, must not cost a finished result."""
+    try:
+        if exists(own_folder):
+            system, path = resolve(own_folder)
+            system.delete_dir(path)
+    except (OSError, ValueError) as failure:
+        warnings.warn(f"{own_folder} is no longer needed but could not be removed: {failure}", stacklevel=2)
 
 
 def _remember(own_table: str) -> None:
