@@ -10,8 +10,9 @@ from gableworks.sources.workspace import materialise
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 
 # Names a row even where ids are null or used twice. Only rows equal in id and text share a name.
-DOC = "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash) AS doc"
+# The cast gives it the type that it has once stored, so that a join on it can reuse a partitioning.
 DOC_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+DOC = f"CAST(struct(doc_id, xxhash64(text)) AS {DOC_TYPE}) AS doc"
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
