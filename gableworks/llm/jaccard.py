@@ -7,9 +7,12 @@ parts of that product can hold a link, and only those are computed:
 1. Columns with one entry add nothing, and a row with too few others cannot link. Both are dropped.
 2. Rows that are then equal, as those of copies are, collapse into one *pattern*.
 3. Patterns are packed into blocks of bounded size, similar ones together. A *tile* is the product
-   of two blocks. All diagonal tiles are computed; a row goes to another tile only if it shares
-   one of its rarest columns with a row of the other block whose size fits.
+   of two blocks. A row goes to a tile only if it shares one of its rarest columns with a row of the
+   other block whose size fits.
 4. A tile returns a spanning forest of its links, not the pairs, and those forests are joined up.
+
+A first, linear pass of small tiles connects most of each group of near copies, whose rows then need
+not meet each other again. It only saves work: the result is the same without it.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from gableworks.sources.workspace import tidy
 BLOCK_ROWS = 1024
 # A longer row counts as several, which bounds a block's entries as well as its rows.
 _ROW_ENTRIES = 512
+_HANDFULS_PER_BLOCK = 16
 
 
 def _matrix(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
@@ -72,15 +76,29 @@ def _matrix(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
 
 
 def _blocked_patterns(matrix: DataFrame, block_rows: int) -> DataFrame:
-    """One row per pattern, with its ``n_docs``, its ``block`` and the ``n_blocks`` of its family."""
+    """One row per pattern, with its ``n_docs`` and its ``block``.
+
+    Its family fills ``load`` blocks, and has as its ``centre`` the pattern with least of its own.
+    """
     hopeful = matrix.where("pattern IS NOT NULL")
-    patterns = summarise(hopeful, ["pattern", "family"], n_docs="count(*)", n_entries="max(size(columns))")
+    patterns = summarise(
+        hopeful,
+        ["pattern", "family"],
+        n_docs="count(*)",
+        n_entries="max(size(columns))",
+        shared="max(size(columns) / size)",
+        rarest="max(columns[0])",
+    )
     patterns = store(patterns, "patterns")
-    load = f"sum(greatest(n_entries, {_ROW_ENTRIES})) / {_ROW_ENTRIES * block_rows}"
-    families = store(summarise(patterns, ["family"], n_blocks=f"ceil({load})", alone="count(*) = 1"), "families")
+    families = summarise(
+        patterns,
+        ["family"],
+        load=f"sum(greatest(n_entries, {_ROW_ENTRIES})) / {_ROW_ENTRIES * block_rows}",
+        centre="if(count(*) > 1, max(struct(shared, rarest, pattern)).pattern, NULL)",
+    )
     rows = first_by(hopeful.select("pattern", "size", "columns"), ["pattern"], "size")
-    rows = rows.join(patterns.join(families, "family"), "pattern")
-    return derive(rows, block="xxhash64(family, pmod(xxhash64(pattern), n_blocks))")
+    rows = rows.join(patterns.drop("shared", "rarest").join(store(families, "families"), "family"), "pattern")
+    return derive(rows, block="xxhash64(family, pmod(xxhash64(pattern), ceil(load)))")
 
 
 def _multiply(placed: DataFrame, least: Fraction) -> DataFrame:
@@ -127,9 +145,7 @@ def _meetings(patterns: DataFrame, least: Fraction) -> DataFrame:
         "shingle",
         f"bigint(n_entries - position) * {top + bottom} DIV {top} - size AS reach",
     )
-    spans = summarise(
-        entries, ["shingle"], largest="max(group)", open="min(block) != max(block) AND min(group) != max(group)"
-    )
+    spans = summarise(entries, ["shingle"], largest="max(group)", open="min(group) != max(group)")
     entries = entries.join(store(spans.where("open"), "spans"), "shingle")
     entries = entries.selectExpr("pattern", "block", "size", "reach", "shingle", "group = largest AS settled")
     entries = store(entries, "entries")
@@ -139,27 +155,35 @@ def _meetings(patterns: DataFrame, least: Fraction) -> DataFrame:
         entries.where("NOT settled").join(cells, "shingle"),
         entries.where("settled").join(cells.where("NOT other_settled"), "shingle"),
     )
-    fitting = met.where("block != other AND size <= other_reach AND other_size <= reach")
+    fitting = met.where("size <= other_reach AND other_size <= reach")
     return fitting.select("pattern", "other").distinct()
 
 
+def _easy_links(patterns: DataFrame, least: Fraction) -> DataFrame:
+    """Links within small random handfuls of each family.
+
+    A large family is dealt out twice, which connects near copies of each other, and its centre joins
+    every handful, which connects variants that are near only to their original.
+    """
+    rows = derive(patterns.where("centre IS NOT NULL"), n_handfuls=f"ceil(load * {_HANDFULS_PER_BLOCK})")
+    deals = ", ".join(f"xxhash64(family, {deal}, pmod(xxhash64(pattern, {deal}), n_handfuls))" for deal in (1, 2))
+    dealt = derive(rows.where("n_handfuls > 1 AND pattern != centre"), block=f"explode(array({deals}))")
+    centres = rows.where("n_handfuls > 1 AND pattern = centre").drop("block")
+    guests = store(dealt.select("family", "block").distinct(), "handfuls").join(centres, "family")
+    return _multiply(derive(stack(rows.where("n_handfuls = 1"), dealt, guests), other="block"), least)
+
+
 def _links(patterns: DataFrame, least: Fraction, count_links: bool) -> DataFrame:
-    """The results of the diagonal tiles and of the other tiles that can add to them."""
-    diagonal = derive(patterns.where("NOT alone"), other="block")
-    if count_links:
-        inner = store(_multiply(diagonal, least), "links")
-        grouped = derive(patterns, group="pattern")
-    else:
-        # Dealing a large family out a second way connects its blocks with a linear number of tiles.
-        redealt = "xxhash64(family, -1 - pmod(xxhash64(pattern, family), n_blocks))"
-        crosswise = derive(patterns.where("n_blocks > 1"), block=redealt, other=redealt)
-        inner = store(_multiply(stack(diagonal, crosswise), least), "links")
-        labels = store(connected_components(inner).toDF("pattern", "component"), "labels")
+    """The results of all tiles that can hold a link, or with ``count_links`` off, a link that is still needed."""
+    found, grouped = [], derive(patterns, group="pattern")
+    if not count_links:
+        found.append(store(_easy_links(patterns, least), "links"))
+        labels = store(connected_components(found[0]).toDF("pattern", "component"), "labels")
         groups = labels.join(store(summarise(labels, ["component"], n_rows="count(*)"), "groups"), "component")
         group = "struct(coalesce(n_rows, 1) AS n_rows, coalesce(component, pattern) AS component)"
         grouped = derive(patterns.join(groups, "pattern", "left"), group=group)
     meetings = store(_meetings(grouped, least), "meetings")
-    return stack(inner, store(_multiply(patterns.join(meetings, "pattern"), least), "links"))
+    return stack(*found, store(_multiply(patterns.join(meetings, "pattern"), least), "links"))
 
 
 @tidy
@@ -177,7 +201,7 @@ def find_near_copies(
     named by its smallest id. Shingles are compared by hash; there is no sampling and no cap.
 
     ``count_links`` adds ``n_links``, the number of rows that each links to. That takes every tile of a
-    group of near copies, whereas components alone take about two per block.
+    group of near copies, whereas components alone take a number in proportion to its size.
 
     A null text, or one without words, has an empty set and links to nothing. A repeated row is a copy
     like any other. A row without an id links too, but names a component only if no other row can.
