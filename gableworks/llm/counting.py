@@ -3,8 +3,11 @@
 A row per n-gram would shuffle several times the corpus. Instead, the document by n-gram matrix is
 cut into *blocks* of documents and *buckets* of hashes, both of bounded size and so more numerous in a
 larger corpus. A block sends each bucket its distinct hashes with their counts as packed arrays, the
-bucket adds them up, and answers only with those that occur more than once. However frequent an
-n-gram is, it travels once per block.
+bucket adds them up, and answers only with those that occur more than once.
+
+Nobody writes to more than ``FAN_OUT`` receivers. Further buckets are reached through *relays*, each of
+which adds up one range of buckets for some of the senders. So the packed arrays stay long in a corpus
+of any size, and an n-gram that every block holds still reaches its bucket in a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -15,16 +18,19 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from gableworks.llm.arrays import Ragged, bytes_of
 from gableworks.llm.corpus import DOC
-from gableworks.operators.frames import task_count
+from gableworks.operators.frames import derive, task_count
 
 BLOCK_BYTES = 2 << 20
+# With blocks of that size, one hop serves 32 GiB of text and two serve 128 TiB.
+FAN_OUT = 4096
 
 _BLOCK = pa.schema({"doc": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}), "text": pa.string()})
-_TALLIES = "block bigint, bucket bigint, keys binary, counts binary"
+_TALLIES = "sender bigint, bucket bigint, keys binary, counts binary"
+_NARROW, _WIDE = np.dtype("<u4"), np.dtype("<u8")
 
 
 def _slots(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -32,23 +38,68 @@ def _slots(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(n_buckets) >> 32 << 32) | (hashes & 0xFFFFFFFF)
 
 
-def _unpack(tallies: pa.Table, name: str) -> Ragged:
+def _unpack(tallies: pa.Table, name: str, kind: np.dtype = _NARROW) -> Ragged:
     data = bytes_of(tallies[name].combine_chunks())
-    return Ragged(data.values.view("<u4"), data.bounds // 4)
+    return Ragged(data.values.view(kind), data.bounds // kind.itemsize)
 
 
-def _pack(blocks: np.ndarray, buckets: np.ndarray, keys: Ragged, counts: np.ndarray) -> pa.Table:
-    packed = Ragged(np.minimum(counts, 0xFFFFFFFF).astype("<u4"), keys.bounds).to_binary()
-    tallies = pa.table({"block": blocks, "bucket": buckets, "keys": keys.to_binary(), "counts": packed})
+def _pack(senders: np.ndarray, buckets: np.ndarray, keys: Ragged, counts: np.ndarray) -> pa.Table:
+    packed = Ragged(np.minimum(counts, 0xFFFFFFFF).astype(_NARROW), keys.bounds).to_binary()
+    tallies = pa.table({"sender": senders, "bucket": buckets, "keys": keys.to_binary(), "counts": packed})
     return tallies.filter(keys.sizes > 0)
 
 
+def _address(sender: int, slots: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Ascending slots as a tally for every ``span`` buckets. For a single bucket, the keys are enough."""
+    buckets = (slots >> 32).astype(np.int64) // span
+    firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    keys = Ragged(slots.astype(_WIDE if span > 1 else _NARROW), np.r_[firsts, len(slots)])
+    return _pack(np.full(len(firsts), sender), buckets[firsts], keys, counts)
+
+
+def _reply(tallies: pa.Table, keys: Ragged, totals: np.ndarray) -> pa.Table:
+    repeated = totals > 1
+    return _pack(tallies["sender"], tallies["bucket"], keys.select(repeated), totals[repeated])
+
+
+def _look_up(slots: np.ndarray, replies: pa.Table, span: int) -> np.ndarray:
+    """The total of each slot, which is 1 unless the replies to :func:`_address` list it."""
+    if span > 1:
+        repeated = _unpack(replies, "keys", _WIDE).values
+    else:
+        keys = _unpack(replies, "keys")
+        repeated = np.repeat(replies["bucket"].to_numpy().astype(np.uint64) << 32, keys.sizes) | keys.values
+    found = pc.index_in(slots, pa.array(repeated)).fill_null(len(repeated))
+    return np.append(_unpack(replies, "counts").values, 1)[found.to_numpy()]
+
+
 def _add_up(tallies: pa.Table) -> pa.Table:
     keys = _unpack(tallies, "keys")
     codes = pa.array(keys.values).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, _unpack(tallies, "counts").values)[codes]
-    repeated = totals > 1
-    return _pack(tallies["block"], tallies["bucket"], keys.select(repeated), totals[repeated])
+    return _reply(tallies, keys, np.bincount(codes, _unpack(tallies, "counts").values)[codes])
+
+
+def _replies(tallies: DataFrame, span: int, fan_out: int) -> DataFrame:
+    """For each tally of ``span`` buckets, its keys that occur more than once in all, with their totals."""
+    if span == 1:
+        return tallies.groupBy("bucket").applyInArrow(_add_up, _TALLIES)
+    finer = span // fan_out
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        slots, codes = np.unique(_unpack(received, "keys", _WIDE).values, return_inverse=True)
+        counts = np.bincount(codes, _unpack(received, "counts").values)
+        return _address(received["relay"][0].as_py(), slots, counts, finer)
+
+    def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        keys = _unpack(received, "keys", _WIDE)
+        return _reply(received, keys, _look_up(keys.values, replies, finer))
+
+    def relays() -> GroupedData:
+        return derive(tallies, relay=f"sender DIV {fan_out}", range="bucket").groupBy("relay", "range")
+
+    replies = _replies(relays().applyInArrow(pass_on, _TALLIES), finer, fan_out)
+    by_relay = derive(replies, range=f"bucket DIV {fan_out}").groupBy("sender", "range")
+    return relays().cogroup(by_relay).applyInArrow(pass_back, _TALLIES)
 
 
 def with_corpus_counts(
@@ -57,35 +108,35 @@ def with_corpus_counts(
     use: Callable[[pa.RecordBatch, Ragged, np.ndarray], pa.Table],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The rows that ``use(block, grams, counts)`` makes of every block of ``doc`` and ``text``.
 
     ``grams`` is ``grams_of(block["text"])``, and ``counts`` says how often each occurs in all
     documents. Equal grams get equal counts, and a count is never too low. A few in ten thousand are
-    too high, at any size of corpus, because two grams of a bucket have the same key.
+    too high, at any size of corpus, because two grams of a bucket have the same key. ``fan_out``
+    decides only by which way the counts travel.
     """
     spark = docs.sparkSession
     n_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0) + 16 * count(*)").first()[0]
     n_blocks = max(math.ceil(n_bytes / block_bytes), 4 * task_count(spark))
     n_buckets = max(math.ceil(n_bytes / block_bytes / 4), 4 * spark.sparkContext.defaultParallelism)
+    n_hops = math.ceil(math.log(n_buckets, fan_out))
+    per_hop = math.ceil(n_buckets ** (1 / n_hops))
+    span = per_hop ** (n_hops - 1)
 
     def tally(block: pa.Table) -> pa.Table:
         hashes = grams_of(block["text"].combine_chunks()).values
         slots, counts = np.unique(_slots(hashes, n_buckets), return_counts=True)
-        buckets = (slots >> 32).astype(np.int64)
-        firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        keys = Ragged(slots.astype("<u4"), np.r_[firsts, len(slots)])
-        return _pack(np.full(len(firsts), block["block"][0].as_py()), buckets[firsts], keys, counts)
+        return _address(block["block"][0].as_py(), slots, counts, span)
 
-    def answer(block: pa.Table, totals: pa.Table) -> pa.Table:
+    def answer(block: pa.Table, replies: pa.Table) -> pa.Table:
         rows = block.select(_BLOCK.names).cast(_BLOCK).combine_chunks().to_batches()[0]
-        grams, keys = grams_of(rows["text"]), _unpack(totals, "keys")
-        repeated = np.repeat(totals["bucket"].to_numpy().astype(np.uint64) << 32, keys.sizes) | keys.values
-        found = pc.index_in(_slots(grams.values, n_buckets), pa.array(repeated)).fill_null(len(repeated))
-        return use(rows, grams, np.append(_unpack(totals, "counts").values, 1)[found.to_numpy()])
+        grams = grams_of(rows["text"])
+        return use(rows, grams, _look_up(_slots(grams.values, n_buckets), replies, span))
 
-    def blocks():
+    def blocks() -> GroupedData:
         return docs.selectExpr(DOC, "text", f"pmod(xxhash64(doc_id, text), {n_blocks}) AS block").groupBy("block")
 
-    totals = blocks().applyInArrow(tally, _TALLIES).groupBy("bucket").applyInArrow(_add_up, _TALLIES)
-    return blocks().cogroup(totals.groupBy("block")).applyInArrow(answer, schema)
+    replies = _replies(blocks().applyInArrow(tally, _TALLIES), span, per_hop)
+    return blocks().cogroup(replies.groupBy("sender")).applyInArrow(answer, schema)
