@@ -24,8 +24,8 @@ from gableworks.functions.planar import (
     squared_length,
 )
 from gableworks.operators.components import cell_clusters, collapse_copies, with_component
-from gableworks.operators.frames import derive, derive_once, first_by, spread, summarise
-from gableworks.operators.polygons import nearby_boxes, points_outside, polygon_index
+from gableworks.operators.frames import derive, derive_once, first_by, spread, stack, summarise
+from gableworks.operators.polygons import JOIN_CELL_MM, nearby_boxes, points_outside, polygon_index
 from gableworks.operators.surveys import is_configured
 from gableworks.settings import Survey
 from gableworks.sources.workspace import materialise
@@ -33,15 +33,18 @@ from gableworks.sources.workspace import materialise
 TOUCH_MM = 50
 
 
-def _touching(buildings: DataFrame, gap_mm: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of buildings whose regions are at most ``gap_mm`` apart."""
+def _outlines(buildings: DataFrame) -> DataFrame:
     outlines = derive_once(
         buildings,
         edges=polygon_edges("rings"),
         rising=rising_edges("rings"),
         starts="transform(rings, ring -> ring[0])",
     )
-    outlines = materialise(outlines.select("bid", "edges", "rising", "starts", *XY_BOUNDS), "outlines")
+    return materialise(outlines.select("bid", "edges", "rising", "starts", *XY_BOUNDS), "outlines")
+
+
+def _touching(candidates: DataFrame, gap_mm: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of outlines whose regions are at most ``gap_mm`` apart."""
     edges_meet = f"""{near_edge("e", "f.x", "f.y", gap_mm)} OR {near_edge("f", "e.x", "e.y", gap_mm)}
         OR {edges_cross("e", "f")}"""
     outlines_meet = f"array_contains({over_near_edges('a.edges', 'b.edges', gap_mm, edges_meet)}, true)"
@@ -50,8 +53,7 @@ def _touching(buildings: DataFrame, gap_mm: int) -> DataFrame:
         f"exists({inner}.starts, p -> {contains(f'{outer}.rising', 'p.x', 'p.y')})"
         for inner, outer in ("ab", "ba")
     )
-    candidates = spread(nearby_boxes(outlines, outlines, gap_mm).where("a.bid < b.bid"))
-    return derive_once(candidates, meet=f"{outlines_meet} OR {one_within_other}").where("meet")
+    return derive_once(spread(candidates), meet=f"{outlines_meet} OR {one_within_other}").where("meet")
 
 
 def neighbouring_footprints(buildings: DataFrame, gap_mm: int = TOUCH_MM) -> DataFrame:
@@ -65,8 +67,9 @@ def neighbouring_footprints(buildings: DataFrame, gap_mm: int = TOUCH_MM) -> Dat
     in_a, in_b, in_one = (
         cell_count(edges, rows) for edges in ("a.rising", "b.rising", "concat(a.rising, b.rising)")
     )
+    outlines = _outlines(buildings)
     pairs = derive_once(
-        _touching(buildings, gap_mm),
+        _touching(nearby_boxes(outlines, outlines, gap_mm).where("a.bid < b.bid"), gap_mm),
         shared_length=f"{total(lengths)} / 1000",
         n_shared_cells=f"({in_a} + {in_b} - {in_one}) DIV 2",
     )
@@ -79,11 +82,44 @@ def neighbouring_footprints(buildings: DataFrame, gap_mm: int = TOUCH_MM) -> Dat
     )
 
 
+def _with_pile(outlines: DataFrame) -> DataFrame:
+    """Add ``pile``, which names outlines that are known to overlap because they hold a common point.
+
+    Each outline tries at most 25 points, of a lattice whose steps are powers of two, so that outlines of
+    similar size try the same ones. A point links its holders to the first of them, and not to each other.
+    """
+    points = outlines
+    for axis in "xy":
+        low, high = f"min_{axis}_mm", f"max_{axis}_mm"
+        step = f"shiftleft(1L, int(log2(greatest({high} - {low}, 2))) - 1)"
+        points = points.selectExpr("*", f"explode(sequence(ceil({low} / {step}) * {step}, {high}, {step})) AS {axis}")
+    held = materialise(points.where(contains("rising", "x", "y")).selectExpr("bid AS a", "x", "y"), "held-points")
+    shared = summarise(held, ["x", "y"], b="min(a)", n_holders="count(*)").where("n_holders > 1")
+    piled = with_component(outlines, "bid", held.join(shared, ["x", "y"]))
+    return materialise(piled.withColumnRenamed("component", "pile"), "piles")
+
+
+def _pairs_between_piles(piled: DataFrame, gap_mm: int) -> DataFrame:
+    """Nearby outlines ``a``, ``b`` of different piles. An outline first finds the piles, then their members."""
+    cell = {f"g{axis}": cell_of(f"min_{axis}_mm", JOIN_CELL_MM) for axis in "xy"}
+    envelopes = summarise(derive(piled, **cell), ["pile", *cell], **merged_bounds(XY_BOUNDS)).drop(*cell)
+    near = nearby_boxes(piled.select("bid", "pile", *XY_BOUNDS), envelopes, gap_mm).where("a.pile < b.pile")
+    visitors = materialise(piled.drop("pile").join(near.select("a.bid", "b.pile").distinct(), "bid"), "visitors")
+    return nearby_boxes(visitors, piled, gap_mm, on=["pile"])
+
+
 def group_into_blocks(buildings: DataFrame, gap_mm: int = TOUCH_MM) -> DataFrame:
-    """Each building with the block of buildings it is attached to through any chain."""
-    outlines, copies = collapse_copies(buildings.select("bid", "rings", *XY_BOUNDS), "bid", ["rings"])
-    links = _touching(outlines, gap_mm).selectExpr("a.bid AS a", "b.bid AS b")
-    links = links.unionByName(copies.select("a", "b")).hint("rebalance", "a")
+    """Each building with the block of buildings it is attached to through any chain.
+
+    Only connections matter, so neither copies nor the outlines of one pile are paired with each other.
+    """
+    distinct, copies = collapse_copies(buildings.select("bid", "rings", *XY_BOUNDS), "bid", ["rings"])
+    piled = _with_pile(_outlines(distinct))
+    links = stack(
+        copies.select("a", "b"),
+        piled.where("bid != pile").selectExpr("bid AS a", "pile AS b"),
+        _touching(_pairs_between_piles(piled, gap_mm), gap_mm).selectExpr("a.bid AS a", "pile AS b").distinct(),
+    ).hint("rebalance", "a")
     members = with_component(buildings.select("bid", "area", "tile_x", "tile_y"), "bid", links)
     blocks = summarise(
         members,

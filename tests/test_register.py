@@ -5,11 +5,15 @@ import math
 import numpy as np
 import pytest
 
+from gableworks.functions.basics import vertex_bounds
+from gableworks.operators import neighbours
+from gableworks.operators.frames import derive
 from gableworks.plans import register
 from gableworks.settings import FootprintColumns
 from gableworks.sources.editions import load_table
 from tests.compare import assert_same, grouped
 from tests.naive import geometry as g
+from tests.shapes import box
 
 
 def test_every_row_gets_its_verdict(spark, data_dir, town, tmp_path):
@@ -90,3 +94,25 @@ def test_unregistered_buildings(spark, data_dir, town):
             if len(group) >= 5:
                 expected.append((source, *min(group), len(group), len(held), *g.bounds(held)))
     assert_same(register.unregistered_buildings(spark, data_dir), expected, key=3)
+
+
+def test_a_pile_of_outlines_is_one_block_without_being_paired(spark, monkeypatch):
+    pile = {f"pile {at:04}": box(at, -at, 12_000 + at, 9000 + at % 7) for at in range(3000)}
+    others = {
+        "attached": box(15_040, 0, 20_000, 5000),
+        "detached": box(-5000, 0, -51, 5000),
+        "sliver": [(7000, 7001), (7001, 7001), (7902, 7903)],
+    }
+    shapes = [(bid, [ring]) for bid, ring in (pile | others).items()]
+    buildings = spark.createDataFrame(shapes, "bid string, rings array<array<struct<x: long, y: long>>>")
+    buildings = derive(buildings, area="1D", tile_x="0", tile_y="0", **vertex_bounds("rings[0]", "xy"))
+    touching, n_pairs = neighbours._touching, []
+
+    def counted(candidates, gap_mm):
+        n_pairs.append(candidates.count())
+        return touching(candidates, gap_mm)
+
+    monkeypatch.setattr(neighbours, "_touching", counted)
+    blocks = dict(neighbours.group_into_blocks(buildings).select("bid", "block_id").collect())
+    assert blocks == dict.fromkeys(pile | others, "attached") | {"detached": "detached"}
+    assert sum(n_pairs) < 2 * len(pile)
