@@ -97,7 +97,10 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write the rows of ``docs`` as Parquet, in slot order, to ``shard=N`` under a new ``folder``."""
-    shards = assignment.select("doc", "shard").distinct()
-    rows = unwrap(wrap(docs).join(shards, "doc"), shard=F.col("shard"))
-    rows.repartition("shard").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(folder)
+    """Write the rows of ``docs`` as Parquet, in slot order, to ``shard=N`` under a new ``folder``.
+
+    Tasks take ranges of slots, so a large shard is many files, whose names sort in that order.
+    """
+    rows = wrap(docs).join(assignment.select("doc", "shard").distinct(), "doc")
+    ordered = rows.repartitionByRange("shard", "doc").sortWithinPartitions("shard", "doc")
+    unwrap(ordered, shard=F.col("shard")).write.partitionBy("shard").parquet(folder)

@@ -3,6 +3,8 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
 from gableworks.llm.jobs import shard_documents
 from gableworks.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import bag, odd_texts, prose, table
@@ -57,5 +59,18 @@ def test_odd_rows_are_assigned_and_written(spark, tmp_path):
     assert bag(written, "doc_id", "shard") == bag(assignment, "doc_id", "shard")
 
 
+def test_a_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = table(session, [(n % 50, prose(n, 10)) for n in range(200)])
+    assignment = assign_shards(docs, ["text"], n_shards=2)
+    write_shards(docs, assignment, str(tmp_path / "shards"))
+    for shard in range(2):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        written = [zlib.crc32(text.encode()) for file in files for text in pq.read_table(file)["text"].to_pylist()]
+        slots = assignment.where(f"shard = {shard}").orderBy("slot").collect()
+        assert len(files) > 1 and written == [row.text_crc32 for row in slots]
+
+
 def test_an_empty_table(spark):
     assert assign_shards(table(spark, []), ["lang"], n_shards=2).collect() == []
