@@ -6,6 +6,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -59,13 +60,14 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
     return encode
 
 
-def text_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
+def text_encoder(definition: str, specials_as_text: bool = False) -> Callable[[pa.Array], Ragged]:
     """A function from texts to their ids. A text that spells an added token is never cut into words."""
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, spec = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = specials_as_text
     if not _is_plain_byte_bpe(spec):
         return lambda texts: Ragged.from_arrow(_encode(tokenizer, texts))
     cached = WordCache(_word_encoder(tokenizer))
@@ -89,6 +91,7 @@ def write_tokens(
     tokenizer_folder: str | None = None,
     stripe_bytes: int = 16 << 20,
     index_rows: int = 1000,
+    specials_as_text: bool = False,
 ) -> None:
     """Encode every text with a ``tokenizers`` file, append ``end_id`` and write a new ``folder``.
 
@@ -97,12 +100,16 @@ def write_tokens(
     range of document ids and a Bloom filter of them. ``parts/``, written last, says where each
     task's ids start in the whole stream. Texts are shuffled once and ids never.
 
+    A text that spells a special token gets that token's id, as is the library's default. With
+    ``specials_as_text`` it is encoded like any other, so that no text can forge the end of a document.
+
     A null text is only ``end_id``. Null ids come first, and rows of one id go by a hash of their text.
     A repeated row is written each time, and no text is cut short. Other columns are not written. An empty
     table gives a folder that reads back as no rows.
     """
     spark = docs.sparkSession
-    encoder = once_per_worker(spark, read_vocabulary(tokenizer, tokenizer_folder).decode(), text_encoder)
+    definition = read_vocabulary(tokenizer, tokenizer_folder).decode()
+    encoder = once_per_worker(spark, definition, partial(text_encoder, specials_as_text=specials_as_text))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0

@@ -91,6 +91,14 @@ def test_stripes_are_indexed_read_in_parallel_and_pruned(spark, tmp_path, capsys
     assert [tuple(row.ids) for row in lookup.collect()] == ids_of([prose(2121, 40)], TOKENIZER, 0)
 
 
+def test_a_text_can_be_kept_from_forging_the_end_of_a_document(spark, tmp_path):
+    text, end_id = "not<|endoftext|> yet", 50256
+    write_tokens(table(spark, [(1, text)]), str(tmp_path), TOKENIZER, end_id, specials_as_text=True)
+    *ids, last = read_tokens(spark, str(tmp_path)).first().ids
+    assert last == end_id and end_id not in ids
+    assert Tokenizer.from_buffer(read_vocabulary(TOKENIZER)).decode(ids) == text
+
+
 def test_an_empty_table(spark, tmp_path):
     write_tokens(table(spark, []), str(tmp_path), TOKENIZER, end_id=0)
     assert read_tokens(spark, str(tmp_path)).collect() == []
