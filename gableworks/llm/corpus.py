@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gableworks.operators.frames import deal_out, derive, stack
 from gableworks.sources.workspace import materialise
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
@@ -42,6 +43,17 @@ def store(frame: DataFrame, name: str) -> DataFrame:
         conf.set(_FREE_SHUFFLES, previous)
 
 
+def repeat_rows(frame: DataFrame, count: str, run_rows: int = 4096) -> DataFrame:
+    """Each row, named by its ``doc``, as often as the column ``count`` says, numbered from 0 by ``repeat``.
+
+    A row that is due more than ``run_rows`` times is dealt out in runs, so no task makes all its repeats.
+    """
+    few = derive(frame.where(f"{count} BETWEEN 1 AND {run_rows}"), _first="0L")
+    many = derive(frame.where(f"{count} > {run_rows}"), _first=f"explode(sequence(0L, {count} - 1, {run_rows}L))")
+    runs = stack(few, deal_out(many, "doc", "_first"))
+    return derive(runs, repeat=f"explode(sequence(_first, least(_first + {run_rows}, {count}) - 1))").drop("_first")
+
+
 def wrap(docs: DataFrame, *keys: str) -> DataFrame:
     """Each row as one struct ``row`` beside its name ``doc``, so that no column can clash in a join."""
     return docs.selectExpr("struct(*) AS row", DOC, *keys)

@@ -21,14 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from gableworks.llm.arrays import Ragged, bytes_of
-from gableworks.llm.corpus import DOC
-from gableworks.operators.frames import derive, task_count
+from gableworks.llm.corpus import DOC, store
+from gableworks.operators.frames import derive, first_by, stack, summarise, task_count
 
 BLOCK_BYTES = 2 << 20
 # With blocks of that size, one hop serves 32 GiB of text and two serve 128 TiB.
 FAN_OUT = 4096
 
-_BLOCK = pa.schema({"doc": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}), "text": pa.string()})
+_DOC = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
+_BLOCK = pa.schema({"doc": _DOC, "text": pa.string(), "n_rows": pa.int64()})
 _TALLIES = "sender bigint, bucket bigint, keys binary, counts binary"
 _NARROW, _WIDE = np.dtype("<u4"), np.dtype("<u8")
 
@@ -102,6 +103,19 @@ def _replies(tallies: DataFrame, span: int, fan_out: int) -> DataFrame:
     return relays().cogroup(by_relay).applyInArrow(pass_back, _TALLIES)
 
 
+def _blocks(rows: DataFrame, piles: DataFrame, n_blocks: int) -> GroupedData:
+    """Each ``doc`` once, with its ``text`` and the ``n_rows`` that it stands for, grouped by ``block``.
+
+    No hash can spread equal rows, so ``piles``, those that would overfill a block, collapse before they move.
+    """
+    single = derive(rows.join(piles, "doc", "left_anti"), n_rows="1L")
+    placed = derive(
+        stack(single, first_by(rows.join(piles, "doc"), ["doc"], "doc")), block=f"pmod(xxhash64(doc), {n_blocks})"
+    )
+    distinct = summarise(placed.repartition("block"), ["block", "doc"], text="any_value(text)", n_rows="sum(n_rows)")
+    return distinct.groupBy("block")
+
+
 def with_corpus_counts(
     docs: DataFrame,
     grams_of: Callable[[pa.Array], Ragged],
@@ -110,15 +124,20 @@ def with_corpus_counts(
     block_bytes: int = BLOCK_BYTES,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
-    """The rows that ``use(block, grams, counts)`` makes of every block of ``doc`` and ``text``.
+    """The rows that ``use(block, grams, counts)`` makes of every block of ``doc``, ``text`` and ``n_rows``.
 
+    Rows equal in id and text come as one, and ``n_rows`` says how many they are.
     ``grams`` is ``grams_of(block["text"])``, and ``counts`` says how often each occurs in all
-    documents. Equal grams get equal counts, and a count is never too low. A few in ten thousand are
+    rows of ``docs``. Equal grams get equal counts, and a count is never too low. A few in ten thousand are
     too high, at any size of corpus, because two grams of a bucket have the same key. ``fan_out``
     decides only by which way the counts travel.
     """
     spark = docs.sparkSession
-    n_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0) + 16 * count(*)").first()[0]
+    named = docs.selectExpr(DOC, "text")
+    sizes = derive(named, n_bytes="coalesce(octet_length(text), 0) + 16L")
+    sizes = store(summarise(sizes, ["doc", "n_bytes"], n_rows="count(*)"), "sizes")
+    piles = store(sizes.where(f"(n_rows - 1) * n_bytes > {block_bytes}").select("doc", "n_rows"), "piles")
+    n_bytes = sizes.selectExpr("coalesce(sum(n_bytes), 0)").first()[0]
     n_blocks = max(math.ceil(n_bytes / block_bytes), 4 * task_count(spark))
     n_buckets = max(math.ceil(n_bytes / block_bytes / 4), 4 * spark.sparkContext.defaultParallelism)
     n_hops = math.ceil(math.log(n_buckets, fan_out))
@@ -126,8 +145,11 @@ def with_corpus_counts(
     span = per_hop ** (n_hops - 1)
 
     def tally(block: pa.Table) -> pa.Table:
-        hashes = grams_of(block["text"].combine_chunks()).values
-        slots, counts = np.unique(_slots(hashes, n_buckets), return_counts=True)
+        grams = grams_of(block["text"].combine_chunks())
+        places, repeats = _slots(grams.values, n_buckets), block["n_rows"].to_numpy() - 1
+        slots, counts = np.unique(places, return_counts=True)
+        again = places[np.repeat(repeats > 0, grams.sizes)]
+        np.add.at(counts, np.searchsorted(slots, again), np.repeat(repeats, grams.sizes * (repeats > 0)))
         return _address(block["block"][0].as_py(), slots, counts, span)
 
     def answer(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -135,8 +157,5 @@ def with_corpus_counts(
         grams = grams_of(rows["text"])
         return use(rows, grams, _look_up(_slots(grams.values, n_buckets), replies, span))
 
-    def blocks() -> GroupedData:
-        return docs.selectExpr(DOC, "text", f"pmod(xxhash64(doc_id, text), {n_blocks}) AS block").groupBy("block")
-
-    replies = _replies(blocks().applyInArrow(tally, _TALLIES), span, per_hop)
-    return blocks().cogroup(replies.groupBy("sender")).applyInArrow(answer, schema)
+    replies = _replies(_blocks(named, piles, n_blocks).applyInArrow(tally, _TALLIES), span, per_hop)
+    return _blocks(named, piles, n_blocks).cogroup(replies.groupBy("sender")).applyInArrow(answer, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gableworks.llm.arrays import Ragged, bytes_of, mix, octets, windows
-from gableworks.llm.corpus import DOC, store, unwrap, wrap
+from gableworks.llm.corpus import DOC, repeat_rows, store, unwrap, wrap
 from gableworks.llm.tasks import map_texts
 from gableworks.operators.frames import derive, first_by, summarise
 from gableworks.sources.workspace import tidy
@@ -88,12 +88,12 @@ def find_copies(
     groups = summarise(recipes, ["recipe"], keeper="max(doc)", group_size="sum(n_rows)").where("group_size > 1")
     rows = recipes.join(store(groups, "groups"), "recipe", "left")
     rows = derive(rows, keeper="coalesce(keeper, doc)", group_size="coalesce(group_size, 1)")
-    return rows.selectExpr("*", "explode(sequence(1, n_rows)) AS repeat").selectExpr(
+    return repeat_rows(rows, "n_rows").selectExpr(
         "doc",
         "doc.doc_id",
         "keeper.doc_id AS keep_id",
         "group_size",
-        "doc = keeper AND repeat = 1 AS kept",
+        "doc = keeper AND repeat = 0 AS kept",
         "lower(hex(digest)) AS text_sha256",
     )
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 
 from gableworks.kernels.grids import least_connected
 from gableworks.llm.arrays import Ragged, gram_hashes, mix, word_hashes
-from gableworks.llm.corpus import DOC_TYPE, store, unwrap, wrap
+from gableworks.llm.corpus import DOC_TYPE, repeat_rows, store, unwrap, wrap
 from gableworks.llm.counting import with_corpus_counts
 from gableworks.llm.sparse import overlaps
 from gableworks.operators.components import connected_components
@@ -41,7 +41,7 @@ _HANDFULS_PER_BLOCK = 16
 
 
 def _matrix(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """Per input row: ``doc`` and ``size``, and if it can link, ``pattern``, ``family`` and ``columns``.
+    """Per ``doc``: ``n_rows`` and ``size``, and if it can link, ``pattern``, ``family`` and ``columns``.
 
     A column's number starts with the logarithm of its frequency, so ascending order is rarest first.
     The family is a MinHash of the commoner columns; it only decides which rows share a block.
@@ -64,6 +64,7 @@ def _matrix(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
         return pa.table(
             {
                 "doc": block["doc"],
+                "n_rows": block["n_rows"],
                 "size": sizes,
                 "pattern": pa.array(patterns, pa.binary()),
                 "family": families.view(np.int64),
@@ -71,7 +72,7 @@ def _matrix(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
             }
         )
 
-    schema = f"doc {DOC_TYPE}, size bigint, pattern binary, family bigint, columns array<bigint>"
+    schema = f"doc {DOC_TYPE}, n_rows bigint, size bigint, pattern binary, family bigint, columns array<bigint>"
     return with_corpus_counts(docs, shingles, rows, schema)
 
 
@@ -84,7 +85,7 @@ def _blocked_patterns(matrix: DataFrame, block_rows: int) -> DataFrame:
     patterns = summarise(
         hopeful,
         ["pattern", "family"],
-        n_docs="count(*)",
+        n_docs="sum(n_rows)",
         n_entries="max(size(columns))",
         shared="max(size(columns) / size)",
         rarest="max(columns[0])",
@@ -187,26 +188,8 @@ def _links(patterns: DataFrame, least: Fraction, count_links: bool) -> DataFrame
 
 
 @tidy
-def find_near_copies(
-    docs: DataFrame,
-    width: int = 5,
-    threshold: float = 0.8,
-    count_links: bool = False,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Per row: ``doc``, ``doc_id``, ``n_shingles``, ``component_id`` and ``leader``, that row's ``doc``.
-
-    A text's set holds its distinct runs of ``width`` words, with A to Z in lower case; a shorter text is
-    one shingle. Two rows link when intersection over union reaches ``threshold``, and a component is
-    named by its smallest id. Shingles are compared by hash; there is no sampling and no cap.
-
-    ``count_links`` adds ``n_links``, the number of rows that each links to. That takes every tile of a
-    group of near copies, whereas components alone take a number in proportion to its size.
-
-    A null text, or one without words, has an empty set and links to nothing. A repeated row is a copy
-    like any other. A row without an id links too, but names a component only if no other row can.
-    A text of any length counts whole. Other columns play no part, and an empty table gives no rows.
-    """
+def _components(docs: DataFrame, width: int, threshold: float, count_links: bool, block_rows: int) -> DataFrame:
+    """The result of :func:`find_near_copies` with each ``doc`` once, beside the ``n_rows`` that it stands for."""
     least = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < least <= 1 or width < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and shingles need a word")
@@ -222,8 +205,9 @@ def find_near_copies(
         f"coalesce(component, if({alike}, pattern, NULL)) AS component",
         f"coalesce(n_links, 0) + if({alike}, n_docs - 1, 0) AS n_links",
     )
-    members = matrix.join(store(linked, "linked"), "pattern").select("doc", "size", "component", "n_links")
-    rows = store(stack(members, matrix.where("pattern IS NULL").select("doc", "size")), "members")
+    own = ("doc", "n_rows", "size")
+    members = matrix.join(store(linked, "linked"), "pattern").select(*own, "component", "n_links")
+    rows = store(stack(members, matrix.where("pattern IS NULL").select(*own)), "members")
     together = rows.where("component IS NOT NULL")
     leaders = summarise(together, ["component"], leader="min(struct(doc.doc_id IS NULL, doc)).doc")
     rows = stack(together.join(store(leaders, "leaders"), "component"), rows.where("component IS NULL"))
@@ -233,12 +217,38 @@ def find_near_copies(
         "size AS n_shingles",
         "leader.doc_id AS component_id",
         "leader",
+        "n_rows",
         *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
     )
 
 
+def find_near_copies(
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Per row: ``doc``, ``doc_id``, ``n_shingles``, ``component_id`` and ``leader``, that row's ``doc``.
+
+    A text's set holds its distinct runs of ``width`` words, with A to Z in lower case; a shorter text is
+    one shingle. Two rows link when intersection over union reaches ``threshold``, and a component is
+    named by its smallest id. Shingles are compared by hash; there is no sampling and no cap.
+
+    ``count_links`` adds ``n_links``, the number of rows that each links to. That takes every tile of a
+    group of near copies, whereas components alone take a number in proportion to its size.
+
+    A null text, or one without words, has an empty set and links to nothing. A repeated row is a copy
+    like any other. A row without an id links too, but names a component only if no other row can.
+    A text of any length counts whole. Other columns play no part, and an empty table gives no rows.
+    """
+    found = _components(docs, width, threshold, count_links, block_rows)
+    return repeat_rows(found, "n_rows").drop("n_rows", "repeat")
+
+
 @tidy
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each component of :func:`find_near_copies`: the one with the smallest id."""
-    leaders = find_near_copies(docs, width, threshold).where("doc = leader").select("doc")
+    found = _components(docs, width, threshold, count_links=False, block_rows=BLOCK_ROWS)
+    leaders = found.where("doc = leader").select("doc")
     return unwrap(first_by(wrap(docs), ["doc"], "doc").join(store(leaders, "kept"), "doc", "left_semi"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gableworks.llm.arrays import bytes_of, is_space, word_spans
-from gableworks.llm.corpus import DOC, store, unwrap, wrap
+from gableworks.llm.corpus import DOC, repeat_rows, store, unwrap, wrap
 from gableworks.llm.offsets import with_offset
 from gableworks.llm.tasks import map_texts
 from gableworks.operators.frames import derive, first_by, summarise
@@ -131,4 +131,4 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     taken = derive(plan.where("copies > 0"), named="struct(source)")
     taken = summarise(taken, ["doc", "named"], copies="sum(copies)")
     rows = first_by(wrap(docs, "struct(source) AS named"), ["doc", "named"], "doc").join(taken, ["doc", "named"])
-    return unwrap(rows.selectExpr("row", "explode(sequence(0, int(copies) - 1)) AS epoch"), epoch=F.col("epoch"))
+    return unwrap(repeat_rows(rows, "copies"), epoch=F.col("repeat"))
