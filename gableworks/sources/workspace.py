@@ -82,6 +82,19 @@ def _remember(own_table: str) -> None:
         made.append(own_table)
 
 
+def _tables_read(frame: DataFrame, tables: list[str]) -> list[str]:
+    names = {file.split("/")[-2] for file in frame.inputFiles()} if tables else ()
+    return [table for table in tables if table.split("/")[-1] in names]
+
+
+def release(frame: DataFrame) -> None:
+    """Drop at once the tables that ``frame`` reads and that the running :func:`tidy` job made."""
+    made = _tables_made.get() or []
+    for table in _tables_read(frame, made):
+        made.remove(table)
+        _drop(table)
+
+
 def tidy[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Have a job drop the intermediate tables that it made and that its result does not read."""
 
@@ -93,9 +106,9 @@ def tidy[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
             result = job(*args, **kwargs)
         finally:
             _tables_made.reset(token)
-        read = {file.split("/")[-2] for file in result.inputFiles()} if made else set()
+        read = _tables_read(result, made)
         for table in made:
-            if table.split("/")[-1] in read:
+            if table in read:
                 _remember(table)
             else:
                 _drop(table)
