@@ -95,6 +95,22 @@ def runs(flags: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(starts, np.searchsorted(starts, flags.bounds)), ends
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` places lie in one of the spans, which may overlap."""
+    changes = np.zeros(length + 1, np.int32)
+    np.add.at(changes, starts, 1)
+    np.add.at(changes, ends, -1)
+    return np.cumsum(changes[:-1], dtype=np.int32) > 0
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    reached = 1
+    while step := min(reached, width - reached):
+        values, reached = np.minimum(values[:-step], values[step:]), reached + step
+    return values
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes separate words."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

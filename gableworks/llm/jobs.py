@@ -1,15 +1,28 @@
-"""Each corpus operator applied to a whole ``documents`` table, reporting one row per document.
+"""Each corpus operator applied to a whole table, reporting one row per document or vector.
 
 The reports carry counts and digests in place of texts, so that two runs are cheap to compare.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gableworks.llm import exact, jaccard, language, lines, mixing, sharding, substrings, token_files
+from gableworks.llm import (
+    byte_repeats,
+    clustering,
+    exact,
+    jaccard,
+    language,
+    lines,
+    mixing,
+    sharding,
+    substrings,
+    token_files,
+)
 from gableworks.llm.arrays import Ragged
 from gableworks.llm.bpe import Codec
 from gableworks.llm.corpus import read_documents
@@ -101,3 +114,24 @@ def write_token_files(
     token_files.write_tokens(read_documents(spark, sf_dir), folder, TOKENIZER, 0, tokenizer_folder)
     stored = token_files.read_tokens(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32(_packed("ids")).alias("ids_crc32"))
+
+
+def cluster_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Put the embeddings of 64 components into 8 clusters in 10 rounds, with distances and their sums."""
+    embeddings = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    found = clustering.cluster_vectors(embeddings, k=8, dimensions=64, rounds=10, scale=1024, seed=3)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.members.select(
+        "*",
+        F.lit(found.inertias).cast("array<bigint>")[F.col("cluster")].alias("cluster_inertia"),
+        F.lit(sum(found.inertias)).cast("bigint").alias("inertia"),
+        F.lit(digests).cast("array<string>")[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
+def deduplicate_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove every string of 400 bytes that occurs twice; the digest is of the bytes that remain."""
+    cleaned = byte_repeats.remove_repeats(read_documents(spark, sf_dir).select("doc_id", "text"), length=400)
+    return cleaned.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gableworks.kernels.batches import unnest
-from gableworks.llm.arrays import Ragged, bytes_of, gram_hashes, mix, runs, word_hashes, word_spans
+from gableworks.llm.arrays import Ragged, bytes_of, covered, gram_hashes, mix, runs, word_hashes, word_spans
 from gableworks.llm.corpus import DOC_TYPE, store, unwrap, wrap
 from gableworks.llm.counting import with_corpus_counts
 from gableworks.llm.tasks import slices
@@ -132,26 +132,18 @@ def find_repeats(docs: DataFrame, k: int = 50) -> DataFrame:
     return store(spans, "repeats").selectExpr("doc", "doc.doc_id", "start", "n_words", "digest")
 
 
-def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Which of ``length`` places lie in one of the spans, which may overlap."""
-    changes = np.zeros(length + 1, np.int32)
-    np.add.at(changes, starts, 1)
-    np.add.at(changes, ends, -1)
-    return np.cumsum(changes[:-1], dtype=np.int32) > 0
-
-
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     data = bytes_of(texts)
     starts, _ = word_spans(data)
     listed, rows = unnest(spans)
     first = starts.bounds[rows] + listed.field("start").to_numpy()
-    doomed = _covered(first, first + listed.field("n_words").to_numpy(), len(starts.values))
+    doomed = covered(first, first + listed.field("n_words").to_numpy(), len(starts.values))
     firsts, stops = runs(Ragged(doomed, starts.bounds))
     rows = firsts.owners
     begin = starts.values[firsts.values]
     end = np.minimum(np.append(starts.values, len(data.values))[stops], data.bounds[rows + 1])
     bounds = data.bounds - np.r_[0, np.cumsum(end - begin)][firsts.bounds]
-    kept = Ragged(data.values[~_covered(begin, end, len(data.values))], bounds).to_binary().view(pa.string())
+    kept = Ragged(data.values[~covered(begin, end, len(data.values))], bounds).to_binary().view(pa.string())
     removed = [(firsts.values - starts.bounds[rows]).astype(np.int32), (stops - firsts.values).astype(np.int32)]
     results = {
         "text": pc.if_else(texts.is_valid(), kept, None),
