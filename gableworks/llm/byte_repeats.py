@@ -5,7 +5,8 @@ neighbour in the suffix array of its shard, so equal windows must reach one shar
 
 1. A window's *anchor* is the least hash among its substrings of a shorter length. The consecutive
    windows of one anchor form a *piece* of a text. A piece whose anchor occurs only once cannot repeat.
-2. Of any number of equal pieces, two *witnesses* are sorted, and what is found holds for the rest.
+2. Equal pieces are counted before anything moves. One *witness* of each is sorted, with that count as
+   the weight of its suffixes, and what is found holds for all.
 3. The witnesses of an anchor share a shard. Neighbouring anchors tend to as well, and there their
    pieces grow together again, so that few bytes are sorted twice.
 4. An anchor with very many different pieces, as at the edge of a common passage, would overfill its
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gableworks.kernels.batches import unnest
-from gableworks.llm.arrays import Ragged, bytes_of, mix, octets, ranges, runs, sliding_min, windows
+from gableworks.llm.arrays import Ragged, bytes_of, covered, mix, octets, ranges, runs, sliding_min, windows
 from gableworks.llm.corpus import DOC, store, unwrap, wrap
 from gableworks.llm.queues import ExternalQueue, Scratch
 from gableworks.llm.suffixes import sort_suffixes
@@ -36,8 +37,8 @@ from gableworks.sources.workspace import release, shared_folder, tidy
 _PIECE = ["anchor", "digest"]
 _SPANS = "array<struct<start: int, n_bytes: int>>"
 _HASHED_BYTES = 1 << 15
-# Anchors with at most so many different pieces follow the stretch of text in which they first occur.
-_FEW_PIECES, _STRETCH_BYTES = 8, 1 << 13
+# Anchors follow the stretch of text in which they first occur: a long one if they have few different pieces.
+_STRETCH_BYTES = "IF(n_pieces <= 16, 8192, 1024)"
 _NARROWING = 17
 # Beyond this many, shards grow instead of multiplying, and are sorted through files.
 _SHARDS_PER_CORE = 64
@@ -102,20 +103,19 @@ def _pieces(texts: DataFrame, length: int, choices: int) -> DataFrame:
 
 
 def _witnesses(candidates: DataFrame, most_pieces: float) -> DataFrame:
-    """Per ``doc``, the pieces ``wanted`` from it: the first and the last occurrence of each distinct piece.
+    """Per ``doc``, the pieces ``wanted`` from it: those that occur there first, and whether they do so ``twice``.
 
     A piece's ``route`` picks its shard, and is null if its anchor has over ``most_pieces`` distinct ones.
     """
     place = "struct(doc, first, n_windows)"
-    distinct = store(summarise(candidates, _PIECE, one=f"min({place})", other=f"max({place})"), "distinct-pieces")
-    anchors = summarise(distinct, ["anchor"], n_pieces="count(*)", home="min(one)")
-    route = f"IF(n_pieces <= {_FEW_PIECES}, xxhash64(home.doc, home.first DIV {_STRETCH_BYTES}), anchor)"
-    routes = anchors.select("anchor", F.when(F.col("n_pieces") <= most_pieces, F.expr(route)).alias("route"))
-    both = distinct.join(store(routes, "routes"), "anchor").selectExpr(
-        *_PIECE, "route", "posexplode(IF(one = other, array(one), array(one, other))) AS (copy, place)"
-    )
-    piece = "struct(place.first, place.n_windows, route, anchor, digest, copy)"
-    return summarise(derive(both, doc="place.doc"), ["doc"], wanted=f"sort_array(collect_list({piece}))")
+    distinct = summarise(candidates, _PIECE, place=f"min({place})", twice=f"min({place}) != max({place})")
+    distinct = store(distinct, "distinct-pieces")
+    anchors = summarise(distinct, ["anchor"], n_pieces="count(*)", home="min(place)")
+    route = F.expr(f"xxhash64(home.doc, home.first DIV {_STRETCH_BYTES})")
+    routes = anchors.select("anchor", F.when(F.col("n_pieces") <= most_pieces, route).alias("route"))
+    routed = derive(distinct.join(store(routes, "routes"), "anchor"), doc="place.doc")
+    piece = "struct(place.first, place.n_windows, route, anchor, digest, twice)"
+    return summarise(routed, ["doc"], wanted=f"sort_array(collect_list({piece}))")
 
 
 def _excerpts(texts: DataFrame, witnesses: DataFrame, length: int) -> DataFrame:
@@ -164,13 +164,12 @@ def _search_shard(
             if found := by_position.pop_below(offset + len(repeated)):
                 repeated[found["priority"].to_numpy() - offset] = True
             offset += len(repeated)
-            firsts = np.cumulative_sum(pieces.field("n_windows").to_numpy(), include_initial=True)
-            firsts += length * np.append(owners, len(rows))
+            n_windows, twice = pieces.field("n_windows").to_numpy(), np.flatnonzero(pieces.field("twice"))
+            firsts = np.cumulative_sum(n_windows, include_initial=True) + length * np.append(owners, len(rows))
+            repeated |= covered(firsts[twice], firsts[twice] + n_windows[twice], len(repeated))
             starts, ends = runs(Ragged(repeated, firsts))
             spans = {"skipped": starts.values - firsts[starts.owners], "n_repeated": ends - starts.values}
-            names = pieces.take(starts.owners)
-            spans = pa.record_batch({name: names.field(name) for name in _PIECE} | spans)
-            yield spans.filter(names.field("copy").to_numpy() == 0)
+            yield pa.record_batch({name: pieces.field(name).take(starts.owners) for name in _PIECE} | spans)
 
 
 @tidy
@@ -192,8 +191,9 @@ def _repeated_windows(
     search = partial(_search_shard, length=length, new_scratch=new_scratch)
     found = shards.mapInArrow(search, "anchor bigint, digest bigint, skipped bigint, n_repeated bigint")
     if n_crowded:
-        name = "struct(pieces[0].anchor AS anchor, pieces[0].digest AS digest, pieces[0].copy AS copy) AS doc"
-        crowded = excerpts.where("route IS NULL").selectExpr(name, "text")
+        crowded = excerpts.where("route IS NULL").selectExpr("text", "inline(pieces)")
+        crowded = derive(crowded, copy="explode(sequence(0, int(twice)))")
+        crowded = crowded.selectExpr("struct(anchor, digest, copy) AS doc", "text")
         narrower = math.ceil(choices / _NARROWING)
         inner = _repeated_windows(crowded, length, narrower, shard_bytes, most_pieces, new_scratch)
         inner = inner.where("doc.copy = 0").selectExpr("doc.anchor", "doc.digest", "first AS skipped", "n_repeated")
@@ -203,7 +203,7 @@ def _repeated_windows(
 
 
 def find_repeats(
-    docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20, memory_bytes: int = 96 << 20, most_pieces: int = 256
+    docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20, memory_bytes: int = 1 << 27, most_pieces: int = 256
 ) -> DataFrame:
     """Spans ``doc``, ``doc_id``, ``start`` and ``n_bytes`` that cover exactly the repeated strings of ``length`` bytes.
 

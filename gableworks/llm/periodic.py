@@ -126,7 +126,8 @@ def _collapse(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Array:
     first_byte, end_byte = ends[dropped.values - 1], ends[stops - 1]
     kept = np.split(data.values, np.column_stack([first_byte, end_byte]).ravel())[::2]
     bounds = data.bounds - np.cumulative_sum(end_byte - first_byte, include_initial=True)[dropped.bounds]
-    listed = pa.StructArray.from_arrays([start - starts.bounds[rows], end - start, period], ["start", "length", "period"])
+    fields = [start - starts.bounds[rows], end - start, period]
+    listed = pa.StructArray.from_arrays(fields, ["start", "length", "period"])
     results = [
         pc.if_else(changed, Ragged(np.concatenate(kept), bounds).to_binary().view(pa.string()), None),
         starts.sizes,

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from gableworks.sources.files import read_bytes, resolve, write_file
 
 _FAN_IN = 64
-_PAGES_PER_BATCH = 16
+_PAGES_PER_BATCH = 4
 
 
 class Scratch:
@@ -28,7 +28,7 @@ class Scratch:
     """
 
     def __init__(self, parent: str, memory_bytes: int) -> None:
-        self.batch_bytes = max(memory_bytes // 32, 1)
+        self.batch_bytes = max(memory_bytes // 128, 1)
         self.n_files = 0
         self._room = memory_bytes // 2
         self._own_folder = f"{parent}/queues-{uuid.uuid4().hex}"
@@ -73,7 +73,7 @@ def _by_priority(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     rows = pa.concat_batches(parts)
     if pa.types.is_binary(rows["priority"].type):
         return rows.take(pc.sort_indices(rows["priority"]))
-    return rows.take(np.argsort(rows["priority"].to_numpy(), kind="stable"))
+    return pc.take(rows, np.argsort(rows["priority"].to_numpy(), kind="stable"), boundscheck=False)
 
 
 class _Run:

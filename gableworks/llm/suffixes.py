@@ -49,24 +49,26 @@ class _Induced(NamedTuple):
 
 def _symbols(packed: pa.Array, kind: np.dtype) -> Ragged:
     data = bytes_of(packed)
-    return Ragged(data.values.view(kind), data.bounds // kind.itemsize)
+    return Ragged(data.values.view(kind), data.bounds >> (kind.itemsize.bit_length() - 1))
 
 
 def _range_min(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least value in each range, from a sparse table; ``_ENDLESS`` for an empty range."""
-    levels = np.frexp(ends - starts)[1]
-    table = np.empty((levels.max(initial=1) + 1, len(values) + 1), np.int32)
-    table[0], table[1, :-1] = _ENDLESS, values
-    for level in range(2, len(table)):
-        half, count = 1 << (level - 2), len(values) + 1 - (1 << (level - 1))
-        np.minimum(table[level - 1, :count], table[level - 1, half : half + count], out=table[level, :count])
-    rows = levels * np.int64(table.shape[1])
-    return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels >> 1)))
+    """The least value in each range, as that of two stretches of a power of two; ``_ENDLESS`` if it is empty."""
+    levels = np.frexp(ends - starts)[1].astype(np.uint8)
+    order, least = np.argsort(levels, kind="stable"), np.full(len(levels), _ENDLESS, np.int32)
+    for level, (low, high) in enumerate(pairwise(np.cumsum(np.bincount(levels)).tolist())):
+        if half := 1 << level >> 1:
+            values = np.minimum(values[:-half], values[half:])
+        chosen = order[low:high]
+        least[chosen] = np.minimum(values[starts[chosen]], values[ends[chosen] - (1 << level)])
+    return least
 
 
 def _gap_starts(keys: np.ndarray, sources: np.ndarray) -> np.ndarray:
     """For tuples by key and source, the place after the previous source of the same key, or else 0."""
-    return np.where(np.diff(keys, prepend=-1) == 0, np.roll(sources, 1) + 1, 0)
+    starts = np.zeros(len(keys), np.int64)
+    np.multiply(sources[:-1] + 1, keys[1:] == keys[:-1], out=starts[1:])
+    return starts
 
 
 def _ranks(popped: np.ndarray, early: np.ndarray, successors: np.ndarray) -> np.ndarray:
@@ -134,14 +136,18 @@ def _common_prefixes(batch: dict[str, np.ndarray], last: dict[str, np.ndarray],
     seam = np.minimum(run, before["run"]) * (key >> 1 == before["key"] >> 1)
     lcp = np.where(alike, least + (key & 1 == 0), seam)
 
-    # The heads of early suffixes lie in this very batch. Each pass settles one more step of their chains.
+    # The heads of early suffixes lie in this very batch. Each pass hands on the values that the last one lowered.
     early = np.flatnonzero(batch["source"] >= 0)
     starts, early = _gap_starts(key[early], batch["source"][early])[alike[early]], early[alike[early]]
-    while True:
-        settled = np.minimum(_range_min(lcp, starts, batch["source"][early] + 1), least[early]) + 1
-        if np.array_equal(settled, lcp[early]):
-            return lcp
-        lcp[early] = settled
+    ends = batch["source"][early] + 1
+    waiting, heads = early, _range_min(lcp, starts, ends)
+    while len(lower := np.flatnonzero(heads + 1 < lcp[waiting])):
+        lowered = waiting[lower]
+        lcp[lowered] = heads[lower] + 1
+        low, high = np.searchsorted(lowered, starts), np.searchsorted(lowered, ends)
+        hit = np.flatnonzero(low < high)
+        waiting, heads = early[hit], _range_min(lcp[lowered], low[hit], high[hit])
+    return lcp
 
 
 def _tuples(priority: np.ndarray, position: np.ndarray, chains: pa.Array, **lengths: np.ndarray) -> pa.RecordBatch:
@@ -171,7 +177,8 @@ def _induce(given: Iterable[pa.RecordBatch], kind: np.dtype, mirror: int, scratc
         lcp = _common_prefixes(batch, last, minima)
 
         starts, ends = chains.bounds[:-1], chains.bounds[1:] - early.sizes
-        induces = (ends > starts) & (keys[ends - 1] & 1 == 0)
+        upcoming = keys[ends - 1]
+        induces = (ends > starts) & (upcoming & 1 == 0)
         # Entry 0 is empty, and entry 2i + 1 is the rest of chain i.
         bounds = np.concatenate([[0], np.column_stack([starts, ends - induces]).ravel()])
         rests = Ragged(chains.values, bounds).to_binary()
@@ -179,7 +186,7 @@ def _induce(given: Iterable[pa.RecordBatch], kind: np.dtype, mirror: int, scratc
         chain_no[holders] = np.arange(1, 2 * len(holders), 2)
 
         shift = len(lcp).bit_length()
-        pairs = np.sort((keys[ends - 1].astype(np.int64) << shift | holders)[induces])
+        pairs = np.sort((upcoming.astype(np.int64) << shift | holders)[induces])
         key, sources = pairs >> shift, pairs & ((1 << shift) - 1)
         induced = _tuples(
             key << _BATCH_BITS | len(minima),
@@ -294,7 +301,8 @@ class _Level:
             position, spellings = valleys["position"].to_numpy(), valleys["spelling"]
             carried = {name: valleys[name] for name in ("key", "position", "run", "chain")}
             partings = {"lower": spellings.take(lower), "upper": spellings.take(upper)}
-            by_rank.push(pa.record_batch({"priority": ranks, "matched": position[lower] - position} | carried | partings))
+            ranked = {"priority": ranks, "matched": position[lower] - position}
+            by_rank.push(pa.record_batch(ranked | carried | partings))
             offset += len(valleys)
         return by_rank
 

@@ -39,7 +39,8 @@ def kept_words(words, runs):
 
 
 def runs_of(words):
-    return [(start - 1, end - start, period) for start, end, period in periodic.find_runs(np.r_[-1, words, -2]).tolist()]
+    found = periodic.find_runs(np.r_[-1, words, -2])
+    return [(start - 1, end - start, period) for start, end, period in found.tolist()]
 
 
 @settings(max_examples=200, deadline=None)

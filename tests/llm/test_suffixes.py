@@ -32,12 +32,12 @@ def assert_sorted(strings, folder, memory_bytes):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.text("abc", max_size=30), max_size=6), st.sampled_from([1 << 13, 1 << 15, 1 << 24]))
+@given(st.lists(st.text("abc", max_size=30), max_size=6), st.sampled_from([1 << 14, 1 << 17, 1 << 24]))
 def test_suffixes_and_common_prefixes_equal_brute_force(tmp_path_factory, strings, memory_bytes):
     assert_sorted([string.encode() for string in strings], tmp_path_factory.getbasetemp(), memory_bytes)
 
 
-@pytest.mark.parametrize("memory_bytes", [1 << 18, 1 << 26])
+@pytest.mark.parametrize("memory_bytes", [1 << 20, 1 << 28])
 def test_runs_copies_and_self_similar_strings(tmp_path, memory_bytes):
     fibonacci = ["a", "ab"]
     while len(fibonacci[-1]) < 900:
@@ -53,20 +53,22 @@ def test_a_shard_far_larger_than_memory_is_sorted_through_files(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_queues_keep_to_their_budget(tmp_path):
-    def most_held(memory_bytes):
-        chance, held_by_others = np.random.default_rng(0), pa.total_allocated_bytes()
-        blocks = (np.append(chance.integers(1, 27, 4000), 0) for _ in range(70))
-        with Scratch(str(tmp_path), memory_bytes) as scratch:
-            return max(pa.total_allocated_bytes() for _ in sort_suffixes(blocks, 26, scratch)) - held_by_others
-
-    assert most_held(4 << 20) < 4 << 20 < most_held(1 << 30) / 2
+def test_queues_keep_to_their_budget_and_put_the_rest_in_files(tmp_path):
+    chance, budget = np.random.default_rng(0), 4 << 20
+    with Scratch(str(tmp_path), budget) as scratch:
+        queue, held_by_others, last = ExternalQueue(scratch), pa.total_allocated_bytes(), 0
+        for _ in range(100):
+            queue.push(pa.record_batch({"priority": chance.integers(1 << 40, size=15_000)}))
+        assert sum(file.stat().st_size for file in tmp_path.glob("*/*")) > 2 * budget
+        for rows in queue.drain():
+            assert pa.total_allocated_bytes() - held_by_others < budget and rows["priority"][0].as_py() >= last
+            last = rows["priority"][-1].as_py()
 
 
 def test_a_queue_gives_the_least_rows_while_more_arrive(tmp_path):
     chance, seen = random.Random(1), []
     pushed = [chance.randrange(1000) for _ in range(3000)]
-    with Scratch(str(tmp_path), 1 << 15) as scratch:
+    with Scratch(str(tmp_path), 40_000) as scratch:
         queue = ExternalQueue(scratch)
         for start in range(0, len(pushed), 20):
             queue.push(pa.record_batch({"priority": pushed[start : start + 20]}))
