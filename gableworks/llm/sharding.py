@@ -40,8 +40,7 @@ def _split_nodes(points: DataFrame, extents: Sequence[float], shard_bytes: float
     axes = summarise(points, ["shard"], widths=relative).selectExpr(
         "shard", "int(array_position(widths, array_max(widths))) - 1 AS axis"
     )
-    # There is one axis per node, and so at most one per shard.
-    placed = derive(points.join(F.broadcast(axes), "shard"), place="point[axis]")
+    placed = derive(points.join(store(axes, "axes"), "shard"), place="point[axis]")
     ordered = with_offset(placed, [], ["shard", "place", "unit"], "weight")
     ordered = derive(ordered, n_lower="int(n_leaves DIV 2)")
     upper = f"n_lower = 0 OR offset + weight / 2 >= (shard + n_lower) * {shard_bytes}D"
@@ -67,9 +66,9 @@ def assign_shards(
     median of their widest dimension until leaves hold ``target_bytes``, or there are ``n_shards``;
     a node of an odd number of leaves is cut in proportion. Widths are relative to the whole table's.
 
-    Equal texts form one point and so share a shard, unless together they outweigh half a shard: such
-    a group is dealt out by id. Shards then differ from the mean by at most the heaviest point, and
-    can be empty only if that outweighs one. Ties are broken by hash, so reruns agree. Slots count from
+    Equal texts form one point and so share a shard. A group too large for any shard has no place in the
+    tree: it comes first, in the order of its ids, and fills consecutive shards. Shards differ from the
+    mean by at most the heaviest point. Ties are broken by hash, so reruns agree. Slots count from
     0 by ``doc_id``, null first. A repeated row takes a slot each time. No text is shuffled.
     Only id, text and the dimensions are read. An empty table gives no rows.
     """
@@ -82,11 +81,10 @@ def assign_shards(
     shard_bytes = total / n_shards
 
     rows = derive(rows, text_hash="doc.text_hash")
-    heavy = summarise(rows, ["text_hash"], heavy=f"sum(size) > {shard_bytes / 2}D").where("heavy")
-    # There are fewer than two such groups per shard.
-    rows = rows.join(F.broadcast(store(heavy, "heavy")), "text_hash", "left")
-    rows = derive(rows, unit="if(heavy, xxhash64(doc), text_hash)")
-    points = summarise(rows, ["unit"], point="min(point)", weight="sum(size)")
+    heavy = summarise(rows, ["text_hash"], heavy=f"sum(size) > {shard_bytes}D").where("heavy")
+    rows = rows.join(store(heavy, "heavy"), "text_hash", "left")
+    rows = derive(rows, unit="struct(text_hash, if(heavy, doc.doc_id, NULL) AS doc_id)")
+    points = summarise(rows, ["unit"], point="min(if(heavy, NULL, point))", weight="sum(size)")
     points = store(derive(points, shard="0", n_leaves=str(n_shards)), "points")
     for _ in range((n_shards - 1).bit_length()):
         points = _split_nodes(points, extents, shard_bytes)
@@ -99,7 +97,8 @@ def assign_shards(
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     """Write the rows of ``docs`` as Parquet, in slot order, to ``shard=N`` under a new ``folder``.
 
-    Tasks take ranges of slots, so a large shard is many files, whose names sort in that order.
+    Tasks take ranges of slots, so a large shard is many files, whose names sort in that order. All
+    columns are written but one named ``shard``, whose place the folder's number takes.
     """
     rows = wrap(docs).join(assignment.select("doc", "shard").distinct(), "doc")
     ordered = rows.repartitionByRange("shard", "doc").sortWithinPartitions("shard", "doc")

@@ -1,13 +1,15 @@
 """K-d tree shards."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 
 from gableworks.llm.jobs import shard_documents
 from gableworks.llm.sharding import assign_shards, write_shards
-from tests.llm.corpora import bag, odd_texts, prose, table
+from tests.llm.corpora import assert_extras_survive, bag, odd_texts, prose, table
 
 
 def loads_of(rows):
@@ -33,7 +35,7 @@ def test_the_corpus_is_dealt_evenly_with_copies_together(spark, corpus_dir, docu
     mean = loads.total() / 24
     assert sorted(loads) == list(range(24))
     assert all(abs(load - mean) <= max(weights.values()) for load in loads.values())
-    assert all(len(homes[text]) == 1 for text, weight in weights.items() if weight <= mean / 2)
+    assert all(len(homes[text]) == 1 for text, weight in weights.items() if weight <= mean)
 
 
 def test_leaves_are_compact_and_reach_the_target_bytes(spark):
@@ -43,10 +45,36 @@ def test_leaves_are_compact_and_reach_the_target_bytes(spark):
     assert len({(row.shard, row.doc_id % 16 // 4, row.doc_id // 64) for row in rows}) == 16
 
 
-def test_a_hot_group_of_copies_is_split(spark):
-    rows = [(n, prose(max(n, 200), 10)[:30], "en", None) for n in range(600)]
-    loads = loads_of(assign_shards(table(spark, rows), ["lang", "source"], n_shards=7).collect())
+def plain_tree(points, first, n_leaves, before, shard_bytes, extents):
+    """The shard of each ``(id, size, coordinates)``, by recursion."""
+    if n_leaves == 1:
+        return {point[0]: first for point in points}
+    widths = [(max(values) - min(values)) / extent for *values, extent in zip(*(p[2] for p in points), extents)]
+    points, half = sorted(points, key=lambda point: point[2][widths.index(max(widths))]), n_leaves // 2
+    starts = list(accumulate((point[1] for point in points), initial=before))
+    cut = sum(start + point[1] / 2 < (first + half) * shard_bytes for start, point in zip(starts, points))
+    lower = plain_tree(points[:cut], first, half, before, shard_bytes, extents)
+    return lower | plain_tree(points[cut:], first + half, n_leaves - half, starts[cut], shard_bytes, extents)
+
+
+def test_shards_are_the_leaves_of_a_plain_recursive_tree(spark):
+    chance = random.Random(0)
+    rows = [(n, prose(n, 3 + n % 40), chance.gauss(0, 1), chance.expovariate(0.01)) for n in range(400)]
+    points = [(doc_id, len(text) + 8, place) for doc_id, text, *place in rows]
+    extents = [max(values) - min(values) for values in zip(*(point[2] for point in points))]
+    expected = plain_tree(points, 0, 7, 0, sum(point[1] for point in points) / 7, extents)
+    found = assign_shards(spark.createDataFrame(rows, ["doc_id", "text", "x", "y"]), ["x", "y"], n_shards=7)
+    assert bag(found, "doc_id", "shard") == Counter(expected.items())
+
+
+def test_a_group_stays_whole_if_it_fits_and_else_fills_consecutive_shards(spark):
+    rows = [(n, prose(max(n, 200), 10)[:30], "en", f"source {n % 9}") for n in range(600)]
+    found = assign_shards(table(spark, rows), ["lang", "source"], n_shards=7).collect()
+    loads = loads_of(found)
     assert len(loads) == 7 and max(loads.values()) - min(loads.values()) <= 2 * 38
+    assert {row.shard for row in found if row.doc_id <= 200} == {0, 1, 2}
+    found = assign_shards(table(spark, rows[140:]), ["lang", "source"], n_shards=7)
+    assert len(bag(found.where("doc_id <= 200"), "shard")) == 1
 
 
 def test_odd_rows_are_assigned_and_written(spark, tmp_path):
@@ -57,6 +85,7 @@ def test_odd_rows_are_assigned_and_written(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert bag(written, "doc_id", "text") == Counter(odd_texts())
     assert bag(written, "doc_id", "shard") == bag(assignment, "doc_id", "shard")
+    assert_extras_survive(written, replaced=["shard"])
 
 
 def test_a_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path):
