@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gableworks.llm.arrays import Ragged, bytes_of, mix, octets, windows
+from gableworks.llm.arrays import Ragged, bytes_of, octets, ranges, windows
 from gableworks.llm.corpus import unwrap, wrap
 from gableworks.llm.tasks import map_texts
 from gableworks.operators.frames import first_by
@@ -27,9 +27,11 @@ MAX_LANGUAGES = 1024
 _ORDERS = (2, 3, 4)
 _BUCKET_BITS = 17
 _DIMENSIONS = 16
-_DRAWS = 512
+_COUNT_BITS = 32 - _BUCKET_BITS
+_MOST_PER_ENTRY = (1 << _COUNT_BITS) - 1
 _BATCH = 32
-_LEAST_STEPS = 1500
+_LEAST_STEPS = 200
+_EXCERPTS = 5
 _FIXED_POINT = 1 << 16
 _LETTER = r"\p{L}"
 
@@ -80,14 +82,35 @@ def _subwords(texts: pa.Array) -> Iterator[Ragged]:
         yield Ragged(np.column_stack(buckets).ravel(), bounds).select(within_word.ravel())
 
 
-def _examples(texts: pa.Array) -> pa.Array:
-    """A fixed number of subwords drawn from all over each text, whose mean estimates that of all."""
-    buckets, bounds = zip(*_subwords(texts))
-    subwords = Ragged(np.concatenate(buckets), sum(bounds))
-    places = mix(np.arange(_DRAWS, dtype=np.uint64)) % subwords.sizes[:, None].astype(np.uint64)
-    drawn = subwords.values[subwords.bounds[:-1, None] + places.astype(np.int64)]
-    packed = Ragged(drawn.ravel(), np.arange(len(texts) + 1) * _DRAWS).to_binary()
-    return pa.StructArray.from_arrays([packed, subwords.sizes], ["drawn", "n_subwords"])
+def _tallies(texts: pa.Array) -> pa.Array:
+    """How often each bucket occurs in each whole text: 32-bit entries of a bucket and a count, which add up."""
+    cells, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for subwords in _subwords(texts):
+        more_cells, more = np.unique(subwords.owners << _BUCKET_BITS | subwords.values, return_counts=True)
+        cells, places = np.unique(np.concatenate([cells, more_cells]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more])).astype(np.int64)
+    left = ranges(counts, -(-counts // _MOST_PER_ENTRY), -_MOST_PER_ENTRY)
+    cells = np.repeat(cells, left.sizes)
+    entries = (cells << _COUNT_BITS | np.minimum(left.values, _MOST_PER_ENTRY)).astype(np.uint32)
+    return Ragged(entries, np.searchsorted(cells >> _BUCKET_BITS, np.arange(len(texts) + 1))).to_binary()
+
+
+def _unpack(tallies: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The buckets of each text, and their counts."""
+    data = bytes_of(tallies)
+    entries = data.values.view(np.uint32).astype(np.int64)
+    return Ragged(entries >> _COUNT_BITS, data.bounds // 4), entries & _MOST_PER_ENTRY
+
+
+def _in_fixed_point(embeddings: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Columns of whole numbers to average over a text's buckets, and the weights that make logits of the means.
+
+    Whole numbers add up exactly, so a score does not depend on the batch that its text is in. The model
+    is linear, so with few languages it is cheaper to apply the weights before averaging.
+    """
+    if weights.shape[1] < _DIMENSIONS:
+        embeddings, weights = embeddings @ weights, np.eye(weights.shape[1])
+    return np.rint(embeddings.T * _FIXED_POINT).astype(np.int64, order="C"), weights / _FIXED_POINT
 
 
 def _summed_embeddings(texts: pa.Array, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,31 +138,49 @@ def _sample(docs: DataFrame, max_rows: int, seed: int) -> pa.Table:
         F.lit([1.25 * quota / count for _, count in counts]).cast("array<double>"),
     )
     drawn = labelled.where(F.pmod("lot", F.lit(1 << 40)) < rates[F.col("lang")] * (1 << 40)).where(lettered)
-    example = map_texts(F.make_valid_utf8("text"), _examples, "drawn binary, n_subwords bigint")
-    examples = drawn.select("lang", "lot", example.alias("example")).dropDuplicates(["lang", "lot"])
-    chosen = first_by(examples, ["lang"], "xxhash64(lot)", quota).select("lang", "lot", "example.*")
+    tally = map_texts(F.make_valid_utf8("text"), _tallies, "binary")
+    examples = drawn.select("lang", "lot", tally.alias("tally")).dropDuplicates(["lang", "lot"])
+    chosen = first_by(examples, ["lang"], "xxhash64(lot)", quota)
     return chosen.toArrow().sort_by([("lot", "ascending"), ("lang", "ascending")])
 
 
-def _descend(drawn: np.ndarray, labels: np.ndarray, n_labels: int, epochs: int, seed: int) -> list[np.ndarray]:
+def _shares(buckets: Ragged, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that some texts use, and the share that each has of each text."""
+    used = pa.array(buckets.values).dictionary_encode()
+    shares = np.zeros((len(buckets.sizes), len(used.dictionary)), np.float32)
+    parts = counts / np.repeat(np.add.reduceat(counts, buckets.bounds[:-1]), buckets.sizes)
+    np.add.at(shares.reshape(-1), buckets.owners * shares.shape[1] + used.indices.to_numpy(), parts.astype(np.float32))
+    return used.dictionary.to_numpy(), shares
+
+
+def _descend(tallies: pa.Array, labels: np.ndarray, n_labels: int, epochs: int, seed: int) -> list[np.ndarray]:
     """Embeddings and output weights, by mini-batch SGD on the cross-entropy with a falling rate.
 
-    Each step averages a random number of each text's subwords, so that short texts are learned too.
+    Each text counts once with all its subwords. It also counts as a few random excerpts of
+    them, so that short texts are learned too.
     """
     random = np.random.default_rng(seed)
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     weights = random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, n_labels)).astype(np.float32)
-    n_steps = max(epochs * len(labels) // _BATCH, _LEAST_STEPS) if len(labels) else 0
-    for rate in np.linspace(1, 0, n_steps, endpoint=False, dtype=np.float32):
-        rows = random.integers(len(labels), size=_BATCH)
-        buckets = drawn[rows[:, None], random.integers(_DRAWS, size=random.integers(8, 96))]
-        hidden = embeddings[buckets].mean(axis=1)
+
+    def step(buckets: np.ndarray, shares: np.ndarray, wanted: np.ndarray, rate: float) -> None:
+        hidden = shares @ (vectors := embeddings[buckets])
         error = _softmax(hidden @ weights)
-        error[np.arange(_BATCH), labels[rows]] -= 1
-        pull = np.repeat(error @ weights.T * (8 * rate / buckets.shape[1]), buckets.shape[1], axis=0)
-        cells = buckets.reshape(-1, 1).astype(np.intp) * _DIMENSIONS + np.arange(_DIMENSIONS)
-        np.subtract.at(embeddings.reshape(-1), cells.ravel(), pull.ravel())
-        weights -= hidden.T @ error * (rate / _BATCH)
+        error[np.arange(len(wanted)), wanted] -= 1
+        embeddings[buckets] = vectors - shares.T @ (error @ weights.T * (8 * rate))
+        weights[:] -= hidden.T @ error * (rate / _BATCH)
+
+    n_steps = max(-(-epochs * len(labels) // _BATCH), _LEAST_STEPS) if len(labels) else 0
+    for number, rate in enumerate(np.linspace(1, 0, n_steps, endpoint=False, dtype=np.float32)):
+        rows = (number * _BATCH + np.arange(_BATCH)) % len(labels)
+        buckets, counts = _unpack(tallies.take(rows))
+        step(*_shares(buckets, counts), labels[rows], rate)
+        before = np.cumulative_sum(counts, include_initial=True)
+        low, high = before[buckets.bounds[:-1], None], before[buckets.bounds[1:], None]
+        for size in random.integers(8, 96, _EXCERPTS):
+            drawn = np.searchsorted(before, random.integers(low, high, (_BATCH, size)).ravel(), "right") - 1
+            excerpts = Ragged(buckets.values[drawn], np.arange(_BATCH + 1) * size)
+            step(*_shares(excerpts, np.ones(len(drawn))), labels[rows], rate)
     return [embeddings, weights]
 
 
@@ -158,31 +199,34 @@ def _calibrate(logits: np.ndarray, n_subwords: np.ndarray, labels: np.ndarray) -
 
 def train(
     docs: DataFrame,
-    max_rows: int = 16_000,
+    max_rows: int = 8_000,
     min_confidence: float = 0.7,
     max_false_rejection: float = 0.01,
-    epochs: int = 5,
+    epochs: int = 1,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_rows`` rows, chosen by a hash of the text.
 
-    Rows without a label or a letter teach nothing, and copies count once. A row reaches the fit as 2 kB,
-    however long its text. A fifth of the sample is set aside to calibrate scores and to choose the
-    rejection threshold: ``min_confidence``, or less if that would reject more than
+    Rows without a label or a letter teach nothing, and copies count once. A row reaches the fit as the
+    counts of all its subwords: a few kilobytes, and about 512 kB at most however long its text. A fifth of
+    the sample is set aside. Its logits, the same that :func:`identify` computes, calibrate the scores and
+    choose the rejection threshold: ``min_confidence``, or less if that would reject more than
     ``max_false_rejection`` of the texts that were classed rightly. The same rows give the same model.
     """
     sample = _sample(docs, max_rows, seed)
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
-    drawn = bytes_of(sample["drawn"].combine_chunks()).values.view(np.uint32).reshape(-1, _DRAWS)
     aside = np.zeros(len(labels), bool)
     for label in range(len(languages)):
         aside[np.flatnonzero(labels == label)[4::5]] = True
-    embeddings, weights = _descend(drawn[~aside], labels[~aside], len(languages), epochs, seed)
+    fitted, spared = (sample["tally"].filter(side).combine_chunks() for side in (~aside, aside))
+    embeddings, weights = _descend(fitted, labels[~aside], len(languages), epochs, seed)
 
     calibration, threshold = Calibration(), min_confidence
     if aside.any():
-        logits = np.array([embeddings[buckets].mean(axis=0) for buckets in drawn[aside]], float) @ weights
-        n_subwords = sample["n_subwords"].to_numpy()[aside]
+        (buckets, counts), (columns, mixer) = _unpack(spared), _in_fixed_point(embeddings, weights)
+        n_subwords = np.add.reduceat(counts, buckets.bounds[:-1])
+        sums = [np.add.reduceat(column[buckets.values] * counts, buckets.bounds[:-1]) for column in columns]
+        logits = np.column_stack(sums) / n_subwords[:, None] @ mixer
         calibration = _calibrate(logits, n_subwords, labels[aside])
         scores = calibration.probabilities(logits, n_subwords).max(axis=1)
         if (right := logits.argmax(axis=1) == labels[aside]).any():
@@ -200,20 +244,15 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
     calibration, threshold = model.calibration, model.threshold
-    # The model is linear, so with few languages it is cheaper to apply the weights before averaging.
-    table, weights = model.embeddings, model.weights
-    if len(model.languages) < _DIMENSIONS:
-        table, weights = table @ weights, np.eye(len(model.languages))
-    # Whole numbers add up exactly, so a score does not depend on the batch that its text is in.
-    shared = docs.sparkSession.sparkContext.broadcast(np.rint(table.T * _FIXED_POINT).astype(np.int64, order="C"))
+    columns, mixer = _in_fixed_point(model.embeddings, model.weights)
+    shared = docs.sparkSession.sparkContext.broadcast(columns)
 
     def predict(texts: pa.Array) -> pa.Array:
         sums, counts = _summed_embeddings(texts, shared.value)
         known = (counts > 0) & (len(names) > 1)
         best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
         if known.any():
-            means = sums[known] / counts[known, None] / _FIXED_POINT
-            probabilities = calibration.probabilities(means @ weights, counts[known])
+            probabilities = calibration.probabilities(sums[known] / counts[known, None] @ mixer, counts[known])
             best[known], score[known] = probabilities.argmax(axis=1), probabilities.max(axis=1)
         results = [names.take(best), score, ~known | (score < threshold)]
         return pa.StructArray.from_arrays(results, ["lang_pred", "score", "rejected"])

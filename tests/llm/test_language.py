@@ -1,13 +1,17 @@
-"""Language identification, by held-out accuracy."""
+"""Language identification, by held-out accuracy and against a plain forward pass."""
 
+import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gableworks.llm.jobs import identify_languages
-from gableworks.llm.language import identify, train
+from gableworks.llm.language import _tallies, _unpack, identify, train
 from tests.llm.corpora import assert_extras_survive, bag, odd_texts, prose, table
 
 # Three languages made up for the tests, by the letters they use.
@@ -68,3 +72,46 @@ def test_no_language_and_one_language(spark):
     assert bag(identify(docs, train(nothing)), "lang_pred", "score", "rejected") == {("und", 0, True): 1}
     assert bag(identify(docs, train(docs)), "lang_pred", "score", "rejected") == {("only", 1, False): 1}
     assert identify(nothing, train(docs)).collect() == []
+
+
+def plain_buckets(text):
+    words = (b" %b " % word for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+    grams = (word[at : at + n] for word in words for n in (2, 3, 4) for at in range(len(word) - n + 1))
+    return [int.from_bytes(gram, "little") * 2654435761 % 2**32 >> 15 for gram in grams]
+
+
+def test_the_fit_gets_every_subword_of_a_text():
+    texts = ["a", "Two words, twice two", prose(1, 50_000), "la " * 70_000]
+    buckets, counts = _unpack(_tallies(pa.array(texts)))
+    for row, text in enumerate(texts):
+        own = buckets.owners == row
+        assert Counter(np.repeat(buckets.values[own], counts[own]).tolist()) == Counter(plain_buckets(text))
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    for row in identify(table(spark, [(n, prose(n, n)) for n in range(1, 30)]), model).collect():
+        buckets, calibration = plain_buckets(row.text), model.calibration
+        evidence = len(buckets) / (len(buckets) + calibration.half_evidence)
+        odds = np.exp(model.embeddings[buckets].mean(axis=0) @ model.weights * calibration.sharpness * evidence)
+        assert row.lang_pred == model.languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), abs=1e-3)
+
+
+def test_scores_say_how_often_a_prediction_is_right(spark):
+    def noisy(rows):
+        return [(n, text, list(LETTERS)[(n + 1) % 3] if n % 5 == 0 else lang) for n, text, lang in rows]
+
+    judged = identify(table(spark, noisy(labelled(4000, first=3000))), train(table(spark, noisy(labelled(3000)))))
+    score, right = judged.selectExpr("avg(score)", "avg(int(lang = lang_pred))").first()
+    assert right == pytest.approx(0.8, abs=0.03) and score == pytest.approx(right, abs=0.06)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    undecided = replace(model, embeddings=np.zeros_like(model.embeddings))
+    assert bag(identify(table(spark, [(1, "word")]), undecided), "lang_pred", "score") == {("east", 1 / 3): 1}
+
+
+def test_held_out_labels_change_no_prediction(spark, corpus_dir, documents, tmp_path):
+    relabelled = [doc | {"lang": "xx"} if zlib.crc32(b"%d" % doc["doc_id"]) % 3 == 1 else doc for doc in documents]
+    pq.write_table(pa.Table.from_pylist(relabelled), tmp_path / "documents.parquet")
+    assert bag(identify_languages(spark, str(tmp_path)), "*") == bag(identify_languages(spark, corpus_dir), "*")
