@@ -29,6 +29,7 @@ from gableworks.kernels.grids import least_connected
 from gableworks.llm.arrays import Ragged, gram_hashes, mix, word_hashes
 from gableworks.llm.corpus import DOC_TYPE, repeat_rows, store, unwrap, wrap
 from gableworks.llm.counting import with_corpus_counts
+from gableworks.llm.offsets import with_offset
 from gableworks.llm.sparse import overlaps
 from gableworks.operators.components import connected_components
 from gableworks.operators.frames import derive, first_by, stack, summarise
@@ -79,7 +80,8 @@ def _matrix(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
 def _blocked_patterns(matrix: DataFrame, block_rows: int) -> DataFrame:
     """One row per pattern, with its ``n_docs`` and its ``block``.
 
-    Its family fills ``load`` blocks, and has as its ``centre`` the pattern with least of its own.
+    Its family fills ``load`` blocks, and has as its ``centre`` the pattern with least of its own. Families
+    are laid end to end by their rarest column, so that blocks are full however small the families are.
     """
     hopeful = matrix.where("pattern IS NOT NULL")
     patterns = summarise(
@@ -94,12 +96,16 @@ def _blocked_patterns(matrix: DataFrame, block_rows: int) -> DataFrame:
     families = summarise(
         patterns,
         ["family"],
-        load=f"sum(greatest(n_entries, {_ROW_ENTRIES})) / {_ROW_ENTRIES * block_rows}",
+        weight=f"sum(greatest(n_entries, {_ROW_ENTRIES}))",
+        rarest="min(rarest)",
         centre="if(count(*) > 1, max(struct(shared, rarest, pattern)).pattern, NULL)",
     )
+    families = store(with_offset(families, [], ["rarest", "family"], "weight").drop("rarest"), "families")
     rows = first_by(hopeful.select("pattern", "size", "columns"), ["pattern"], "size")
-    rows = rows.join(patterns.drop("shared", "rarest").join(store(families, "families"), "family"), "pattern")
-    return derive(rows, block="xxhash64(family, pmod(xxhash64(pattern), ceil(load)))")
+    rows = rows.join(patterns.drop("shared", "rarest").join(families, "family"), "pattern")
+    capacity = _ROW_ENTRIES * block_rows
+    block = f"(offset + pmod(xxhash64(pattern), weight)) DIV {capacity}"
+    return derive(rows, block=block, load=f"weight / {capacity}").drop("offset", "weight")
 
 
 def _multiply(placed: DataFrame, least: Fraction) -> DataFrame:
@@ -171,7 +177,8 @@ def _easy_links(patterns: DataFrame, least: Fraction) -> DataFrame:
     dealt = derive(rows.where("n_handfuls > 1 AND pattern != centre"), block=f"explode(array({deals}))")
     centres = rows.where("n_handfuls > 1 AND pattern = centre").drop("block")
     guests = store(dealt.select("family", "block").distinct(), "handfuls").join(centres, "family")
-    return _multiply(derive(stack(rows.where("n_handfuls = 1"), dealt, guests), other="block"), least)
+    whole = derive(rows.where("n_handfuls = 1"), block="family")
+    return _multiply(derive(stack(whole, dealt, guests), other="block"), least)
 
 
 def _links(patterns: DataFrame, least: Fraction, count_links: bool) -> DataFrame:

@@ -1,10 +1,12 @@
 """The Jaccard join, against comparing all pairs."""
 
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
+from gableworks.llm import jaccard
 from gableworks.llm.jaccard import drop_near_copies, find_near_copies
 from gableworks.llm.jobs import group_near_copies
 from tests.llm.corpora import assert_extras_survive, bag, edited, lower_ascii, odd_texts, prose, table, words_of
@@ -63,6 +65,27 @@ def test_every_link_is_counted_once(spark):
     assert bag(found, "doc_id", "n_shingles", "component_id", "n_links") == Counter(brute_force(rows, 4, 0.85))
 
 
+def tile_work(spark, monkeypatch, n_pages):
+    """For pages of five paragraphs from a pool of 300: the rows and the tiles of each pass."""
+    chance, pool, work, multiply = random.Random(0), [prose(n, 60) for n in range(300)], [], jaccard._multiply
+    pages = {frozenset(page): page for page in (chance.sample(pool, 5) for _ in range(n_pages))}
+
+    def counting(placed, least):
+        work.append(placed.selectExpr("count(*)", "count(DISTINCT array_sort(array(block, other)))").first())
+        return multiply(placed, least)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jaccard, "_multiply", counting)
+        found = find_near_copies(table(spark, enumerate(map("\n".join, pages.values()))), 4, 0.85)
+    assert found.where("component_id != doc_id").isEmpty()
+    return work
+
+
+def test_pages_of_shared_paragraphs_fill_their_blocks(spark, monkeypatch):
+    (first_rows, _), (n_rows, n_tiles) = tile_work(spark, monkeypatch, 4000)
+    assert n_tiles <= 10 and n_rows <= 16_000 and first_rows <= 2 * 4000
+
+
 def test_one_row_of_each_group_stays(spark):
     story = prose("story", 200)
     rows = [(None, story), (5, edited(story, 1, 1)), (3, story), (3, story), (8, None), (9, None), (1, "alone")]
