@@ -1,13 +1,14 @@
 """Closed syncmer fingerprints."""
 
-from itertools import pairwise
+from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from gableworks.llm.arrays import mix
 from gableworks.llm.fingerprints import anchors, fingerprint, match
-from tests.llm.corpora import odd_texts, prose, table
+from tests.llm.corpora import edited, odd_texts, prose, table
 
 
 def closed_syncmers(data, k, s):
@@ -50,6 +51,18 @@ def test_matching_finds_a_moved_passage_and_grades_likeness(spark):
     assert [row.likeness for row in rest] == [1, 1, 1, 0, 0, pytest.approx(0.5, abs=0.03)]
 
 
+def test_likeness_is_the_jaccard_similarity_of_the_bags_of_syncmers(spark):
+    story = prose("story", 150)
+    texts = [story, edited(story, 1, 3), edited(story, 2, 20), story[:500] + prose(3, 40), story * 3, "ab" * 90, None]
+    bags = {}
+    for text in texts:
+        data = (text or "").encode()
+        bags[text] = Counter(data[at : at + size] for at, size in closed_syncmers(data, 40, 6) or [(0, len(data))])
+    pairs = spark.createDataFrame(product(texts, texts), "a string, b string")
+    for a, b, found in pairs.select("a", "b", match(fingerprint("a"), fingerprint("b"))).collect():
+        assert found.likeness == (bags[a] & bags[b]).total() / (bags[a] | bags[b]).total()
+
+
 def test_an_empty_table_and_bad_lengths(spark):
     assert table(spark, []).select(match(fingerprint("text"), fingerprint("text"))).collect() == []
     with pytest.raises(ValueError, match="syncmers"):

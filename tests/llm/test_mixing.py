@@ -1,5 +1,6 @@
 """Mixing sources to target weights."""
 
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import cycle
@@ -73,3 +74,16 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 def test_an_empty_table(spark):
     docs = table(spark, [])
     assert apply_mix(docs, plan_training_mix(docs)).collect() == []
+
+
+def test_the_drawn_documents_are_those_of_a_plain_sort_by_key(spark):
+    docs = table(spark, [(n, prose(n, 5 + n % 50), None, "ab"[n % 2]) for n in range(300)])
+    weigh, quality = weights_by_name({"a": 1, "b": 3}), 1 + F.col("doc_id") % 7
+    plan = {row.doc_id: row for row in plan_mix(docs, weigh, 1.1, 2, quality=quality, seed=5).collect()}
+    lots = dict(docs.selectExpr("doc_id", "xxhash64(doc_id, xxhash64(text), 5)").collect())
+    keys = {doc_id: -math.log((lot % 2**64 + 0.5) / 2**64) / (1 + doc_id % 7) for doc_id, lot in lots.items()}
+    for source in "ab":
+        rows = [plan[doc_id] for doc_id in sorted(keys, key=keys.get) if plan[doc_id].source == source]
+        epochs, rest = divmod(rows[0].target, rows[0].source_size)
+        n_drawn = min(range(len(rows) + 1), key=lambda count: abs(sum(row.size for row in rows[:count]) - rest))
+        assert [row.copies for row in rows] == [epochs + (at < n_drawn) for at in range(len(rows))]
