@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a clean, deduplicated and balanced training mix.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns of the
-document table, so a run can be continued from the stored result of any stage.
+document table, so a run can be continued from the stored result of any stage. Every stage drops
+all other columns, whatever their names, takes texts of any length whole, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -22,31 +23,52 @@ def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, drop the texts that the model rejects and fill in missing labels."""
+    """Learn the labelled languages, drop the texts that the model rejects and fill in missing labels.
+
+    A text that is null or has no letter is rejected. A tie goes to the first language by name, and
+    repeated rows share their fate. If no text has a label there is nothing to judge by, and all rows stay.
+    """
     docs = _documents(spark, docs)
-    kept = language.identify(docs, language.train(docs)).where("NOT rejected")
+    if not (model := language.train(docs)).languages:
+        return docs
+    kept = language.identify(docs, model).where("NOT rejected")
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENTS)
 
 
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop long lines that five documents share from all but one of them. Every document stays."""
-    cleaned = lines.drop_common_lines(_documents(spark, docs))
+    """Drop long lines that five documents share from all but the one with the largest id.
+
+    A document goes if that takes all its words. One that came null or empty stays as it is. Repeated
+    rows count as one document and share their fate.
+    """
+    cleaned = lines.drop_common_lines(_documents(spark, docs)).where(r"n_dropped = 0 OR text RLIKE r'[^ \t-\r]'")
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENTS)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a similarity of 0.8 or more on five-word shingles."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 or more on five-word shingles.
+
+    Texts that are null or have no word link to nothing and stay. Of repeated rows with words one stays,
+    and a row without an id stays only if its group has no other.
+    """
     return jaccard.drop_near_copies(_documents(spark, docs), width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. A repeated document keeps its id."""
+    """Repeat or leave out documents until each source has its share. A repeated document keeps its id.
+
+    A null source is a source, and a null or empty text has size 0. Repeated rows count each time, and
+    ties in the draw go to the smaller id.
+    """
     docs = _documents(spark, docs)
     return mixing.apply_mix(docs, plan_training_mix(docs)).select(*DOCUMENTS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``ids``; ``round_trip`` says that decoding them gives the text back."""
+    """Replace each text by its ``ids``; ``round_trip`` says that decoding them gives the text back.
+
+    Every row is encoded on its own, repeated or not. A null or empty text has no ids.
+    """
     codec = Codec(spark, MULTILINGUAL_RANKS)
     encoded = _documents(spark, docs).withColumn("ids", codec.encode("text"))
     intact = codec.decode("ids") == F.expr("binary(coalesce(text, ''))")

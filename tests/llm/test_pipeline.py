@@ -22,7 +22,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, documents,
     known, stripped, distinct, mixed = texts
 
     assert len(known) > 0.95 * len(documents) and all(any(map(str.isalpha, text)) for _, text in known)
-    assert Counter(stripped) == Counter(row[:2] for row in test_lines.brute_force(known))
+    assert Counter(stripped) == Counter(row[:2] for row in test_lines.brute_force(known) if words_of(row[1]))
     groups = test_jaccard.brute_force(stripped, 5, 0.8)
     assert Counter(distinct) == Counter({row for row, group in zip(stripped, groups) if group[0] == group[2]})
     n_words = [sum(len(words_of(text)) for _, text in stage) for stage in (distinct, mixed)]
@@ -35,3 +35,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, documents,
 def test_an_empty_table(spark, corpus_dir, tmp_path):
     read_documents(spark, corpus_dir).where("false").write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_an_unlabelled_corpus_is_not_emptied(spark):
+    docs = table(spark, odd_texts(), clashing=True).selectExpr("*", "0L AS n_chars")
+    assert bag(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id", "text") == Counter(odd_texts())
+
+
+def test_only_documents_that_lose_all_their_words_go(spark):
+    rows = [*((n, "This notice stands alone on each of these pages.") for n in range(5)), (7, None), (8, " ")]
+    docs = table(spark, rows).selectExpr("*", "0L AS n_chars")
+    stripped = corpus_pipeline.strip_common_lines(spark, docs, "")
+    assert bag(stripped, "doc_id", "text") == Counter(rows[4:])
+    assert bag(corpus_pipeline.tokenise(spark, stripped, "").where("n_tokens = 0"), "doc_id") == {(7,): 1}
