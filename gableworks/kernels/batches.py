@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lists: pa.Array) -> np.ndarray:
@@ -32,3 +34,43 @@ def matrix(records: pa.Table | pa.RecordBatch | pa.StructArray, names: Iterable[
 def row_lists(values: np.ndarray) -> pa.Array:
     """Each row of a matrix as a list."""
     return pa.ListArray.from_arrays(np.arange(len(values) + 1) * values.shape[1], values.ravel())
+
+
+def polygon_lists(polygons: pa.Array, axes: str) -> list[list[list[tuple]]]:
+    """Each polygon as a list of rings of plain tuples; a null one has no rings."""
+    rings = polygons.flatten()
+    corners = list(zip(*(rings.flatten().field(axis).to_numpy().tolist() for axis in axes)))
+    outlines = [corners[start:end] for start, end in pairwise(offsets_of(rings).tolist())]
+    return [outlines[start:end] for start, end in pairwise(offsets_of(polygons).tolist())]
+
+
+def _plain(value: object) -> object:
+    if isinstance(value, dict):
+        return tuple(map(_plain, value.values()))
+    return list(map(_plain, value)) if isinstance(value, list) else value
+
+
+def plain_rows(rows: pa.Table | pa.StructArray) -> list[dict]:
+    """Each row as a dict in which every struct is a tuple."""
+    return [{name: _plain(value) for name, value in row.items()} for row in rows.to_pylist()]
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[list[pa.Table]]:
+    """For batches sorted by ``keys``, the groups that each batch completes.
+
+    Spark's own grouped functions open a stream per group, which costs as much as a small roof's kernel.
+    """
+    unfinished, previous = [], None
+    for batch in filter(len, batches):
+        changes = np.any([pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys], axis=0)
+        finished = []
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+            if (name := [batch[key][start] for key in keys]) != previous and unfinished:
+                finished.append(pa.Table.from_batches(unfinished))
+                unfinished = []
+            unfinished.append(batch.slice(start, end - start))
+            previous = name
+        if finished:
+            yield finished
+    if unfinished:
+        yield [pa.Table.from_batches(unfinished)]

@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gableworks.kernels.batches import nest, unnest
+from gableworks.kernels.batches import matrix, nest, unnest
 from gableworks.kernels.grids import label_codes, least_connected
 from gableworks.operators.frames import derive, first_by, summarise
-from gableworks.sources.workspace import materialise
+from gableworks.sources.workspace import bucket_key, materialise
 
 LINKS_PER_CHUNK = 500_000
 BLOCK_CELLS = 256
@@ -71,10 +71,27 @@ def connected_components(
     )
 
 
+def _components_of_lists(links: pa.Array) -> pa.Array:
+    pairs, row = unnest(links)
+    names, codes = np.unique(matrix(pairs, "ab").T, return_inverse=True)
+    nodes, ends = np.unique(row * len(names) + codes, return_inverse=True)
+    owner, node = np.divmod(nodes, max(len(names), 1))
+    labels = [names[node], names[node[least_connected(len(nodes), *ends)]]]
+    return nest(pa.StructArray.from_arrays(labels, ["node", "component"]), owner, len(links))
+
+
+def _components_within(links: DataFrame, key: str) -> DataFrame:
+    """:func:`connected_components` in a single lazy pass, for links that stay within a ``key`` of bounded size."""
+    kind = links.schema["a"].dataType.simpleString()
+    solve = F.arrow_udf(_components_of_lists, f"array<struct<node: {kind}, component: {kind}>>").asNondeterministic()
+    return summarise(links, [key], links="collect_list(struct(a, b))").select(key, F.inline(solve("links")))
+
+
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node`` column; a node without links is its own."""
-    labels = connected_components(links).withColumnRenamed("node", node)
-    return derive(rows.join(labels, node, "left"), component=f"coalesce(component, {node})")
+    key = bucket_key(links)
+    labels = (_components_within(links, key) if key else connected_components(links)).withColumnRenamed("node", node)
+    return derive(rows.join(labels, labels.columns[:-1], "left"), component=f"coalesce(component, {node})")
 
 
 def collapse_copies(rows: DataFrame, node: str, content: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -7,12 +7,15 @@ import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from threading import Event
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gableworks.sources.workspace import bucket_key
+
 
 def named(expressions: dict[str, str]) -> list[str]:
     """Expressions by name as a select list."""
@@ -80,14 +83,36 @@ def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Even out rows that cost far more to parse than to move; adaptive execution sizes the tasks."""
-    return frame.hint("rebalance")
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Even out costly rows, those with equal ``keys`` together if they are few; adaptive execution sizes the tasks.
+
+    Bucketed rows are even already, and stay where they are.
+    """
+    return frame if bucket_key(frame) else frame.hint("rebalance", *keys)
+
 
+def partition_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Spread groups that are costly for their size over all tasks. Bucketed rows stay where they are."""
+    return frame if bucket_key(frame) else frame.repartition(task_count(frame.sparkSession), *keys)
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions together and return their results in order."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit(contextvars.copy_context().run), act) for act in actions]
-        return [future.result() for future in futures]
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Submit independent Spark actions together, or ``at_once`` at a time, and return their results in order.
+
+    When one fails, those that are running finish and no further ones start.
+    """
+    inherit, failed = inheritable_thread_target(spark), Event()
+
+    def attempt(action: Callable[[], Any]) -> Any:
+        try:
+            return None if failed.is_set() else action()
+        except BaseException:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
+        futures = [pool.submit(inherit(contextvars.copy_context().run), attempt, action) for action in actions]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            failed.set()

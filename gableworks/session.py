@@ -9,12 +9,16 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # With no page to show it on, a plan need not be spelt out in full at every adaptive step.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Geometry rows are small and costly, so small inputs are still worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Hash the footprint side of a spatial join, where it fits, instead of sorting the points.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Join tables that are bucketed by building in place, also where the join has further keys.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -22,6 +22,7 @@ _WRITE_QUICKLY = {
 }
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_buckets: ContextVar[tuple[int, tuple[str, ...]]] = ContextVar("buckets", default=(0, ()))
 _tables_made: ContextVar[list[str] | None] = ContextVar("tables_made", default=None)
 
 
@@ -117,15 +118,52 @@ def tidy[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     return tidy_job
 
 
-def materialise(frame: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def bucketed(n_buckets: int, *names: str) -> Iterator[None]:
+    """Bucket the block's intermediate tables by one key, whichever of the ``names`` they have it under.
+
+    Joins, groups and windows that include the key then need no exchange. The caller vouches that all rows
+    of one key fit in a task, so operators also leave out the steps with which they spread a hot key.
+    """
+    token = _buckets.set((n_buckets, names))
+    try:
+        yield
+    finally:
+        _buckets.reset(token)
+
+
+def bucket_key(frame: DataFrame) -> str | None:
+    """The frame's name for the key of the enclosing :func:`bucketed` block, if any."""
+    return next((name for name in _buckets.get()[1] if name in frame.columns), None)
+
+
+def in_buckets(frame: DataFrame) -> DataFrame:
+    """The frame with a task per bucket. Spark moves no row if it has that already."""
+    return frame.repartition(_buckets.get()[0], bucket_key(frame))
+
+
+def _save_bucketed(frame: DataFrame, location: str) -> DataFrame:
+    """Only a catalog table can be bucketed. Its scan outlives its name, which is given up at once."""
+    spark, own_name = frame.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    writer = frame.write.bucketBy(_buckets.get()[0], bucket_key(frame))
+    writer.saveAsTable(own_name, "parquet", path=location, **_WRITE_QUICKLY)
+    scan = spark.table(own_name)
+    spark.sql(f"DROP TABLE {own_name}")
+    return scan
+
+
+def materialise(frame: DataFrame, name: str, in_place: bool = False) -> DataFrame:
     """Compute ``frame`` once into the shared folder and return a scan of it.
 
     This cuts lineage in a way that survives lost executors, and gives the planner the table's
-    true size before it decides whether to broadcast it.
+    true size before it decides whether to broadcast it. ``in_place`` says that bucketed rows have not
+    left their tasks, which Spark cannot see behind a Python function.
     """
     spark = frame.sparkSession
     scratch = _scratch_folder.get() or f"{shared_folder(spark)}/scratch"
     location = f"{scratch}/{name}-{uuid.uuid4().hex[:12]}"
-    frame.write.options(**_WRITE_QUICKLY).parquet(location)
     _remember(location)
+    if bucket_key(frame):
+        return _save_bucketed(frame if in_place else in_buckets(frame), location)
+    frame.write.options(**_WRITE_QUICKLY).parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
