@@ -7,11 +7,10 @@ interpreted are carried along in ``rest``, which makes writing an object back lo
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from gableworks.functions.basics import let, metres_text, to_mm
 from gableworks.functions.json_values import (
-    INTEGER,
     NUMBER,
     as_list,
     as_members,
@@ -20,6 +19,7 @@ from gableworks.functions.json_values import (
     is_nested,
     list_text,
     member,
+    parse_members,
     quoted,
     triple,
     with_member,
@@ -89,9 +89,24 @@ def parse_object(entry: str) -> str:
     return let("shapes", as_list(body, "geometry"), parsed)
 
 
-def parse_objects(document: str) -> str:
-    """A document's ``CityObjects`` as an array of structs in id order; null if it is no object."""
-    entries = f"map_entries({as_members(document, 'CityObjects')})"
+def parse_content(text: str, names: Sequence[str], vertex: str = "array<bigint>") -> str:
+    """The named members, ``CityObjects`` and ``vertices`` of a document or feature; null if they cannot be read."""
+    named = "".join(f"{name}: variant, " for name in names)
+    return parse_members(text, f"{named}CityObjects: map<string, variant>, vertices: array<{vertex}>")
+
+
+def content_fault(text: str) -> str:
+    """Why :func:`parse_content` fails on a text even with ``variant`` vertices."""
+    outline = parse_members(text, "CityObjects: struct<_none: string>, vertices: array<string>")
+    return f"IF({outline} IS NULL, 'bad_json', 'too_large')"
+
+
+def parse_objects(members: str) -> str:
+    """A map of ``CityObjects`` as an array of structs in id order. Of a repeated id, the last counts."""
+    is_last = "at + array_position(reverse(entries.key), entry.key) = size(entries)"
+    lasts = f"filter(entries, (entry, at) -> {is_last})"
+    unique = f"IF(size(array_distinct(entries.key)) = size(entries), entries, {lasts})"
+    entries = let("entries", f"map_entries({members})", unique)
     return f"sort_array(transform({entries}, entry -> {parse_object('entry')}))"
 
 
@@ -101,13 +116,11 @@ def attribute(item: str, parsed: str, name: str, kind: str) -> str:
     return f"IF(array_contains({item}.integers, '{name}'), {value}, NULL)" if kind.endswith("int") else value
 
 
-def parse_vertices(document: str) -> str:
-    """A document's ``vertices`` as stored integers; null unless they are all integer triples."""
-    vertices = member(document, "vertices")
-    valid = f"""listing = '[]' OR ({is_nested("listing", 1, triple(INTEGER))}
-        AND schema_of_variant({vertices}) = 'ARRAY<ARRAY<BIGINT>>')"""
-    parsed = "transform(from_json(listing, 'array<array<bigint>>'), v -> struct(v[0] x, v[1] y, v[2] z))"
-    return let("listing", f"to_json({vertices})", f"IF({valid}, {parsed}, NULL)")
+def stored_vertices(lists: str) -> str:
+    """Lists of integers as ``struct<x, y, z>``; null unless each is three numbers of at most 18 digits."""
+    triples = f"""forall({lists}, v -> size(v) = 3 AND v[0] ^ v[1] ^ v[2] IS NOT NULL
+        AND array_min(v) > {-(10**18)} AND array_max(v) < {10**18})"""
+    return f"IF({triples}, transform({lists}, v -> struct(v[0] x, v[1] y, v[2] z)), NULL)"
 
 
 def decode_vertices(stored: str, scale: str = "scale", translate: str = "translate") -> str:
@@ -133,15 +146,15 @@ def boundaries_text(objects: str) -> str:
     return f"array_join(transform({objects}, o -> array_join(o.geometry.boundaries, ',')), ',')"
 
 
-def vertex_indices(boundaries: str) -> str:
-    """The indices in boundaries text, with repeats."""
-    return rf"try_cast(regexp_extract_all({boundaries}, r'{INDEX}', 0) AS array<int>)"
+def vertex_indices(boundaries: str, kind: str = "int") -> str:
+    """The indices in boundaries text, with repeats. Those of a whole document may need a ``bigint``."""
+    return rf"try_cast(regexp_extract_all({boundaries}, r'{INDEX}', 0) AS array<{kind}>)"
 
 
 def indices_are_valid(boundaries: str, n_vertices: str) -> str:
     """Whether every innermost entry of boundaries text is an index below ``n_vertices``."""
-    only_indices = r"indexed RLIKE r'^(?:[\[\],]|\d{1,9}+(?!\d))*+$'"
-    in_range = f"coalesce(array_max({vertex_indices('indexed')}) < {n_vertices}, true)"
+    only_indices = r"indexed RLIKE r'^(?:[\[\],]|\d{1,18}+(?!\d))*+$'"
+    in_range = f"coalesce(array_max({vertex_indices('indexed', 'bigint')}) < {n_vertices}, true)"
     return let("indexed", boundaries, f"{only_indices} AND {in_range}")
 
 
@@ -160,17 +173,17 @@ def stored_text(stored: str) -> str:
     return f"array_join(transform({stored}, v -> concat('[', v.x, ',', v.y, ',', v.z, ']')), ',')"
 
 
-def _substituted(boundaries: str, substitute: Callable[[str], str]) -> str:
+def _substituted(boundaries: str, substitute: Callable[[str], str], kind: str = "int") -> str:
     digits = "trim(BOTH '[]' FROM piece)"
-    replacement = f"string({substitute(f'try_cast({digits} AS int)')})"
+    replacement = f"string({substitute(f'try_cast({digits} AS {kind})')})"
     return f"""array_join(transform(split({boundaries}, ','),
         piece -> coalesce(replace(piece, {digits}, {replacement}), piece)), ',')"""
 
 
-def renumber(objects: str, substitute: Callable[[str], str]) -> str:
+def renumber(objects: str, substitute: Callable[[str], str], kind: str = "int") -> str:
     """Parsed objects with each index replaced; ``substitute`` maps its expression to the new one."""
     geometry = f"""transform(item.geometry, shape -> struct(shape.type AS type, shape.lod AS lod,
-        {_substituted("shape.boundaries", substitute)} AS boundaries,
+        {_substituted("shape.boundaries", substitute, kind)} AS boundaries,
         shape.semantic_values AS semantic_values, shape.rest AS rest))"""
     fields = {name: f"item.{name}" for name in _OBJECT_FIELDS} | {"geometry": geometry}
     rebuilt = ", ".join(f"{value} AS {name}" for name, value in fields.items())

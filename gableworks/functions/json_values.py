@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from gableworks.functions.basics import let
 
-INTEGER = r"-?\d{1,18}+"
 NUMBER = r"-?\d[\d.E+-]*+"
 
+_STRICT = """map('columnNameOfCorruptRecord', 'damaged', 'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647')"""
+
 
 def parse_document(text: str, opener: str = "{") -> str:
     """The parsed text if it is exactly one JSON object (or array, for ``opener`` ``[``).
@@ -24,6 +26,19 @@ def parse_document(text: str, opener: str = "{") -> str:
     return let("listed", listed, f"IF({whole}, try_variant_get(listed, '$[0]'), NULL)")
 
 
+def parse_members(text: str, members: str) -> str:
+    """A struct of the ``members``, given as ``name: type``, if the text is exactly one JSON object.
+
+    It is null too if a member has another type. Spark limits a ``variant`` to 128 MiB, and parsed
+    this way the limit holds for each of them rather than for the text. As in :func:`parse_document`,
+    a hash proves that nothing followed the object.
+    """
+    wrapped = f"""concat('{{"pair":[', {text}, ',{{"_end":', xxhash64({text}), '}}]}}')"""
+    parsed = f"from_json({wrapped}, 'pair array<struct<{members}, _end: string>>, damaged string', {_STRICT})"
+    whole = f"parsed.damaged IS NULL AND get(parsed.pair, 1)._end = string(xxhash64({text}))"
+    return let("parsed", parsed, f"IF({whole}, parsed.pair[0], NULL)")
+
+
 def member(value: str, path: str) -> str:
     """The value at a dotted path of keys."""
     return f"try_variant_get({value}, '$.{path}')"

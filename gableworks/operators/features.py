@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gableworks.functions import cityjson
-from gableworks.functions.basics import finite, vertex_bounds
+from gableworks.functions.basics import finite, let, vertex_bounds
 from gableworks.functions.json_values import as_list, as_typed, member, parse_document
 from gableworks.operators.frames import derive, derive_from_json, derive_once, first_by, named, summarise
 from gableworks.settings import SRID, Grid
@@ -68,20 +68,30 @@ def compare_with_manifests(files: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def parse_features(files: DataFrame) -> DataFrame:
-    """Parse ``feature_json`` into ``bid``, ``objects`` and ``stored``, with a ``verdict`` on it."""
+    """Parse ``feature_json`` into ``bid``, ``objects`` and ``stored``, with a ``verdict`` on it.
+
+    Objects are parsed one by one, so only a single object of over 128 MiB makes a feature ``too_large``.
+    """
+
+    def is_feature(content: str) -> str:
+        kind, bid = (as_typed(f"{content}.{name}", "string") for name in names)
+        named_object = f"array_contains(map_keys({content}.CityObjects), {bid})"
+        return f"{kind} = 'CityJSONFeature' AND {named_object} AND {content}.vertices IS NOT NULL"
+
+    names = ("type", "id")
+    fault = f"""CASE WHEN lenient IS NULL THEN {cityjson.content_fault("feature_json")}
+        WHEN {is_feature("lenient")} THEN 'bad_vertices' ELSE 'bad_json' END"""
+    fault = let("lenient", cityjson.parse_content("feature_json", names, "variant"), fault)
     parsed = derive_once(
-        derive_from_json(files, document=parse_document("feature_json")),
-        bid=as_typed(member("document", "id"), "string"),
-        objects=cityjson.parse_objects("document"),
-        stored=cityjson.parse_vertices("document"),
+        derive_from_json(files, document=cityjson.parse_content("feature_json", names)),
+        bid=as_typed("document.id", "string"),
+        objects=cityjson.parse_objects("document.CityObjects"),
+        stored=cityjson.stored_vertices("document.vertices"),
+        flaw=f"CASE WHEN document IS NULL THEN {fault} WHEN ({is_feature('document')}) IS NOT TRUE THEN 'bad_json' END",
     )
-    is_feature = f"""{as_typed(member("document", "type"), "string")} = 'CityJSONFeature'
-        AND array_contains(objects.object_id, bid)
-        AND (stored IS NOT NULL OR {as_list("document", "vertices")} IS NOT NULL)"""
     indexed = cityjson.indices_are_valid(cityjson.boundaries_text("objects"), "size(stored)")
-    verdict = f"""CASE WHEN ({is_feature}) IS NOT TRUE THEN 'bad_json'
-        WHEN stored IS NULL OR NOT {indexed} THEN 'bad_vertices' ELSE 'ok' END"""
-    return derive_once(parsed, verdict=verdict).drop("document")
+    verdict = f"coalesce(flaw, IF(stored IS NULL OR NOT {indexed}, 'bad_vertices', 'ok'))"
+    return derive_once(parsed, verdict=verdict).drop("document", "flaw")
 
 
 def usable_headers(runs: DataFrame, srid: int = SRID) -> DataFrame:

@@ -6,6 +6,8 @@ and without percent-encoding.
 
 from __future__ import annotations
 
+import errno
+import os
 import posixpath
 import re
 import tempfile
@@ -15,8 +17,8 @@ from contextlib import contextmanager
 
 from pyarrow import fs
 
-DRAFT = ".draft-"
-
+_DRAFT = re.compile(r"\.draft-[0-9a-f]{32}")
+_LASTING_ERRORS = {errno.EACCES, errno.EPERM, errno.EINVAL, errno.ELOOP, errno.ENAMETOOLONG}
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -33,6 +35,31 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + parts["path"]
 
 
+def canonical(location: str) -> str:
+    """One spelling for all spellings of a location."""
+    parts = _LOCATION.fullmatch(location)
+    if parts is None or parts["scheme"] == "file":
+        return posixpath.abspath(parts["path"] if parts else location)
+    scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
+    return f"{scheme}://{parts['authority'] or ''}{posixpath.normpath(parts['path'])}"
+
+
+def lasting_fault(failure: OSError | ValueError) -> str | None:
+    """``missing`` or ``unreadable`` for a failure that trying again cannot cure; ``None`` for one that may pass."""
+    if isinstance(failure, (FileNotFoundError, NotADirectoryError, IsADirectoryError)):
+        return "missing"
+    refused = isinstance(failure, ValueError) or failure.errno in _LASTING_ERRORS or "ACCESS_DENIED" in str(failure)
+    return "unreadable" if refused else None
+
+
+def file_size(location: str) -> int:
+    """The bytes in a file; it is an error if a folder or nothing is there."""
+    system, path = resolve(location)
+    if not (found := system.get_file_info(path)).is_file:
+        raise FileNotFoundError(location)
+    return found.size
+
+
 def exists(location: str) -> bool:
     """Whether a file or folder is there."""
     system, path = resolve(location)
@@ -61,11 +88,12 @@ def read_bytes(location: str, offset: int = 0, length: int | None = None) -> byt
         return stream.read(length)
 
 
-def read_chunks(location: str) -> Iterator[bytes]:
-    """A file of any size, a megabyte at a time."""
+def read_chunks(location: str, start: int = 0, end: int | None = None, size: int = 1 << 20) -> Iterator[bytes]:
+    """A file of any size, or a range of it, ``size`` bytes at a time."""
     system, path = resolve(location)
-    with system.open_input_stream(path, compression=None) as stream:
-        yield from iter(lambda: stream.read(1 << 20), b"")
+    with system.open_input_file(path) as stream:
+        end = stream.size() if end is None else end
+        yield from (stream.read_at(min(size, end - offset), offset) for offset in range(start, end, size))
 
 
 def observed(chunks: Iterable[bytes], observe: Callable[[bytes], None]) -> Iterator[bytes]:
@@ -75,19 +103,23 @@ def observed(chunks: Iterable[bytes], observe: Callable[[bytes], None]) -> Itera
         yield chunk
 
 
-def list_files(folder: str) -> list[str]:
-    """The paths, relative to ``folder``, of all files at any depth in it; none if it is no folder."""
-    system, path = resolve(folder.rstrip("/"))
-    if system.get_file_info(path).type != fs.FileType.Directory:
-        return []
-    entries = system.get_file_info(fs.FileSelector(path, recursive=True))
-    return [entry.path[len(path) + 1 :] for entry in entries if entry.is_file]
+def list_entries(folder: str) -> Iterator[tuple[str, bool]]:
+    """The name of everything directly in a folder, and whether it is a folder. Unfinished writes are left out.
+
+    A mounted folder is streamed, so it may have any number of entries.
+    """
+    system, path = resolve(folder)
+    if isinstance(system, fs.LocalFileSystem):
+        entries = ((entry.name.encode(errors="replace").decode(), os.path.isdir(entry)) for entry in os.scandir(path))
+    else:
+        entries = ((entry.base_name, not entry.is_file) for entry in system.get_file_info(fs.FileSelector(path)))
+    return (entry for entry in entries if not _DRAFT.fullmatch(entry[0]))
 
 
 def _new_draft(system: fs.FileSystem, path: str) -> str:
     folder = posixpath.dirname(path)
     system.create_dir(folder)
-    return f"{folder}/{DRAFT}{uuid.uuid4().hex}"
+    return f"{folder}/.draft-{uuid.uuid4().hex}"
 
 
 def write_file(location: str, chunks: Iterable[bytes]) -> int:
