@@ -100,12 +100,12 @@ def _run_boxes(edges: str) -> str:
     return f"transform(sequence(1, greatest(size({edges}), 1), span), start -> {each})"
 
 
-def over_near_edges(first: str, second: str, gap_mm: int, value: str, ordered: bool = False) -> str:
+def over_near_edges(first: str, second: str, gap_mm: int, value: str) -> str:
     """An array of ``value`` for pairs of edges ``e`` of ``first`` and ``f`` of ``second``.
 
     It has every pair that is at most ``gap_mm`` apart, once. Both lists are halved again and again,
     and two runs of edges are followed only while their envelopes are that close, so the work grows
-    with the edges that are near each other. With ``ordered``, a run meets no earlier run.
+    with the edges that are near each other.
     """
     depth = f"length(bin((greatest(size({first}), size({second}), 1) - 1) DIV {_RUN_EDGES}))"
     halves = ", ".join(f"struct(2 * two.i + {i} AS i, 2 * two.j + {j} AS j)" for i in (0, 1) for j in (0, 1))
@@ -115,10 +115,8 @@ def over_near_edges(first: str, second: str, gap_mm: int, value: str, ordered: b
         for low, high in (("west", "east"), ("south", "north"))
         for one, other in ((ours, theirs), (theirs, ours))
     )
-    wanted = f"two.i <= two.j AND {close}" if ordered else close
-    refined = f"filter(flatten(transform(runs, two -> array({halves}))), two -> {wanted})"
-    their_boxes = "our_boxes" if first == second else _run_boxes(second)
-    refined = let("our_boxes", _run_boxes(first), let("their_boxes", their_boxes, refined))
+    refined = f"filter(flatten(transform(runs, two -> array({halves}))), two -> {close})"
+    refined = let("our_boxes", _run_boxes(first), let("their_boxes", _run_boxes(second), refined))
     runs = f"""aggregate(sequence({depth} - 1, 0, -1), array(struct(0 AS i, 0 AS j)),
         (runs, depth) -> {let("span", f"shiftleft({_RUN_EDGES}, depth)", refined)})"""
     our_run, their_run = (
@@ -128,12 +126,6 @@ def over_near_edges(first: str, second: str, gap_mm: int, value: str, ordered: b
     return f"flatten(transform({runs}, two -> {values}))"
 
 
-def self_crossing(edges: str) -> str:
-    """Whether any two of a polygon's edges cross."""
-    crossings = over_near_edges(edges, edges, 0, f"(two.i < two.j OR e < f) AND {edges_cross('e', 'f')}", True)
-    return f"array_contains({crossings}, true)"
-
-
 def near_line(edge: str, x: str, y: str, mm: int) -> str:
     """Whether a point is at most ``mm`` from an edge's infinite line."""
     return f"pow({across(edge, x, y)}, 2) <= {mm * mm}D * {squared_length(edge)}"

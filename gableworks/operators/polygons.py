@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +16,12 @@ from gableworks.functions.planar import (
     cell_run_list,
     contains,
     grid_rows,
-    polygon_edges,
     rising_edges,
-    self_crossing,
     twice_signed_area,
 )
+from gableworks.kernels.batches import polygon_lists
+from gableworks.kernels.rings import ring_edges
+from gableworks.kernels.sweep import any_crossing
 from gableworks.operators.frames import derive, derive_once, stack, summarise
 from gableworks.sources.workspace import materialise
 
@@ -33,6 +35,10 @@ _EDGE_FIELDS = ("x", "y", "dx", "dy")
 _IN_BOX = "y_mm >= min_y_mm AND y_mm < max_y_mm AND x_mm >= min_x_mm AND x_mm < max_x_mm"
 
 
+def _have_crossings(polygons: pa.Array) -> pa.Array:
+    return pa.array([any_crossing(ring_edges(rings)) for rings in polygon_lists(polygons, "xy")], pa.bool_())
+
+
 def measure_polygons(table: DataFrame, geom: str = "geom") -> DataFrame:
     """Add ``rings`` in whole millimetres, their envelope, and ``area`` in m² less holes.
 
@@ -50,15 +56,14 @@ def measure_polygons(table: DataFrame, geom: str = "geom") -> DataFrame:
         **vertex_bounds("flatten(_rounded)", "xy"),
     )
     sane = f"_whole AND greatest(max_x_mm - min_x_mm, max_y_mm - min_y_mm) <= {MAX_SIDE_MM}"
+    crossed = F.arrow_udf(_have_crossings, "boolean")(F.expr(f"IF({sane}, rings, NULL)"))
     table = derive_once(
-        table,
-        _areas=f"IF({sane}, transform(rings, ring -> abs({twice_signed_area('ring')})), NULL)",
-        _edges=f"IF({sane}, {polygon_edges('rings')}, NULL)",
+        table.withColumn("_crossed", crossed),
+        _areas=f"IF({sane} AND NOT _crossed, transform(rings, ring -> abs({twice_signed_area('ring')})), NULL)",
     )
     net = f"(2 * get(_areas, 0) - {total('_areas', 'bigint')})"
-    usable = f"array_min(_areas) > 0 AND {net} > 0 AND NOT {self_crossing('_edges')}"
-    table = derive_once(table, area=f"IF({usable}, {net} / 2e6, NULL)")
-    return table.drop("_rounded", "_whole", "_areas", "_edges")
+    table = derive_once(table, area=f"IF(array_min(_areas) > 0 AND {net} > 0, {net} / 2e6, NULL)")
+    return table.drop("_rounded", "_whole", "_areas", "_crossed")
 
 
 def height_samples(roofs: DataFrame, keep: Sequence[str]) -> DataFrame:

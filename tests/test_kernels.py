@@ -1,15 +1,19 @@
 """Properties of the routines that run inside tasks, on generated shapes."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gableworks.kernels import sweep
 from gableworks.kernels.cutting import cut_polygon
 from gableworks.kernels.labelling import join_pieces, shared_borders, smooth_labels
 from gableworks.kernels.neighbourhoods import nearest
+from gableworks.kernels.rings import ring_edges
+from gableworks.kernels.stretches import connect_parts
 from gableworks.kernels.triangles import triangulate
 from tests.naive import geometry as g
 from tests.shapes import box
@@ -84,3 +88,57 @@ def test_nearest_neighbours_break_ties_by_order():
     squared = ((points[:, None] - points) ** 2).sum(axis=2)
     expected = np.sort(np.argsort(squared, axis=1, kind="stable")[:, :20], axis=1)
     assert np.array_equal(nearest(points, points, 20)[0], expected)
+
+
+def test_the_sweep_agrees_with_all_pairs_where_edges_touch_and_overlap():
+    random, verdicts = np.random.default_rng(0), set()
+    for _ in range(4000):
+        edges = [(tuple(p), tuple(q)) for p, q in random.integers(0, 5, (random.integers(2, 7), 2, 2)).tolist()]
+        expected = any(
+            g.turn(a, b, c) * g.turn(a, b, d) < 0 and g.turn(c, d, a) * g.turn(c, d, b) < 0
+            for (a, b), (c, d) in combinations(edges, 2)
+        )
+        assert sweep.any_crossing(edges) == expected, edges
+        verdicts.add(expected)
+    assert verdicts == {False, True}
+
+
+def test_a_star_of_long_edges_takes_few_comparisons(monkeypatch):
+    spokes = np.resize([20_000, 900_000], 8000) * np.exp(1j * np.arange(8000) * math.tau / 8000)
+    star, turn, calls = [(round(tip.real), round(tip.imag)) for tip in spokes], sweep._turn, []
+    monkeypatch.setattr(sweep, "_turn", lambda *corners: calls.append(1) or turn(*corners))
+    assert not sweep.any_crossing(ring_edges([star])) and len(calls) < 30 * 8000
+    star[5001], star[5003] = star[5003], star[5001]
+    assert sweep.any_crossing(ring_edges([star]))
+
+
+def pile_of_parts(random, count, turn, grain):
+    """The edges of unequal rectangles that overlap, half of them along one wall, with their parts and heights."""
+    west, south, east, north = random.integers(1, 10_000 // grain, (4, count)) * grain * [[-1], [-1], [1], [1]]
+    south[::2] = 0
+    corners = np.column_stack([west + 1j * south, east + 1j * south, east + 1j * north, west + 1j * north])
+    corners, part = np.round(corners * np.exp(1j * turn)) + (350e6 + 6380e6j), np.repeat(np.arange(count), 4)
+    ends = np.dstack([corners, np.roll(corners, -1, axis=1)]).reshape(-1, 2)
+    return ends, part, random.uniform(0, 30_000, count)[part]
+
+
+@settings(repeatably, max_examples=25)
+@seeds
+def test_parts_are_connected_as_if_all_edges_were_compared(random):
+    ends, part, top = pile_of_parts(random, 30, random.choice([0, 0.6]), int(random.choice([7, 1000])))
+    ends += random.integers(-3, 4, ends.shape) * 1j
+    links = []
+    for i, j in combinations(range(len(ends)), 2):
+        (p, q), other = sorted((ends[i], ends[j]), key=lambda edge: -abs(edge[1] - edge[0]))
+        seen = (other - p) * abs(q - p) / (q - p)
+        overlap = min(seen.real.max(), abs(q - p)) - max(seen.real.min(), 0)
+        if abs(seen.imag).max() <= 5 + 1e-12 and overlap > 10 and round(abs(top[i] - top[j])) < 3000:
+            links.append((part[i], part[j]))
+    root, _ = connect_parts(ends, part, top, 3000)
+    assert {at: min(group) for group in g.components(range(30), links) for at in group} == dict(enumerate(root))
+
+
+@pytest.mark.parametrize("turn", [0, 0.6])
+def test_a_pile_of_parts_takes_near_linear_work(turn):
+    few, many = (connect_parts(*pile_of_parts(np.random.default_rng(0), n, turn, 1), 3000)[1] for n in (1000, 4000))
+    assert many < 6 * few and many < math.comb(4 * 4000, 2) / 100
