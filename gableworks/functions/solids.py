@@ -98,15 +98,16 @@ def solid_volume(solid: str) -> str:
     return let("apex", origin, f"{total(cones)} / 6e9")
 
 
-def _is_bent(side: str) -> str:
-    normal, first = f"{side}.normals[0]", f"{side}.rings[0]"
+def is_bent(rings: str, normal: str) -> str:
+    """Whether a vertex of a face lies too far from the plane through the mean of its first ring."""
+    first = f"{rings}[0]"
     heights = let(
         "normal",
         normal,
         let(
             "base",
             f"{first}[0]",
-            f"transform(flatten({side}.rings), p -> {offset_along('normal', 'p', 'base')})",
+            f"transform(flatten({rings}), p -> {offset_along('normal', 'p', 'base')})",
         ),
     )
     mean = f"{total(f'slice(heights, 1, size({first}))')} / size({first})"
@@ -136,14 +137,14 @@ def _edge_errors(solid: str) -> str:
 def solid_errors(solid: str, volume: str) -> str:
     """The sorted names of what is wrong with a solid with normals; empty if it is valid.
 
-    Self-intersection is not tested.
+    Self-intersection takes a join, and is left to ``operators.intersections``.
     """
     rings = f"flatten({solid}.rings)"
     repeats = f"array_contains(zip_with(ring, {rotated('ring')}, (p, q) -> p = q), true)"
     found = f"""filter(concat({_edge_errors(solid)}, array(
         IF(exists({rings}, ring -> size(array_distinct(ring)) < 3), 'too_few_points', NULL),
         IF(exists({rings}, ring -> {repeats}), 'repeated_point', NULL),
-        IF(exists({solid}, side -> {_is_bent("side")}), 'non_planar', NULL))),
+        IF(exists({solid}, side -> {is_bent("side.rings", "side.normals[0]")}), 'non_planar', NULL))),
         error -> error IS NOT NULL)"""
     return let(
         "found",

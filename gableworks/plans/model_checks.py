@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gableworks.operators import models
+from gableworks.operators import intersections, models
 from gableworks.operators.models import FACE, SOLID
 from gableworks.plans.city_features import read_features
 from gableworks.sources.editions import save_table
-from gableworks.sources.workspace import materialise, output_folder
+from gableworks.sources.workspace import materialise, output_folder, tidy
 
 
 def _solids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,18 @@ def validate_solids(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.selectExpr(*SOLID, "array_join(errors, ',') AS errors", "size(errors) = 0 AS valid")
 
 
+@tidy
+def find_self_intersections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Complete the validity report with faces that cross themselves or each other, and write which they are."""
+    checked = models.measure_solids(_solids(spark, data_dir)).select(*SOLID, "faces", "errors")
+    checked = materialise(checked, "solids")
+    faces = materialise(intersections.judge_faces(checked), "faces")
+    flaws = save_table(intersections.find_flaws(faces), output_folder(spark, output, "self-intersections"))
+    return intersections.with_flaw_counts(checked, faces, flaws).selectExpr(
+        *SOLID, "n_untested", "n_crossed", "n_pairs", "array_join(errors, ',') AS errors"
+    )
+
+
 def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and level of detail, how many models are valid and how far their volumes stray."""
     measured = models.building_models(_solids(spark, data_dir))
