@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import posixpath
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
+from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +29,14 @@ from gableworks.operators.footprints import TILE
 from gableworks.operators.frames import derive, side_by_side, spread, stack, summarise
 from gableworks.operators.layers import BUILDING_ATTRIBUTES, seven_layers
 from gableworks.operators.models import measure_solids
-from gableworks.operators.reconstruction import parameter_groups, points_to_model, reconstruct_details
+from gableworks.operators.ranking import running_total
+from gableworks.operators.reconstruction import by_size, parameter_groups, points_to_model, reconstruct_details
 from gableworks.operators.roof_lines import image_segments
 from gableworks.operators.selection import with_block_solid, with_route
 from gableworks.plans.area import Inputs, SurveyedArea
 from gableworks.plans.crop_stage import CropStage, save_crop_stage, with_choice_attributes
 from gableworks.plans.gis_layers import load_layers, write_layer_files
-from gableworks.plans.las_files import ingest_files
+from gableworks.plans.las_files import ingest_surveys
 from gableworks.plans.roof_detection import chips_of_image_matched
 from gableworks.run_config import RunConfig
 from gableworks.settings import Settings
@@ -55,7 +58,7 @@ from gableworks.sources.editions import (
 )
 from gableworks.sources.files import list_names
 from gableworks.sources.geopackage import scan_footprints, scan_geopackages
-from gableworks.sources.las import list_survey_files
+from gableworks.sources.survey_files import Box
 from gableworks.sources.tables import REGISTER_ATTRIBUTES, SCHEMAS, read_surveys, read_table
 from gableworks.sources.text_files import write_text_files
 from gableworks.sources.wkb import least_corner
@@ -69,12 +72,19 @@ def _model_buildings(
     index: DataFrame, points: DataFrame, settings: Settings, extra_lines: DataFrame | None
 ) -> DataFrame:
     """The indexed buildings with their ``parts``; whatever fails in detail keeps its block."""
-    groups = parameter_groups(index, points, settings)
-    details = stack(*(reconstruct_details(*group, extra_lines) for group in groups))
-    blocks = with_block_solid(spread(index).withColumnRenamed("volume", "volume_lod12"))
+
+    def detailed() -> DataFrame:
+        groups = parameter_groups(index, points, settings)
+        return stack(*(by_size(reconstruct_details, *group, extra_lines) for group in groups))
+
+    def plain() -> DataFrame:
+        blocks = with_block_solid(spread(index).withColumnRenamed("volume", "volume_lod12"))
+        return materialise(measure_solids(blocks), "blocks")
+
+    blocks, details = side_by_side(index.sparkSession, plain, detailed)
     block = "struct('1.2' AS lod, faces)"
     models = derive(
-        measure_solids(blocks).join(details, "bid", "left"),
+        blocks.join(details, "bid", "left"),
         parts=f"""CASE WHEN wings IS NOT NULL
             THEN transform(wings, (solids, at) -> IF(at = 0, array_prepend(solids, {block}), solids))
             WHEN faces IS NOT NULL THEN array(array({block})) END""",
@@ -153,38 +163,43 @@ def _instalments(stage: CropStage, location: str) -> dict[str, int]:
     return {edition: fact["attempt"] for edition, fact in facts.items() if fact["stage"] == stage_name}
 
 
-def _next_tiles(unfinished: DataFrame, count: int) -> Iterator[str]:
-    """Conditions that select ``count`` tiles at a time, from west to east, and by which scans skip the rest."""
-    ahead = "true"
-    while tiles := unfinished.where(ahead).select(*TILE).distinct().orderBy(*TILE).take(count):
-        x, y = tiles[-1]
-        reached = f"(tile_x < {x} OR (tile_x = {x} AND tile_y <= {y}))"
-        yield f"{ahead} AND {reached}"
-        if len(tiles) < count:
-            return
-        ahead = f"NOT {reached}"
+def _shares(unfinished: DataFrame, count: int) -> list[str]:
+    """Conditions that select ``count`` tiles each, from west to east, and by which scans skip the rest."""
+    tiles = derive(unfinished.select(*TILE).distinct(), run="0", one="1")
+    firsts = running_total(tiles, ["run"], "tile_x", "tile_y", "one").where(f"before % {count} = 0")
+    reached = [f"(tile_x > {x} OR (tile_x = {x} AND tile_y >= {y}))" for x, y in sorted(firsts.select(*TILE).collect())]
+    return [f"{start} AND NOT {end}" for start, end in pairwise([*reached, "false"])]
 
 
-def reconstruct_tiles(stage: CropStage, config: RunConfig, tiles: str = "true") -> None:
-    """Model the stage's unfinished tiles that meet the condition ``tiles``, and commit them in instalments."""
-    spark, location = stage.index.sparkSession, f"{config.output}/models"
+def reconstruct_tiles(stage: CropStage, config: RunConfig, tiles: str = "true", keep_temporary: bool = False) -> None:
+    """Model the stage's unfinished tiles that meet the condition ``tiles``, and commit them in instalments.
+
+    Several instalments run at once, so the cluster has work while one waits for its slowest building.
+    Each frees its intermediate tables as it is committed.
+    """
+    spark, location, one_loader = stage.index.sparkSession, f"{config.output}/models", Lock()
     done = _instalments(stage, location)
     facts = {"stage": posixpath.basename(stage.edition), "attempt": 1 + max(done.values(), default=0)}
     unfinished = stage.index.where(tiles)
     if done:
         finished = read_parts(spark, [f"{edition}/finished_tiles" for edition in done])
         unfinished = unfinished.join(finished, list(TILE), "left_anti")
-    # The very first instalment is written even if empty, so that every run has an output.
-    for share in list(_next_tiles(unfinished, config.tiles_per_instalment)) or ([] if done else ["false"]):
-        index, lines = unfinished.where(share), None
+
+    def commit(share: str) -> None:
+        index, lines, edition = unfinished.where(share), None, new_edition(location)
         if config.ortho_chips:
             chips = spark.read.schema(SCHEMAS["ortho_chips"]).parquet(config.ortho_chips)
             lines = image_segments(chips_of_image_matched(chips, index))
-        edition = new_edition(location)
-        write_models(index, stage.crops.where(share), edition, config.settings, lines)
-        if config.gis_files or config.database_url:
-            _write_gis_layers(spark, edition, config)
-        mark_complete(edition, facts)
+        with temporary_data(spark, keep_temporary):
+            write_models(index, stage.crops.where(share), edition, config.settings, lines)
+            if config.gis_files or config.database_url:
+                with one_loader:
+                    _write_gis_layers(spark, edition, config)
+            mark_complete(edition, facts)
+
+    # The very first instalment is written even if empty, so that every run has an output.
+    shares = _shares(unfinished, config.tiles_per_instalment) or ([] if done else ["false"])
+    side_by_side(spark, *(partial(commit, share) for share in shares), at_once=config.instalments_at_once)
 
 
 def read_inputs(spark: SparkSession, config: RunConfig) -> Inputs:
@@ -197,7 +212,7 @@ def read_inputs(spark: SparkSession, config: RunConfig) -> Inputs:
     if config.points:
         points = spark.read.schema(SCHEMAS["cloud_points"]).parquet(config.points)
     else:
-        points = ingest_files(list_survey_files(spark, config.surveys), config.surveys, config.output)
+        points = ingest_surveys(spark, config.surveys, config.output, Box.in_metres(*config.box))
     return Inputs(register, points, config.surveys)
 
 
@@ -222,7 +237,7 @@ def run(
             stage = CropStage.load(spark, location)
         else:
             stage = save_crop_stage(read_inputs(spark, config), location, config.settings)
-        reconstruct_tiles(stage, config, tiles)
+    reconstruct_tiles(stage, config, tiles, keep_temporary)
     by_attempt = defaultdict(list)
     for edition, attempt in _instalments(stage, f"{config.output}/models").items():
         by_attempt[attempt].append(f"{edition}/buildings")

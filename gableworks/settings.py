@@ -22,7 +22,11 @@ class FootprintColumns:
 
 @dataclass(frozen=True)
 class Survey:
-    """One aerial survey. A lower ``quality`` is preferred; ``year`` overrides its files' dates."""
+    """One aerial survey. A lower ``quality`` is preferred; ``year`` overrides its files' dates.
+
+    ``folders`` lists its LAS files, or folders that stand for the files directly in them. It may be
+    given as one text, separated by spaces.
+    """
 
     name: str
     quality: int = 0
@@ -31,6 +35,10 @@ class Survey:
     select_only_for_date: bool = False
     folders: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if isinstance(self.folders, str):
+            object.__setattr__(self, "folders", tuple(filter(None, self.folders.split(" "))))
+
 
 @dataclass(frozen=True)
 class ModelParameters:

@@ -78,7 +78,7 @@ def read_surveys(spark: SparkSession, data_dir: str) -> list[Survey]:
             year=row.survey_year,
             force_low_lod=bool(row.force_low_lod),
             select_only_for_date=bool(row.select_only_for_date),
-            folders=tuple(filter(None, row.folders.split(" "))),
+            folders=row.folders,
         )
         for row in sorted(rows, key=lambda row: row.source_name)
     ]
