@@ -37,9 +37,12 @@ from gableworks.sources.workspace import release, shared_folder, tidy
 _PIECE = ["anchor", "digest"]
 _SPANS = "array<struct<start: int, n_bytes: int>>"
 _HASHED_BYTES = 1 << 15
-# Anchors follow the stretch of text in which they first occur: a long one if they have few different pieces.
-_STRETCH_BYTES = "IF(n_pieces <= 16, 8192, 1024)"
-_NARROWING = 17
+# An anchor with at most so many different pieces follows the stretch of text in which it first occurs.
+# A stretch holds about so many anchors.
+_FEW_PIECES, _STRETCH_ANCHORS = 16, 64
+# A crowded anchor's windows choose among so many times fewer substrings. Three are then left of the usual
+# number, so that the pieces at the edge of a common passage differ in two bytes at most.
+_NARROWING = 90
 # Beyond this many, shards grow instead of multiplying, and are sorted through files.
 _SHARDS_PER_CORE = 64
 
@@ -102,7 +105,7 @@ def _pieces(texts: DataFrame, length: int, choices: int) -> DataFrame:
     return texts.mapInArrow(cut_all, schema)
 
 
-def _witnesses(candidates: DataFrame, most_pieces: float) -> DataFrame:
+def _witnesses(candidates: DataFrame, choices: int, most_pieces: int) -> DataFrame:
     """Per ``doc``, the pieces ``wanted`` from it: those that occur there first, and whether they do so ``twice``.
 
     A piece's ``route`` picks its shard, and is null if its anchor has over ``most_pieces`` distinct ones.
@@ -111,8 +114,9 @@ def _witnesses(candidates: DataFrame, most_pieces: float) -> DataFrame:
     distinct = summarise(candidates, _PIECE, place=f"min({place})", twice=f"min({place}) != max({place})")
     distinct = store(distinct, "distinct-pieces")
     anchors = summarise(distinct, ["anchor"], n_pieces="count(*)", home="min(place)")
-    route = F.expr(f"xxhash64(home.doc, home.first DIV {_STRETCH_BYTES})")
-    routes = anchors.select("anchor", F.when(F.col("n_pieces") <= most_pieces, route).alias("route"))
+    stretch = f"xxhash64(home.doc, home.first DIV {_STRETCH_ANCHORS * choices // 2})"
+    route = f"CASE WHEN n_pieces <= {_FEW_PIECES} THEN {stretch} ELSE anchor END"
+    routes = anchors.selectExpr("anchor", f"IF(n_pieces > {most_pieces} AND {choices > 1}, NULL, {route}) AS route")
     routed = derive(distinct.join(store(routes, "routes"), "anchor"), doc="place.doc")
     piece = "struct(place.first, place.n_windows, route, anchor, digest, twice)"
     return summarise(routed, ["doc"], wanted=f"sort_array(collect_list({piece}))")
@@ -168,44 +172,51 @@ def _search_shard(
             firsts = np.cumulative_sum(n_windows, include_initial=True) + length * np.append(owners, len(rows))
             repeated |= covered(firsts[twice], firsts[twice] + n_windows[twice], len(repeated))
             starts, ends = runs(Ragged(repeated, firsts))
-            spans = {"skipped": starts.values - firsts[starts.owners], "n_repeated": ends - starts.values}
-            yield pa.record_batch({name: pieces.field(name).take(starts.owners) for name in _PIECE} | spans)
+            offsets = [(places - firsts[starts.owners]).astype(np.int32) for places in (starts.values, ends)]
+            listed = pa.ListArray.from_arrays(starts.bounds, pa.StructArray.from_arrays(offsets, ["start", "stop"]))
+            yield pa.record_batch([*map(pieces.field, _PIECE), listed], [*_PIECE, "runs"]).filter(starts.sizes > 0)
+
+
+def _joined_runs(occurrences: DataFrame) -> DataFrame:
+    """Per ``doc``, the ``runs`` of all its pieces in order, those that adjoin as one."""
+    placed = "transform(runs, run -> struct(first + run.start AS start, first + run.stop AS stop))"
+    gathered = summarise(occurrences, ["doc"], runs=f"sort_array(flatten(collect_set({placed})))")
+    starts = "filter(runs, (run, at) -> NOT run.start <=> get(runs, at - 1).stop).start"
+    stops = "filter(runs, (run, at) -> NOT run.stop <=> get(runs, at + 1).start).stop"
+    return derive(gathered, runs=f"zip_with({starts}, {stops}, (start, stop) -> struct(start, stop))")
 
 
 @tidy
 def _repeated_windows(
     texts: DataFrame, length: int, choices: int, shard_bytes: int, most_pieces: int, new_scratch: Callable[[], Scratch]
 ) -> DataFrame:
-    """Per ``doc``, runs of ``n_repeated`` windows from the ``first`` on that also occur elsewhere."""
+    """Per ``doc`` that has any, the maximal ``runs`` of windows that also occur elsewhere."""
     pieces = store(_pieces(texts, length, choices), "pieces")
     shared = summarise(pieces, ["anchor"], n_anchors="sum(n_anchors)").where("n_anchors > 1").select("anchor")
     candidates = store(pieces.drop("n_anchors").join(store(shared, "anchors"), "anchor", "left_semi"), "candidates")
     release(pieces)
-    witnesses = store(_witnesses(candidates, most_pieces if choices > 1 else math.inf), "witnesses")
-    excerpts = store(_excerpts(texts, witnesses, length), "excerpts")
+    excerpts = store(_excerpts(texts, _witnesses(candidates, choices, most_pieces), length), "excerpts")
     n_bytes, n_crowded = excerpts.selectExpr("coalesce(sum(length(text)), 0)", "count_if(route IS NULL)").first()
 
     spark = texts.sparkSession
     n_shards = task_count(spark, min(n_bytes / shard_bytes, _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism))
     shards = excerpts.where("route IS NOT NULL").repartition(n_shards, "route")
     search = partial(_search_shard, length=length, new_scratch=new_scratch)
-    found = shards.mapInArrow(search, "anchor bigint, digest bigint, skipped bigint, n_repeated bigint")
+    found = shards.mapInArrow(search, "anchor bigint, digest bigint, runs array<struct<start: int, stop: int>>")
     if n_crowded:
         crowded = excerpts.where("route IS NULL").selectExpr("text", "inline(pieces)")
         crowded = derive(crowded, copy="explode(sequence(0, int(twice)))")
         crowded = crowded.selectExpr("struct(anchor, digest, copy) AS doc", "text")
         narrower = math.ceil(choices / _NARROWING)
         inner = _repeated_windows(crowded, length, narrower, shard_bytes, most_pieces, new_scratch)
-        inner = inner.where("doc.copy = 0").selectExpr("doc.anchor", "doc.digest", "first AS skipped", "n_repeated")
-        found = stack(found, inner)
-    found = candidates.join(store(found, "repeated-pieces"), _PIECE)
-    return found.selectExpr("doc", "first + skipped AS first", "n_repeated")
+        found = stack(found, inner.where("doc.copy = 0").select("doc.anchor", "doc.digest", "runs"))
+    return _joined_runs(candidates.join(store(found, "repeated-pieces"), _PIECE))
 
 
 def find_repeats(
     docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20, memory_bytes: int = 1 << 27, most_pieces: int = 256
 ) -> DataFrame:
-    """Spans ``doc``, ``doc_id``, ``start`` and ``n_bytes`` that cover exactly the repeated strings of ``length`` bytes.
+    """Per text that has any: ``doc``, ``doc_id`` and sorted ``spans`` over its repeated strings of ``length`` bytes.
 
     A string is repeated if it also starts anywhere else in the UTF-8 bytes of the same text or another,
     overlapping itself or not. Spans may overlap too. The other parameters never change the result: a
@@ -220,7 +231,8 @@ def find_repeats(
     texts = docs.where(f"octet_length(text) >= {length}").selectExpr(DOC, "binary(text) AS text")
     new_scratch = partial(Scratch, f"{shared_folder(docs.sparkSession)}/scratch", memory_bytes)
     found = _repeated_windows(texts, length, length - length // 3, shard_bytes, most_pieces, new_scratch)
-    return found.selectExpr("doc", "doc.doc_id", "int(first) AS start", f"int(n_repeated + {length - 1}) AS n_bytes")
+    spans = f"transform(runs, run -> struct(run.start AS start, run.stop - run.start + {length - 1} AS n_bytes))"
+    return found.selectExpr("doc", "doc.doc_id", f"{spans} AS spans")
 
 
 def _without_spans(text: bytes, spans: list[dict]) -> dict:
@@ -252,8 +264,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, **limits: int) -> DataFra
     remains of characters that a span cut through; a null text stays null and keeps no bytes. Other
     columns pass through, unless they have the name of a result. An empty table gives no rows.
     """
-    listed = "sort_array(collect_set(struct(start, n_bytes)))"
-    spans = store(summarise(find_repeats(docs, length, **limits), ["doc"], spans=listed), "spans")
+    spans = store(find_repeats(docs, length, **limits).drop("doc_id"), "spans")
     cut_out = F.arrow_udf(_cut_out, f"text string, kept_bytes binary, removed {_SPANS}").asNondeterministic()
     affected = F.expr("IF(spans IS NULL, NULL, binary(row.text))")
     rows = wrap(docs).join(spans, "doc", "left").withColumn("cut", cut_out(affected, "spans"))
