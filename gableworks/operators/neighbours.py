@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gableworks.functions.basics import XY_BOUNDS, merged_bounds, point_bounds, total
+from gableworks.functions.basics import XY_BOUNDS, let, merged_bounds, point_bounds, total
 from gableworks.functions.lidar import BUILDING
 from gableworks.functions.planar import (
     EDGE_TOLERANCE_MM,
@@ -32,6 +32,8 @@ from gableworks.sources.workspace import materialise
 
 TOUCH_MM = 50
 
+_HULL_WALLS = 8
+
 
 def _outlines(buildings: DataFrame) -> DataFrame:
     outlines = derive_once(
@@ -99,26 +101,67 @@ def _with_pile(outlines: DataFrame) -> DataFrame:
     return materialise(piled.withColumnRenamed("component", "pile"), "piles")
 
 
-def _pairs_between_piles(piled: DataFrame, gap_mm: int) -> DataFrame:
-    """Nearby outlines ``a``, ``b`` of different piles. An outline first finds the piles, then their members."""
+def _extents(edges: str, axes: str) -> str:
+    """For each unit vector in ``axes``, the range that an outline takes up along it."""
+    ends = "struct(array_min(places) AS low, array_max(places) AS high)"
+    return f"transform({axes}, u -> {let('places', f'transform({edges}, e -> e.x * u.x + e.y * u.y)', ends)})"
+
+
+def _pile_hulls(piled: DataFrame) -> DataFrame:
+    """Per pile and grid cell: its envelope, and its ``extents`` across the longest walls of its first outline."""
     cell = {f"g{axis}": cell_of(f"min_{axis}_mm", JOIN_CELL_MM) for axis in "xy"}
-    envelopes = summarise(derive(piled, **cell), ["pile", *cell], **merged_bounds(XY_BOUNDS)).drop(*cell)
-    near = nearby_boxes(piled.select("bid", "pile", *XY_BOUNDS), envelopes, gap_mm).where("a.pile < b.pile")
-    visitors = materialise(piled.drop("pile").join(near.select("a.bid", "b.pile").distinct(), "bid"), "visitors")
-    return nearby_boxes(visitors, piled, gap_mm, on=["pile"])
+    placed, group = derive(piled, **cell), ["pile", *cell]
+    walls = "sort_array(transform(min_by(edges, bid), e -> struct(hypot(e.dx, e.dy) AS length, e AS edge)), false)"
+    across = "struct(wall.edge.dy / wall.length AS x, -wall.edge.dx / wall.length AS y)"
+    axes = summarise(placed, group, axes=f"transform(slice({walls}, 1, {_HULL_WALLS}), wall -> {across})")
+    ranges = (f"min(get(extents, {at}).low) AS low, max(get(extents, {at}).high) AS high" for at in range(_HULL_WALLS))
+    hulls = summarise(
+        derive_once(placed.join(axes, group), extents=_extents("edges", "axes")),
+        group,
+        axes="first(axes)",
+        extents=f"array({', '.join(f'struct({ends})' for ends in ranges)})",
+        **merged_bounds(XY_BOUNDS),
+    )
+    return materialise(hulls.drop(*cell), "pile-hulls")
+
+
+def _visitors(piled: DataFrame, gap_mm: int) -> DataFrame:
+    """Each outline, of its ``own`` pile, with every later ``pile`` that it may touch and the least ``gap`` to that."""
+    near = nearby_boxes(piled.select("bid", "pile", "edges", *XY_BOUNDS), _pile_hulls(piled), gap_mm)
+    gaps = f"zip_with({_extents('a.edges', 'b.axes')}, b.extents, (v, h) -> greatest(v.low - h.high, h.low - v.high))"
+    near = near.where("a.pile < b.pile").selectExpr("a.bid", "a.pile AS own", "b.pile", f"array_max({gaps}) AS gap")
+    return summarise(near.where(f"gap < {gap_mm + 1}"), ["bid", "own", "pile"], gap="min(gap)")
+
+
+def _links_between_piles(piled: DataFrame, gap_mm: int) -> DataFrame:
+    """One link ``(a, b)`` per pair of piles that touch.
+
+    Of the outlines that may touch another pile, the likeliest few are compared with its members first.
+    More are tried only for the pairs of piles that those leave unconnected.
+    """
+    waiting, pair, tried, found = materialise(_visitors(piled, gap_mm), "visitors"), ["own", "pile"], 2, []
+    while not found or not waiting.isEmpty():
+        due = first_by(waiting, pair, "gap, bid", tried)
+        visitors = materialise(piled.drop("pile").join(due, "bid"), "visitors")
+        touching = _touching(nearby_boxes(visitors, piled, gap_mm, on=["pile"]), gap_mm)
+        found.append(materialise(touching.select("a.own", "pile").distinct(), "pile-links"))
+        waiting = waiting.join(found[-1], pair, "left_anti").join(visitors, ["bid", "pile"], "left_anti")
+        waiting, tried = materialise(waiting, "visitors"), 16 * tried
+    return stack(*found).toDF("a", "b")
 
 
 def group_into_blocks(buildings: DataFrame, gap_mm: int = TOUCH_MM) -> DataFrame:
     """Each building with the block of buildings it is attached to through any chain.
 
-    Only connections matter, so neither copies nor the outlines of one pile are paired with each other.
+    Only connections matter, so neither copies nor the outlines of one pile are paired with each other,
+    and two piles are compared only until they are known to touch.
     """
     distinct, copies = collapse_copies(buildings.select("bid", "rings", *XY_BOUNDS), "bid", ["rings"])
     piled = _with_pile(_outlines(distinct))
     links = stack(
         copies.select("a", "b"),
         piled.where("bid != pile").selectExpr("bid AS a", "pile AS b"),
-        _touching(_pairs_between_piles(piled, gap_mm), gap_mm).selectExpr("a.bid AS a", "pile AS b").distinct(),
+        _links_between_piles(piled, gap_mm),
     ).hint("rebalance", "a")
     members = with_component(buildings.select("bid", "area", "tile_x", "tile_y"), "bid", links)
     blocks = summarise(

@@ -96,14 +96,9 @@ def test_unregistered_buildings(spark, data_dir, town):
     assert_same(register.unregistered_buildings(spark, data_dir), expected, key=3)
 
 
-def test_a_pile_of_outlines_is_one_block_without_being_paired(spark, monkeypatch):
-    pile = {f"pile {at:04}": box(at, -at, 12_000 + at, 9000 + at % 7) for at in range(3000)}
-    others = {
-        "attached": box(15_040, 0, 20_000, 5000),
-        "detached": box(-5000, 0, -51, 5000),
-        "sliver": [(7000, 7001), (7001, 7001), (7902, 7903)],
-    }
-    shapes = [(bid, [ring]) for bid, ring in (pile | others).items()]
+def blocks_and_pairs(spark, monkeypatch, rings):
+    """The block of each named ring, and how many pairs of outlines were compared."""
+    shapes = [(bid, [ring]) for bid, ring in rings.items()]
     buildings = spark.createDataFrame(shapes, "bid string, rings array<array<struct<x: long, y: long>>>")
     buildings = derive(buildings, area="1D", tile_x="0", tile_y="0", **vertex_bounds("rings[0]", "xy"))
     touching, n_pairs = neighbours._touching, []
@@ -113,6 +108,24 @@ def test_a_pile_of_outlines_is_one_block_without_being_paired(spark, monkeypatch
         return touching(candidates, gap_mm)
 
     monkeypatch.setattr(neighbours, "_touching", counted)
-    blocks = dict(neighbours.group_into_blocks(buildings).select("bid", "block_id").collect())
+    return dict(neighbours.group_into_blocks(buildings).select("bid", "block_id").collect()), sum(n_pairs)
+
+
+def test_a_pile_of_outlines_is_one_block_without_being_paired(spark, monkeypatch):
+    pile = {f"pile {at:04}": box(at, -at, 12_000 + at, 9000 + at % 7) for at in range(3000)}
+    others = {
+        "attached": box(15_040, 0, 20_000, 5000),
+        "detached": box(-5000, 0, -51, 5000),
+        "sliver": [(7000, 7001), (7001, 7001), (7902, 7903)],
+    }
+    blocks, n_pairs = blocks_and_pairs(spark, monkeypatch, pile | others)
     assert blocks == dict.fromkeys(pile | others, "attached") | {"detached": "detached"}
-    assert sum(n_pairs) < 2 * len(pile)
+    assert n_pairs < 2 * len(pile)
+
+
+def test_close_piles_are_not_paired_whether_they_touch_or_not(spark, monkeypatch):
+    wests = {"a": 0, "b": 10_040, "c": 20_100}
+    piles = {f"{name} {at:04}": box(x + at, -at, x + 10_000, 9000) for name, x in wests.items() for at in range(3000)}
+    turned = {bid: [((4 * x - 3 * y) // 5, (3 * x + 4 * y) // 5) for x, y in ring] for bid, ring in piles.items()}
+    blocks, n_pairs = blocks_and_pairs(spark, monkeypatch, turned)
+    assert blocks == {bid: "c 0000" if bid[0] == "c" else "a 0000" for bid in piles} and n_pairs < len(piles)
