@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 from collections import defaultdict
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 from itertools import pairwise
@@ -193,7 +194,7 @@ def reconstruct_tiles(stage: CropStage, config: RunConfig, tiles: str = "true",
         with temporary_data(spark, keep_temporary):
             write_models(index, stage.crops.where(share), edition, config.settings, lines)
             if config.gis_files or config.database_url:
-                with one_loader:
+                with one_loader if config.database_url else nullcontext():
                     _write_gis_layers(spark, edition, config)
             mark_complete(edition, facts)
 

@@ -59,11 +59,13 @@ def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
 def temporary_data(spark: SparkSession, keep: bool = False) -> Iterator[str]:
     """Gather the block's intermediate tables in a new folder and drop that folder on success."""
     folder = output_folder(spark, None, "scratch")
-    token = _scratch_folder.set(folder)
+    # The folder is dropped or kept as a whole, so an enclosing job does not see to its tables.
+    tokens = _scratch_folder.set(folder), _tables_made.set(None)
     try:
         yield folder
     finally:
-        _scratch_folder.reset(token)
+        for token in tokens:
+            token.var.reset(token)
     if not keep:
         _drop(folder)
 
