@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from gableworks.operators.frames import derive, first_by, stack, summarise, task
 BLOCK_BYTES = 2 << 20
 # With blocks of that size, one hop serves 32 GiB of text and two serve 128 TiB.
 FAN_OUT = 4096
+# A task gets the blocks of this much text, or their tallies, however few partitions the session asks for.
+TASK_BYTES = 64 << 20
 
 _DOC = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 _BLOCK = pa.schema({"doc": _DOC, "text": pa.string(), "n_rows": pa.int64()})
@@ -80,10 +83,15 @@ def _add_up(tallies: pa.Table) -> pa.Table:
     return _reply(tallies, keys, np.bincount(codes, _unpack(tallies, "counts").values)[codes])
 
 
-def _replies(tallies: DataFrame, span: int, fan_out: int) -> DataFrame:
+def _dealt(frame: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
+    """Partition by ``keys``: as the session would, unless that gives fewer than ``n_tasks``."""
+    return frame.repartition(n_tasks, *keys) if n_tasks > task_count(frame.sparkSession) else frame.repartition(*keys)
+
+
+def _replies(tallies: DataFrame, span: int, fan_out: int, n_tasks: int) -> DataFrame:
     """For each tally of ``span`` buckets, its keys that occur more than once in all, with their totals."""
     if span == 1:
-        return tallies.groupBy("bucket").applyInArrow(_add_up, _TALLIES)
+        return _dealt(tallies, n_tasks, "bucket").groupBy("bucket").applyInArrow(_add_up, _TALLIES)
     finer = span // fan_out
 
     def pass_on(received: pa.Table) -> pa.Table:
@@ -96,14 +104,15 @@ def _replies(tallies: DataFrame, span: int, fan_out: int) -> DataFrame:
         return _reply(received, keys, _look_up(keys.values, replies, finer))
 
     def relays() -> GroupedData:
-        return derive(tallies, relay=f"sender DIV {fan_out}", range="bucket").groupBy("relay", "range")
+        addressed = derive(tallies, relay=f"sender DIV {fan_out}", range="bucket")
+        return _dealt(addressed, n_tasks, "relay", "range").groupBy("relay", "range")
 
-    replies = _replies(relays().applyInArrow(pass_on, _TALLIES), finer, fan_out)
+    replies = _replies(relays().applyInArrow(pass_on, _TALLIES), finer, fan_out, n_tasks)
     by_relay = derive(replies, range=f"bucket DIV {fan_out}").groupBy("sender", "range")
     return relays().cogroup(by_relay).applyInArrow(pass_back, _TALLIES)
 
 
-def _blocks(rows: DataFrame, piles: DataFrame, n_blocks: int) -> GroupedData:
+def _blocks(rows: DataFrame, piles: DataFrame, n_blocks: int, n_tasks: int) -> GroupedData:
     """Each ``doc`` once, with its ``text`` and the ``n_rows`` that it stands for, grouped by ``block``.
 
     No hash can spread equal rows, so ``piles``, those that would overfill a block, collapse before they move.
@@ -112,8 +121,8 @@ def _blocks(rows: DataFrame, piles: DataFrame, n_blocks: int) -> GroupedData:
     placed = derive(
         stack(single, first_by(rows.join(piles, "doc"), ["doc"], "doc")), block=f"pmod(xxhash64(doc), {n_blocks})"
     )
-    distinct = summarise(placed.repartition("block"), ["block", "doc"], text="any_value(text)", n_rows="sum(n_rows)")
-    return distinct.groupBy("block")
+    placed = _dealt(placed, n_tasks, "block")
+    return summarise(placed, ["block", "doc"], text="any_value(text)", n_rows="sum(n_rows)").groupBy("block")
 
 
 def with_corpus_counts(
@@ -157,5 +166,6 @@ def with_corpus_counts(
         grams = grams_of(rows["text"])
         return use(rows, grams, _look_up(_slots(grams.values, n_buckets), replies, span))
 
-    replies = _replies(_blocks(named, piles, n_blocks).applyInArrow(tally, _TALLIES), span, per_hop)
-    return _blocks(named, piles, n_blocks).cogroup(replies.groupBy("sender")).applyInArrow(answer, schema)
+    blocks = partial(_blocks, named, piles, n_blocks, n_tasks := math.ceil(n_bytes / TASK_BYTES))
+    replies = _replies(blocks().applyInArrow(tally, _TALLIES), span, per_hop, n_tasks)
+    return blocks().cogroup(replies.groupBy("sender")).applyInArrow(answer, schema)

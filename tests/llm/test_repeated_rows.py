@@ -36,6 +36,13 @@ def test_equal_rows_reach_their_block_as_one_and_count_each_time(spark):
     assert bag(found, "*") == Counter([(1000, 1002), (2, 1002), (1, 1)])
 
 
+def test_a_larger_corpus_is_counted_by_more_tasks_than_the_session_asks_for(spark, monkeypatch):
+    monkeypatch.setattr("gableworks.llm.counting.TASK_BYTES", 200)
+    docs = table(spark, [(n, "word") for n in range(400)])
+    found = with_corpus_counts(docs, word_hashes, lambda *block: pa.table({"n": block[2].astype("int64")}), "n bigint")
+    assert bag(found, "n") == {(400,): 400} and found.rdd.getNumPartitions() == 40
+
+
 def test_each_is_an_exact_copy(spark):
     assert bag(find_copies(table(spark, ROWS)).drop("doc"), "*") == test_exact.brute_force(ROWS)
 
