@@ -7,7 +7,7 @@ that sample which the fit does not see, and it is applied to whole texts without
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,22 +84,23 @@ def _subwords(texts: pa.Array) -> Iterator[Ragged]:
 
 def _tallies(texts: pa.Array) -> pa.Array:
     """How often each bucket occurs in each whole text: 32-bit entries of a bucket and a count, which add up."""
-    cells, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    kind, found = np.min_scalar_type(len(texts) << _BUCKET_BITS), []
     for subwords in _subwords(texts):
-        more_cells, more = np.unique(subwords.owners << _BUCKET_BITS | subwords.values, return_counts=True)
-        cells, places = np.unique(np.concatenate([cells, more_cells]), return_inverse=True)
-        counts = np.bincount(places, np.concatenate([counts, more])).astype(np.int64)
+        found.append(np.unique(subwords.owners.astype(kind) << _BUCKET_BITS | subwords.values, return_counts=True))
+    cells, counts = map(np.concatenate, zip(*found))
+    order = np.argsort(cells, kind="stable")
+    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    cells, counts = cells[order[firsts]], np.add.reduceat(counts[order], firsts)
     left = ranges(counts, -(-counts // _MOST_PER_ENTRY), -_MOST_PER_ENTRY)
     cells = np.repeat(cells, left.sizes)
     entries = (cells << _COUNT_BITS | np.minimum(left.values, _MOST_PER_ENTRY)).astype(np.uint32)
     return Ragged(entries, np.searchsorted(cells >> _BUCKET_BITS, np.arange(len(texts) + 1))).to_binary()
 
 
-def _unpack(tallies: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """The buckets of each text, and their counts."""
-    data = bytes_of(tallies)
-    entries = data.values.view(np.uint32).astype(np.int64)
-    return Ragged(entries >> _COUNT_BITS, data.bounds // 4), entries & _MOST_PER_ENTRY
+def _unpack(tallies: Sequence[np.ndarray]) -> tuple[Ragged, np.ndarray]:
+    """The buckets of some texts, and their counts, from the bytes of their tallies."""
+    entries = np.concatenate(tallies).view(np.uint32).astype(np.int64)
+    return Ragged(entries >> _COUNT_BITS, np.cumsum([0, *map(len, tallies)]) // 4), entries & _MOST_PER_ENTRY
 
 
 def _in_fixed_point(embeddings: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,8 +125,8 @@ def _summed_embeddings(texts: pa.Array, columns: np.ndarray) -> tuple[np.ndarray
     return sums, counts
 
 
-def _sample(docs: DataFrame, max_rows: int, seed: int) -> pa.Table:
-    """At most ``max_rows`` distinct labelled texts, as evenly spread over the languages as they allow."""
+def _sample(docs: DataFrame, max_rows: int, seed: int) -> tuple[list[str], list[np.ndarray]]:
+    """The labels and tallies of at most ``max_rows`` distinct texts, as evenly spread over the languages as can be."""
     labelled = docs.select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("lot")).where("lang IS NOT NULL")
     lettered = F.col("text").rlike(_LETTER)
     counts = labelled.where(lettered).groupBy("lang").agg(F.approx_count_distinct("lot")).take(MAX_LANGUAGES + 1)
@@ -140,8 +141,10 @@ def _sample(docs: DataFrame, max_rows: int, seed: int) -> pa.Table:
     drawn = labelled.where(F.pmod("lot", F.lit(1 << 40)) < rates[F.col("lang")] * (1 << 40)).where(lettered)
     tally = map_texts(F.make_valid_utf8("text"), _tallies, "binary")
     examples = drawn.select("lang", "lot", tally.alias("tally")).dropDuplicates(["lang", "lot"])
-    chosen = first_by(examples, ["lang"], "xxhash64(lot)", quota)
-    return chosen.toArrow().sort_by([("lot", "ascending"), ("lang", "ascending")])
+    chosen = first_by(examples, ["lang"], "xxhash64(lot)", quota).toArrow()
+    order = pc.sort_indices(chosen, [("lot", "ascending"), ("lang", "ascending")])
+    tallies = [tally for chunk in chosen["tally"].chunks for tally in bytes_of(chunk).lists()]
+    return chosen["lang"].take(order).to_pylist(), [tallies[row] for row in order.to_pylist()]
 
 
 def _shares(buckets: Ragged, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +156,7 @@ def _shares(buckets: Ragged, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return used.dictionary.to_numpy(), shares
 
 
-def _descend(tallies: pa.Array, labels: np.ndarray, n_labels: int, epochs: int, seed: int) -> list[np.ndarray]:
+def _descend(tallies: list[np.ndarray], labels: np.ndarray, n_labels: int, epochs: int, seed: int) -> list[np.ndarray]:
     """Embeddings and output weights, by mini-batch SGD on the cross-entropy with a falling rate.
 
     Each text counts once with all its subwords. It also counts as a few random excerpts of
@@ -173,7 +176,7 @@ def _descend(tallies: pa.Array, labels: np.ndarray, n_labels: int, epochs: int,
     n_steps = max(-(-epochs * len(labels) // _BATCH), _LEAST_STEPS) if len(labels) else 0
     for number, rate in enumerate(np.linspace(1, 0, n_steps, endpoint=False, dtype=np.float32)):
         rows = (number * _BATCH + np.arange(_BATCH)) % len(labels)
-        buckets, counts = _unpack(tallies.take(rows))
+        buckets, counts = _unpack([tallies[row] for row in rows])
         step(*_shares(buckets, counts), labels[rows], rate)
         before = np.cumulative_sum(counts, include_initial=True)
         low, high = before[buckets.bounds[:-1], None], before[buckets.bounds[1:], None]
@@ -184,6 +187,14 @@ def _descend(tallies: pa.Array, labels: np.ndarray, n_labels: int, epochs: int,
     return [embeddings, weights]
 
 
+def _whole_text_logits(tallies: list[np.ndarray], embeddings: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """The logits that :func:`identify` gives the tallied texts, and their numbers of subwords."""
+    columns, mixer = _in_fixed_point(embeddings, weights)
+    texts = (_unpack([tally]) for tally in tallies)
+    sums = np.array([[*(columns[:, buckets.values] @ counts), counts.sum()] for buckets, counts in texts])
+    return [sums[:, :-1] / sums[:, -1:] @ mixer, sums[:, -1]]
+
+
 def _calibrate(logits: np.ndarray, n_subwords: np.ndarray, labels: np.ndarray) -> Calibration:
     """Temperature scaling (Guo et al. 2017). Targets are smoothed, as a sample proves only so much."""
     doubt = 1 / (len(labels) + 2)
@@ -213,20 +224,17 @@ def train(
     choose the rejection threshold: ``min_confidence``, or less if that would reject more than
     ``max_false_rejection`` of the texts that were classed rightly. The same rows give the same model.
     """
-    sample = _sample(docs, max_rows, seed)
-    languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
+    names, tallies = _sample(docs, max_rows, seed)
+    languages, labels = np.unique(np.array(names, object), return_inverse=True)
     aside = np.zeros(len(labels), bool)
     for label in range(len(languages)):
         aside[np.flatnonzero(labels == label)[4::5]] = True
-    fitted, spared = (sample["tally"].filter(side).combine_chunks() for side in (~aside, aside))
+    fitted, spared = (list(itertools.compress(tallies, side)) for side in (~aside, aside))
     embeddings, weights = _descend(fitted, labels[~aside], len(languages), epochs, seed)
 
     calibration, threshold = Calibration(), min_confidence
     if aside.any():
-        (buckets, counts), (columns, mixer) = _unpack(spared), _in_fixed_point(embeddings, weights)
-        n_subwords = np.add.reduceat(counts, buckets.bounds[:-1])
-        sums = [np.add.reduceat(column[buckets.values] * counts, buckets.bounds[:-1]) for column in columns]
-        logits = np.column_stack(sums) / n_subwords[:, None] @ mixer
+        logits, n_subwords = _whole_text_logits(spared, embeddings, weights)
         calibration = _calibrate(logits, n_subwords, labels[aside])
         scores = calibration.probabilities(logits, n_subwords).max(axis=1)
         if (right := logits.argmax(axis=1) == labels[aside]).any():

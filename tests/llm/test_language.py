@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gableworks.llm.arrays import bytes_of
 from gableworks.llm.jobs import identify_languages
 from gableworks.llm.language import _tallies, _unpack, identify, train
 from tests.llm.corpora import assert_extras_survive, bag, odd_texts, prose, table
@@ -82,7 +83,7 @@ def plain_buckets(text):
 
 def test_the_fit_gets_every_subword_of_a_text():
     texts = ["a", "Two words, twice two", prose(1, 50_000), "la " * 70_000]
-    buckets, counts = _unpack(_tallies(pa.array(texts)))
+    buckets, counts = _unpack(bytes_of(_tallies(pa.array(texts))).lists())
     for row, text in enumerate(texts):
         own = buckets.owners == row
         assert Counter(np.repeat(buckets.values[own], counts[own]).tolist()) == Counter(plain_buckets(text))
