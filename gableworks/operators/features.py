@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from gableworks.functions import cityjson
 from gableworks.functions.basics import finite, let, vertex_bounds
 from gableworks.functions.json_values import as_list, as_typed, member, parse_document
-from gableworks.operators.frames import derive, derive_from_json, derive_once, first_by, named, summarise
+from gableworks.operators.frames import (
+    allow_repeated_keys,
+    derive,
+    derive_from_json,
+    derive_once,
+    first_by,
+    named,
+    summarise,
+)
 from gableworks.settings import SRID, Grid
 from gableworks.sources.workspace import materialise
 
@@ -82,16 +90,17 @@ def parse_features(files: DataFrame) -> DataFrame:
     fault = f"""CASE WHEN lenient IS NULL THEN {cityjson.content_fault("feature_json")}
         WHEN {is_feature("lenient")} THEN 'bad_vertices' ELSE 'bad_json' END"""
     fault = let("lenient", cityjson.parse_content("feature_json", names, "variant"), fault)
-    parsed = derive_once(
-        derive_from_json(files, document=cityjson.parse_content("feature_json", names)),
-        bid=as_typed("document.id", "string"),
-        objects=cityjson.parse_objects("document.CityObjects"),
-        stored=cityjson.stored_vertices("document.vertices"),
-        flaw=f"CASE WHEN document IS NULL THEN {fault} WHEN ({is_feature('document')}) IS NOT TRUE THEN 'bad_json' END",
-    )
     indexed = cityjson.indices_are_valid(cityjson.boundaries_text("objects"), "size(stored)")
-    verdict = f"coalesce(flaw, IF(stored IS NULL OR NOT {indexed}, 'bad_vertices', 'ok'))"
-    return derive_once(parsed, verdict=verdict).drop("document", "flaw")
+    verdict = f"""CASE WHEN document IS NULL THEN {fault} WHEN ({is_feature("document")}) IS NOT TRUE THEN 'bad_json'
+        WHEN stored IS NULL OR NOT {indexed} THEN 'bad_vertices' ELSE 'ok' END"""
+    # One expression, because every step between operators would copy a large feature into a row of its own.
+    bid = as_typed("document.id", "string")
+    feature = f"struct({bid} AS bid, objects AS objects, stored AS stored, {verdict} AS verdict)"
+    feature = let("stored", cityjson.stored_vertices("document.vertices"), feature)
+    feature = let("objects", cityjson.parse_objects("document.CityObjects"), feature)
+    feature = let("document", cityjson.parse_content("feature_json", names), feature)
+    allow_repeated_keys(files.sparkSession)
+    return files.selectExpr("*", f"inline_outer(array({feature}))")
 
 
 def usable_headers(runs: DataFrame, srid: int = SRID) -> DataFrame:

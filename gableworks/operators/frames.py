@@ -36,12 +36,17 @@ def derive_once(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.selectExpr("*", f"inline_outer(array(struct({', '.join(named(columns))})))")
 
 
-def derive_from_json(frame: DataFrame, /, **columns: str) -> DataFrame:
-    """:func:`derive_once` for expressions that parse JSON. Of a repeated key, the last value counts.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated JSON key count.
 
     Spark would refuse the whole text, and offers only a session setting to change that.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def derive_from_json(frame: DataFrame, /, **columns: str) -> DataFrame:
+    """:func:`derive_once` for expressions that parse JSON, with :func:`allow_repeated_keys`."""
+    allow_repeated_keys(frame.sparkSession)
     return derive_once(frame, **columns)
 
 
