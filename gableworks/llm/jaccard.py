@@ -8,7 +8,7 @@ parts of that product can hold a link, and only those are computed:
 2. Rows that are then equal, as those of copies are, collapse into one *pattern*.
 3. Patterns are packed into blocks of bounded size, similar ones together. A *tile* is the product
    of two blocks. A row goes to a tile only if it shares one of its rarest columns with a row of the
-   other block whose size fits.
+   other block whose size and bitmap fit, so texts that merely share a passage are never multiplied.
 4. A tile returns a spanning forest of its links, not the pairs, and those forests are joined up.
 
 A first, linear pass of small tiles connects most of each group of near copies, whose rows then need
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 
 from gableworks.kernels.grids import least_connected
 from gableworks.llm.arrays import Ragged, gram_hashes, mix, word_hashes
+from gableworks.llm.bitmaps import may_be_within, parity_bitmap
 from gableworks.llm.corpus import DOC_TYPE, repeat_rows, store, unwrap, wrap
 from gableworks.llm.counting import with_corpus_counts
 from gableworks.llm.offsets import with_offset
@@ -42,7 +43,7 @@ _HANDFULS_PER_BLOCK = 16
 
 
 def _matrix(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """Per ``doc``: ``n_rows`` and ``size``, and if it can link, ``pattern``, ``family`` and ``columns``.
+    """Per ``doc``: ``n_rows`` and ``size``, and if it can link, ``pattern``, ``family``, ``columns`` and ``bitmap``.
 
     A column's number starts with the logarithm of its frequency, so ascending order is rarest first.
     The family is a MinHash of the commoner columns; it only decides which rows share a block.
@@ -59,7 +60,9 @@ def _matrix(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
         shared, frequency = sets.select(kept), (2 * np.log2(counts[kept])).astype(np.int64)
         columns = Ragged(frequency << 56 | (shared.values >> 8).astype(np.int64), shared.bounds).as_sets()
         patterns, families, lists = [None] * len(sizes), np.zeros(len(sizes), np.uint64), columns.lists()
+        bitmaps = [None] * len(sizes)
         for row in np.flatnonzero(hopeful):
+            bitmaps[row] = parity_bitmap(lists[row])
             patterns[row] = hashlib.sha256(sizes[row].tobytes() + lists[row].tobytes()).digest()[:16]
             families[row] = mix(lists[row][-needed[row] :].view(np.uint64)).min()
         return pa.table(
@@ -70,11 +73,12 @@ def _matrix(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
                 "pattern": pa.array(patterns, pa.binary()),
                 "family": families.view(np.int64),
                 "columns": columns.to_lists(),
+                "bitmap": pa.array(bitmaps, pa.binary()),
             }
         )
 
-    schema = f"doc {DOC_TYPE}, n_rows bigint, size bigint, pattern binary, family bigint, columns array<bigint>"
-    return with_corpus_counts(docs, shingles, rows, schema)
+    linking = "pattern binary, family bigint, columns array<bigint>, bitmap binary"
+    return with_corpus_counts(docs, shingles, rows, f"doc {DOC_TYPE}, n_rows bigint, size bigint, {linking}")
 
 
 def _blocked_patterns(matrix: DataFrame, block_rows: int) -> DataFrame:
@@ -101,7 +105,7 @@ def _blocked_patterns(matrix: DataFrame, block_rows: int) -> DataFrame:
         centre="if(count(*) > 1, max(struct(shared, rarest, pattern)).pattern, NULL)",
     )
     families = store(with_offset(families, [], ["rarest", "family"], "weight").drop("rarest"), "families")
-    rows = first_by(hopeful.select("pattern", "size", "columns"), ["pattern"], "size")
+    rows = first_by(hopeful.select("pattern", "size", "columns", "bitmap"), ["pattern"], "size")
     rows = rows.join(patterns.drop("shared", "rarest").join(families, "family"), "pattern")
     capacity = _ROW_ENTRIES * block_rows
     block = f"(offset + pmod(xxhash64(pattern), weight)) DIV {capacity}"
@@ -135,35 +139,78 @@ def _multiply(placed: DataFrame, least: Fraction) -> DataFrame:
     return tiles.applyInArrow(product, "a binary, b binary, n_links bigint")
 
 
-def _meetings(patterns: DataFrame, least: Fraction) -> DataFrame:
-    """The ``other`` blocks with which each ``pattern`` must be multiplied.
+def _by_block(rows: DataFrame, key: str, facts: DataFrame) -> DataFrame:
+    """``facts`` about a ``key``, once for each block of ``rows`` that has it. The block salts a join on that key."""
+    return rows.select(key, "block").distinct().join(facts, key)
+
+
+def _crowds(patterns: DataFrame, least: Fraction) -> DataFrame:
+    """Each ``pattern`` in each ``crowd`` that it belongs to. Linked rows of different groups share a crowd.
 
     If a column is the first that two rows share, their overlap is at most the columns from there on.
     That bounds the size of the other row, the ``reach``, and leaves only a short prefix of each row
-    worth listing. Rows of the largest ``group`` on a column are already connected and do not meet.
+    worth listing. Columns that agree in the least and greatest ``group`` among their rows, as those of
+    one passage tend to, make one crowd, so that the same rows are not compared again for each of them.
     """
     top, bottom = least.numerator, least.denominator
     prefix = f"slice(columns, 1, int(n_entries - (size * {top} + {bottom - 1}) DIV {bottom} + 1))"
-    entries = patterns.selectExpr("*", f"posexplode({prefix}) AS (position, shingle)").selectExpr(
-        "pattern",
-        "block",
-        "group",
-        "size",
-        "shingle",
-        f"bigint(n_entries - position) * {top + bottom} DIV {top} - size AS reach",
-    )
-    spans = summarise(entries, ["shingle"], largest="max(group)", open="min(group) != max(group)")
-    entries = entries.join(store(spans.where("open"), "spans"), "shingle")
-    entries = entries.selectExpr("pattern", "block", "size", "reach", "shingle", "group = largest AS settled")
-    entries = store(entries, "entries")
-    cells = summarise(entries, ["shingle", "block", "settled"], size="min(size)", reach="max(reach)")
-    cells = store(cells.toDF("shingle", "other", "other_settled", "other_size", "other_reach"), "cells")
-    met = stack(
-        entries.where("NOT settled").join(cells, "shingle"),
-        entries.where("settled").join(cells.where("NOT other_settled"), "shingle"),
+    reach = f"bigint(n_entries - position) * {top + bottom} DIV {top} - size AS reach"
+    entries = patterns.selectExpr("*", f"posexplode({prefix}) AS (position, shingle)")
+    entries = entries.selectExpr("pattern", "block", "group", "shingle", reach)
+    cells = store(summarise(entries, ["shingle", "block"], low="min(group)", high="max(group)"), "cells")
+    spans = summarise(cells, ["shingle"], low="min(low)", high="max(high)").where("low != high")
+    crowds = _by_block(cells, "shingle", spans.selectExpr("shingle", "xxhash64(low, high) AS crowd"))
+    entries = entries.join(store(crowds, "crowds"), ["shingle", "block"])
+    return summarise(entries, ["crowd", "pattern", "block", "group"], reach="max(reach)")
+
+
+def _panels(members: DataFrame, part_rows: int) -> DataFrame:
+    """Cut each crowd into parts of about ``part_rows``, and list each row with every ``other`` part that it faces.
+
+    The rows of a crowd's largest group are already connected. They make up its last parts, which
+    do not face each other.
+    """
+    groups = summarise(members, ["crowd", "group"], n="count(*)")
+    sizes = summarise(
+        groups,
+        ["crowd"],
+        largest="max(struct(n, group)).group",
+        n_loose=f"ceil((sum(n) - max(n)) / {part_rows})",
+        n_settled=f"ceil(max(n) / {part_rows})",
     )
-    fitting = met.where("size <= other_reach AND other_size <= reach")
-    return fitting.select("pattern", "other").distinct()
+    rows = members.join(_by_block(members, "crowd", sizes), ["crowd", "block"])
+    part = "if(group = largest, n_loose + pmod(xxhash64(pattern), n_settled), pmod(xxhash64(pattern), n_loose))"
+    others = "sequence(0, n_loose + if(group = largest, 0, n_settled) - 1)"
+    return rows.selectExpr(*members.columns, f"{part} AS part", f"explode({others}) AS other")
+
+
+def _meetings(patterns: DataFrame, members: DataFrame, least: Fraction, block_rows: int) -> DataFrame:
+    """The ``other`` blocks with which each ``pattern`` must be multiplied.
+
+    The ``members`` of a crowd are screened by size and bitmap, which is a small fraction of their columns.
+    """
+    top, bottom = least.numerator, least.denominator
+
+    def screen(panel: pa.Table) -> pa.Table:
+        part, other, block, group, size, reach, n_entries = (
+            panel[name].to_numpy() for name in ("part", "other", "block", "group", "size", "reach", "n_entries")
+        )
+        left, right = np.flatnonzero(part <= other), np.flatnonzero(part >= other)
+        fitting = (group[left, None] != group[right]) & (size[left, None] <= reach[right])
+        fitting &= reach[left, None] >= size[right]
+        needed = -(-(size[left, None] + size[right]) * top // (top + bottom))
+        spare = np.where(fitting, n_entries[left, None] - 2 * needed + n_entries[right], -1)
+        bitmaps = panel["bitmap"].combine_chunks()
+        first, second = np.nonzero(may_be_within(bitmaps.take(left), bitmaps.take(right), spare))
+        blocks, codes = np.unique(block, return_inverse=True)
+        meets = np.zeros((len(panel), len(blocks)), bool)
+        meets[left[first], codes[right[second]]] = meets[right[second], codes[left[first]]] = True
+        rows, met = np.nonzero(meets)
+        return pa.table({"pattern": panel["pattern"].take(rows), "other": blocks[met]})
+
+    rows = _panels(members, block_rows).join(patterns.select("pattern", "size", "n_entries", "bitmap"), "pattern")
+    panels = derive(rows, low="least(part, other)", high="greatest(part, other)").groupBy("crowd", "low", "high")
+    return panels.applyInArrow(screen, "pattern binary, other bigint").distinct()
 
 
 def _easy_links(patterns: DataFrame, least: Fraction) -> DataFrame:
@@ -181,16 +228,15 @@ def _easy_links(patterns: DataFrame, least: Fraction) -> DataFrame:
     return _multiply(derive(stack(whole, dealt, guests), other="block"), least)
 
 
-def _links(patterns: DataFrame, least: Fraction, count_links: bool) -> DataFrame:
+def _links(patterns: DataFrame, least: Fraction, count_links: bool, block_rows: int) -> DataFrame:
     """The results of all tiles that can hold a link, or with ``count_links`` off, a link that is still needed."""
-    found, grouped = [], derive(patterns, group="pattern")
+    found, grouped = [], derive(patterns, group="xxhash64(pattern)")
     if not count_links:
         found.append(store(_easy_links(patterns, least), "links"))
         labels = store(connected_components(found[0]).toDF("pattern", "component"), "labels")
-        groups = labels.join(store(summarise(labels, ["component"], n_rows="count(*)"), "groups"), "component")
-        group = "struct(coalesce(n_rows, 1) AS n_rows, coalesce(component, pattern) AS component)"
-        grouped = derive(patterns.join(groups, "pattern", "left"), group=group)
-    meetings = store(_meetings(grouped, least), "meetings")
+        grouped = derive(patterns.join(labels, "pattern", "left"), group="xxhash64(coalesce(component, pattern))")
+    members = store(_crowds(grouped, least), "crowd-members")
+    meetings = store(_meetings(patterns, members, least, block_rows), "meetings")
     return stack(*found, store(_multiply(patterns.join(meetings, "pattern"), least), "links"))
 
 
@@ -202,7 +248,7 @@ def _components(docs: DataFrame, width: int, threshold: float, count_links: bool
         raise ValueError("the threshold must be above 0 and at most 1, and shingles need a word")
     matrix = store(_matrix(docs, width, least), "matrix")
     patterns = store(_blocked_patterns(matrix, block_rows), "blocks")
-    links = _links(patterns, least, count_links)
+    links = _links(patterns, least, count_links, block_rows)
 
     labels = connected_components(links).toDF("pattern", "component")
     degrees = summarise(links, ["a"], n_links="sum(n_links)").withColumnRenamed("a", "pattern")

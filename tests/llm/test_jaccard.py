@@ -83,7 +83,14 @@ def tile_work(spark, monkeypatch, n_pages):
 
 def test_pages_of_shared_paragraphs_fill_their_blocks(spark, monkeypatch):
     (first_rows, _), (n_rows, n_tiles) = tile_work(spark, monkeypatch, 4000)
-    assert n_tiles <= 10 and n_rows <= 16_000 and first_rows <= 2 * 4000
+    assert n_tiles <= 10 and n_rows <= 40 and first_rows <= 2 * 4000
+
+
+def test_links_among_pages_of_shared_paragraphs_are_all_found(spark):
+    chance, pool = random.Random(1), [prose(n, 8 + 11 * n) for n in range(12)]
+    rows = [(n, "\n".join(chance.sample(pool, chance.randint(1, 9)))) for n in range(400)]
+    found = find_near_copies(table(spark, rows), 4, 0.85, count_links=True, block_rows=16)
+    assert bag(found, "doc_id", "n_shingles", "component_id", "n_links") == Counter(brute_force(rows, 4, 0.85))
 
 
 def test_one_row_of_each_group_stays(spark):
