@@ -83,11 +83,13 @@ def test_smoothing_ends_and_never_raises_the_energy(random):
     assert energy(smooth_labels(lambda piece: costs[piece], borders)) <= energy(costs.argmin(axis=1))
 
 
-def test_nearest_neighbours_break_ties_by_order():
-    points = np.unique(np.random.default_rng(0).integers(0, 30, (3000, 3)) * (100, 100, 1), axis=0)
+@pytest.mark.parametrize("step_mm", [100, 30_000, 70_001, 500_001])
+def test_nearest_neighbours_break_ties_by_order(step_mm):
+    points = np.unique(np.random.default_rng(0).integers(0, 30, (3000, 3)) * (step_mm, step_mm, 1), axis=0)
     squared = ((points[:, None] - points) ** 2).sum(axis=2)
-    expected = np.sort(np.argsort(squared, axis=1, kind="stable")[:, :20], axis=1)
-    assert np.array_equal(nearest(points, points, 20)[0], expected)
+    expected = np.argsort(squared, axis=1, kind="stable")[:, :20]
+    index, distances = nearest(points, points, 20)
+    assert np.array_equal(index, expected) and np.array_equal(distances, np.take_along_axis(squared, expected, axis=1))
 
 
 def test_the_sweep_agrees_with_all_pairs_where_edges_touch_and_overlap():
