@@ -9,6 +9,7 @@ from gableworks.operators.frames import summarise, task_count
 from gableworks.sources.editions import current_edition, mark_complete, new_edition, part_schema, write_part
 
 ROWS_PER_FILE = 250_000
+NAMED_FILES = 10_000
 
 
 def save_clustered(
@@ -36,16 +37,19 @@ def save_clustered(
     return table
 
 
-def rows_in_box(spark: SparkSession, location: str, box_mm: tuple[int, int, int, int]) -> DataFrame:
+def rows_in_box(
+    spark: SparkSession, location: str, box_mm: tuple[int, int, int, int], named_files: int = NAMED_FILES
+) -> DataFrame:
     """The rows whose envelope meets the box ``(west, south, east, north)``.
 
-    Only files whose bounds meet the box are opened. Their names are all that is collected.
+    Only files whose bounds meet the box are opened. Their names are all that is collected. A box that
+    meets more than ``named_files`` is left to the scan, which skips the other files by their footers.
     """
     west, south, east, north = map(int, box_mm)
     meets = f"min_x_mm <= {east} AND max_x_mm >= {west} AND min_y_mm <= {north} AND max_y_mm >= {south}"
     edition = current_edition(location)
-    files = spark.read.parquet(f"{edition}/files").where(meets).select("file_name")
-    paths = [f"{edition}/rows/{name}" for (name,) in files.collect()]
+    names = spark.read.parquet(f"{edition}/files").where(meets).select("file_name").take(named_files + 1)
+    paths = [f"{edition}/rows/{name}" for (name,) in names] if len(names) <= named_files else [f"{edition}/rows"]
     schema = part_schema(f"{edition}/rows")
     rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     return rows.where(meets)

@@ -110,6 +110,9 @@ def test_clustered_surfaces_and_box_lookup(spark, data_dir, city, tmp_path):
     window = rows_in_box(spark, str(tmp_path), (-70000, -50000, -50000, -30000))
     assert len(window.inputFiles()) == 1 and {row["id"] for row in rows(window)} == {"gable-0"}
     assert rows_in_box(spark, str(tmp_path), (-9e9, -9e9, -8e9, -8e9)).isEmpty()
+    unnamed = rows_in_box(spark, str(tmp_path), (-70000, -50000, -50000, -30000), named_files=0)
+    assert len(unnamed.inputFiles()) == len(files)
+    assert_same(unnamed.select("id", "buildingpart"), [(row["id"], row["buildingpart"]) for row in rows(window)])
 
 
 def test_import(spark, data_dir, city):
