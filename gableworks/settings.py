@@ -64,6 +64,7 @@ class ModelParameters:
     data_term: float = 10.0
     clip_ground: bool = True
     step_height: float = 3.0
+    check_intersections: bool = False
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ import pytest
 
 from gableworks.kernels.cutting import clip_to_box
 from gableworks.operators import reconstruction
-from gableworks.operators.frames import summarise
+from gableworks.operators.frames import derive, summarise
 from gableworks.operators.line_merging import SEGMENT_ENDS
 from gableworks.operators.partitioning import cut_cells, partition_footprints
 from gableworks.operators.reconstruction import by_size, detailed_solids, reconstruct_details
@@ -108,3 +108,18 @@ def test_a_roof_gets_the_same_solids_in_buckets_and_out_of_them(spark, monkeypat
     built = by_size(reconstruct_details, spark.createDataFrame(work, BUILDINGS), crops, ModelParameters())
     small, large = rows(built.selectExpr("volume_lod22", "transform(wings[0], s -> sort_array(s.faces)) AS faces"))
     assert small == large and math.isclose(small["volume_lod22"], 80 * 10.5 + 48 * 4, rel_tol=0.02)
+
+
+def test_a_run_can_refuse_solids_that_intersect_themselves(spark, monkeypatch):
+    def with_second_floor(*arguments):
+        faces = "IF(bid = 'doubled' AND lod = '2.2', array_append(faces, faces[0]), faces)"
+        return derive(detailed_solids(*arguments), faces=faces)
+
+    monkeypatch.setattr(reconstruction, "detailed_solids", with_second_floor)
+    roof, names = scan(0, 0, 10, 8, lambda u, v: 9 - abs(v - 4) * 0.75), ("sound", "doubled")
+    points = pd.concat(pd.DataFrame(roof, columns=POSITION).assign(bid=bid) for bid in names)
+    work = spark.createDataFrame([(bid, [box(0, 0, 10_000, 8000)], 80.0, 0, 10.0, 1) for bid in names], BUILDINGS)
+    crops = spark.createDataFrame(points.assign(classification=6, inside=True))
+    built = by_size(reconstruct_details, work, crops, ModelParameters(check_intersections=True))
+    expected = [("sound", None, 600), ("doubled", "self_intersection", None)]
+    assert_same(built.select("bid", "error", "volume_lod22"), expected, tolerance=6)
