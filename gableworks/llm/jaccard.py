@@ -33,13 +33,14 @@ from gableworks.llm.counting import with_corpus_counts
 from gableworks.llm.offsets import with_offset
 from gableworks.llm.sparse import overlaps
 from gableworks.operators.components import connected_components
-from gableworks.operators.frames import derive, first_by, stack, summarise
+from gableworks.operators.frames import derive, first_by, partition_by, stack, summarise
 from gableworks.sources.workspace import tidy
 
 BLOCK_ROWS = 1024
 # A longer row counts as several, which bounds a block's entries as well as its rows.
 _ROW_ENTRIES = 512
 _HANDFULS_PER_BLOCK = 16
+_PANEL = ("crowd", "low", "high")
 
 
 def _matrix(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
@@ -209,8 +210,8 @@ def _meetings(patterns: DataFrame, members: DataFrame, least: Fraction, block_ro
         return pa.table({"pattern": panel["pattern"].take(rows), "other": blocks[met]})
 
     rows = _panels(members, block_rows).join(patterns.select("pattern", "size", "n_entries", "bitmap"), "pattern")
-    panels = derive(rows, low="least(part, other)", high="greatest(part, other)").groupBy("crowd", "low", "high")
-    return panels.applyInArrow(screen, "pattern binary, other bigint").distinct()
+    panels = partition_by(derive(rows, low="least(part, other)", high="greatest(part, other)"), *_PANEL)
+    return panels.groupBy(*_PANEL).applyInArrow(screen, "pattern binary, other bigint").distinct()
 
 
 def _easy_links(patterns: DataFrame, least: Fraction) -> DataFrame:
