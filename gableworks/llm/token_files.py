@@ -147,6 +147,5 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     and row groups by their ranges and Bloom filters. A folder whose write did not finish is refused.
     """
     rows = spark.read.schema(_ROWS).orc(f"{folder}/tokens")
-    # One row per task of the write.
-    parts = F.broadcast(spark.read.schema(_PARTS).orc(f"{folder}/parts"))
+    parts = spark.read.schema(_PARTS).orc(f"{folder}/parts")
     return rows.join(parts, "part").selectExpr("doc_id", "part_start + start_in_part AS start", "n_tokens", "ids")
