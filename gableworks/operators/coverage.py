@@ -22,7 +22,8 @@ from gableworks.kernels.batches import unnest
 from gableworks.kernels.grids import squared_clearance
 from gableworks.operators.components import cell_clusters
 from gableworks.operators.crops import CROP, with_cells
-from gableworks.operators.frames import deal_out, derive, derive_once, summarise
+from gableworks.operators.frames import deal_out, derive, derive_once, stack, summarise
+from gableworks.operators.plots import PLOT_CELLS
 from gableworks.operators.surveys import height_differences, heights_by_survey, name_pair, survey_names
 from gableworks.settings import Survey
 
@@ -30,6 +31,8 @@ from gableworks.settings import Survey
 # covered by any point inside it.
 NODATA_FRACTION = "IF(n_cells > 0, (n_cells - n_filled) / n_cells, IF(n_inside > 0, 0D, 1D))"
 
+_CELL = ("bid", "plot", "cx", "cy")
+
 
 def with_cell_count(buildings: DataFrame) -> DataFrame:
     """Add ``n_cells``, the number of cell centres inside the footprint, without listing them."""
@@ -37,14 +40,22 @@ def with_cell_count(buildings: DataFrame) -> DataFrame:
     return derive_once(buildings, n_cells=cell_count("edges", grid_rows())).drop("edges")
 
 
+def _cells_by_plot(cells: DataFrame) -> DataFrame:
+    return derive(cells, plot=f"hash(cx DIV {PLOT_CELLS}, cy DIV {PLOT_CELLS})").repartition("bid", "plot")
+
+
+def _tops(cells: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
+    return heights_by_survey(_cells_by_plot(cells.where("in_footprint")), _CELL, surveys).drop("plot")
+
+
 def cell_tops(crops: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
     """Per filled footprint cell of a building, the highest point of every survey."""
-    return heights_by_survey(with_cells(crops.where("in_footprint")), ["bid", "cx", "cy"], surveys)
+    return _tops(with_cells(crops), surveys)
 
 
 def raster_tops(rasters: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
     """:func:`cell_tops` from rasters that are already there, without another pass over the points."""
-    return heights_by_survey(derive(rasters.where("in_footprint"), z_mm="z_max_mm"), ["bid", "cx", "cy"], surveys)
+    return _tops(derive(rasters, z_mm="z_max_mm"), surveys)
 
 
 def compare_surveys(tops: DataFrame, surveys: Sequence[Survey], change_mm: int = 1000) -> DataFrame:
@@ -141,10 +152,15 @@ def empty_cells(buildings: DataFrame, tops: DataFrame, surveys: Sequence[Survey]
 
     ``fillable`` says whether another survey has a point in the cell.
     """
-    cells = footprint_cells(buildings).join(tops, ["bid", "cx", "cy"], "left")
+    fills = {f"fills_{at}": f"heights[{at}] IS NOT NULL" for at in range(len(surveys))}
+    marks = stack(footprint_cells(buildings), derive(tops, **fills).drop("heights"))
+    flags = ", ".join(f"bool_or({name}) IS TRUE" for name in fills)
+    cells = summarise(
+        _cells_by_plot(marks), _CELL, at_edge="bool_or(at_edge)", filled=f"CAST(array({flags}) AS array<boolean>)"
+    ).where("at_edge IS NOT NULL AND array_contains(filled, false)")
     cells = _per_present_survey(cells.join(_surveys_present(tops, surveys), "bid"), surveys)
-    return cells.where("get(heights, survey_no) IS NULL").selectExpr(
-        *CROP, "cx", "cy", "at_edge", "heights IS NOT NULL AS fillable"
+    return cells.where("NOT filled[survey_no]").selectExpr(
+        *CROP, "cx", "cy", "at_edge", "array_contains(filled, true) AS fillable"
     )
 
 
