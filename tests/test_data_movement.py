@@ -55,3 +55,13 @@ def test_the_cells_of_a_house_stay_together(session, roof):
     house = session.createDataFrame([("house", [ring])], "bid string, geom array<array<struct<x: double, y: double>>>")
     empty = coverage.empty_cells(polygons.measure_polygons(house), tops, SURVEYS)
     assert sorted(empty.collect()) == [("house", "a", 0, cy, True, False) for cy in range(4)]
+
+
+def test_saved_rasters_take_one_shuffle_and_a_crowded_tile_is_split(roof, capsys):
+    wide = roof.withColumns({"x_mm": F.expr("x_mm * 200"), "tile_x": F.lit(0), "tile_y": F.lit(0)})
+    stored = materialise(wide, "crops")
+    whole, split = crop_stage.rasters_by_tile(stored), crop_stage.rasters_by_tile(stored, points_per_share=10)
+    assert len(shuffles(whole, capsys)) == 1 and n_tasks(whole) == 1 < n_tasks(split)
+    expected = sorted(Counter((x * 200 // 500, y // 500) for x, y, _ in SPOTS * 2).items())
+    for rasters in (whole, split):
+        assert sorted(((row.cx, row.cy), row.n_points) for row in rasters.collect()) == expected
