@@ -13,7 +13,7 @@ from gableworks.functions import solids as geometry
 from gableworks.functions.basics import total, vertex_bounds, without_repeats
 from gableworks.functions.cityjson import labelled_solids
 from gableworks.functions.solids import LODS
-from gableworks.kernels.batches import matrix, nest, row_lists, unnest
+from gableworks.kernels.batches import in_slices, matrix, nest, row_lists, unnest
 from gableworks.kernels.triangles import triangulate
 from gableworks.operators.frames import derive, derive_once, summarise
 from gableworks.operators.ranking import exact_percentiles
@@ -120,7 +120,7 @@ def _triangulate_rows(polygon_lists: pa.Array) -> pa.Array:
 
 def triangles_of(polygons: Column | str) -> Column:
     """For each of an array of 3D polygons its triangles, as nine millimetre values each."""
-    return F.arrow_udf(_triangulate_rows, "array<array<array<bigint>>>")(polygons)
+    return F.arrow_udf(in_slices(_triangulate_rows), "array<array<array<bigint>>>")(polygons)
 
 
 def triangulated(faces: DataFrame) -> DataFrame:

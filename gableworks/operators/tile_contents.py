@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gableworks.functions import cityjson
 from gableworks.functions.basics import XYZ_BOUNDS, rotated, to_mm, vertex_bounds
 from gableworks.functions.projection import NATIONAL_GRID
-from gableworks.kernels.batches import nest, unnest
+from gableworks.kernels.batches import in_slices, nest, unnest
 from gableworks.operators.frames import derive, derive_once, named
 from gableworks.operators.models import OWN_OBJECT, triangles_of
 from gableworks.operators.quadtree import side_mm
@@ -52,7 +52,7 @@ def _to_degrees(shape_lists: pa.Array) -> pa.Array:
 
 def with_degrees(meshes: DataFrame) -> DataFrame:
     """Add an outlined mesh's triangles and outlines again as longitude, latitude and height."""
-    convert = F.arrow_udf(_to_degrees, "array<array<double>>")
+    convert = F.arrow_udf(in_slices(_to_degrees), "array<array<double>>")
     return meshes.withColumns(
         {"triangles_wgs84": convert(F.flatten("triangles")), "outlines_wgs84": convert("outlines")}
     )

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gableworks.functions.basics import XY_BOUNDS
 from gableworks.functions.projection import NATIONAL_GRID, geocentric
 from gableworks.kernels.batches import matrix, unnest
 from gableworks.kernels.tile_payloads import Mesh, instanced_tile, mesh_tile
@@ -162,7 +163,9 @@ def export_meshes(
 
     ``geoid_height`` is added to all heights, to lift them from sea level onto the ellipsoid.
     """
-    visible = tiles._replace(contents=tiles.contents.where("size(flatten(triangles)) > 0"))
+    drawn = {*NODE, *XY_BOUNDS, *attributes, "triangles", "colors", "outlines"}
+    contents = tiles.contents.drop(*(name for name in tiles.contents.columns if name not in drawn))
+    visible = tiles._replace(contents=contents.where("size(flatten(triangles)) > 0"))
     encode = partial(_encode_meshes, attributes=attributes, geoid_height=geoid_height)
     return _export(visible, location, "'.glb'", encode, attributes, geoid_height)
 

@@ -65,3 +65,17 @@ def test_saved_rasters_take_one_shuffle_and_a_crowded_tile_is_split(roof, capsys
     expected = sorted(Counter((x * 200 // 500, y // 500) for x, y, _ in SPOTS * 2).items())
     for rasters in (whole, split):
         assert sorted(((row.cx, row.cy), row.n_points) for row in rasters.collect()) == expected
+
+
+def test_triangulating_a_large_batch_needs_little_more_memory_than_its_result(monkeypatch):
+    monkeypatch.setattr(models.F, "arrow_udf", lambda routine, kind: routine)
+    ring = [{"x": x, "y": y, "z": 0} for x, y in ((0, 0), (900, 0), (900, 900), (0, 900))]
+    shapes = pa.array([[[ring]] * 6, None, [[ring]]] * 3000)
+    first = models.triangles_of(shapes[:3]).to_pylist()
+    tracemalloc.start()
+    try:
+        triangles, (_, peak) = models.triangles_of(shapes), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * triangles.nbytes
+    assert triangles.to_pylist() == first * 3000 and [len(faces) for faces in first] == [6, 0, 1]
