@@ -13,10 +13,16 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gableworks.sources.files import observed, write_file
+from gableworks.sources.files import list_names, observed, resolve, write_file
+from gableworks.sources.workspace import temporary_data
+
+_ROW_GROUP_BYTES = 8 << 20
+_FRAGMENTS_AT_ONCE = 1000
+_WRITTEN = "location string, sha256 string"
 
 
 def file_in(folder: str, pattern: str, *columns: str) -> Column:
@@ -71,7 +77,7 @@ def _write_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def writing(pieces: DataFrame) -> DataFrame:
     """A plan that writes the files when it is run, and gives each ``location`` with its ``sha256``."""
     ordered = pieces.repartition("location").sortWithinPartitions("location", "section", "sort_key")
-    return ordered.mapInArrow(_write_sorted, "location string, sha256 string")
+    return ordered.mapInArrow(_write_sorted, _WRITTEN)
 
 
 def write_text_files(pieces: DataFrame) -> None:
@@ -79,6 +85,27 @@ def write_text_files(pieces: DataFrame) -> None:
     writing(pieces).write.format("noop").mode("append").save()
 
 
+def write_long_file(pieces: DataFrame) -> None:
+    """:func:`write_text_files` for a file that is too long for one task to sort.
+
+    All tasks sort and store a range of the fragments each. The writer only copies the ranges out in turn.
+    """
+    spark, order = pieces.sparkSession, ("location", "section", "sort_key")
+
+    def stored(folder: str) -> Iterator[pa.RecordBatch]:
+        names = (name for name in list_names(folder) if name.startswith("part-"))
+        for name in sorted(names, key=lambda name: int(name.split("-")[1])):
+            system, path = resolve(f"{folder}/{name}")
+            with system.open_input_file(path) as stream:
+                yield from pq.ParquetFile(stream, pre_buffer=False).iter_batches(_FRAGMENTS_AT_ONCE)
+
+    with temporary_data(spark) as folder:
+        ranges = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
+        ranges.write.option("parquet.block.size", _ROW_GROUP_BYTES).option("maxRecordsPerFile", 0).parquet(folder)
+        writer = spark.range(1, numPartitions=1).mapInArrow(lambda _: _write_sorted(stored(folder)), _WRITTEN)
+        writer.write.format("noop").mode("append").save()
+
+
 def read_text_files(spark: SparkSession, folder: str, names: str, whole: bool = False) -> DataFrame:
     """The ``text`` and ``location`` of each line, or each whole file, matching a glob below ``folder``."""
     files = spark.read.text(folder, wholetext=whole, pathGlobFilter=names, recursiveFileLookup=True)

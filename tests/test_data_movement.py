@@ -79,3 +79,10 @@ def test_triangulating_a_large_batch_needs_little_more_memory_than_its_result(mo
         tracemalloc.stop()
     assert peak < 1.5 * triangles.nbytes
     assert triangles.to_pylist() == first * 3000 and [len(faces) for faces in first] == [6, 0, 1]
+
+
+def test_a_file_sorted_by_many_tasks_is_in_order(session, tmp_path):
+    numbers, location = session.range(5000).orderBy(F.hash("id")), tmp_path / "long.txt"
+    pieces = text_files.fragments(numbers, F.lit(str(location)), "string(id)", "id % 2", "id", ",")
+    text_files.write_long_file(pieces)
+    assert location.read_text() == "".join(",".join(sorted(map(str, range(odd, 5000, 2)))) for odd in (0, 1))
