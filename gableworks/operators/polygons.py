@@ -30,6 +30,9 @@ JOIN_CELL_MM = 32_000
 # Bands are wide and low. In cells of that shape, a point is tried against few of them.
 BAND_CELL_MM = (16_000, 4_000)
 
+# In memory a box takes about 300 bytes, ten times the stored size by which Spark would judge a broadcast.
+_BOXES_TO_BROADCAST = 100_000
+_BOXES_PER_TASK = 500_000
 _SPELT_OUT_EDGES = ("edge1", "edge2", "edge3", "edge4")
 _EDGE_FIELDS = ("x", "y", "dx", "dy")
 _IN_BOX = "y_mm >= min_y_mm AND y_mm < max_y_mm AND x_mm >= min_x_mm AND x_mm < max_x_mm"
@@ -214,6 +217,16 @@ def band_contains(x: str, y: str) -> str:
     return " != ".join([*few, f"(more_edges IS NOT NULL AND {contains('more_edges', x, y)})"])
 
 
+def _stored_for_lookup(boxes: DataFrame) -> DataFrame:
+    """The boxes as a stored table. Many are hashed cell by cell, so the points stream past them unsorted.
+
+    A hash table cannot spill, so Spark is left to sort where a task's share of the boxes would be too large.
+    """
+    boxes = materialise(boxes, "box-index")
+    n_tasks = int(boxes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return boxes.hint("shuffle_hash") if _BOXES_TO_BROADCAST < boxes.count() <= n_tasks * _BOXES_PER_TASK else boxes
+
+
 def _join_boxes(
     points: DataFrame,
     boxes: DataFrame,
@@ -225,12 +238,12 @@ def _join_boxes(
     """Join points to the gridded boxes that hold them, lower bounds included.
 
     The boxes are stored first, so that Spark knows their true size: it broadcasts them if they
-    are under its threshold, and otherwise shuffles both sides by cell and splits crowded cells.
+    are few and under its threshold, and otherwise shuffles both sides by cell and splits crowded cells.
     """
     boxes = derive(boxes, cell="shiftleft(gx, 32) ^ gy").drop("gx", "gy")
     boxes = boxes.withColumnsRenamed({key: f"box_{key}" for key in on})
     if not points.isStreaming:
-        boxes = materialise(boxes, "box-index")
+        boxes = _stored_for_lookup(boxes)
     conditions = [
         f"cell = shiftleft({cell_of('x_mm', sides_mm[0])}, 32) ^ {cell_of('y_mm', sides_mm[1])}",
         *(f"{key} = box_{key}" for key in on),

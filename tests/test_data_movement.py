@@ -86,3 +86,12 @@ def test_a_file_sorted_by_many_tasks_is_in_order(session, tmp_path):
     pieces = text_files.fragments(numbers, F.lit(str(location)), "string(id)", "id % 2", "id", ",")
     text_files.write_long_file(pieces)
     assert location.read_text() == "".join(",".join(sorted(map(str, range(odd, 5000, 2)))) for odd in (0, 1))
+
+
+def test_points_are_not_sorted_to_meet_many_boxes(session, roof, capsys):
+    bounds = "id * 1000 AS min_x_mm", "id * 1000 + 1000 AS max_x_mm", "0L AS min_y_mm", "1000L AS max_y_mm"
+    placed = polygons.points_in_boxes(roof, session.range(120_000).selectExpr("id", *bounds))
+    plan = plan_of(placed, capsys)
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+    expected = sorted((x // 1000, x, y) for x, y, _ in SPOTS * 2 if y < 1000)
+    assert sorted(placed.select("id", "x_mm", "y_mm").collect()) == expected
