@@ -95,3 +95,9 @@ def test_points_are_not_sorted_to_meet_many_boxes(session, roof, capsys):
     assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
     expected = sorted((x // 1000, x, y) for x, y, _ in SPOTS * 2 if y < 1000)
     assert sorted(placed.select("id", "x_mm", "y_mm").collect()) == expected
+
+
+def test_nearest_faces_are_not_shuffled_by_position(session, data_dir, roof, capsys):
+    solids = fit.stored_solids(city_database.read_objects(session, data_dir)).limit(1)
+    fits = fit.measure_fit(solids, roof.withColumn("weight", F.lit(1)))
+    assert not any("x_mm" in shuffle for shuffle in shuffles(fits, capsys))
