@@ -101,3 +101,11 @@ def test_nearest_faces_are_not_shuffled_by_position(session, data_dir, roof, cap
     solids = fit.stored_solids(city_database.read_objects(session, data_dir)).limit(1)
     fits = fit.measure_fit(solids, roof.withColumn("weight", F.lit(1)))
     assert not any("x_mm" in shuffle for shuffle in shuffles(fits, capsys))
+
+
+def test_stored_points_take_few_bytes(session):
+    rng = random.Random(1)
+    spots = [(3 * 10**8 + 9 * at + rng.randrange(200), 6 * 10**9 + 7 * at + rng.randrange(200)) for at in range(9000)]
+    stored = materialise(session.createDataFrame(spots, "x_mm bigint, y_mm bigint").coalesce(1), "points")
+    assert sum(Path(resolve(file)[1]).stat().st_size for file in stored.inputFiles()) < 4 * len(spots)
+    assert stored.collect() == spots
