@@ -10,6 +10,7 @@ from gableworks.functions.basics import height_percentile
 from gableworks.functions.lidar import IS_GROUND, IS_ROOF, POSITION, gps_year, usable_gps_time
 from gableworks.functions.planar import cell_centre, cell_of
 from gableworks.operators.frames import derive, first_by, summarise
+from gableworks.operators.plots import by_plot
 from gableworks.operators.polygons import band_contains, locate_points, polygon_index
 from gableworks.operators.surveys import is_configured, survey_setting
 from gableworks.settings import Survey
@@ -105,7 +106,8 @@ def approximate_roof_heights(crops: DataFrame, accuracy: int = 500) -> DataFrame
 
 def roof_positions(crops: DataFrame) -> DataFrame:
     """The distinct roof positions of each building, with the ``weight`` of points at each."""
-    return summarise(crops.where(IS_ROOF), ["bid", *POSITION], weight="count(*)")
+    roofs = by_plot(crops.where(IS_ROOF), ["bid"])
+    return summarise(roofs, ["bid", "plot", *POSITION], weight="count(*)").drop("plot")
 
 
 def thin_positions(positions: DataFrame, per_cell: int = 4, cell_mm: int = 1000) -> DataFrame:

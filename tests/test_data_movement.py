@@ -109,3 +109,9 @@ def test_stored_points_take_few_bytes(session):
     stored = materialise(session.createDataFrame(spots, "x_mm bigint, y_mm bigint").coalesce(1), "points")
     assert sum(Path(resolve(file)[1]).stat().st_size for file in stored.inputFiles()) < 4 * len(spots)
     assert stored.collect() == spots
+
+
+def test_the_roof_positions_of_a_house_stay_together(roof):
+    positions = crops.roof_positions(roof)
+    assert n_tasks(positions) == 1 < n_tasks(crops.roof_positions(roof.withColumn("x_mm", F.expr("x_mm * 200"))))
+    assert sorted(positions.collect()) == [("house", *spot, 2) for spot in SPOTS]
