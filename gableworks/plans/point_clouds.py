@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gableworks.functions.lidar import POSITION
 from gableworks.operators import coverage, crops, selection
 from gableworks.operators.crops import CROP
+from gableworks.operators.frames import derive
+from gableworks.operators.plots import plot_of
 from gableworks.operators.surveys import file_inventory, height_offsets, surveyed_area
 from gableworks.plans.area import SurveyedArea, read_buildings, read_points
 from gableworks.settings import Settings, Survey
@@ -52,7 +54,8 @@ def crop_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rasterise_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid each building's crops into half-metre cells with counts and height ranges."""
-    return crops.rasterise(_crop_in_passing(spark, data_dir, read_surveys(spark, data_dir)))
+    cropped = _crop_in_passing(spark, data_dir, read_surveys(spark, data_dir))
+    return crops.rasterise(derive(cropped, plot=plot_of()), ["plot"], together=["bid", "plot"]).drop("plot")
 
 
 def point_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,3 +115,7 @@ def test_the_roof_positions_of_a_house_stay_together(roof):
     positions = crops.roof_positions(roof)
     assert n_tasks(positions) == 1 < n_tasks(crops.roof_positions(roof.withColumn("x_mm", F.expr("x_mm * 200"))))
     assert sorted(positions.collect()) == [("house", *spot, 2) for spot in SPOTS]
+
+
+def test_rasters_are_not_shuffled_by_cell(session, data_dir, capsys):
+    assert not any("cx" in shuffle for shuffle in shuffles(point_clouds.rasterise_points(session, data_dir), capsys))
