@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from gableworks.functions.basics import height_percentile
 from gableworks.functions.lidar import IS_GROUND, IS_ROOF, POSITION, gps_year, usable_gps_time
 from gableworks.functions.planar import cell_centre, cell_of
-from gableworks.operators.frames import derive, first_by, summarise
+from gableworks.operators.frames import derive, summarise
 from gableworks.operators.plots import by_plot
 from gableworks.operators.polygons import band_contains, locate_points, polygon_index
 from gableworks.operators.surveys import is_configured, survey_setting
@@ -115,9 +115,13 @@ def thin_positions(positions: DataFrame, per_cell: int = 4, cell_mm: int = 1000)
 
     They are chosen by a hash of the position, which is repeatable and blind to height.
     """
-    cell = ["bid", "cx", "cy"]
-    cells = derive(positions, cx=cell_of("x_mm", cell_mm), cy=cell_of("y_mm", cell_mm))
+    plots = by_plot(positions.dropna(subset=["bid", "x_mm", "y_mm"]), ["bid"], cell_mm)
     position = ", ".join(POSITION)
-    kept = first_by(cells, cell, f"xxhash64({position}), {position}", per_cell)
-    counts = summarise(cells, cell, n_in_cell="count(*)")
-    return kept.join(counts, cell).select("bid", *POSITION, "n_in_cell")
+    cells = derive(plots, cx=cell_of("x_mm", cell_mm), cy=cell_of("y_mm", cell_mm), lot=f"xxhash64({position})")
+    cell = f"PARTITION BY plot, bid, cx, cy ORDER BY lot, {position}"
+    ranked = derive(
+        cells,
+        rank=f"row_number() OVER ({cell})",
+        n_in_cell=f"count(*) OVER ({cell} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+    )
+    return ranked.where(f"rank <= {per_cell}").select("bid", *POSITION, "n_in_cell")

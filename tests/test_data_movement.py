@@ -119,3 +119,11 @@ def test_the_roof_positions_of_a_house_stay_together(roof):
 
 def test_rasters_are_not_shuffled_by_cell(session, data_dir, capsys):
     assert not any("cx" in shuffle for shuffle in shuffles(point_clouds.rasterise_points(session, data_dir), capsys))
+
+
+def test_thinning_takes_one_shuffle(session, capsys):
+    columns = ["bid", "x_mm", "y_mm", "z_mm"]
+    thinned = crops.thin_positions(session.createDataFrame([("house", *spot) for spot in SPOTS], columns))
+    assert len(shuffles(thinned, capsys)) == 1
+    cells = Counter((row.x_mm // 1000, row.y_mm // 1000, row.n_in_cell) for row in thinned.collect())
+    assert cells == {(cx, cy, 16): 4 for cx in (0, 1) for cy in (0, 1)}
