@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gableworks.functions.basics import height_percentile, point_bounds
-from gableworks.functions.lidar import BUILDING, IS_GROUND, NEVER_CLASSIFIED, OTHER, usable_gps_time
+from gableworks.functions.lidar import BUILDING, IS_GROUND, NEVER_CLASSIFIED, OTHER, POSITION, usable_gps_time
 from gableworks.functions.planar import CELL_MM, cell_of
 from gableworks.operators.footprints import TILE, TILE_MM
-from gableworks.operators.frames import derive, summarise
+from gableworks.operators.frames import derive, stack, summarise
+from gableworks.operators.plots import by_plot
 from gableworks.settings import Survey
 
 POINT_TILE = {"tile_x": cell_of("x_mm", TILE_MM), "tile_y": cell_of("y_mm", TILE_MM)}
@@ -74,11 +75,12 @@ def name_pair(pairs: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
 
 def file_inventory(points: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
     """Size, extent, classes, repeated points and timing of every delivered file."""
-    files = summarise(
+    file = ["file_id", "source_name"]
+    totals = summarise(
         points,
-        ["file_id", "source_name"],
+        file,
         n_points="count(*)",
-        n_positions="count(DISTINCT x_mm, y_mm, z_mm)",
+        n_positions="0L",
         n_ground=f"count_if({IS_GROUND})",
         n_building=f"count_if(classification = {BUILDING})",
         n_unclassified=f"count_if(classification IN ({NEVER_CLASSIFIED}, {OTHER}))",
@@ -86,6 +88,10 @@ def file_inventory(points: DataFrame, surveys: Sequence[Survey]) -> DataFrame:
         n_timed=f"count({usable_gps_time()})",
         last_delivered_at="max(delivered_at)",
     )
+    # Counted among the totals, every distinct position would carry all of them through the shuffle.
+    positions = by_plot(points.select(*file, *POSITION), file).distinct()
+    counts = summarise(positions, file, n_positions=f"count({', '.join(POSITION)})")
+    files = summarise(stack(totals, counts), file, **{name: f"max({name})" for name in totals.columns[2:]})
     known = is_configured(surveys).alias("known_source")
     return files.select("file_id", "source_name", known, *files.columns[2:])
 

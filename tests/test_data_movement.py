@@ -127,3 +127,11 @@ def test_thinning_takes_one_shuffle(session, capsys):
     assert len(shuffles(thinned, capsys)) == 1
     cells = Counter((row.x_mm // 1000, row.y_mm // 1000, row.n_in_cell) for row in thinned.collect())
     assert cells == {(cx, cy, 16): 4 for cx in (0, 1) for cy in (0, 1)}
+
+
+def test_the_inventory_is_not_shuffled_by_position(roof, capsys):
+    unknown = {"file_id": "bigint(NULL)", "gps_time": "double(NULL)", "delivered_at": "timestamp(NULL)"}
+    points = materialise(roof.withColumns({name: F.expr(sql) for name, sql in unknown.items()}), "points")
+    files = surveys.file_inventory(points, SURVEYS)
+    assert not any("x_mm" in shuffle for shuffle in shuffles(files, capsys))
+    assert files.select("file_id", "n_points", "n_positions", "max_z_mm").collect() == [(None, 128, 64, 3500)]
