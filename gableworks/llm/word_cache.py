@@ -21,6 +21,8 @@ MAX_VOCABULARY_BYTES = 64 << 20
 ID_LISTS = pa.list_(pa.int32())
 
 _WORDS_AT_ONCE = 4096
+# What a word's earlier uses still count for each time that the cache has been full.
+_FADING = 0.9
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -56,7 +58,8 @@ def safe_cuts(data: Ragged) -> np.ndarray:
 class WordCache:
     """Encodes batches of texts, and asks ``encode`` only for the ids of words that it has not seen.
 
-    When words and ids outgrow ``max_bytes``, the later half is forgotten: frequent words come early.
+    When words and ids outgrow ``max_bytes``, those that the fewest recent batches used are forgotten, until a
+    quarter of the room is free. So a stretch of long or rare words cannot fill the cache for good.
     """
 
     def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 24 << 20):
@@ -64,6 +67,7 @@ class WordCache:
         self._words, self._ids = pa.array([b""]), pa.array([[]], ID_LISTS)
         # The index: hashes in ascending order, and the place of each one's word. The last is a stop.
         self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._uses = np.zeros(1, np.float32)
 
     def _find_or_add(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words. A hash only proposes a place; the word there must be equal."""
@@ -81,12 +85,23 @@ class WordCache:
         slots, added = slots[unseen[order]], order[unseen[order]]
         self._hashes = np.insert(self._hashes, slots, hashes[added])
         self._places = np.insert(self._places, slots, places[added])
+        self._uses = np.pad(self._uses, (0, len(fresh)))
+        self._uses[places] += 1
         return places
 
     def _forget(self) -> None:
-        while (half := len(self._words) // 2) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._words, self._ids, kept = self._words[:half], self._ids[:half], self._places < half
-            self._hashes, self._places = self._hashes[kept], self._places[kept]
+        if self._words.nbytes + self._ids.nbytes <= self._max_bytes:
+            return
+        sizes = pc.binary_length(self._words).to_numpy() + 4 * (self._ids.value_lengths().to_numpy() + np.int64(2))
+        order, kept = np.argsort(-self._uses, kind="stable"), np.empty(len(sizes), bool)
+        kept[order] = np.cumsum(sizes[order]) <= self._max_bytes * 3 // 4
+        # The index's stop points to the first word.
+        kept[0] = True
+        indexed, renumbered = kept[self._places], np.cumsum(kept, dtype=np.int32) - 1
+        self._hashes, self._places = self._hashes[indexed], renumbered[self._places[indexed]]
+        self._words = pc.filter(self._words, kept, memory_pool=pa.system_memory_pool())
+        self._ids = pc.filter(self._ids, kept, memory_pool=pa.system_memory_pool())
+        self._uses = self._uses[kept] * _FADING
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The ids of each text; a null text has none."""
